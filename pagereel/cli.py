@@ -1,0 +1,166 @@
+"""The command line: one command per scheduled job, and ``query`` for everything that runs on a data folder."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagereel.operators.curate import IMAGE_PREFIX
+from pagereel.operators.search import Search, discover
+from pagereel.plans import curate, daily, ingest
+from pagereel.registry import all_queries
+from pagereel.schemas import KINDS
+from pagereel.session import build_session
+from pagereel.sinks.files import copy_folder, move_folder
+from pagereel.streaming.ingest import ingest_landing
+
+_OPTIONS = {
+    "catalog": {"help": "Parquet table of the titles to list"},
+    "landing": {"help": "landing area; pages go to raw/KIND below it"},
+    "home": {"help": "folder of the landing area, container, published table and export"},
+    "folder": {"help": "flat folder of page files"},
+    "table": {"help": "name of the table to create"},
+    "csv_file": {"help": "path of the CSV file"},
+    "output": {"help": "folder of the records and quarantine tables"},
+    "progress": {"help": "folder from which the next run resumes"},
+    "archive": {"help": "folder that receives ingested files"},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
+    "name": {"help": "a query; see the command 'queries'"},
+    "data_dir": {"help": "folder of the input tables"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "default: now; repeat a time to finish a stopped run"},
+    "--as-of": {"type": date.fromisoformat, "help": "last day of the window; default: today"},
+    "--delay": {"type": int, "default": 1, "help": "days to look back (default: %(default)s)"},
+    "--kind": {"choices": KINDS, "default": "movie"},
+    "--language": {"default": "en", "help": "original language (default: %(default)s)"},
+    "--include-adult": {"action": "store_true"},
+    "--include-video": {"action": "store_true"},
+    "--date-column": {"choices": ("release_date", "first_air_date"), "default": "release_date"},
+    "--container": {"default": "data", "help": "default: %(default)s"},
+    "--new-container": {"default": "newcontainer", "help": "default: %(default)s"},
+    "--local-only": {"action": "store_true", "help": "stop after landing the pages"},
+    "--genres": {"help": "Parquet lookup with id_cat and category; default: the standard genres"},
+    "--image-prefix": {"default": IMAGE_PREFIX, "help": "default: %(default)s"},
+    "--intake": {"help": "folder for accepted pages and quarantined files; default: the checkpoint folder"},
+    "--replace": {"action": "store_true", "help": "replace the table if it exists"},
+    "--save": {"help": "new folder for the whole result as Parquet; default: show its first rows"},
+}
+
+
+def _genres(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.genres) if args.genres else None
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
+def _pull(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the titles of a recent date window as one JSON file per page."""
+    run_time = args.run_time or datetime.now()
+    print(ingest.pull(spark.read.parquet(args.catalog), args.landing, run_time, args.delay, args.kind, args.language))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the daily pull for every unfinished day of a range."""
+    catalog = spark.read.parquet(args.catalog)
+    print(ingest.backfill(catalog, args.landing, args.first_day, args.last_day, args.delay, args.kind, args.language))
+
+
+def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move a folder's files into a container without overwriting any."""
+    move_folder(spark, args.folder, args.container).groupBy("status").count().show()
+
+
+def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a folder's files into a new container."""
+    copy_folder(spark, args.folder, args.new_container)
+
+
+def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Curate landed pages into a named table with one row per movie."""
+    genres = _genres(spark, args)
+    curate.curate_to_table(spark, args.folder, args.table, args.image_prefix, genres, args.intake, args.replace).show()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Curate landed pages into a single CSV file."""
+    curate.curate_to_csv(spark, args.folder, args.csv_file, args.image_prefix, _genres(spark, args), args.intake)
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Pull, upload, curate, merge and export in one run."""
+    daily.daily_run(
+        spark.read.parquet(args.catalog),
+        args.home,
+        args.run_time or datetime.now(),
+        args.delay,
+        args.kind,
+        args.container,
+        args.local_only,
+        _genres(spark, args),
+        args.image_prefix,
+    )
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the records of newly landed pages to a table and archive their files."""
+    ingest_landing(spark, args.folder, args.output, args.progress, args.archive)
+
+
+def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search the catalogue by date window, language and content flags, most popular first."""
+    search = Search(args.delay, args.language, args.include_adult, args.include_video, args.date_column)
+    _deliver(discover(spark.read.parquet(args.catalog), args.as_of or date.today(), search), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one query on the tables of a data folder."""
+    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+
+
+_COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
+    "pull": (_pull, "catalog landing --run-time --delay --kind --language"),
+    "backfill": (_backfill, "catalog landing first_day last_day --delay --kind --language"),
+    "upload": (_upload, "folder --container"),
+    "copy": (_copy, "folder --new-container"),
+    "curate": (_curate, "folder table --image-prefix --genres --intake --replace"),
+    "export": (_export, "folder csv_file --image-prefix --genres --intake"),
+    "daily": (_daily, "catalog home --run-time --delay --kind --container --local-only --genres --image-prefix"),
+    "ingest": (_ingest, "folder output progress archive"),
+    "discover": (_discover, "catalog --as-of --delay --language --include-adult --include-video --date-column --save"),
+    "query": (_query, "name data_dir --save"),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pagereel", description="Spark jobs for a paged JSON movie catalogue.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (action, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        for option in options.split():
+            command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("queries", help="List the queries that 'query' can run.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name:32}{inspect.getdoc(query)}")
+        return
+    if args.command == "query" and args.name not in all_queries():
+        parser.error(f"there is no query {args.name!r}; the command 'queries' lists them")
+
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("pagereel").setLevel(logging.INFO)
+    action, _ = _COMMANDS[args.command]
+    action(SparkSession.getActiveSession() or build_session(), args)

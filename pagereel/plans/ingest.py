@@ -80,8 +80,7 @@ def _land(catalog: DataFrame, landing: Location, run_times: Sequence[datetime],
     if unfinished := [run_time for run_time in run_times if not (receipts / stamp_text(run_time)).exists()]:
         staging = receipts.new_folder("staging")
         write_files(_page_files(catalog, unfinished, search), staging)
-        for run_time in unfinished:
-            (receipts / stamp_text(run_time)).write_bytes(staging.name.encode())
+        _write_receipts(staging, unfinished)
 
     stamps_by_staging = defaultdict(list)
     for stamp in map(stamp_text, run_times):
@@ -93,6 +92,12 @@ def _land(catalog: DataFrame, landing: Location, run_times: Sequence[datetime],
     return target
 
 
+def _write_receipts(staging: Location, run_times: Sequence[datetime]) -> None:
+    """Record, beside the staging folder, that it holds all pages of these pulls."""
+    for run_time in run_times:
+        (staging.parent / stamp_text(run_time)).write_bytes(staging.name.encode())
+
+
 def _page_files(catalog: DataFrame, run_times: Sequence[datetime], search: Search) -> DataFrame:
     """``file_path`` and ``body`` of every page of the pulls. Overlapping windows each list a title."""
     runs = F.array(*[F.struct(F.lit(at.date()).alias("day"), F.lit(stamp_text(at)).alias("stamp")) for at in run_times])

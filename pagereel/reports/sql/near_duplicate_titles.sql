@@ -1,10 +1,8 @@
-WITH titles AS (
-    SELECT release_date, regexp_replace(trim(lower(original_title), ' '), ' +', ' ', 'g') AS plain,
-           count(*) AS movies, min(id) AS id
-    FROM catalog_movies
-    WHERE release_date <> ''
-    GROUP BY ALL
-    HAVING length(plain) >= 6
+WITH titles AS MATERIALIZED (
+    SELECT release_date, plain, count(*) AS movies, min(id) AS id
+    FROM (SELECT *, regexp_replace(trim(lower(original_title), ' '), ' +', ' ', 'g') AS plain FROM catalog_movies)
+    WHERE release_date <> '' AND length(plain) >= 6
+    GROUP BY release_date, plain
 )
 SELECT a.release_date, a.plain AS title_a, b.plain AS title_b, a.movies AS movies_a, b.movies AS movies_b,
        a.id AS id_a, b.id AS id_b

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pagereel.scratch import scratch_root
-from pagereel.sources.csv import CSV_DIALECT
+from pagereel.sources.csv import CSV_DIALECT, csv_header
 from pagereel.storage import AnyPath, Location
 
 
@@ -23,16 +23,15 @@ def export_csv_folder(rows: DataFrame, folder: AnyPath) -> None:
 def export_csv_file(rows: DataFrame, path: AnyPath) -> None:
     """Write one CSV file with one header line. It replaces an earlier export only once it is complete.
 
-    All tasks sort out and format their rows in parallel; the finished parts are then joined as bytes.
+    All tasks format their rows in parallel; the finished parts are then joined as bytes.
     """
     spark, target = rows.sparkSession, Location(path)
-    header = (",".join(rows.columns) + "\n").encode()
     target.parent.make_folder()
     with scratch_root(spark).temporary_folder("csv-parts") as staging, target.drafting() as draft:
         _writer(rows).csv(str(staging), mode="append")
         parts = [(staging / name, size) for name, size in sorted(staging.files()) if name.startswith("part-")]
         join = _join_in_place if draft.is_mounted else _join_in_sequence
-        join(spark, header, parts, draft)
+        join(spark, csv_header(rows.columns), parts, draft)
 
 
 def _join_in_place(spark: SparkSession, header: bytes, parts: list[tuple[Location, int]], file: Location) -> None:

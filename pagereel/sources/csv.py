@@ -25,6 +25,10 @@ CHUNK_BYTES = 32 * 1024 * 1024
 _LOOKAHEAD_BYTES = 64 * 1024
 
 
+def csv_header(columns: list[str]) -> bytes:
+    return (",".join(columns) + "\n").encode()
+
+
 def read_csv(spark: SparkSession, path: AnyPath, schema: T.StructType, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """A CSV file with a header, or a folder of them. A value that contradicts the schema fails the job."""
     export = Location(path)
@@ -43,6 +47,10 @@ def _read_in_chunks(
     exactly when an even number of quotes precede it, so counting the quotes of each chunk first lets
     every task find the records of its own chunk.
     """
+    header = csv_header(schema.names)
+    with file.open() as content:
+        if content.read(len(header)) != header:
+            raise ValueError(f"The header of {file} is not {header!r}.")
 
     def count_quotes(start: int) -> tuple[int]:
         with file.open() as content:

@@ -1,11 +1,16 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
+from pagereel import storage
 from pagereel.operators.genres import GenreLookup
 from pagereel.session import build_session
 from tests import rows
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +44,56 @@ def genres(spark):
 @pytest.fixture(scope="session")
 def lookup(genres):
     return GenreLookup(genres)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {"genres": rows.GENRES}, parts=1)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request) -> Path:
+    """In turn: realistic tables, tables full of odd rows, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def remote_store(tmp_path, monkeypatch) -> Path:
+    """Makes ``remote://store`` a store of its own, backed by the folder that is returned."""
+    folder = rows.write_folder(tmp_path / "remote", {})
+    monkeypatch.setitem(storage._connections, ("remote", "store"), (fs.LocalFileSystem(), str(folder)))
+    return folder
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """``with stop_at(owner, "step"):`` expects the block to die at the ``call``-th use of that step."""
+
+    @contextmanager
+    def stopping(owner, step: str, call: int = 1):
+        original, calls = getattr(owner, step), count(1)
+
+        def stop_or_run(*args, **kwargs):
+            if next(calls) == call:
+                raise Stopped("stopped on purpose")
+            return original(*args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(owner, step, stop_or_run)
+            yield
+
+    return stopping
