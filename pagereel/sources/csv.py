@@ -66,8 +66,10 @@ def _read_in_chunks(
                 records = _records_after(file, start, chunk_bytes, bool(starts_quoted[start // chunk_bytes]))
                 yield pa.record_batch({"record": pa.array(records, pa.string())})
 
-    fields = F.from_csv("record", schema.toDDL(), {**CSV_DIALECT, "mode": "FAILFAST"})
-    return chunks.mapInArrow(split, "record string").select(F.inline(F.array(fields)))
+    # An empty first field keeps the parser from taking a value's leading U+FEFF for a byte order mark.
+    padded = F.concat(F.lit(","), "record")
+    fields = F.from_csv(padded, f"_pad string, {schema.toDDL()}", {**CSV_DIALECT, "mode": "FAILFAST"})
+    return chunks.mapInArrow(split, "record string").select(F.inline(F.array(fields))).drop("_pad")
 
 
 def _records_after(file: Location, start: int, length: int, starts_quoted: bool) -> list[bytes]:

@@ -31,11 +31,12 @@ def genre_counts(
     """Keep the number of ``movies`` per current ``genre`` label, with a null label for the total.
 
     Movies are never recounted: those that a batch touches are taken off their old label and added to
-    their new one.
+    their new one. Like the batch rollup, the table leaves out counts of 1.
     """
     spark, lookup = listings.sparkSession, GenreLookup(genres)
     labels = VersionedTable(spark, Location(progress) / "labels", ["id"])
-    counts = VersionedTable(spark, output)
+    counts = VersionedTable(spark, Location(progress) / "counts")
+    rollup = VersionedTable(spark, output)
 
     def commit(batch: DataFrame, number: int) -> None:
         labelled = lookup.with_label(batch).drop("genre_ids")
@@ -45,9 +46,10 @@ def genre_counts(
         if number > 0:
             changes = changes.unionByName(counts.read(number - 1)).groupBy("genre").agg(F.sum("movies").alias("movies"))
         counts.replace(changes.where(F.col("movies") > 0), number)
+        rollup.replace(counts.read(number).where(F.col("movies") > 1), number)
 
     known = listings.where(F.col("id").isNotNull()).select("id", *LISTING_ORDER, "genre_ids")
-    return start_commits(known, counts, commit, progress, every)
+    return start_commits(known, rollup, commit, progress, every)
 
 
 def merge_spells(spells: DataFrame, pause: timedelta = SPELL_PAUSE) -> DataFrame:

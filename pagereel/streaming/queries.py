@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagereel.functions.page_files import kind_folder
@@ -51,7 +50,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live genre rollup, without the labels of a single movie."""
     listings, genres = stream_table(spark, data_dir, "movie_listings"), read_table(spark, data_dir, "genres")
-    return VersionedTable(spark, _work_off(movies.genre_counts, listings, genres)).read().where(F.col("movies") > 1)
+    return VersionedTable(spark, _work_off(movies.genre_counts, listings, genres)).read()
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def assert_floods_found(estimates, exact, rows):
 def test_flooding_values_are_found(spark, data_dir):
     cells = "UNPIVOT (SELECT id::VARCHAR AS id, original_title, release_date FROM movie_listings) ON COLUMNS(*)"
     counts = run_sql(f"SELECT name, value, count(*) FROM ({cells}) GROUP BY ALL", data_dir).fetchall()
-    (rows,) = run_sql("SELECT count(*) FROM movie_listings", data_dir).fetchone()
+    [(rows,)] = run_sql("SELECT count(*) FROM movie_listings", data_dir).fetchall()
     exact = {(field, value): listings for field, value, listings in counts}
     assert_floods_found(queries.approx_most_repeated_values(spark, str(data_dir)), exact, rows)
 
