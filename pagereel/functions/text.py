@@ -34,7 +34,7 @@ def with_prefix(text: Column, prefix: str) -> Column:
 
 def list_text(items: Column) -> Column:
     """The non-null items as one text; the placeholder if that leaves nothing or the list is null."""
-    return blank_to_placeholder(F.concat_ws(LIST_SEPARATOR, items.cast("array<string>")))
+    return null_to_placeholder(F.nullif(F.concat_ws(LIST_SEPARATOR, items.cast("array<string>")), F.lit("")))
 
 
 def parse_labels(text: Column) -> Column:
@@ -51,7 +51,7 @@ def parse_ids(text: Column) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition is true, as a list in the given order."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+    return F.array_remove(F.array(*[F.when(holds, name).otherwise("") for name, holds in conditions.items()]), "")
 
 
 def plain_title(title: Column) -> Column:

@@ -1,62 +1,78 @@
 """Suggesting a genre from a movie's titles and overview, with naive Bayes over hashed words.
 
-Training is one aggregation and scoring one join with the table of word weights. Each word's counts are
-smoothed toward the genres' overall shares, so a rare word, such as most words of a title, says nothing
-instead of favouring the largest or smallest genre.
+Training is one aggregation, and scoring one pass without a shuffle. Each word's counts are smoothed toward
+the genres' overall shares, so a rare word, such as most words of a title, says nothing instead of favouring
+the largest or smallest genre.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagereel.functions.text import words
 from pagereel.models.holdout import TEST, TRAIN, role
 from pagereel.operators.genres import GenreLookup
-from pagereel.operators.joins import broadcast_if_small
-from pagereel.scratch import materialize
 
-WORD_BUCKETS = 1 << 18
+# The size of the model, whatever that of the catalogue: words share as many buckets as leave each genre a weight.
+MAX_WEIGHTS = 5_000_000
 # A word counts as if it had also been seen this often in movies of average genres.
 SMOOTHING = 30
 MIN_TEST_OVERVIEW = 50
-_MAX_BROADCAST_WEIGHTS = 10_000_000
-# A word that every movie has: its counts are the genres' own frequencies.
-_EVERY_MOVIE = -1
+# A bucket that every movie has: its counts are the genres' own frequencies.
+_EVERY_MOVIE = 0
 
 
 def predict_genres(catalog: DataFrame, lookup: GenreLookup) -> DataFrame:
     """Each movie's ``role`` and predicted ``genre_id``, beside its true ``genres`` and ``overview_length``."""
-    text = F.concat_ws(" ", "overview", "original_title", "title")
-    buckets = F.array_distinct(F.transform(words(text), lambda word: F.pmod(F.hash(word), WORD_BUCKETS)))
+    buckets = MAX_WEIGHTS // max(len(lookup), 1)
     movies = lookup.with_genres(catalog).select(
         "id",
         role(F.size("genres") > 0, "unlabelled").alias("role"),
         "genres",
         F.length("overview").alias("overview_length"),
-        F.array_append(buckets, _EVERY_MOVIE).alias("words"),
+        _word_buckets(buckets).alias("buckets"),
+    )
+    counts = (
+        movies.where(F.col("role") == TRAIN)
+        .select("genres", F.explode_outer("buckets").alias("bucket"))
+        .select("bucket", F.explode("genres").alias("genre_id"))
+        .groupBy("bucket", "genre_id")
+        .count()
+        .toArrow()
     )
-    described = movies.drop("words")
-    uses = movies.withColumn("word", F.explode("words"))
-    examples = uses.where(F.col("role") == TRAIN).withColumn("genre_id", F.explode("genres"))
-    counts = materialize(examples.groupBy("word", "genre_id").count())
-    totals = dict(sorted(counts.groupBy("genre_id").sum("count").collect()))
-    if not totals:
-        return described.withColumn("genre_id", F.lit(None).cast("bigint"))
-
-    weights = broadcast_if_small(_weights(counts, totals), _MAX_BROADCAST_WEIGHTS // len(totals))
-    scores = F.array(*[F.sum(F.col("weights")[place]) for place in range(len(totals))])
-    scored = uses.join(weights, "word").groupBy(described.columns).agg(scores.alias("scores"))
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return scored.withColumn("genre_id", F.element_at(F.lit(list(totals)), best).cast("bigint")).drop("scores")
-
-
-def _weights(counts: DataFrame, totals: dict[int, int]) -> DataFrame:
-    """Per ``word``, its log-likelihood ``weights`` for the genres of ``totals``, up to a common constant."""
-    pseudo_counts = [SMOOTHING * total / sum(totals.values()) for total in totals.values()]
-    seen = F.transform(F.lit(list(totals)), lambda genre_id: F.coalesce(F.col("counts")[genre_id], F.lit(0)))
-    evidence = F.zip_with(seen, F.lit(pseudo_counts), lambda count, pseudo_count: F.log1p(count / pseudo_count))
-    prior = F.transform(seen, lambda count: F.log(count))
-    by_word = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("genre_id", "count"))).alias("counts"))
-    return by_word.select("word", F.when(F.col("word") == _EVERY_MOVIE, prior).otherwise(evidence).alias("weights"))
+    if counts.num_rows == 0:
+        return movies.drop("buckets").withColumn("genre_id", F.lit(None).cast("bigint"))
+    return movies.withColumn("genre_id", _best_genre(catalog.sparkSession, *_fit(counts, buckets))).drop("buckets")
+
+
+def _word_buckets(buckets: int) -> Column:
+    text = F.concat_ws(" ", "overview", "original_title", "title")
+    own = F.transform(words(text), lambda word: F.pmod(F.hash(word), buckets - 1) + 1)
+    return F.array_append(F.array_distinct(own), _EVERY_MOVIE)
+
+
+def _fit(counts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The genres of the train movies, and per bucket its log-likelihood for each, up to a common constant."""
+    genre_ids, places = np.unique(counts["genre_id"], return_inverse=True)
+    seen = np.zeros((buckets, len(genre_ids)))
+    seen[counts["bucket"].to_numpy(), places] = counts["count"].to_numpy()
+    weights = np.log1p(seen / (SMOOTHING * seen.sum(axis=0) / seen.sum()))
+    weights[_EVERY_MOVIE] = np.log(seen[_EVERY_MOVIE])
+    return genre_ids, weights.astype(np.float32)
+
+
+def _best_genre(spark: SparkSession, genre_ids: np.ndarray, weights: np.ndarray) -> Column:
+    """The genre with the greatest sum of weights over the movie's ``buckets``, of which it has at least one."""
+    shared_weights = spark.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("bigint")
+    def best_genre(lists: pa.Array) -> pa.Array:
+        starts = lists.offsets.to_numpy()[:-1]
+        scores = np.add.reduceat(shared_weights.value[lists.flatten().to_numpy()], starts - starts[0])
+        return pa.array(genre_ids[scores.argmax(axis=1)])
+
+    return best_genre("buckets")
 
 
 def hit_rates(predictions: DataFrame) -> DataFrame:

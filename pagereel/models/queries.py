@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagereel.models import genres, ratings, segments, similar
 from pagereel.operators.genres import GenreLookup
-from pagereel.scratch import materialize
 from pagereel.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -14,11 +13,11 @@ log = logging.getLogger(__name__)
 
 def _genre_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = GenreLookup(read_table(spark, data_dir, "genres"))
-    return materialize(genres.predict_genres(read_table(spark, data_dir, "catalog_movies"), lookup))
+    return genres.predict_genres(read_table(spark, data_dir, "catalog_movies"), lookup)
 
 
 def _rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(ratings.predict_ratings(read_table(spark, data_dir, "catalog_movies")))
+    return ratings.predict_ratings(read_table(spark, data_dir, "catalog_movies"))
 
 
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:

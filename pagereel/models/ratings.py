@@ -1,5 +1,6 @@
 """Estimating a rating for movies with too few votes, by ridge regression on their other fields."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pagereel.functions.dates import real_date
 from pagereel.functions.numbers import is_popularity, is_rating
 from pagereel.functions.text import is_given, names_where
 from pagereel.models.holdout import TEST, TRAIN, role
+from pagereel.scratch import materialize
 
 MIN_VOTES = 5
 # With few enough inputs the regression is solved exactly, from sums gathered in one pass.
@@ -18,6 +20,10 @@ RIDGE_MOVIES = 3.0
 _EVERY_MOVIE = "movie"
 
 
+def _trait(name: str, value: Column) -> Column:
+    return F.concat_ws(" ", F.lit(name), value.cast("string"))
+
+
 def _traits() -> Column:
     """The movie's genres, language, decade and flags, each as one word."""
     flags = {
@@ -28,9 +34,9 @@ def _traits() -> Column:
         "has popularity": is_popularity(F.col("popularity")),
         **{f"has {name}": is_given(F.col(name)) for name in ("overview", "poster_path", "backdrop_path")},
     }
-    genres = F.transform(F.coalesce("genre_ids", F.array()), lambda genre_id: F.format_string("genre %s", genre_id))
+    genres = F.transform(F.coalesce("genre_ids", F.array()), lambda genre_id: _trait("genre", genre_id))
     decade = F.floor(F.year(real_date(F.col("release_date"))) / 10)
-    others = F.array(F.format_string("language %s", "original_language"), F.format_string("decade %s", decade))
+    others = F.array(_trait("language", F.col("original_language")), _trait("decade", decade))
     return F.array_distinct(F.concat(names_where(flags), genres, others))
 
 
@@ -44,21 +50,25 @@ def predict_ratings(catalog: DataFrame) -> DataFrame:
         _traits().alias("traits"),
         F.when(is_popularity(popularity), F.log1p(popularity)).otherwise(0.0).alias("log_popularity"),
     )
-    is_train = F.col("role") == TRAIN
-    uses = movies.where(is_train).select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    # The catalogue is read once for training; the vocabulary and the fit then see only the train movies.
+    train = materialize(movies.where(F.col("role") == TRAIN).select("vote_average", "traits", "log_popularity"))
+    uses = train.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     commonest = dict(uses.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS).collect())
     if not commonest:
         return movies.select("id", "role", "vote_average", F.lit(None).cast("double").alias("predicted"))
 
-    encoder = CountVectorizerModel.from_vocabulary(list(commonest), "traits", "encoded")
-    assembler = VectorAssembler(inputCols=["encoded", "log_popularity"], outputCol="features")
-    examples = assembler.transform(encoder.transform(movies))
+    features = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(list(commonest), "traits", "encoded"),
+            VectorAssembler(inputCols=["encoded", "log_popularity"], outputCol="features"),
+        ]
+    )
     regression = LinearRegression(
         labelCol="vote_average", solver="normal", standardization=False, regParam=RIDGE_MOVIES / commonest[_EVERY_MOVIE]
     )
+    scored = regression.fit(features.transform(train)).transform(features.transform(movies))
     predicted = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0))
-    model = regression.fit(examples.where(is_train))
-    return model.transform(examples).select("id", "role", "vote_average", predicted.alias("predicted"))
+    return scored.select("id", "role", "vote_average", predicted.alias("predicted"))
 
 
 def errors(predictions: DataFrame) -> DataFrame:

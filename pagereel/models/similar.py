@@ -11,17 +11,23 @@ is the sum, over the facets, of the heaviest trait that they share there: the in
 in common (after Resnik, IJCAI 1995). Among equally similar movies the more popular comes first.
 
 That definition needs no comparison of all pairs and no cap on candidates. A *profile* picks at most one
-trait per facet, and all movies with a profile are at least its weight similar to each other. So a movie
-that is not among the first k + 1 of a profile can never be among anyone's best k through that profile,
-and it is enough to look at the leaders of each profile, however many movies have it.
+trait per facet, and all movies with a profile are at least its weight similar to each other. Two exact
+shortcuts follow when k suggestions are wanted:
+
+* A movie that is not among the first k + 1 of a profile is never among anyone's best k through that
+  profile. So only the *leaders* of each profile are offered, however many movies have it.
+* A profile that more than k movies have fills the list of each alone. So a movie never asks for the
+  leaders of a profile that is lighter than such a one.
+
+A movie's *context* is its set of genres together with its language.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagereel.functions.text import is_given, words
+from pagereel.functions.text import is_given, names_where, words
 from pagereel.operators.genres import GenreLookup
-from pagereel.operators.joins import join_groups
+from pagereel.operators.joins import broadcast_if_small, join_groups
 from pagereel.operators.ranking import top_per_group
 from pagereel.operators.search import popularity_order
 from pagereel.scratch import materialize
@@ -39,86 +45,143 @@ TRAIT_KINDS = {
     "language": ("language", 0.5),
 }
 
+# A set of kinds travels as one number with a bit for each.
+_KIND_BITS = {kind: 1 << place for place, kind in enumerate(TRAIT_KINDS)}
+_POPULARITY_ORDER = ["unpopularity", "id"]
+
 
 def most_similar(catalog: DataFrame, lookup: GenreLookup, places: int = 5) -> DataFrame:
     """``id``, ``place``, ``similar_id``, ``similarity`` and ``shared``, the kinds of the traits that make it up.
 
     A movie has fewer than ``places`` rows only if fewer others share any trait with it.
     """
-    profiles = _profiles(_facets(lookup.with_genres(catalog)))
-    leaders = (
-        top_per_group(profiles.select("profile", "movie"), ["profile"], ["movie"], places + 1)
-        .groupBy("profile")
-        .agg(F.collect_list("movie").alias("leaders"))
-        .join(profiles.groupBy("profile").count().where(F.col("count") > 1), "profile")
+    movies = (
+        lookup.with_genres(catalog)
+        .withColumns({"unpopularity": popularity_order()[0], "language": F.lower(F.trim("original_language"))})
+        .withColumn("context", F.xxhash64("genres", F.size("genres"), "language"))
     )
-    # A profile with more than ``places`` movies fills the list alone, so nothing lighter can matter.
-    sufficient = F.max(F.when(F.col("count") > places, F.col("similarity"))).over(Window.partitionBy("id"))
-    offers = (
-        join_groups(profiles.drop("movie"), leaders, ["profile"], "count", "id")
-        .withColumn("sufficient", sufficient)
-        .where(F.col("similarity") >= F.coalesce("sufficient", F.lit(0.0)))
-        .withColumn("other", F.explode("leaders"))
-        .where(F.col("other.id") != F.col("id"))
-        .groupBy("id", "other")
-        .agg(F.max(F.struct("similarity", "kinds")).alias("best"))
+    all_movies = catalog.count()
+    texts = materialize(_text_traits(movies, all_movies, places))
+    choices = broadcast_if_small(_context_choices(movies, all_movies))
+
+    questions = _profiles(texts, choices).where(F.col("similarity") >= F.col("sufficient"))
+    questions = questions.select("id", "profile", "similarity", "kinds")
+    answers = _leaders(texts, choices, places).join(questions.groupBy("profile").count(), "profile")
+    return _best_offers(join_groups(questions, answers, ["profile"], "count", "id"), places)
+
+
+def _with_traits(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Each row once per ``trait``, with its ``kinds`` bit and ``boost``, given the list of texts of each kind.
+
+    Every row also gets one trait of boost 0, which stands for picking none.
+    """
+
+    def kind_of(bit: int, boost: float, texts: Column) -> Column:
+        return F.struct(F.lit(bit).alias("kinds"), F.lit(boost).alias("boost"), F.array_distinct(texts).alias("texts"))
+
+    kinds = [kind_of(_KIND_BITS[kind], TRAIT_KINDS[kind][1], texts) for kind, texts in values.items()]
+    return (
+        rows.select("*", F.inline(F.array(kind_of(0, 0.0, F.lit(["none"])), *kinds)))
+        .withColumn("text", F.explode("texts"))
+        .where(is_given(F.col("text")))
+        .withColumn("trait", F.xxhash64("kinds", "text"))
+    )
+
+
+def _weight(all_movies: int) -> Column:
+    return F.col("boost") * F.log1p(all_movies / F.col("holders"))
+
+
+def _text_traits(movies: DataFrame, all_movies: int, places: int) -> DataFrame:
+    """Each movie's text traits that another movie has too, with their ``weight``.
+
+    ``sufficient`` is the weight of the movie's heaviest trait that fills its list alone.
+    """
+
+    def phrases(word_lists: str) -> Column:
+        return F.transform(word_lists, lambda phrase: F.array_join(phrase, " "))
+
+    worded = movies.withColumns(
+        {
+            "titles": F.transform(F.array_compact(F.array("original_title", "title")), words),
+            "sentences": F.transform(F.split("overview", "[.!?。]"), words),
+        }
     )
-    top = top_per_group(offers, ["id"], [F.desc("best.similarity"), "other"], places)
-    shared = F.transform(F.array_compact("best.kinds"), lambda kind: F.lit(list(TRAIT_KINDS))[kind])
-    return top.select("id", "place", F.col("other.id").alias("similar_id"), "best.similarity", shared.alias("shared"))
+    values = {
+        "title": phrases("titles"),
+        "overview sentence": phrases("sentences"),
+        "title word": F.flatten("titles"),
+        "overview word": F.flatten("sentences"),
+    }
+    held = materialize(_with_traits(worded, values).select(*_POPULARITY_ORDER, "context", "trait", "kinds", "boost"))
+    shared = (
+        held.groupBy("trait", "kinds", "boost")
+        .agg(F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+        .select("trait", "kinds", "holders", _weight(all_movies).alias("weight"))
+    )
+    return (
+        join_groups(held.drop("kinds", "boost"), shared, ["trait"], "holders", "id")
+        # Each row becomes several profiles, so these partitions must not be merged for being small.
+        .repartition(shuffle_width(movies.sparkSession), "id")
+        .withColumn("sufficient", _heaviest("weight", among=F.col("holders") > places))
+        .drop("holders")
+    )
+
+
+def _heaviest(weight: str, among: Column) -> Column:
+    """The greatest weight among the movie's rows that meet a condition; 0 without any."""
+    return F.max(F.when(among, F.col(weight)).otherwise(0.0)).over(Window.partitionBy("id"))
 
 
-def _trait_values() -> dict[str, Column]:
-    """The movie's traits of each kind, as a list of texts."""
+def _context_choices(movies: DataFrame, all_movies: int) -> DataFrame:
+    """Per ``context``, every choice of at most one genre trait and at most one language."""
+    contexts = materialize(movies.groupBy("context", "genres", "language").count())
 
-    def phrase(text: Column) -> Column:
-        return F.array_join(words(text), " ")
+    def facet(name: str, values: dict[str, Column]) -> DataFrame:
+        held = _with_traits(contexts, values)
+        counted = held.join(held.groupBy("trait").agg(F.sum("count").alias("holders")), "trait")
+        return counted.select("context", F.struct("trait", "kinds", _weight(all_movies).alias("weight")).alias(name))
 
     genres = F.col("genres").cast("array<string>")
-    return {
-        "title": F.array(phrase(F.col("original_title")), phrase(F.col("title"))),
-        "overview sentence": F.transform(F.split("overview", "[.!?。]"), phrase),
-        "title word": words(F.concat_ws(" ", "original_title", "title")),
-        "overview word": words(F.col("overview")),
-        "all genres": F.array(F.array_join(genres, " ")),
-        "genre": genres,
-        "language": F.array(F.lower(F.trim("original_language"))),
+    by_genre = facet("genre", {"all genres": F.array(F.array_join(genres, " ")), "genre": genres})
+    return by_genre.join(facet("language", {"language": F.array("language")}), "context")
+
+
+def _profiles(texts: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each text trait with each choice from its movie's context, as ``profile``, ``similarity`` and ``kinds``."""
+    combined = {
+        "profile": F.xxhash64("trait", "genre.trait", "language.trait"),
+        "similarity": F.col("weight") + F.col("genre.weight") + F.col("language.weight"),
+        "kinds": F.col("kinds") + F.col("genre.kinds") + F.col("language.kinds"),
     }
+    return texts.join(choices, "context").withColumns(combined).where(F.col("similarity") > 0)
 
 
-def _facets(movies: DataFrame) -> DataFrame:
-    """Per ``movie`` and facet, the list of its traits that some other movie has too, with their weights."""
-    width = shuffle_width(movies.sparkSession)
-    values = _trait_values()
-    by_kind = F.array(*[F.array_distinct(values[kind]) for kind in TRAIT_KINDS])
-    unpopularity, movie_id = popularity_order()
-    traits = materialize(
-        movies.select(unpopularity.alias("unpopularity"), movie_id, F.posexplode(by_kind).alias("kind", "values"))
-        .withColumn("value", F.explode("values"))
-        .where(is_given(F.col("value")))
-        .select("unpopularity", "id", "kind", F.xxhash64("kind", "value").alias("trait"))
-    )
-    shared = traits.groupBy("trait").count().where(F.col("count") > 1)
-    facet_of, boost_of = (F.lit(list(column))[F.col("kind")] for column in zip(*TRAIT_KINDS.values()))
-    weighted = F.struct("trait", "kind", (boost_of * F.log1p(movies.count() / F.col("count"))).alias("weight"))
-    return materialize(
-        join_groups(traits, shared, ["trait"], "count", "id")
-        # Each row becomes dozens of profiles, so these partitions must not be merged for being small.
-        .repartition(width, "id")
-        .groupBy("id", "unpopularity")
-        .agg(*[F.collect_list(F.when(facet_of == facet, weighted)).alias(facet) for facet in FACETS])
+def _leaders(texts: DataFrame, choices: DataFrame, places: int) -> DataFrame:
+    """The ``leaders`` of each ``profile`` that several movies have.
+
+    Movies with the same text trait and context have the same profiles, so only the first of them can lead
+    one. They are picked before the profiles multiply the rows.
+    """
+    contenders = top_per_group(texts, ["trait", "context"], _POPULARITY_ORDER, places + 1)
+    return (
+        top_per_group(_profiles(contenders, choices), ["profile"], _POPULARITY_ORDER, places + 1)
+        .groupBy("profile")
+        .agg(F.collect_list(F.struct(*_POPULARITY_ORDER)).alias("leaders"))
+        .where(F.size("leaders") > 1)
     )
 
 
-def _profiles(facets: DataFrame) -> DataFrame:
-    """Every non-empty choice of at most one trait per facet, for each movie."""
-    choices = facets
-    for facet in FACETS:
-        choices = choices.withColumn(facet, F.explode(F.concat(facet, F.array(F.lit(None)))))
-    return choices.select(
-        "id",
-        F.struct("unpopularity", "id").alias("movie"),
-        F.xxhash64(*[f"{facet}.trait" for facet in FACETS]).alias("profile"),
-        sum(F.coalesce(f"{facet}.weight", F.lit(0.0)) for facet in FACETS).alias("similarity"),
-        F.array(*[f"{facet}.kind" for facet in FACETS]).alias("kinds"),
-    ).where(F.col("similarity") > 0)
+def _best_offers(answered: DataFrame, places: int) -> DataFrame:
+    """Each movie's best others, from the leaders of the profiles that it asked for."""
+    offers = (
+        answered.withColumn("sufficient", _heaviest("similarity", among=F.size("leaders") > places))
+        .where(F.col("similarity") >= F.col("sufficient"))
+        .select("id", "similarity", "kinds", F.inline("leaders").alias("unpopularity", "similar_id"))
+        .where(F.col("similar_id") != F.col("id"))
+    )
+    best = top_per_group(offers, ["id", "similar_id"], [F.desc("similarity"), "kinds"], places=1)
+    top = top_per_group(best, ["id"], [F.desc("similarity"), "unpopularity", "similar_id"], places)
+    shared = names_where({kind: F.col("kinds").bitwiseAND(bit) > 0 for kind, bit in _KIND_BITS.items()})
+    return top.select("id", "place", "similar_id", "similarity", shared.alias("shared"))

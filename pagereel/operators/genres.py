@@ -23,9 +23,17 @@ class GenreLookup:
         head = self.table.limit(max_inline + 1).collect()
         self.inline: dict[int, str] | None = dict(sorted(head)) if len(head) <= max_inline else None
 
+    def __len__(self) -> int:
+        return self.table.count() if self.inline is None else len(self.inline)
+
     def _map(self) -> Column:
         return F.create_map(*map(F.lit, chain(*self.inline.items()))).cast("map<bigint, string>")
 
+    def _look_up(self, ids: Column) -> Column:
+        """The category of each id, from the inlined lookup; null in place of an unknown one."""
+        categories = self._map()
+        return F.transform(ids, lambda genre_id: categories[genre_id])
+
     def _join_lists(self, rows: DataFrame, ids: Column, field: str, name: str) -> DataFrame:
         """Add ``name``: that lookup field of each known id, in list order.
 
@@ -44,14 +52,14 @@ class GenreLookup:
         """Add ``name``: the category of each known id, in list order with repeats; never null."""
         if self.inline is None:
             return self._join_lists(rows, ids, "category", name)
-        categories = self._map()
-        found = F.array_compact(F.transform(ids, lambda genre_id: categories[genre_id]))
-        return rows.withColumn(name, F.coalesce(found, F.array()))
+        return rows.withColumn(name, F.coalesce(F.array_compact(self._look_up(ids)), F.array()))
 
     def with_label(self, rows: DataFrame, ids: Column | None = None) -> DataFrame:
         """Add ``genre``: the categories of ``ids`` (by default ``genre_ids``) as one text."""
-        labelled = self.with_categories(rows, F.col("genre_ids") if ids is None else ids, "genre")
-        return labelled.withColumn("genre", list_text(F.col("genre")))
+        ids = F.col("genre_ids") if ids is None else ids
+        if self.inline is None:
+            return self.with_categories(rows, ids, "genre").withColumn("genre", list_text(F.col("genre")))
+        return rows.withColumn("genre", list_text(self._look_up(ids)))
 
     def with_genres(self, rows: DataFrame) -> DataFrame:
         """Add ``genres``: the distinct known elements of ``genre_ids``, ascending; never null."""

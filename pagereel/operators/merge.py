@@ -7,19 +7,14 @@ from pyspark.sql import functions as F
 def merge_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Add new ids, and replace a stored row whole if the incoming one was fetched strictly later.
 
-    Both sides have one row per non-null ``id``. Late or repeated deliveries change nothing.
+    Both sides have one row per non-null ``id``. Late or repeated deliveries change nothing. The column
+    ``action`` tells whether a row was ``inserted``, ``updated`` or ``kept``.
     """
-    columns = stored.columns
-    old = stored.select("id", F.struct(*columns).alias("old"))
-    new = incoming.select("id", F.struct(*columns).alias("new"))
-    newer = F.col("old").isNull() | (F.col("new.fetched_at") > F.col("old.fetched_at"))
-    winner = F.when(newer, F.col("new")).otherwise(F.col("old"))
-    return old.join(new, "id", "full").select(winner.alias("row")).select("row.*")
-
-
-def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The merged table with ``action``: whether each row was ``inserted``, ``updated`` or ``kept``."""
-    earlier = F.col("_earlier")
-    action = F.when(earlier.isNull(), "inserted").when(earlier < F.col("fetched_at"), "updated").otherwise("kept")
-    joined = after.join(before.select("id", F.col("fetched_at").alias("_earlier")), "id", "left")
-    return joined.select(*after.columns, action.alias("action"))
+    row, old, new = F.struct(*stored.columns), F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "inserted").when(new["fetched_at"] > old["fetched_at"], "updated").otherwise("kept")
+    return (
+        stored.select("id", row.alias("old"))
+        .join(incoming.select("id", row.alias("new")), "id", "full")
+        .select(F.when(action == "kept", old).otherwise(new).alias("row"), action.alias("action"))
+        .select("row.*", "action")
+    )

@@ -1,6 +1,7 @@
 """Profiles of any flat table: its column types and its missing values, in one pass."""
 
 from functools import reduce
+from itertools import product
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import types as T
 from pagereel.functions.text import PLACEHOLDER
 
 REASONS = ("nulls", "nans", "blanks", "placeholders", "null_words")
+# Comparing with each spelling is far cheaper than decoding a long text to fold its case.
+_NAN_SPELLINGS = ["".join(letters) for letters in product("nN", "aA", "nN")]
 
 
 def _reasons(field: T.StructField) -> dict[str, Column]:
@@ -19,7 +22,7 @@ def _reasons(field: T.StructField) -> dict[str, Column]:
     if isinstance(field.dataType, T.FloatType | T.DoubleType):
         reasons["nans"] = F.isnan(value)
     elif isinstance(field.dataType, T.StringType):
-        reasons["nans"] = value.rlike(r"\A *(?i:nan) *\z")
+        reasons["nans"] = F.trim(value).isin(_NAN_SPELLINGS)
         reasons["blanks"] = value == ""
         reasons["placeholders"] = value == PLACEHOLDER
         reasons["null_words"] = value.contains("None") | value.contains("NULL")

@@ -14,3 +14,11 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for rows that are equal in all columns whenever they are equal in that one.
+
+    Unlike ``dropDuplicates``, which aggregates every column on its own, this passes rows on as they are.
+    """
+    return top_per_group(rows, [key], [key], places=1).drop("place")

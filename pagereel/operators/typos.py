@@ -1,8 +1,14 @@
 """All pairs of texts that are one edit apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagereel.scratch import materialize
+from pagereel.session import shuffle_width
+
+# The position of a variant from which nothing is deleted.
+_WHOLE = 0
+
 
 def one_edit_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
     """Pairs of rows in one ``group`` whose ``text`` differs by one inserted, deleted or replaced code point.
@@ -12,18 +18,14 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFra
 
     Two texts differ by a replacement exactly if deleting the same position from both makes them equal,
     and by an insertion exactly if deleting a position from one gives the other. Equality joins on the
-    hashes of those deletions therefore meet only true pairs, however crowded the group is. The final
+    hashes of those variants therefore meet only true pairs, however crowded the group is. The final
     distance check guards against hash collisions.
     """
-    whole = texts.select(F.xxhash64(group, text).alias("hash"), F.col(key).alias("other"))
-    positions = texts.where(F.col(text) != "").withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text))))
-    shortened = F.overlay(text, F.lit(""), "at", 1)
-    deletions = positions.select(F.xxhash64(group, shortened).alias("hash"), "at", F.col(key).alias("one"))
-
-    # A generator's output is far larger than Spark estimates, so it must never be the broadcast side.
-    twins = deletions.withColumnRenamed("one", "other").hint("merge")
-    replaced = deletions.join(twins, ["hash", "at"]).where(F.col("one") < F.col("other"))
-    inserted = deletions.join(whole.hint("merge"), "hash")
+    variants = materialize(_shared_variants(texts, group, text, key))
+    shortened, whole = variants.where(F.col("at") != _WHOLE), variants.where(F.col("at") == _WHOLE).drop("at")
+    twins = shortened.withColumnRenamed("one", "other")
+    replaced = shortened.join(twins, ["hash", "at"]).where(F.col("one") < F.col("other"))
+    inserted = shortened.join(whole.withColumnRenamed("one", "other"), "hash")
     pairs = replaced.select("one", "other").union(inserted.select("one", "other")).distinct()
 
     rows = texts.select(key, F.struct(text, *[name for name in texts.columns if name != text]))
@@ -33,3 +35,20 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFra
         .where((F.col("x")[group] == F.col("y")[group]) & (F.levenshtein(F.col("x")[text], F.col("y")[text], 1) == 1))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )
+
+
+def _shared_variants(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
+    """The ``hash`` of each text ``one`` without its position ``at``, where some other variant has it too.
+
+    Nearly all variants are unique and end here. How many texts share one is bounded by the alphabet.
+    """
+    variant = F.when(F.col("at") == _WHOLE, F.col(text)).otherwise(F.overlay(text, F.lit(""), "at", 1))
+    return (
+        # Each text becomes a row per letter, so the texts are spread over all tasks however few their bytes.
+        texts.repartition(shuffle_width(texts.sparkSession), key)
+        .withColumn("at", F.explode(F.sequence(F.lit(_WHOLE), F.length(text))))
+        .select(F.xxhash64(group, variant).alias("hash"), "at", F.col(key).alias("one"))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
+        .where(F.col("holders") > 1)
+        .drop("holders")
+    )

@@ -13,8 +13,9 @@ from pagereel.functions.page_files import file_stamp, kind_folder
 from pagereel.operators.curate import unify_titles
 from pagereel.schemas import KINDS, MOVIE_OR_TV_PAGE, PAGE
 from pagereel.scratch import scratch_root
+from pagereel.session import many_small_files
 from pagereel.sinks.files import write_files
-from pagereel.sinks.parquet import read_stored, replace_partitions, store
+from pagereel.sinks.parquet import read_stored, replace_partitions, store, store_with_quarantine
 from pagereel.sources.landing import PAGE_FILES, USABLE, judge_files, read_page_files, usable_pages
 from pagereel.storage import AnyPath, Location
 
@@ -44,10 +45,10 @@ def triage(
     that Parquet, so the many small files are opened only once, whichever executor is lost.
     """
     files = reduce(DataFrame.unionByName, [read_page_files(spark, folder, pattern) for folder in folders])
-    outcome = F.when(F.col("status") == USABLE, "accepted").otherwise("quarantined")
     verdicts = (scratch_root(spark) if intake is None else Location(intake)).new_folder("triage") / "files"
     log.info("Accepted pages and quarantined files go to %s", verdicts)
-    return store(judge_files(files, schema).withColumn("outcome", outcome), verdicts, "outcome").drop("outcome")
+    with many_small_files(spark):
+        return store_with_quarantine(judge_files(files, schema), verdicts, F.col("status") == USABLE).drop("outcome")
 
 
 def compact_pages(

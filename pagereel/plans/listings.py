@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from pagereel.operators.genres import GenreLookup
 from pagereel.operators.history import change_history
+from pagereel.operators.ranking import drop_copies
 from pagereel.operators.validate import with_faults
-from pagereel.sinks.parquet import store
+from pagereel.sinks.parquet import ACCEPTED, store, store_with_quarantine
 from pagereel.storage import AnyPath
 
 
 def split_by_validity(listings: DataFrame, genres: DataFrame, folder: AnyPath) -> tuple[DataFrame, DataFrame]:
-    """Check each listing once and return the clean ones and, with their ``faults``, the quarantined ones.
+    """Check each listing once, store it in the new folder, and return the clean and the quarantined ones.
 
-    A single write fills ``outcome=clean`` and ``outcome=quarantined`` in the new folder, so a listing can
-    end neither in both nor in none.
+    The latter are whole and carry their ``faults``.
     """
-    checked = with_faults(listings.dropDuplicates(["listing_id"]), GenreLookup(genres))
-    outcome = F.when(F.size("faults") == 0, "clean").otherwise("quarantined")
-    stored = store(checked.withColumn("outcome", outcome), folder, "outcome")
-    is_clean = F.col("outcome") == "clean"
+    checked = with_faults(drop_copies(listings, "listing_id"), GenreLookup(genres))
+    stored = store_with_quarantine(checked, folder, is_sound=F.size("faults") == 0)
+    is_clean = F.col("outcome") == ACCEPTED
     return stored.where(is_clean).drop("outcome", "faults"), stored.where(~is_clean).drop("outcome")
 
 

@@ -8,7 +8,8 @@ from pagereel.operators.curate import CURATED_FIELDS, IMAGE_PREFIX, curate_recor
 from pagereel.operators.genres import GenreLookup
 from pagereel.operators.joins import broadcast_if_small
 from pagereel.operators.latest import LISTING_ORDER, keep_latest
-from pagereel.operators.merge import merge_newer, with_merge_action
+from pagereel.operators.merge import merge_newer
+from pagereel.operators.ranking import drop_copies
 from pagereel.schemas import PUBLISHED
 from pagereel.sinks.named import create_table_from_query, declare_table, fill_table, save_table
 from pagereel.sinks.versioned import VersionedTable
@@ -22,8 +23,7 @@ def merge_into(table: VersionedTable, curated: DataFrame) -> DataFrame:
     """
     incoming = curated.where(F.col("id").isNotNull()).select(PUBLISHED.names)
     before = table.read() if table.exists() else incoming.limit(0)
-    table.replace(merge_newer(before, incoming))
-    return with_merge_action(table.read(), before)
+    return table.replace_with_notes(merge_newer(before, incoming), "action")
 
 
 def upsert_listings(
@@ -33,7 +33,7 @@ def upsert_listings(
 
     Listings without an id match no movie. They are kept, once each, in the versioned table ``aside``.
     """
-    unmatched = listings.where(F.col("id").isNull()).dropDuplicates(["listing_id"])
+    unmatched = drop_copies(listings.where(F.col("id").isNull()), "listing_id")
     VersionedTable(table.spark, aside, ["listing_id"]).upsert(unmatched)
 
     records = listings.where(F.col("id").isNotNull()).select(*CURATED_FIELDS, *LISTING_ORDER)
@@ -64,11 +64,11 @@ def relabel_genres(table: VersionedTable, genres: DataFrame) -> DataFrame:
 
     Returns each movie's ``old_genre`` and ``genre``, and whether it ``changed``.
     """
-    before = table.read()
-    table.replace(GenreLookup(genres).with_label(before, parse_ids(F.col("genre_ids"))))
-    both = table.read().join(before.select("id", F.col("genre").alias("old_genre")), "id")
+    before = table.read().withColumn("old_genre", F.col("genre"))
+    relabelled = GenreLookup(genres).with_label(before, parse_ids(F.col("genre_ids")))
+    written = table.replace_with_notes(relabelled, "old_genre")
     changed = F.col("genre") != F.col("old_genre")
-    return both.select("id", "genre_ids", "old_genre", "genre", changed.alias("changed"))
+    return written.select("id", "genre_ids", "old_genre", "genre", changed.alias("changed"))
 
 
 def share_copies(published: DataFrame, database: str, external_folder: AnyPath) -> dict[str, DataFrame]:

@@ -34,14 +34,15 @@ OPENING_DAYS = 7
 def latest_listings(listings: DataFrame) -> DataFrame:
     """Each id's newest listing, with how often and since when it was listed. Null is one id.
 
-    The distinct count runs apart, on two columns; together, it would shuffle every listing whole.
+    The distinct count runs apart, on two columns; together, it would shuffle every listing whole. Both
+    halves group by a never-null form of the id, on which they then join without another shuffle.
     """
-    records = listings.select("listing_id", "fetched_at", *RECORD.names)
-    newest = keep_latest(records, ["id"], LISTING_ORDER)
-    totals = listings.groupBy(F.col("id").alias("movie")).agg(
+    movie = {"movie": F.coalesce("id", F.lit(0)), "has_id": F.col("id").isNotNull()}
+    records = listings.select("listing_id", "fetched_at", *RECORD.names).withColumns(movie)
+    totals = records.groupBy(*movie).agg(
         F.count_distinct("listing_id").alias("times_listed"), F.min("fetched_at").alias("first_seen")
     )
-    return newest.join(totals, F.col("id").eqNullSafe(F.col("movie"))).drop("movie")
+    return keep_latest(records, list(movie), LISTING_ORDER).join(totals, list(movie)).drop(*movie)
 
 
 def best_known_records(listings: DataFrame) -> DataFrame:

@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 
 from pagereel.operators.genres import GenreLookup
 from pagereel.operators.profile import column_types, missing_by_reason
-from pagereel.reports import catalog, coverage, duplicates, genres, landing, movies, pulls, sketches, trends, views
+from pagereel.reports import (
+    catalog,
+    coverage,
+    drift,
+    duplicates,
+    genres,
+    landing,
+    movies,
+    pulls,
+    sketches,
+    trends,
+    views,
+)
 from pagereel.schemas import CURATED
 from pagereel.scratch import work_folder
 from pagereel.sinks.parquet import store
@@ -56,7 +68,7 @@ def missing_values_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the landed files really hold."""
-    return landing.schema_drift(read_table(spark, data_dir, "landing_files"))
+    return drift.schema_drift(read_table(spark, data_dir, "landing_files"))
 
 
 def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,23 @@
 """Building a session, and changing its settings for one step."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Without this, a stream that runs for months would keep the checkpoints of all its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "pagereel", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for batch work. The master and all sizing come from ``spark-submit`` or ``settings``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of every column expression triples the time to build a plan.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """A session for these jobs. The master and all sizing come from ``spark-submit`` or ``settings``."""
+    return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -36,3 +39,16 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Plan the scans inside the block for very many small files or folders.
+
+    Spark prices the opening of a file at 4 MB, which would give every 32 pages a task and an output file
+    of their own, and it lists each path in a task of its own.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return using_settings(spark, settings)

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagereel.session import shuffle_width, using_settings
+from pagereel.session import many_small_files, shuffle_width, using_settings
 from pagereel.storage import AnyPath, Location
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
 
 def store(rows: DataFrame, path: AnyPath, *partition_by: str) -> DataFrame:
     """Write the rows to a folder that must not exist yet, and return them as read from there."""
@@ -15,10 +18,20 @@ def store(rows: DataFrame, path: AnyPath, *partition_by: str) -> DataFrame:
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def store_with_quarantine(rows: DataFrame, path: AnyPath, is_sound: Column) -> DataFrame:
+    """Like ``store``, with the sound rows under ``outcome=accepted`` and the others under ``outcome=quarantined``.
+
+    A single write fills both, so a row can end neither in both nor in none.
+    """
+    judged = rows.withColumn("outcome", F.when(is_sound, ACCEPTED).otherwise(QUARANTINED))
+    # A task sorts its rows by outcome unless it may keep more files open than there are outcomes.
+    with using_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        return store(judged, path, "outcome")
+
+
 def read_stored(spark: SparkSession, path: AnyPath, schema: T.StructType | str) -> DataFrame:
-    """A Parquet folder of a known schema. Its partitions are listed by one task per core, not per folder."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+    """A Parquet folder of a known schema, with any number of partitions."""
+    with many_small_files(spark):
         return spark.read.schema(schema).parquet(str(path))
 
 

@@ -40,12 +40,17 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return self._commit_file(version).exists()
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of one version, by default the newest. Later writes do not affect the result."""
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows of one version, by default the newest. Later writes do not affect the result.
+
+        ``only`` holds the keys to read. It narrows each folder before the folders are merged.
+        """
         commit = self._read_commit(self.version if version is None else version)
         reader = self.spark.read.schema(T.StructType.fromJson(commit["schema"]))
-        base, *layers = [reader.parquet(self._folder_uri(folder)) for folder in commit["folders"]]
-        return _overlay(base, layers, commit["keys"])
+        layers = [reader.parquet(self._folder_uri(folder)) for folder in commit["folders"]]
+        if only is not None:
+            layers = [layer.join(only, commit["keys"], "left_semi").select(layer.columns) for layer in layers]
+        return _overlay(layers, commit["keys"])
 
     def adopt(self, parquet_path: AnyPath, schema: T.StructType) -> None:
         """Start as a copy of existing Parquet data, which is referred to and never changed."""
@@ -61,6 +66,17 @@ class VersionedTable:
         if not self.has_version(version):
             self._commit(version, [self._write(rows, version)], rows.schema)
 
+    def replace_with_notes(self, rows: DataFrame, *notes: str) -> DataFrame:
+        """Commit the rows as the whole table and return them as written.
+
+        The columns ``notes`` say what this write did to each row. They are kept in its files, so reporting
+        needs no join of two versions, but they are no part of the table.
+        """
+        version = self.version + 1
+        folder = self._write(rows, version)
+        self._commit(version, [folder], rows.drop(*notes).schema)
+        return self.spark.read.schema(rows.schema).parquet(self._folder_uri(folder))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit the rows in place of all stored rows with their keys, writing only the given rows."""
         if not self.keys:
@@ -72,7 +88,7 @@ class VersionedTable:
         if len(folders) < MAX_LAYERS:
             self._commit(version, [*folders, self._write(rows, version)], rows.schema)
         else:
-            self.replace(_overlay(self.read(version - 1), [rows], self.keys), version)
+            self.replace(_overlay([self.read(version - 1), rows], self.keys), version)
 
     def _commit_file(self, version: int) -> Location:
         return self._commits / f"{version:012d}.json"
@@ -98,11 +114,12 @@ class VersionedTable:
         self._commit_file(version).write_bytes(json.dumps(commit).encode())
 
 
-def _overlay(base: DataFrame, layers: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Each key's rows from the last layer that has it, else from the base."""
-    if not layers:
+def _overlay(layers: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Each key's rows from the last layer that has it. Only the later, small layers are sorted."""
+    base, *later = layers
+    if not later:
         return base
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
+    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later)]
     changes = reduce(DataFrame.unionByName, numbered)
     recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
     newest = changes.withColumn("_layer", recency).where(F.col("_layer") == 1).drop("_layer")

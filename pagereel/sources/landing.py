@@ -9,11 +9,16 @@ from pyspark.sql import types as T
 from pagereel.functions.documents import is_blank, is_json_object, parse_document
 from pagereel.schemas import PAGE
 from pagereel.sources.files import list_files
+from pagereel.sources.tables import ANY_FILE_AGE
 from pagereel.storage import AnyPath, Location
 
 PAGE_FILES = "*.json"
 USABLE = "ok"
 
+# Spark's text and JSON sources copy the Hadoop configuration for each file, which costs more than reading a page.
+_WHOLE_FILES = "binaryFile"
+_WHOLE_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def landed_path(folder: Location, name: Column) -> Column:
     """The path by which tables know a file: ``raw/{kind}/{name}``, or ``{container}/{name}``."""
@@ -27,21 +32,25 @@ def zero_byte_files(spark: SparkSession, folder: Location, pattern: str = PAGE_F
     return files.select(landed_path(folder, F.col("name")).alias("file_path"), F.lit("").alias("body"))
 
 
-def with_landed_paths(texts: DataFrame, folder: Location) -> DataFrame:
-    """``file_path`` and ``body`` from a batch or streaming whole-text scan of the folder."""
-    # The scan reports the name as in a URI, where a plus sign, unlike in a web form, is itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return texts.select(landed_path(folder, name).alias("file_path"), F.col("value").alias("body"))
+def _bodies(scan: DataFrame, folder: Location) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
+    return scan.select(landed_path(folder, name).alias("file_path"), F.col("content").cast("string").alias("body"))
 
 
-def _read_texts(spark: SparkSession, folder: Location, pattern: str) -> DataFrame:
-    return with_landed_paths(spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern), folder)
+def _scan(spark: SparkSession, folder: Location, pattern: str) -> DataFrame:
+    return _bodies(spark.read.load(str(folder), _WHOLE_FILES, pathGlobFilter=pattern), folder)
 
 
 def read_page_files(spark: SparkSession, folder: AnyPath, pattern: str = PAGE_FILES) -> DataFrame:
     """``file_path`` and whole ``body`` of each page file in a flat folder, one-line or indented."""
     folder = Location(folder)
-    return _read_texts(spark, folder, pattern).unionByName(zero_byte_files(spark, folder, pattern))
+    return _scan(spark, folder, pattern).unionByName(zero_byte_files(spark, folder, pattern))
+
+
+def stream_page_files(spark: SparkSession, folder: Location, files_per_batch: int) -> DataFrame:
+    """``file_path`` and whole ``body`` of the page files as they arrive, however old, except zero-byte ones."""
+    reader = spark.readStream.options(pathGlobFilter=PAGE_FILES, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return _bodies(reader.load(str(folder), _WHOLE_FILES, _WHOLE_FILE_COLUMNS), folder)
 
 
 def judge_files(files: DataFrame, schema: T.StructType = PAGE) -> DataFrame:
@@ -87,4 +96,4 @@ def unusable_files(judged: DataFrame) -> DataFrame:
 
 def read_pages(spark: SparkSession, folder: AnyPath, schema: T.StructType = PAGE) -> DataFrame:
     """The usable pages of a folder, for a look at it. Jobs use ``triage``, which also keeps the rest."""
-    return usable_pages(judge_files(_read_texts(spark, Location(folder), PAGE_FILES), schema))
+    return usable_pages(judge_files(_scan(spark, Location(folder), PAGE_FILES), schema))

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagereel.operators.flatten import flatten_pages
 from pagereel.schemas import LANDED_RECORD, QUARANTINED_FILE
 from pagereel.scratch import materialize
+from pagereel.session import many_small_files
 from pagereel.sinks.files import move_named_files
 from pagereel.sinks.parquet import read_stored
 from pagereel.sources.files import list_files
@@ -13,26 +15,29 @@ from pagereel.sources.landing import (
     PAGE_FILES,
     judge_files,
     landed_path,
+    stream_page_files,
     unusable_files,
     usable_pages,
-    with_landed_paths,
     zero_byte_files,
 )
-from pagereel.sources.tables import ANY_FILE_AGE
 from pagereel.storage import AnyPath, Location
-from pagereel.streaming.runner import start
+from pagereel.streaming.runner import has_progress, start
 
 FILES_PER_BATCH = 1_000_000
 
+_TABLES = {"records": LANDED_RECORD, "quarantine": QUARANTINED_FILE}
+# No batch ever holds a zero-byte file, so those get a partition of their own.
+_ZERO_BYTE_BATCH = -1
+
 
 def read_records(spark: SparkSession, output: AnyPath) -> DataFrame:
     """The flat records ingested so far."""
-    return read_stored(spark, Location(output) / "records", LANDED_RECORD).drop("batch")
+    return _read_batches(spark, Location(output), "records").drop("batch")
 
 
 def read_quarantine(spark: SparkSession, output: AnyPath) -> DataFrame:
     """The unusable files met so far, each with its reason and untouched body."""
-    return read_stored(spark, Location(output) / "quarantine", QUARANTINED_FILE).drop("batch")
+    return _read_batches(spark, Location(output), "quarantine").drop("batch")
 
 
 def ingest_landing(
@@ -49,9 +54,12 @@ def ingest_landing(
     its replay after a stop takes the place of the first attempt. Files move to ``archive`` only once
     every batch is committed, and only if one of the two tables names them.
     """
-    landing, output = Location(landing), Location(output)
-    for table in ("records", "quarantine"):
+    landing, output, progress = Location(landing), Location(output), Location(progress)
+    if (output / "records/batch=0").exists() and not has_progress(progress):
+        raise FileExistsError(f"{output} was not written by the stream that {progress} tracks.")
+    for table in _TABLES:
         (output / table).make_folder()
+    written: list[int] = []
 
     def write(files: DataFrame, number: int) -> None:
         judged = judge_files(files).persist()
@@ -61,25 +69,41 @@ def ingest_landing(
             unusable_files(judged).write.parquet(str(output / f"quarantine/batch={number}"), mode="overwrite")
         finally:
             judged.unpersist()
+        written.append(number)
 
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    files = with_landed_paths(reader.text(str(landing), wholetext=True, pathGlobFilter=PAGE_FILES), landing)
-    start(spark, files.writeStream.foreachBatch(write), progress, every=None).awaitTermination()
-
+    with many_small_files(spark):
+        files = stream_page_files(spark, landing, files_per_batch)
+        start(spark, files.writeStream.foreachBatch(write), progress, every=None).awaitTermination()
     _quarantine_zero_byte_files(spark, landing, output)
-    _archive_ingested_files(spark, landing, output, archive)
+
+    # The mark spares later runs the batches whose files have all been archived.
+    mark = progress / "last-archived-batch"
+    last_archived = int(mark.read_bytes()) if mark.exists() else -1
+    move_named_files(_ingested_files(spark, landing, output, last_archived), landing, archive)
+    if written:
+        mark.write_bytes(str(max(written)).encode())
     return read_records(spark, output)
 
 
-def _quarantine_zero_byte_files(spark: SparkSession, landing: Location, output: Location) -> None:
-    """No batch ever holds these, so they get a partition of their own."""
-    unseen = materialize(zero_byte_files(spark, landing).join(read_quarantine(spark, output), "file_path", "left_anti"))
-    if not unseen.isEmpty():
-        unusable_files(judge_files(unseen)).write.parquet(str(output / "quarantine/batch=-1"), mode="append")
+def _read_batches(spark: SparkSession, output: Location, table: str) -> DataFrame:
+    return read_stored(spark, output / table, T.StructType([*_TABLES[table], T.StructField("batch", T.LongType())]))
 
 
-def _archive_ingested_files(spark: SparkSession, landing: Location, output: Location, archive: AnyPath) -> None:
-    first_records = read_records(spark, output).where(F.col("slot").isNull() | (F.col("slot") == 1))
-    ingested = first_records.select("file_path").union(read_quarantine(spark, output).select("file_path"))
+def _quarantine_zero_byte_files(spark: SparkSession, landing: Location, output: Location) -> None:
+    known = _read_batches(spark, output, "quarantine").where(F.col("batch") == _ZERO_BYTE_BATCH)
+    unseen = materialize(zero_byte_files(spark, landing).join(known, "file_path", "left_anti"))
+    if not unseen.isEmpty():
+        partition = output / f"quarantine/batch={_ZERO_BYTE_BATCH}"
+        unusable_files(judge_files(unseen)).write.parquet(str(partition), mode="append")
+
+
+def _ingested_files(spark: SparkSession, landing: Location, output: Location, after_batch: int) -> DataFrame:
+    """The ``name`` of each file still in the landing folder that a batch after the given one has ingested."""
+    first_records = _read_batches(spark, output, "records").where(F.col("slot").isNull() | (F.col("slot") == 1))
+    ingested = (
+        first_records.select("file_path", "batch")
+        .union(_read_batches(spark, output, "quarantine").select("file_path", "batch"))
+        .where((F.col("batch") > after_batch) | (F.col("batch") == _ZERO_BYTE_BATCH))
+    )
     waiting = list_files(spark, landing, PAGE_FILES).withColumn("file_path", landed_path(landing, F.col("name")))
-    move_named_files(waiting.join(ingested, "file_path", "left_semi"), landing, archive)
+    return waiting.join(ingested, "file_path", "left_semi")

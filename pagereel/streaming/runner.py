@@ -12,11 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagereel.operators.joins import broadcast_if_small
 from pagereel.scratch import materialize
 from pagereel.session import using_settings
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath, Location
 
+_CHECKPOINT = "stream"
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,12 +27,17 @@ _STATE_STORE = {
 }
 
 
+def has_progress(progress: AnyPath) -> bool:
+    """Whether a stream has ever been started with this progress folder."""
+    return (Location(progress) / _CHECKPOINT).exists()
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, progress: AnyPath, every: str | None) -> StreamingQuery:
     """Start the query, with its state in RocksDB unless the session has chosen a store."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     unset = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}
     with using_settings(spark, unset):
-        return writer.option("checkpointLocation", str(Location(progress) / "stream")).trigger(**trigger).start()
+        return writer.option("checkpointLocation", str(Location(progress) / _CHECKPOINT)).trigger(**trigger).start()
 
 
 def start_commits(
@@ -41,7 +48,7 @@ def start_commits(
     every: str | None,
 ) -> StreamingQuery:
     """Start a query whose ``commit`` turns batch N of changed rows into version N of the table."""
-    if table.exists() and not (Location(progress) / "stream").exists():
+    if table.exists() and not has_progress(progress):
         raise FileExistsError(f"{table.root} was not written by the stream that {progress} tracks.")
     return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(commit), progress, every)
 
@@ -53,12 +60,13 @@ def fold_batch(
 
     ``condense`` reduces rows to a summary of the same columns, and must give the same summary however
     its input is split. A batch builds on the version before its own, so a replay sees what the first
-    attempt saw. Only the touched keys are written.
+    attempt saw. Only the touched keys are shuffled and written.
     """
     after = materialize(condense(batch))
     before = after.limit(0)
     if number > 0:
-        before = materialize(state.read(number - 1).join(after.select(state.keys), state.keys, "left_semi"))
+        touched = broadcast_if_small(after.select(state.keys).distinct())
+        before = materialize(state.read(number - 1, only=touched))
         after = materialize(condense(after.unionByName(before)))
     state.upsert(after, number)
     return before, after
