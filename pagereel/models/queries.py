@@ -27,6 +27,11 @@ def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("id", "role", "genre_id")
 
 
+def genre_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hit rate of the genre suggestions on the test movies, beside that of the commonest genre."""
+    return genres.hit_rates(_genre_predictions(spark, data_dir))
+
+
 def predict_vote_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated rating for every movie. Logs the test error beside the baseline."""
     predictions = _rating_predictions(spark, data_dir)
@@ -34,6 +39,11 @@ def predict_vote_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("id", "role", "predicted")
 
 
+def rating_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the rating estimates on the test movies, beside that of the train mean."""
+    return ratings.errors(_rating_predictions(spark, data_dir))
+
+
 def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of five audience segments for every movie with valid measures."""
     return segments.segment_movies(read_table(spark, data_dir, "catalog_movies"))

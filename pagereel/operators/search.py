@@ -27,12 +27,15 @@ class Search:
     include_video: bool = False
     date_column: str = "release_date"
 
+    def window_start(self, day: date) -> date:
+        """The first date that a pull on ``day`` asks for."""
+        return day - timedelta(days=min(self.delay_days, day.toordinal() - 1))
+
     def matches(self, catalog: DataFrame, first_day: date, last_day: date) -> DataFrame:
         """The titles that a pull on some day from ``first_day`` to ``last_day`` lists."""
         if self.delay_days < 0:
             return catalog.limit(0)
-        earliest = first_day - timedelta(days=min(self.delay_days, first_day.toordinal() - 1))
-        in_window = dated_between(F.col(self.date_column), earliest, last_day)
+        in_window = dated_between(F.col(self.date_column), self.window_start(first_day), last_day)
         in_language = F.lit(True) if self.language is None else F.col("original_language") == self.language
         any_video = self.include_video or "video" not in catalog.columns
         return catalog.where(in_window & in_language & is_listed(self.include_adult, any_video))

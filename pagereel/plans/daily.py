@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pagereel.functions.page_files import stamp_text
 from pagereel.operators.curate import IMAGE_PREFIX, curate_pages
 from pagereel.operators.genres import GenreLookup
-from pagereel.plans.ingest import pull
+from pagereel.plans.ingest import Catalog, pull
 from pagereel.plans.landing import triage
 from pagereel.plans.publish import merge_into
 from pagereel.schemas import MOVIE_OR_TV_PAGE, PAGE
@@ -25,7 +25,8 @@ def published_folder(home: AnyPath, kind: str = "movie") -> Location:
 
 
 def daily_run(
-    catalog: DataFrame,
+    spark: SparkSession,
+    catalog: Catalog,
     home: AnyPath,
     run_time: datetime,
     delay_days: int = 1,
@@ -43,8 +44,8 @@ def daily_run(
     Every stage is safe to repeat, so a stopped or local-only run is finished by starting it again with
     the same run time. A run reads only its own pages, however many the container has gathered.
     """
-    spark, home = catalog.sparkSession, Location(home)
-    landed = pull(catalog, home, run_time, delay_days, kind)
+    home = Location(home)
+    landed = pull(spark, catalog, home, run_time, delay_days, kind)
     if local_only:
         return None
 

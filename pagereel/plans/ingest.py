@@ -1,5 +1,7 @@
 """Pulls: listing a date window of the catalogue and landing it as one JSON file per page.
 
+The catalogue is either a table of titles or the web service that offers them.
+
 A pull is known by its kind and run time. It writes its pages to a staging folder, then a receipt, and
 only then moves the pages into ``raw/{kind}``. A pull without a receipt has shown nothing and is redone;
 one with a receipt only finishes its move. So pages of two attempts never mix, even if the catalogue
@@ -9,8 +11,9 @@ changed in between.
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagereel.functions.page_files import kind_folder, page_file_name, stamp_text
@@ -19,13 +22,17 @@ from pagereel.operators.search import Search, popularity_order
 from pagereel.schemas import TV_FIELD_NAMES
 from pagereel.sinks.files import move_named_files, refuse_taken_names, write_files
 from pagereel.sources.files import list_files
+from pagereel.sources.service import CatalogService, fetch_pages
 from pagereel.storage import AnyPath, Location
 
+Catalog = DataFrame | CatalogService
+
 DAILY_RUN_TIME = time(23, 40)
 
 
 def pull(
-    catalog: DataFrame,
+    spark: SparkSession,
+    catalog: Catalog,
     landing: AnyPath,
     run_time: datetime,
     delay_days: int = 1,
@@ -34,13 +41,14 @@ def pull(
 ) -> Location:
     """Land the titles dated from ``delay_days`` before the run to its day; none if nothing matches.
 
-    ``catalog`` holds titles of the given kind. Returns the folder of the landed files.
+    A ``catalog`` that is a table holds titles of the given kind. Returns the folder of the landed files.
     """
-    return _land(catalog, Location(landing), [run_time], kind, _search(kind, delay_days, language))
+    return _land(spark, catalog, Location(landing), [run_time], kind, _search(kind, delay_days, language))
 
 
 def backfill(
-    catalog: DataFrame,
+    spark: SparkSession,
+    catalog: Catalog,
     landing: AnyPath,
     first_day: date,
     last_day: date,
@@ -57,7 +65,7 @@ def backfill(
     run_times = [datetime.combine(first_day + timedelta(days=number), DAILY_RUN_TIME) for number in range(days)]
     landing, search = Location(landing), _search(kind, delay_days, language)
     for start in range(0, days, days_per_pass):
-        _land(catalog, landing, run_times[start : start + days_per_pass], kind, search)
+        _land(spark, catalog, landing, run_times[start : start + days_per_pass], kind, search)
     return landing / kind_folder(kind)
 
 
@@ -73,21 +81,26 @@ def _search(kind: str, delay_days: int, language: str | None) -> Search:
     return Search(delay_days, language, date_column=date_column)
 
 
-def _land(catalog: DataFrame, landing: Location, run_times: Sequence[datetime], kind: str, search: Search) -> Location:
+def _land(
+    spark: SparkSession, catalog: Catalog, landing: Location, run_times: Sequence[datetime], kind: str, search: Search
+) -> Location:
     """Carry out pulls that fall on different days."""
     target, receipts = landing / kind_folder(kind), landing / f"_pulls/{kind}"
 
     if unfinished := [run_time for run_time in run_times if not (receipts / stamp_text(run_time)).exists()]:
+        if isinstance(catalog, CatalogService):
+            pages = _fetched_pages(spark, catalog, unfinished, kind, search)
+        else:
+            pages = _table_pages(catalog, unfinished, search)
         staging = receipts.new_folder("staging")
-        write_files(_page_files(catalog, unfinished, search), staging)
+        write_files(pages.withColumn("file_path", page_file_name(F.col("stamp"), F.col("page"))), staging)
         _write_receipts(staging, unfinished)
 
     stamps_by_staging = defaultdict(list)
     for stamp in map(stamp_text, run_times):
         stamps_by_staging[(receipts / stamp).read_bytes().decode()].append(stamp)
     for name, stamps in stamps_by_staging.items():
-        staged = list_files(catalog.sparkSession, receipts / name)
-        covered = staged.where(F.substring_index("name", "_", 2).isin(stamps))
+        covered = list_files(spark, receipts / name).where(F.substring_index("name", "_", 2).isin(stamps))
         refuse_taken_names(move_named_files(covered, receipts / name, target))
     return target
 
@@ -98,11 +111,23 @@ def _write_receipts(staging: Location, run_times: Sequence[datetime]) -> None:
         (staging.parent / stamp_text(run_time)).write_bytes(staging.name.encode())
 
 
-def _page_files(catalog: DataFrame, run_times: Sequence[datetime], search: Search) -> DataFrame:
-    """``file_path`` and ``body`` of every page of the pulls. Overlapping windows each list a title."""
+def _table_pages(catalog: DataFrame, run_times: Sequence[datetime], search: Search) -> DataFrame:
+    """``stamp``, ``page`` and ``body`` of every page of the pulls. Overlapping windows each list a title."""
     runs = F.array(*[F.struct(F.lit(at.date()).alias("day"), F.lit(stamp_text(at)).alias("stamp")) for at in run_times])
     dated = F.col(search.date_column).try_cast("date")
     listing_runs = F.filter(runs, lambda run: F.datediff(run["day"], dated).between(0, search.delay_days))
     titles = search.matches(catalog, min(run_times).date(), max(run_times).date())
     pages = paginate(titles.withColumn("stamp", F.explode(listing_runs["stamp"])), [F.col("id")], ["stamp"])
-    return pages.select(page_file_name(F.col("stamp"), F.col("page")).alias("file_path"), page_document().alias("body"))
+    return pages.select("stamp", "page", page_document().alias("body"))
+
+
+def _fetched_pages(
+    spark: SparkSession, service: CatalogService, run_times: Sequence[datetime], kind: str, search: Search
+) -> DataFrame:
+    """``stamp``, ``page`` and ``body`` of every page that the service gives the pulls."""
+
+    def fetch(run_time: datetime) -> DataFrame:
+        pages = fetch_pages(spark, service, kind, search, run_time.date())
+        return pages.select(F.lit(stamp_text(run_time)).alias("stamp"), "page", "body")
+
+    return reduce(DataFrame.union, map(fetch, run_times))

@@ -49,7 +49,8 @@ def _published_copy(spark: SparkSession, data_dir: str, folder: Location | None
 
 def discover_pull_to_landing(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Pull the movies released on the run's day or the day before; one row per landed record."""
-    folder = ingest.pull(read_table(spark, data_dir, "catalog_movies"), work_folder(spark, "landing"), run_time)
+    catalog = read_table(spark, data_dir, "catalog_movies")
+    folder = ingest.pull(spark, catalog, work_folder(spark, "landing"), run_time)
     records = flatten_pages(read_pages(spark, folder))
     return records.select("file_path", "page", "slot", "total_pages", "total_results", *RECORD.names)
 
@@ -59,7 +60,7 @@ def backfill_daily_pulls(
 ) -> DataFrame:
     """Catch up on the daily pulls of a range of days; one row per day and landed movie."""
     catalog = read_table(spark, data_dir, "catalog_movies")
-    folder = ingest.backfill(catalog, work_folder(spark, "landing"), first_day, last_day)
+    folder = ingest.backfill(spark, catalog, work_folder(spark, "landing"), first_day, last_day)
     pages = read_pages(spark, folder).withColumn("run_day", F.to_date(file_stamp(F.col("file_path"))))
     return flatten_pages(pages).select("run_day", "id", "release_date", "page", "total_pages", "total_results")
 
@@ -139,7 +140,7 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str, run_time: datetime
     home = work_folder(spark, "daily")
     _published_copy(spark, data_dir, daily.published_folder(home))
     catalog, genres = read_table(spark, data_dir, "catalog_movies"), read_table(spark, data_dir, "genres")
-    return daily.daily_run(catalog, home, run_time, genres=genres).select(*CURATED.names, "fetched_at")
+    return daily.daily_run(spark, catalog, home, run_time, genres=genres).select(*CURATED.names, "fetched_at")
 
 
 def upsert_published_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,5 +3,7 @@ WITH records AS (
 )
 SELECT backdrop_path, genre_ids, id, original_language, original_title, overview, popularity, poster_path,
        release_date, title, vote_average, vote_count, genre, fetched_at
-FROM (SELECT *, false AS is_new FROM published_movies UNION ALL BY NAME SELECT *, true AS is_new FROM ${curated_records})
+FROM (SELECT *, false AS is_new FROM published_movies
+      UNION ALL BY NAME
+      SELECT *, true AS is_new FROM ${curated_records})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, is_new) = 1

@@ -13,7 +13,8 @@ def reconcile(catalog: DataFrame, published: DataFrame) -> DataFrame:
     """The movies that are ``unpublished``, ``withdrawn`` or ``stale``, the latter with the fields that differ."""
     source, stored = F.col("source"), F.col("stored")
     fields = F.struct(*RECONCILED_FIELDS)
-    both = catalog.select("id", fields.alias("source")).join(published.select("id", fields.alias("stored")), "id", "full")
+    offered = catalog.select("id", fields.alias("source"))
+    both = offered.join(published.select("id", fields.alias("stored")), "id", "full")
     status = F.when(stored.isNull(), "unpublished").when(source.isNull(), "withdrawn").otherwise("stale")
     differs = {name: (status == "stale") & ~source[name].eqNullSafe(stored[name]) for name in RECONCILED_FIELDS}
     findings = both.where(~source.eqNullSafe(stored))

@@ -6,7 +6,7 @@ whose size is bounded by the calendar.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagereel.functions.dates import dated_between, real_date
@@ -62,11 +62,13 @@ def coverage_gaps(runs: DataFrame, catalog: DataFrame, first_day: date, last_day
     opening = F.least(F.greatest("first", F.array_min(period)), F.array_max(period) + 1)
     longest = _windows(runs).groupBy(LANGUAGE, opening.alias("first")).agg(F.max("last").alias("last"))
     asked = longest.groupBy(LANGUAGE).agg(F.collect_list(F.struct("first", "last")).alias("windows"))
-    uncovered = F.filter(period, lambda day: ~F.exists("windows", lambda span: day.between(span["first"], span["last"])))
+
+    def is_uncovered(day: Column) -> Column:
+        return ~F.exists("windows", lambda window: day.between(window["first"], window["last"]))
 
     releases = _daily_releases(catalog.where(dated_between(F.col("release_date"), first_day, last_day)))
     return (
-        asked.select(LANGUAGE, F.posexplode(uncovered).alias("number", "day"))
+        asked.select(LANGUAGE, F.posexplode(F.filter(period, is_uncovered)).alias("number", "day"))
         .join(releases, [LANGUAGE, "day"], "left")
         .groupBy(LANGUAGE, (F.col("day") - F.col("number")).alias("run"))
         .agg(

@@ -15,6 +15,11 @@ _GAP_BLOCK_BITS = 12
 _MASK_BLOCK_BITS = 5
 
 
+def delivered_ids(pages: DataFrame) -> DataFrame:
+    """Each id in the pages once, as ``unique_id``; null if some page or record has none."""
+    return pages.select(F.explode_outer("results.id").alias("unique_id")).distinct()
+
+
 def completeness(pages: DataFrame) -> DataFrame:
     """Per pull: the files, pages, records and movies that arrived, beside the totals that were announced."""
     files = pages.select(

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagereel.operators.genres import GenreLookup
 from pagereel.operators.profile import column_types, missing_by_reason
@@ -53,7 +52,7 @@ def published_genre_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id that a delivered page has held; null if some page or record had none."""
-    return read_table(spark, data_dir, "movie_pages").select(F.explode_outer("results.id").alias("unique_id")).distinct()
+    return pulls.delivered_ids(read_table(spark, data_dir, "movie_pages"))
 
 
 def published_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

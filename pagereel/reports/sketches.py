@@ -58,10 +58,11 @@ def most_repeated_values(listings: DataFrame, min_share: float = 0.0045) -> Data
     places = int(1 / min_share) + 2
     cells = listings.select(*[F.col(name).cast("string") for name in FLOOD_FIELDS]).unpivot([], None, "field", "value")
     tracked = F.lit(_TRACKED_VALUES)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
     partial = (
         cells.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("field", "group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (

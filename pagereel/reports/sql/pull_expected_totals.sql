@@ -5,7 +5,8 @@ WITH releases AS (
     GROUP BY ALL
 )
 SELECT pull_id,
-       coalesce(sum(movies) FILTER (started_at::DATE - release_day BETWEEN 0 AND delay_days), 0)::BIGINT AS total_results,
+       coalesce(sum(movies) FILTER (started_at::DATE - release_day BETWEEN 0 AND delay_days), 0)::BIGINT
+           AS total_results,
        (total_results + 19) // 20 AS total_pages,
        total_pages + 1 AS requests
 FROM pull_runs

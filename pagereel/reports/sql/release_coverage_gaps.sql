@@ -7,7 +7,8 @@ uncovered AS (
 ),
 gaps AS (
     SELECT original_language, min(day) AS first_day, max(day) AS last_day, count(*)::INTEGER AS days
-    FROM (SELECT *, day - row_number() OVER (PARTITION BY original_language ORDER BY day)::INTEGER AS run FROM uncovered)
+    FROM (SELECT *, day - row_number() OVER (PARTITION BY original_language ORDER BY day)::INTEGER AS run
+          FROM uncovered)
     GROUP BY original_language, run
 )
 SELECT *,

@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from pagereel.sources.files import map_files
 from pagereel.storage import AnyPath, Location
 
-# RFC 4180 with doubled quotes. Spark's own defaults would trim spaces and treat a backslash as an escape.
+# RFC 4180 with doubled quotes. Spark's own defaults would trim spaces and take backslash and NUL for escapes.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "positiveInf": "Infinity",

@@ -1,23 +1,21 @@
 """Each streaming job, run until it has worked off the tables of a data folder; returns its stored table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from pagereel.functions.page_files import kind_folder
 from pagereel.plans.landing import restore_landing
 from pagereel.scratch import work_folder
 from pagereel.sinks.versioned import VersionedTable
-from pagereel.sources.tables import read_table, stream_table
-from pagereel.storage import Location
-from pagereel.streaming import first_seen, ingest, monitoring, movies
+from pagereel.sources.tables import read_table
+from pagereel.streaming import ingest
+from pagereel.streaming.jobs import start_stream
 
 
-def _work_off(job: Callable[..., StreamingQuery], *inputs: DataFrame) -> Location:
-    folder = work_folder(inputs[0].sparkSession, "stream")
-    job(*inputs, output=folder / "output", progress=folder / "progress").awaitTermination()
-    return folder / "output"
+def _work_off(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Run a job from its beginning until it has caught up, and return the folder of its table."""
+    folder = work_folder(spark, name)
+    start_stream(spark, name, data_dir, folder / "output", folder / "progress").awaitTermination()
+    return str(folder / "output")
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,47 +29,39 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_curate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie, curated when the stream of pages first brings it."""
-    pages, genres = stream_table(spark, data_dir, "movie_pages"), read_table(spark, data_dir, "genres")
-    return spark.read.parquet(str(_work_off(first_seen.curate_movies, pages, genres)))
+    return spark.read.parquet(_work_off(spark, "curate_movies", data_dir))
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie once per pull."""
-    listings = stream_table(spark, data_dir, "movie_listings")
-    return spark.read.parquet(str(_work_off(first_seen.drop_repeats, listings)))
+    return spark.read.parquet(_work_off(spark, "drop_repeats", data_dir))
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's newest record in the stream of pages."""
-    pages = stream_table(spark, data_dir, "movie_pages")
-    return VersionedTable(spark, _work_off(movies.upsert_latest, pages)).read()
+    return VersionedTable(spark, _work_off(spark, "upsert_latest", data_dir)).read()
 
 
 def stream_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live genre rollup, without the labels of a single movie."""
-    listings, genres = stream_table(spark, data_dir, "movie_listings"), read_table(spark, data_dir, "genres")
-    return VersionedTable(spark, _work_off(movies.genre_counts, listings, genres)).read()
+    return VersionedTable(spark, _work_off(spark, "genre_counts", data_dir)).read()
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells during which each movie kept being listed."""
-    listings = stream_table(spark, data_dir, "movie_listings")
-    return VersionedTable(spark, _work_off(movies.listing_spells, listings)).read()
+    return VersionedTable(spark, _work_off(spark, "listing_spells", data_dir)).read()
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, lateness and missing values per hour of fetch."""
-    listings = stream_table(spark, data_dir, "movie_listings")
-    return VersionedTable(spark, _work_off(monitoring.hourly_quality, listings)).read()
+    return VersionedTable(spark, _work_off(spark, "hourly_quality", data_dir)).read()
 
 
 def stream_pull_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each pull became complete."""
-    pages = stream_table(spark, data_dir, "movie_pages")
-    return VersionedTable(spark, _work_off(monitoring.pull_progress, pages)).read()
+    return VersionedTable(spark, _work_off(spark, "pull_progress", data_dir)).read()
 
 
 def stream_overdue_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pull delivered anything within its first hour."""
-    runs, pages = stream_table(spark, data_dir, "pull_runs"), stream_table(spark, data_dir, "movie_pages")
-    return VersionedTable(spark, _work_off(monitoring.overdue_pulls, runs, pages)).read()
+    return VersionedTable(spark, _work_off(spark, "overdue_pulls", data_dir)).read()

@@ -1,5 +1,6 @@
 WITH arrivals AS (
-    SELECT pull_id, page, min(landed_at) AS landed_at, max(max(total_pages)) OVER (PARTITION BY pull_id) AS expected_pages
+    SELECT pull_id, page, min(landed_at) AS landed_at,
+           max(max(total_pages)) OVER (PARTITION BY pull_id) AS expected_pages
     FROM movie_pages
     GROUP BY pull_id, page
 )

@@ -14,14 +14,24 @@ from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def shared_folder(tmp_path_factory) -> Path:
+    """Stands for the folder that a cluster names in ``spark.checkpoint.dir``."""
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_folder):
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a clock change inside the data's period exposes any use of zoned timestamps.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(shared_folder),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("pagereel-tests", settings)

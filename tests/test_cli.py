@@ -1,21 +1,31 @@
 """The command line, driven the way a scheduler would."""
 
 import csv
+from datetime import date
 
 import pytest
 
 from pagereel.cli import main
+from pagereel.plans import ingest
 from pagereel.sinks.named import create_database
+from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import Location
+from tests.compare import as_bag
 from tests.odd_tables import write_tables
-from tests.rows import GENRES, movie, read_folder
+from tests.rows import GENRES, START, at, listing, movie, page_body, read_folder, write_folder
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which ``~`` stands for a folder with a small catalogue."""
     movies = [movie(1), movie(2, release_date="2024-02-20", popularity=9), movie(3, adult=True)]
-    write_tables(tmp_path, {"catalog_movies": movies, "genres": GENRES}, parts=1)
+    tables = {
+        "catalog_movies": movies,
+        "genres": GENRES,
+        "movie_listings": [listing(1, 1), listing(2, 1, at(days=1), title=""), listing(3, 3)],
+        "published_movies": [movie(2, genre_ids="2", genre="Caper", release_date="2023-01-01", fetched_at=START)],
+    }
+    write_tables(tmp_path, tables, parts=1)
     return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
 
 
@@ -61,3 +71,60 @@ def test_queries_are_listed_and_run_by_name(run, capsys):
     assert "Filme 2" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run("query no_such_query ~")
+
+
+def saved(spark, folder, *columns):
+    return as_bag(spark.read.parquet(str(folder)).select(*columns))
+
+
+def test_the_published_table_is_adopted_merged_purged_relabelled_and_shared(spark, run, tmp_path):
+    database = create_database(spark, Location(tmp_path).new_folder("cli"))
+    run("adopt ~/published_movies.parquet ~/published")
+    run("merge ~/movie_listings.parquet ~/published ~/aside --genres ~/genres.parquet")
+    run("purge ~/catalog_movies.parquet ~/published ~/purged")
+    run("relabel ~/published --genres ~/genres.parquet")
+    run(f"share ~/published {database} ~/external")
+    run("by-month ~/published ~/months")
+    run("refresh ~/catalog_movies.parquet ~/months 2024-02-01 2024-02-28")
+    views = ["--view", "kept", f"{tmp_path}/published", "--view", "purged", f"{tmp_path}/purged"]
+    main(["sql", "SELECT id, genre FROM kept UNION SELECT id, reason FROM purged", *views, "--save", f"{tmp_path}/all"])
+
+    assert saved(spark, tmp_path / "all", "id", "genre") == [(1, "Farce"), (2, "Heist"), (3, "adult")]
+    assert saved(spark, tmp_path / "external", "id") == [(1,), (2,)]
+    assert saved(spark, tmp_path / "months", "id", "release_month") == [(1, "2024-03"), (2, "2024-02")]
+
+
+def test_landed_files_are_sorted_compacted_unified_and_round_tripped(spark, run, tmp_path, capsys):
+    write_folder(tmp_path / "raw/movie", {"20240301_100000_1.json": page_body(movie(1)), "20240301_100000_2.json": ""})
+    run("triage ~/raw/movie ~/intake")
+    run("compact ~/raw/movie ~/pages --day 2024-03-01")
+    run("unify ~ ~/titles")
+    run("export ~/raw/movie ~/movies.csv")
+    run("import ~/movies.csv ~/typed")
+
+    assert "blank" in capsys.readouterr().out
+    assert saved(spark, tmp_path / "pages", "fetch_day", "results.id") == [(date(2024, 3, 1), (1,))]
+    assert saved(spark, tmp_path / "titles", "kind", "id") == [("movie", 1)]
+    assert saved(spark, tmp_path / "typed", "release_date", "genre_ids") == [(date(2024, 3, 1), (1,))]
+
+
+def test_tables_are_derived_from_listings_and_catalogue(spark, run, tmp_path):
+    run("validate ~/movie_listings.parquet ~/checked --genres ~/genres.parquet")
+    run("history ~/movie_listings.parquet ~/history")
+    run("stream listing_spells ~ ~/spells ~/progress")
+    run("paginate ~/catalog_movies.parquet ~/pages")
+
+    assert saved(spark, tmp_path / "checked/outcome=quarantined", "listing_id", "faults") == [(2, ("no_title",))]
+    assert saved(spark, tmp_path / "history", "id", "version") == [(1, 1), (1, 2), (3, 1)]
+    assert as_bag(VersionedTable(spark, tmp_path / "spells").read().select("id", "deliveries")) == [(1, 2), (3, 1)]
+    assert spark.read.json(str(tmp_path / "pages")).select("results.id").first()[0] == [2, 1, 3]
+
+
+def test_an_address_makes_a_pull_ask_the_service(run, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(ingest, "pull", lambda spark, service, *_: asked.append(service))
+    # The token is made up for the test.
+    (tmp_path / "token").write_text("made-up\n")
+    run("pull https://catalogue.invalid/list ~ --token-file ~/token --connections 2")
+    (service,) = asked
+    assert (service.url, service.token, service.connections) == ("https://catalogue.invalid/list", "made-up", 2)

@@ -13,7 +13,7 @@ from pagereel.sources.csv import read_csv
 from tests.compare import as_bag
 
 SCHEMA = "first string, id bigint, score double, seen timestamp_ntz, last string"
-AWKWARD = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "😀", "\ufeff", "\u2028"]
+AWKWARD = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "😀", "\ufeff", "\u2028", "\0"]
 TEXTS = [None, "", *("".join(letters) for size in (1, 2, 3) for letters in product(AWKWARD, repeat=size))]
 SCORES = [None, math.nan, math.inf, -math.inf, 1e-300, 0.1 + 0.2, 7.0]
 ROWS = [

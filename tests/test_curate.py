@@ -20,10 +20,11 @@ def landed(tmp_path):
         movie(3, genre_ids=None),
         indent=4,
     )
+    newest = movie(2, genre_ids=[], vote_average=0, title='a "b",\nc')
     files = {
         "20240301_100000_2.json": indented,
         "20240229_100000_99.json": indented,
-        "20240301_100000_10.json": page_body(movie(2), movie(2, genre_ids=[], vote_average=0, title='a "b",\nc'), page=0),
+        "20240301_100000_10.json": page_body(movie(2), newest, page=0),
         "20240301_110000_1.json": page_body(),
         # A made-up file that was cut off in transit.
         "20240301_120000_1.json": page_body(movie(4))[:-9],

@@ -114,6 +114,12 @@ def test_segments_of_very_few_points(spark, votes, distinct):
     assert (len(found), len(set(found))) == (len(votes), distinct)
 
 
+def test_all_segments_are_used_although_an_outlier_squeezes_the_other_movies_together(spark):
+    movies = [movie(number, popularity=1 + number / 1000) for number in range(150)] + [movie(-1, popularity=1e300)]
+    found = segments.segment_movies(table(spark, "catalog_movies", movies)).collect()
+    assert {row.segment for row in found} == set(range(5))
+
+
 def words_of(text):
     return "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in (text or "").lower()).split()
 
@@ -165,3 +171,9 @@ def test_a_remake_is_more_similar_than_a_movie_of_the_same_genre(spark, lookup):
     ]
     found = similar.most_similar(table(spark, "catalog_movies", movies), lookup, places=2).where("id = 1").sort("place")
     assert [(row.similar_id, row.shared[0]) for row in found.collect()] == [(2, "overview sentence"), (8, "title word")]
+
+
+def test_the_quality_reports_show_both_models_ahead_of_their_baselines(spark, sample_dir):
+    by_genre = queries.genre_prediction_quality(spark, str(sample_dir)).first()
+    by_rating = queries.rating_prediction_quality(spark, str(sample_dir)).first()
+    assert by_genre.hit_rate > by_genre.baseline_hit_rate and by_rating.rmse < by_rating.baseline_rmse

@@ -111,7 +111,8 @@ def test_all_texts_one_edit_apart_are_paired_once(spark):
     alphabet = "aé😀"
     texts = ["".join(letters) for size in range(6) for letters in product(alphabet, repeat=size)]
     long_text = "ab" * 3000
-    texts += [long_text, long_text + "a", "a" + long_text, long_text[:-1] + "é", long_text[:3000] + "😀" + long_text[3001:]]
+    texts += [long_text, long_text + "a", "a" + long_text]
+    texts += [long_text[:-1] + "é", long_text[:3000] + "😀" + long_text[3001:]]
 
     def is_one_edit(one, other):
         same = next((place for place, (x, y) in enumerate(zip(one, other)) if x != y), min(len(one), len(other)))

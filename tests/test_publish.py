@@ -37,6 +37,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys_also_across_folding(spark, tmp_
 
     assert [as_bag(stored.read(version)) for version in range(stored.version + 1)] == history
     assert all("/v0-" not in file for file in stored.read().inputFiles())
+    chosen = spark.createDataFrame([(1,), (9,), (404,)], "key int")
+    assert as_bag(stored.read(2, only=chosen)) == [("e", 1), ("f", 1), ("z", 9)]
+
+
+def test_the_notes_of_a_write_are_no_part_of_the_table(spark, tmp_path):
+    stored = VersionedTable(spark, tmp_path)
+    written = stored.replace_with_notes(spark.createDataFrame([(1, "new")], "id int, note string"), "note")
+    assert (written.collect(), stored.read().collect()) == ([(1, "new")], [(1,)])
 
 
 def test_writing_a_committed_version_again_changes_nothing(spark, tmp_path):
@@ -102,7 +110,8 @@ def test_shared_copies_lie_where_they_should_and_refuse_taken_names(spark, publi
 
 def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     dates = {1: "2023-05-05", 2: "2024-01-10", 3: "2024-02-29", 4: "2024-03-20", 5: None}
-    releases.store_by_month(published_rows(spark, *[movie(key, release_date=day) for key, day in dates.items()]), tmp_path)
+    stored = published_rows(spark, *[movie(key, release_date=day) for key, day in dates.items()])
+    releases.store_by_month(stored, tmp_path)
     catalog = table(spark, "catalog_movies", [movie(2), movie(6, original_language="pt"), movie(7, adult=True)])
 
     def untouched_files():

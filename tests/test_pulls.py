@@ -25,11 +25,12 @@ def shows_of(spark, ids):
 
 
 def landed_ids(folder) -> dict[str, list[int]]:
-    return {name: [record["id"] for record in json.loads(body)["results"]] for name, body in read_folder(folder).items()}
+    pages = {name: json.loads(body) for name, body in read_folder(folder).items()}
+    return {name: [record["id"] for record in page["results"]] for name, page in pages.items()}
 
 
 def test_a_pull_lands_strict_json_pages_of_twenty(spark, tmp_path):
-    ingest.pull(catalog_of(spark, range(41), title="Ação 😀", popularity=math.nan), tmp_path, RUN_TIME)
+    ingest.pull(spark, catalog_of(spark, range(41), title="Ação 😀", popularity=math.nan), tmp_path, RUN_TIME)
 
     files = read_folder(tmp_path / "raw/movie")
     assert sorted(files) == [f"20240301_234000_{page}.json" for page in (1, 2, 3)]
@@ -46,15 +47,16 @@ def test_a_pull_lands_strict_json_pages_of_twenty(spark, tmp_path):
 
 @pytest.mark.parametrize("delay, files", [(-1, 0), (0, 0), (1, 0), (2, 1), (10**9, 1)])
 def test_a_pull_writes_files_only_if_its_window_holds_a_movie(spark, tmp_path, delay, files):
-    ingest.pull(catalog_of(spark, [1], release_date="2024-02-28"), tmp_path, RUN_TIME, delay)
+    ingest.pull(spark, catalog_of(spark, [1], release_date="2024-02-28"), tmp_path, RUN_TIME, delay)
     assert len(read_folder(tmp_path / "raw/movie")) == files
 
 
 def test_search_options_widen_the_result(spark):
     movies = [movie(1), movie(2, adult=True), movie(3, video=None), movie(4, original_language="pt")]
+    catalog = table(spark, "catalog_movies", movies)
 
     def found(**options):
-        return [row.id for row in discover(table(spark, "catalog_movies", movies), date(2024, 3, 1), Search(**options)).collect()]
+        return [row.id for row in discover(catalog, date(2024, 3, 1), Search(**options)).collect()]
 
     assert found() == [1]
     assert found(include_adult=True) == [1, 2]
@@ -65,25 +67,25 @@ def test_search_options_widen_the_result(spark):
 def test_a_restarted_backfill_keeps_finished_days_and_redoes_the_unfinished_one(spark, tmp_path, stop_at):
     days = date(2024, 3, 1), date(2024, 3, 3)
     with stop_at(ingest, "_write_receipts", call=2):
-        ingest.backfill(catalog_of(spark, range(21)), tmp_path, *days, days_per_pass=1)
+        ingest.backfill(spark, catalog_of(spark, range(21)), tmp_path, *days, days_per_pass=1)
     first_day = {"20240301_234000_1.json": list(range(20)), "20240301_234000_2.json": [20]}
     assert landed_ids(tmp_path / "raw/movie") == first_day
 
-    ingest.backfill(catalog_of(spark, [99]), tmp_path, *days)
+    ingest.backfill(spark, catalog_of(spark, [99]), tmp_path, *days)
 
     assert landed_ids(tmp_path / "raw/movie") == first_day | {"20240302_234000_1.json": [99]}
 
 
 def test_a_pull_that_stopped_after_its_receipt_lands_the_pages_it_had_written(spark, tmp_path, stop_at):
     with stop_at(ingest, "move_named_files"):
-        ingest.pull(catalog_of(spark, [1]), tmp_path, RUN_TIME)
-    ingest.pull(catalog_of(spark, [2]), tmp_path, RUN_TIME)
+        ingest.pull(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME)
+    ingest.pull(spark, catalog_of(spark, [2]), tmp_path, RUN_TIME)
     assert landed_ids(tmp_path / "raw/movie") == {"20240301_234000_1.json": [1]}
 
 
 def test_a_daily_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tmp_path, genres, stop_at):
     def run(home):
-        published = daily.daily_run(catalog_of(spark, range(25)), home, RUN_TIME, genres=genres)
+        published = daily.daily_run(spark, catalog_of(spark, range(25)), home, RUN_TIME, genres=genres)
         exported = read_csv(spark, home / "exports/movie.csv", PUBLISHED)
         return as_bag(published), as_bag(exported), read_folder(home / "data"), read_folder(home / "raw/movie")
 
@@ -98,14 +100,15 @@ def test_a_daily_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tmp
 
 
 def test_a_local_only_run_stops_after_landing(spark, tmp_path):
-    assert daily.daily_run(catalog_of(spark, [1]), tmp_path, RUN_TIME, local_only=True) is None
+    assert daily.daily_run(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME, local_only=True) is None
     assert landed_ids(tmp_path / "raw/movie") == {"20240301_234000_1.json": [1]}
     assert not (tmp_path / "data").exists()
 
 
 def test_shows_are_pulled_by_air_date_and_published_apart(spark, tmp_path):
-    published = daily.daily_run(shows_of(spark, [1]), tmp_path, RUN_TIME, kind="tv", container="shows")
-    assert as_bag(published.select("id", "title", "release_date", "fetched_at")) == [(1, "Filme 1", "2024-03-01", RUN_TIME)]
+    published = daily.daily_run(spark, shows_of(spark, [1]), tmp_path, RUN_TIME, kind="tv", container="shows")
+    shows = published.select("id", "title", "release_date", "fetched_at")
+    assert as_bag(shows) == [(1, "Filme 1", "2024-03-01", RUN_TIME)]
     assert b'"first_air_date"' in read_folder(tmp_path / "shows")["20240301_234000_1.json"]
     assert not (tmp_path / "published/movie").exists()
 
@@ -113,4 +116,4 @@ def test_shows_are_pulled_by_air_date_and_published_apart(spark, tmp_path):
 def test_a_daily_run_refuses_to_curate_a_foreign_file_of_its_name(spark, tmp_path):
     write_folder(tmp_path / "data", {"20240301_234000_1.json": "{}"})
     with pytest.raises(FileExistsError, match="20240301_234000_1.json"):
-        daily.daily_run(catalog_of(spark, [1]), tmp_path, RUN_TIME)
+        daily.daily_run(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME)

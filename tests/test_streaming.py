@@ -7,27 +7,22 @@ import pytest
 from pagereel.operators.curate import curate_records
 from pagereel.operators.flatten import flatten_pages
 from pagereel.sinks.versioned import VersionedTable
-from pagereel.sources.tables import read_table, stream_table
-from pagereel.streaming import first_seen, ingest, monitoring, movies, queries
+from pagereel.sources.tables import read_table
+from pagereel.streaming import ingest, queries
+from pagereel.streaming.jobs import STREAMS, start_stream
 from tests.compare import as_bag, assert_matches_statement
 from tests.odd_tables import odd_tables, write_part
 from tests.rows import GENRES, at, listing, movie, page, page_body, read_folder, write_folder
 
-UPDATING_JOBS = {
-    "stream_upsert_latest": (movies.upsert_latest, ["movie_pages"]),
-    "stream_genre_counts": (movies.genre_counts, ["movie_listings", "genres"]),
-    "stream_listing_spells": (movies.listing_spells, ["movie_listings"]),
-    "stream_hourly_quality": (monitoring.hourly_quality, ["movie_listings"]),
-    "stream_pull_progress": (monitoring.pull_progress, ["movie_pages"]),
-    "stream_overdue_pulls": (monitoring.overdue_pulls, ["pull_runs", "movie_pages"]),
-}
+UPDATING_JOBS = ["upsert_latest", "genre_counts", "listing_spells", "hourly_quality", "pull_progress", "overdue_pulls"]
 
 
 class Feed:
     """Delivers rows to a streaming job and runs it until it has caught up."""
 
-    def __init__(self, spark, folder, job, inputs):
-        self.spark, self.folder, self.job, self.inputs = spark, folder, job, inputs
+    def __init__(self, spark, folder, job):
+        self.spark, self.folder, self.job = spark, folder, job
+        _, self.inputs = STREAMS[job]
         self.output, self.progress = folder / "output", folder / "progress"
         self.deliveries = 0
         write_part(folder, "genres", GENRES, 0)
@@ -38,9 +33,7 @@ class Feed:
             write_part(self.folder, name, part, self.deliveries)
 
     def start(self, **options):
-        readers = [(read_table if name == "genres" else stream_table, name) for name in self.inputs]
-        sources = [reader(self.spark, str(self.folder), name) for reader, name in readers]
-        return self.job(*sources, output=self.output, progress=self.progress, **options)
+        return start_stream(self.spark, self.job, str(self.folder), self.output, self.progress, **options)
 
     def run(self, **rows):
         self.deliver(**rows)
@@ -56,7 +49,7 @@ class Feed:
 
 @pytest.mark.parametrize("name", UPDATING_JOBS)
 def test_shuffled_deliveries_and_a_stop_within_a_batch_give_the_batch_result(spark, tmp_path, stop_at, name):
-    feed = Feed(spark, tmp_path, *UPDATING_JOBS[name])
+    feed = Feed(spark, tmp_path, name)
     first, second, third = feed.thirds()
     feed.run(**first)
     tables_per_batch = len(list(tmp_path.glob("**/_commits")))
@@ -65,11 +58,11 @@ def test_shuffled_deliveries_and_a_stop_within_a_batch_give_the_batch_result(spa
     feed.run(**third)
 
     assert VersionedTable(spark, feed.output).version == 2
-    assert_matches_statement(feed.table(), name, tmp_path)
+    assert_matches_statement(feed.table(), f"stream_{name}", tmp_path)
 
 
 def test_a_late_listing_joins_two_spells(spark, tmp_path):
-    feed = Feed(spark, tmp_path, *UPDATING_JOBS["stream_listing_spells"])
+    feed = Feed(spark, tmp_path, "listing_spells")
     feed.run(movie_listings=[listing(1, 1, at(hours=0)), listing(2, 1, at(hours=96))])
     assert feed.table().count() == 2
     feed.run(movie_listings=[listing(3, 1, at(hours=48))])
@@ -77,7 +70,7 @@ def test_a_late_listing_joins_two_spells(spark, tmp_path):
 
 
 def test_a_running_stream_reopens_a_pull_whose_total_grows(spark, tmp_path):
-    feed = Feed(spark, tmp_path, *UPDATING_JOBS["stream_pull_progress"])
+    feed = Feed(spark, tmp_path, "pull_progress")
     feed.deliver(movie_pages=[page(1, None)])
     query = feed.start(every="100 milliseconds")
     try:
@@ -91,7 +84,7 @@ def test_a_running_stream_reopens_a_pull_whose_total_grows(spark, tmp_path):
 
 
 def test_a_stream_refuses_a_table_that_its_progress_does_not_know(spark, tmp_path):
-    feed = Feed(spark, tmp_path, *UPDATING_JOBS["stream_upsert_latest"])
+    feed = Feed(spark, tmp_path, "upsert_latest")
     VersionedTable(spark, feed.output).replace(spark.range(1))
     with pytest.raises(FileExistsError):
         feed.run(movie_pages=[page(1, [movie(1)])])
@@ -113,14 +106,15 @@ def sighting_candidates(spark, data_dir):
 
 
 def test_each_movie_is_published_once_across_restarts(spark, tmp_path, lookup):
-    feed = Feed(spark, tmp_path, first_seen.curate_movies, ["movie_pages", "genres"])
+    feed = Feed(spark, tmp_path, "curate_movies")
     for third in feed.thirds():
         feed.run(**third)
-    assert_one_whole_row_per_key(spark.read.parquet(str(feed.output)), curated_candidates(spark, tmp_path, lookup), ["id"])
+    published = spark.read.parquet(str(feed.output))
+    assert_one_whole_row_per_key(published, curated_candidates(spark, tmp_path, lookup), ["id"])
 
 
 def test_each_movie_passes_once_per_pull_across_restarts(spark, tmp_path):
-    feed = Feed(spark, tmp_path, first_seen.drop_repeats, ["movie_listings"])
+    feed = Feed(spark, tmp_path, "drop_repeats")
     for third in feed.thirds():
         feed.run(**third)
     passed = spark.read.parquet(str(feed.output))
@@ -162,3 +156,11 @@ def test_landed_files_are_ingested_once_and_archived_only_afterwards(spark, tmp_
         ("raw/movie/3.json", "not_json", b"<html>"),
         ("raw/movie/4.json", "blank", b""),
     ]
+
+
+def test_an_ingest_refuses_records_that_its_progress_does_not_know(spark, tmp_path):
+    landing = write_folder(tmp_path / "raw/movie", {"1.json": page_body(movie(1))})
+    earlier = write_folder(tmp_path / "output/records/batch=0", {"part-0.parquet": "earlier records"})
+    with pytest.raises(FileExistsError):
+        ingest.ingest_landing(spark, landing, tmp_path / "output", tmp_path / "progress", tmp_path / "archive")
+    assert read_folder(earlier) == {"part-0.parquet": b"earlier records"}
