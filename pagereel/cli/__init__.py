@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pagereel.cli.commands import COMMANDS
-from pagereel.registry import all_queries
+from pagereel.registry import all_queries, parameters
 from pagereel.session import build_session
 
 
@@ -28,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "queries":
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query)}")
+            for parameter, default in parameters(query).items():
+                print(f"{'':34}--set {parameter} '{default}'")
         return
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -12,7 +12,7 @@ from pagereel.cli import options as opt
 from pagereel.cli.options import Option
 from pagereel.operators.search import Search, discover
 from pagereel.plans import curate, daily, ingest, landing, listings, publish, releases
-from pagereel.registry import all_queries
+from pagereel.registry import all_queries, parse_parameters
 from pagereel.reports.views import offer_view
 from pagereel.sinks.files import copy_folder, move_folder
 from pagereel.sinks.versioned import VersionedTable
@@ -179,7 +179,7 @@ def _unify(spark: SparkSession, args: Namespace) -> None:
 @command("adopt", Option("movies", "Parquet table of published movies"), opt.PUBLISHED)
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a versioned table from movies that were published as plain Parquet."""
-    VersionedTable(spark, args.published).adopt(args.movies, schemas.PUBLISHED)
+    publish.published_table(spark, args.published).adopt(args.movies, schemas.PUBLISHED)
 
 
 @command(
@@ -187,21 +187,32 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 )
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge each movie's newest listing into the published table."""
-    table, listed = VersionedTable(spark, args.published), _read(spark, args.listings)
+    table, listed = publish.published_table(spark, args.published), _read(spark, args.listings)
     _tally(publish.upsert_listings(table, listed, _genres(spark, args), args.aside, args.image_prefix), "action")
 
 
 @command("purge", opt.CATALOG, opt.PUBLISHED, Option("archive", "folder for the removed movies"))
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Remove withdrawn, adult and video titles from the published table."""
-    table = VersionedTable(spark, args.published)
+    table = publish.published_table(spark, args.published)
     _tally(publish.purge_withdrawn(table, _read(spark, args.catalog), args.archive), "reason")
 
 
 @command("relabel", opt.PUBLISHED, opt.GENRES)
 def _relabel(spark: SparkSession, args: Namespace) -> None:
     """Repair the published table's genre labels from the lookup."""
-    _tally(publish.relabel_genres(VersionedTable(spark, args.published), _genres(spark, args)), "changed")
+    _tally(publish.relabel_genres(publish.published_table(spark, args.published), _genres(spark, args)), "changed")
+
+
+@command(
+    "obsolete",
+    Option("table", "folder of a versioned table"),
+    Option("--keep", "newest versions that must stay readable", type=int, default=2),
+)
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a versioned table that can be removed."""
+    for folder in VersionedTable(spark, args.table).obsolete_folders(args.keep):
+        print(folder)
 
 
 @command("share", opt.PUBLISHED, Option("database", "existing database for the tables"), opt.OUTPUT)
@@ -290,8 +301,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    "query", Option("name", "see the command 'queries'", choices=all_queries(), metavar="name"), opt.DATA_DIR, opt.SAVE
+    "query",
+    Option("name", "see the command 'queries'", choices=all_queries(), metavar="name"),
+    opt.DATA_DIR,
+    Option("--set", "give a parameter another value", nargs=2, metavar=("PARAMETER", "VALUE"), action="append"),
+    opt.SAVE,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on the tables of a data folder."""
-    _deliver(all_queries()[args.name](spark, args.data_dir), args)
+    query = all_queries()[args.name]
+    _deliver(query(spark, args.data_dir, **parse_parameters(query, dict(args.set or []))), args)

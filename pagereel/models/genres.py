@@ -35,6 +35,7 @@ def predict_genres(catalog: DataFrame, lookup: GenreLookup) -> DataFrame:
     )
     counts = (
         movies.where(F.col("role") == TRAIN)
+        # The list is never empty. The outer form only keeps Spark from building it twice to check that.
         .select("genres", F.explode_outer("buckets").alias("bucket"))
         .select("bucket", F.explode("genres").alias("genre_id"))
         .groupBy("bucket", "genre_id")
@@ -53,12 +54,12 @@ def _word_buckets(buckets: int) -> Column:
 
 
 def _fit(counts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The genres of the train movies, and per bucket its log-likelihood for each, up to a common constant."""
+    """The genres of the train movies, and for each the log-likelihood of every bucket, up to a common constant."""
     genre_ids, places = np.unique(counts["genre_id"], return_inverse=True)
-    seen = np.zeros((buckets, len(genre_ids)))
-    seen[counts["bucket"].to_numpy(), places] = counts["count"].to_numpy()
-    weights = np.log1p(seen / (SMOOTHING * seen.sum(axis=0) / seen.sum()))
-    weights[_EVERY_MOVIE] = np.log(seen[_EVERY_MOVIE])
+    seen = np.zeros((len(genre_ids), buckets))
+    seen[places, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+    weights = np.log1p(seen / (SMOOTHING * seen.sum(axis=1, keepdims=True) / seen.sum()))
+    weights[:, _EVERY_MOVIE] = np.log(seen[:, _EVERY_MOVIE])
     return genre_ids, weights.astype(np.float32)
 
 
@@ -68,9 +69,9 @@ def _best_genre(spark: SparkSession, genre_ids: np.ndarray, weights: np.ndarray)
 
     @F.arrow_udf("bigint")
     def best_genre(lists: pa.Array) -> pa.Array:
-        starts = lists.offsets.to_numpy()[:-1]
-        scores = np.add.reduceat(shared_weights.value[lists.flatten().to_numpy()], starts - starts[0])
-        return pa.array(genre_ids[scores.argmax(axis=1)])
+        buckets, starts = lists.flatten().to_numpy(), lists.offsets.to_numpy()[:-1]
+        scores = [np.add.reduceat(genre[buckets], starts - starts[0]) for genre in shared_weights.value]
+        return pa.array(genre_ids[np.argmax(scores, axis=0)])
 
     return best_genre("buckets")
 

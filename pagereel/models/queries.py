@@ -49,7 +49,7 @@ def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_movies(read_table(spark, data_dir, "catalog_movies"))
 
 
-def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most similar other movies for every movie."""
+def similar_movies(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+    """The most similar other movies for every movie."""
     lookup = GenreLookup(read_table(spark, data_dir, "genres"))
-    return similar.most_similar(read_table(spark, data_dir, "catalog_movies"), lookup)
+    return similar.most_similar(read_table(spark, data_dir, "catalog_movies"), lookup, places)

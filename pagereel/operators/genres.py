@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagereel.functions.text import list_text
 from pagereel.operators.flatten import explode_with_slot
+from pagereel.operators.joins import broadcast_if_small
 
 MAX_INLINE_GENRES = 256
 
@@ -42,9 +43,9 @@ class GenreLookup:
         lists = rows.select(ids.alias("_ids")).distinct()
         elements = lists.select("_ids", F.posexplode("_ids").alias("slot", "genre_id")).join(self.table, "genre_id")
         in_order = F.sort_array(F.collect_list(F.struct("slot", field)))[field]
-        resolved = elements.groupBy("_ids").agg(in_order.alias("_found"))
-        # Matching on the list's text makes both sides shuffle afresh, which lets adaptive execution
-        # split the rows of a very common list.
+        resolved = broadcast_if_small(elements.groupBy("_ids").agg(in_order.alias("_found")))
+        # With too many lists to broadcast, matching on their text makes both sides shuffle afresh, which lets
+        # adaptive execution split the rows of a very common one.
         joined = rows.join(resolved, ids.cast("string") == F.col("_ids").cast("string"), "left")
         return joined.withColumn(name, F.coalesce("_found", F.array())).drop("_ids", "_found")
 

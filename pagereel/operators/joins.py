@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from pagereel.functions.numbers import ceil_div
 from pagereel.scratch import materialize
+from pagereel.session import shuffle_width
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_SALTED_KEYS = 10_000
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 1_000
+# With several salts for each task, chance gives none of them much more than its share.
+_SALTS_PER_TASK = 16
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows, computed once and marked for broadcast only if there are at most ``max_rows``."""
+    """Narrow rows, computed once and marked for broadcast only if there are at most ``max_rows``.
+
+    More rows are joined by a shuffle of their own, in which adaptive execution splits a crowded key.
+    """
     rows = materialize(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
@@ -33,10 +39,14 @@ def join_groups(
     key are salted by the column ``spread_by`` and its summary is repeated for each salt. Only the
     largest keys are broadcast for salting; any others keep salt 0, which every summary has.
     """
-    groups = materialize(groups).withColumn("_salts", F.greatest(ceil_div(F.col(size), rows_per_salt), F.lit(1)))
-    crowded = groups.where(F.col("_salts") > 1).select(*keys, "_salts")
-    largest = crowded.orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS)
-    salt = F.coalesce(F.pmod(F.xxhash64(spread_by), "_salts"), F.lit(0))
-    salted = rows.join(F.broadcast(largest), list(keys), "left").withColumn("_salt", salt).drop("_salts")
+    most_salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salts = F.greatest(F.least(ceil_div(F.col(size), rows_per_salt), F.lit(most_salts)), F.lit(1))
+    groups = materialize(groups).withColumn("_salts", salts)
+    largest = groups.where(F.col("_salts") > 1).orderBy(F.desc(size), *keys).limit(MAX_SALTED_KEYS)
+    salted = (
+        rows.join(F.broadcast(largest.select(*keys, "_salts")), list(keys), "left")
+        .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(spread_by), "_salts"), F.lit(0)))
+        .drop("_salts")
+    )
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

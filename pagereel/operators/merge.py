@@ -18,3 +18,10 @@ def merge_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .select(F.when(action == "kept", old).otherwise(new).alias("row"), action.alias("action"))
         .select("row.*", "action")
     )
+
+
+def newer_than_stored(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows that ``merge_newer`` would insert or update."""
+    known = stored.select(F.col("id").alias("_id"), F.col("fetched_at").alias("_fetched_at"))
+    is_known = (F.col("id") == F.col("_id")) & (F.col("fetched_at") <= F.col("_fetched_at"))
+    return incoming.join(known, is_known, "left_anti")

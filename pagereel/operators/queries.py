@@ -80,12 +80,14 @@ def listing_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_movies(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, search: Search = Search(delay_days=30)
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, delay_days: int = 30, language: str = "en"
 ) -> DataFrame:
-    """The catalogue movies that a search lists on one day, most popular first."""
-    return discover(read_table(spark, data_dir, "catalog_movies"), as_of, search).select(RECORD.names)
+    """The catalogue movies that a pull lists on one day, most popular first."""
+    catalog = read_table(spark, data_dir, "catalog_movies")
+    return discover(catalog, as_of, Search(delay_days, language)).select(RECORD.names)
 
 
-def recent_releases(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """All movies released on one day or the day before, whatever their language and content flags."""
-    return discover_movies(spark, data_dir, as_of, Search(language=None, include_adult=True, include_video=True))
+def recent_releases(spark: SparkSession, data_dir: str, as_of: date = AS_OF, delay_days: int = 1) -> DataFrame:
+    """All movies released in a recent window, whatever their language and content flags."""
+    search = Search(delay_days, language=None, include_adult=True, include_video=True)
+    return discover(read_table(spark, data_dir, "catalog_movies"), as_of, search).select(RECORD.names)

@@ -9,11 +9,11 @@ from pagereel.operators.curate import IMAGE_PREFIX, curate_pages
 from pagereel.operators.genres import GenreLookup
 from pagereel.plans.ingest import Catalog, pull
 from pagereel.plans.landing import triage
-from pagereel.plans.publish import merge_into
+from pagereel.plans.publish import merge_increment, published_table
 from pagereel.schemas import MOVIE_OR_TV_PAGE, PAGE
 from pagereel.sinks.csv import export_csv_file
-from pagereel.sinks.files import move_folder, refuse_taken_names
-from pagereel.sinks.versioned import VersionedTable
+from pagereel.sinks.files import hand_over
+from pagereel.sources.files import list_files
 from pagereel.sources.genres import standard_genres
 from pagereel.sources.landing import PAGE_FILES, usable_pages
 from pagereel.storage import AnyPath, Location
@@ -42,7 +42,8 @@ def daily_run(
     export ``exports/{kind}.csv``. With ``local_only`` the run stops after landing and returns None.
 
     Every stage is safe to repeat, so a stopped or local-only run is finished by starting it again with
-    the same run time. A run reads only its own pages, however many the container has gathered.
+    the same run time. A run reads only its own pages, however many the container has gathered, and adds
+    only the rows that it changes to the table.
     """
     home = Location(home)
     landed = pull(spark, catalog, home, run_time, delay_days, kind)
@@ -50,13 +51,13 @@ def daily_run(
         return None
 
     own_pages = f"{stamp_text(run_time)}_{PAGE_FILES}"
-    refuse_taken_names(move_folder(spark, landed, home / container, own_pages))
+    hand_over(list_files(spark, landed, own_pages), landed, home / container)
 
     schema = MOVIE_OR_TV_PAGE if kind == "tv" else PAGE
     pages = usable_pages(triage(spark, [home / container], home / "intake", schema, own_pages))
     lookup = GenreLookup(standard_genres(spark) if genres is None else genres)
-    table = VersionedTable(spark, published_folder(home, kind))
-    merge_into(table, curate_pages(pages, lookup, image_prefix, keep=["fetched_at"], kind=kind))
+    table = published_table(spark, published_folder(home, kind))
+    merge_increment(table, curate_pages(pages, lookup, image_prefix, keep=["fetched_at"], kind=kind))
 
     published = table.read()
     export_csv_file(published, home / f"exports/{kind}.csv")

@@ -20,7 +20,7 @@ from pagereel.functions.page_files import kind_folder, page_file_name, stamp_tex
 from pagereel.operators.paging import page_document, paginate
 from pagereel.operators.search import Search, popularity_order
 from pagereel.schemas import TV_FIELD_NAMES
-from pagereel.sinks.files import move_named_files, refuse_taken_names, write_files
+from pagereel.sinks.files import hand_over, write_files
 from pagereel.sources.files import list_files
 from pagereel.sources.service import CatalogService, fetch_pages
 from pagereel.storage import AnyPath, Location
@@ -101,7 +101,7 @@ def _land(
         stamps_by_staging[(receipts / stamp).read_bytes().decode()].append(stamp)
     for name, stamps in stamps_by_staging.items():
         covered = list_files(spark, receipts / name).where(F.substring_index("name", "_", 2).isin(stamps))
-        refuse_taken_names(move_named_files(covered, receipts / name, target))
+        hand_over(covered, receipts / name, target)
     return target
 
 

@@ -1,6 +1,6 @@
 """Upkeep of the published table. Each job commits a new version and is safe to stop and run again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagereel.functions.text import parse_ids
@@ -8,28 +8,36 @@ from pagereel.operators.curate import CURATED_FIELDS, IMAGE_PREFIX, curate_recor
 from pagereel.operators.genres import GenreLookup
 from pagereel.operators.joins import broadcast_if_small
 from pagereel.operators.latest import LISTING_ORDER, keep_latest
-from pagereel.operators.merge import merge_newer
+from pagereel.operators.merge import merge_newer, newer_than_stored
 from pagereel.operators.ranking import drop_copies
 from pagereel.schemas import PUBLISHED
+from pagereel.scratch import materialize
 from pagereel.sinks.named import create_table_from_query, declare_table, fill_table, save_table
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath
 
 
-def merge_into(table: VersionedTable, curated: DataFrame) -> DataFrame:
-    """Merge curated rows with their ``fetched_at``, one per id, into the table, which is made if absent.
+def published_table(spark: SparkSession, folder: AnyPath) -> VersionedTable:
+    """The published movies in a folder. The first merge makes the table if it is absent."""
+    return VersionedTable(spark, folder, ["id"])
 
-    Returns the merged table with each row's ``action``.
+
+def merge_increment(table: VersionedTable, curated: DataFrame) -> None:
+    """Merge curated rows with their ``fetched_at``, one per id, that are few beside the table.
+
+    Of the table only ids and times are read, and only the rows that change are written.
     """
     incoming = curated.where(F.col("id").isNotNull()).select(PUBLISHED.names)
-    before = table.read() if table.exists() else incoming.limit(0)
-    return table.replace_with_notes(merge_newer(before, incoming), "action")
+    if table.exists():
+        incoming = materialize(incoming)
+        incoming = newer_than_stored(table.read(only=broadcast_if_small(incoming.select("id"))), incoming)
+    table.upsert(incoming)
 
 
 def upsert_listings(
     table: VersionedTable, listings: DataFrame, genres: DataFrame, aside: AnyPath, image_prefix: str = IMAGE_PREFIX
 ) -> DataFrame:
-    """Curate each movie's newest listing and merge it into the table; see ``merge_into``.
+    """Curate each movie's newest listing, write the table anew with them, and return it with each row's ``action``.
 
     Listings without an id match no movie. They are kept, once each, in the versioned table ``aside``.
     """
@@ -38,7 +46,9 @@ def upsert_listings(
 
     records = listings.where(F.col("id").isNotNull()).select(*CURATED_FIELDS, *LISTING_ORDER)
     newest = keep_latest(records, ["id"], LISTING_ORDER)
-    return merge_into(table, curate_records(newest, GenreLookup(genres), image_prefix, keep=["fetched_at"]))
+    incoming = curate_records(newest, GenreLookup(genres), image_prefix, keep=["fetched_at"]).select(PUBLISHED.names)
+    stored = table.read() if table.exists() else incoming.limit(0)
+    return table.replace_with_notes(merge_newer(stored, incoming), "action")
 
 
 def purge_withdrawn(table: VersionedTable, catalog: DataFrame, archive: AnyPath) -> DataFrame:

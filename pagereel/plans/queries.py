@@ -42,7 +42,7 @@ def _curated_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_copy(spark: SparkSession, data_dir: str, folder: Location | None = None) -> VersionedTable:
-    table = VersionedTable(spark, folder or work_folder(spark, "published"))
+    table = publish.published_table(spark, folder or work_folder(spark, "published"))
     table.adopt(table_path(data_dir, "published_movies"), PUBLISHED)
     return table
 

@@ -1,7 +1,8 @@
 """The queries that run on a data folder, found by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("plans", "operators", "reports", "streaming", "models")
+_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def all_queries() -> dict[str, Query]:
@@ -20,3 +22,17 @@ def all_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters(query: Query) -> dict[str, object]:
+    """The query's parameters that can be given as text, with their defaults."""
+    signature = inspect.signature(query)
+    return {name: found.default for name, found in signature.parameters.items() if type(found.default) in _PARSERS}
+
+
+def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Values for the query's parameters, each read as the type of its default."""
+    defaults = parameters(query)
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        raise ValueError(f"{query.__name__} has the parameters {sorted(defaults)}, but not {unknown}.")
+    return {name: _PARSERS[type(defaults[name])](text) for name, text in texts.items()}

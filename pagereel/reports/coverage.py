@@ -37,19 +37,19 @@ def expected_totals(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     A window holds the movies released up to its last day less those released before its first, so it
     costs two lookups in a running total however long it is. A pull asks for one page past the end.
     """
-    ends = F.stack(F.lit(2), F.col("last"), F.lit(1), F.col("first") - 1, F.lit(-1)).alias("day", "sign")
-    lookups = _windows(runs).select("pull_id", LANGUAGE, ends)
-    running = (
+    windows = _windows(runs).withColumn("eve", F.col("first") - 1)
+    asked_days = windows.select(LANGUAGE, F.explode(F.array("eve", "last")).alias("day"), F.lit(0).alias("movies"))
+    running = broadcast_if_small(
         _daily_releases(catalog)
-        .unionByName(lookups.select(LANGUAGE, "day", F.lit(0).alias("movies")))
+        .unionByName(asked_days)
         .groupBy(LANGUAGE, "day")
         .agg(F.sum("movies").alias("movies"))
-        .withColumn("so_far", F.sum("movies").over(Window.partitionBy(LANGUAGE).orderBy("day")))
+        .select(LANGUAGE, "day", F.sum("movies").over(Window.partitionBy(LANGUAGE).orderBy("day")))
     )
     return (
-        lookups.join(running, [LANGUAGE, "day"])
-        .groupBy("pull_id")
-        .agg(F.sum(F.col("sign") * F.col("so_far")).alias("total_results"))
+        windows.join(running.toDF(LANGUAGE, "eve", "until_eve"), [LANGUAGE, "eve"])
+        .join(running.toDF(LANGUAGE, "last", "until_last"), [LANGUAGE, "last"])
+        .select("pull_id", (F.col("until_last") - F.col("until_eve")).alias("total_results"))
         .withColumn("total_pages", ceil_div(F.col("total_results"), PAGE_SIZE))
         .withColumn("requests", F.col("total_pages") + 1)
     )

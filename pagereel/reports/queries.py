@@ -19,7 +19,7 @@ from pagereel.reports import (
     trends,
     views,
 )
-from pagereel.schemas import CURATED
+from pagereel.schemas import CURATED, PAGE_SIZE
 from pagereel.scratch import work_folder
 from pagereel.sinks.parquet import store
 from pagereel.sources.tables import read_table, table_path
@@ -156,9 +156,9 @@ def daily_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_new_movies(read_table(spark, data_dir, "movie_listings"))
 
 
-def daily_popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 20 largest gains in popularity."""
-    return trends.popularity_movers(read_table(spark, data_dir, "movie_listings"))
+def daily_popularity_movers(spark: SparkSession, data_dir: str, places: int = PAGE_SIZE) -> DataFrame:
+    """Each day's largest gains in popularity."""
+    return trends.popularity_movers(read_table(spark, data_dir, "movie_listings"), places)
 
 
 def poster_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +193,9 @@ def genre_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.month_stats(*_catalog_and_lookup(spark, data_dir))
 
 
-def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's 20 most popular movies."""
-    return genres.top_movies(*_catalog_and_lookup(spark, data_dir))
+def top_movies_per_genre(spark: SparkSession, data_dir: str, places: int = PAGE_SIZE) -> DataFrame:
+    """Each genre's most popular movies."""
+    return genres.top_movies(*_catalog_and_lookup(spark, data_dir), places)
 
 
 def release_calendar(

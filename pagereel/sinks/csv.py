@@ -7,7 +7,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pagereel.scratch import scratch_root
+from pagereel.sinks.files import carry_out
 from pagereel.sources.csv import CSV_DIALECT, csv_header
+from pagereel.sources.files import map_files
 from pagereel.storage import AnyPath, Location
 
 
@@ -41,26 +43,26 @@ def _join_in_place(spark: SparkSession, header: bytes, parts: list[tuple[Locatio
         whole.write(header)
         whole.truncate(offsets[-1])
 
-    def place(number: int) -> None:
+    def place(number: int) -> tuple[int]:
         with parts[number][0].open() as part, open(file.path, "r+b") as whole:
             whole.seek(offsets[number])
             shutil.copyfileobj(part, whole)
             whole.flush()
             os.fsync(whole)
+        return (number,)
 
-    spark.range(len(parts)).foreach(lambda row: place(row.id))
+    carry_out(map_files(spark.range(len(parts), numPartitions=max(len(parts), 1)), place, "part bigint"))
 
 
-def _join_in_sequence(
-    spark: SparkSession, header: bytes, parts: list[tuple[Location, int]], file: Location
-) -> None:
+def _join_in_sequence(spark: SparkSession, header: bytes, parts: list[tuple[Location, int]], file: Location) -> None:
     """For stores that allow one writer per file: a task streams the parts through a small buffer."""
 
-    def join(_: object) -> None:
+    def join(_: int) -> tuple[int]:
         with file.create() as whole:
             whole.write(header)
             for location, _size in parts:
                 with location.open() as part:
                     shutil.copyfileobj(part, whole)
+        return (len(parts),)
 
-    spark.range(1, numPartitions=1).foreach(join)
+    carry_out(map_files(spark.range(1, numPartitions=1), join, "parts bigint"))

@@ -6,25 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagereel.scratch import materialize
-from pagereel.sources.files import fingerprint, list_files, map_files
+from pagereel.sources.files import fingerprint, list_files, map_files, spread_names
 from pagereel.storage import AnyPath, Location
 
 MOVED, COPIED, NAME_TAKEN = "moved", "copied", "name_taken"
 
 
-def _run(effects: DataFrame) -> None:
+def carry_out(effects: DataFrame) -> None:
+    """Compute every row for what its computation does, and discard it."""
     effects.write.format("noop").mode("append").save()
 
 
-def _spread(names: DataFrame) -> DataFrame:
-    return names.select("name").repartition(names.sparkSession.sparkContext.defaultParallelism, "name")
-
-
-def _copy(source: Location, target: Location) -> None:
-    with source.open() as content, target.drafting() as draft, draft.create() as copy:
-        shutil.copyfileobj(content, copy)
-
-
 def write_files(files: DataFrame, root: AnyPath) -> None:
     """Write each row's ``body`` in UTF-8 at its ``file_path`` below ``root``. Each file appears whole."""
     root = Location(root)
@@ -38,7 +30,7 @@ def write_files(files: DataFrame, root: AnyPath) -> None:
         target.write_bytes(body)
         return (path,)
 
-    _run(map_files(files.select("file_path", files["body"].cast("binary")), write, "file_path string", root))
+    carry_out(map_files(files.select("file_path", files["body"].cast("binary")), write, "file_path string", root))
 
 
 def move_named_files(names: DataFrame, source: AnyPath, container: AnyPath) -> DataFrame:
@@ -55,29 +47,35 @@ def move_named_files(names: DataFrame, source: AnyPath, container: AnyPath) -> D
     source, container = Location(source), Location(container)
     container.make_folder()
 
-    def rename(name: str) -> tuple[str, str]:
-        file, blob = source / name, container / name
-        if blob.exists():
-            return name, NAME_TAKEN if file.exists() else MOVED
-        file.rename(blob)
-        return name, MOVED
+    def move(name: str) -> tuple[str, str]:
+        return name, _move(source / name, container / name)
 
-    def upload(name: str) -> tuple[str, str]:
-        file, blob = source / name, container / name
-        if blob.exists():
-            return name, COPIED if fingerprint(blob) == fingerprint(file) else NAME_TAKEN
-        _copy(file, blob)
-        return name, COPIED
+    # The work list is frozen first: a task that runs again must report the files that it moved before.
+    work = materialize(spread_names(names))
+    return materialize(map_files(work, move, "name string, status string", source, container))
 
-    # The work list is frozen first: a task that runs again must see the names that it saw before.
-    work = materialize(_spread(names))
-    action = rename if source.store == container.store else upload
-    return materialize(map_files(work, action, "name string, status string", source, container))
 
-
-def move_folder(spark: SparkSession, source: AnyPath, container: AnyPath = "data", pattern: str = "*") -> DataFrame:
+def move_folder(spark: SparkSession, source: AnyPath, container: AnyPath = "data") -> DataFrame:
     """Move the files of a flat folder into a container; see ``move_named_files``."""
-    return move_named_files(list_files(spark, source, pattern), source, container)
+    _require_folder(Location(source))
+    return move_named_files(list_files(spark, source), source, container)
+
+
+def hand_over(names: DataFrame, source: Location, container: Location) -> None:
+    """Move files that must all arrive, and fail if the container holds different content under such a name.
+
+    Equal content counts as arrived: an object store renames by copying, and a stop can leave both files.
+    """
+    container.make_folder()
+
+    def move(name: str) -> tuple[str | None]:
+        file, blob = source / name, container / name
+        is_refused = _move(file, blob) == NAME_TAKEN and fingerprint(blob) != fingerprint(file)
+        return (name if is_refused else None,)
+
+    outcomes = map_files(spread_names(names), move, "refused string", source, container)
+    if refused := outcomes.agg(F.min("refused")).first()[0]:
+        raise FileExistsError(f"{container} already holds another file named {refused}.")
 
 
 def audit_moves(moves: DataFrame, source: AnyPath, container: AnyPath) -> DataFrame:
@@ -96,17 +94,10 @@ def audit_moves(moves: DataFrame, source: AnyPath, container: AnyPath) -> DataFr
     return map_files(moves, inspect, schema, source, container)
 
 
-def refuse_taken_names(moves: DataFrame) -> None:
-    """Fail if a move, given by its report, had to leave a file behind."""
-    if taken := moves.where(moves["status"] == NAME_TAKEN).agg(F.min("name")).first()[0]:
-        raise FileExistsError(f"The target already holds another file named {taken}.")
-
-
 def copy_folder(spark: SparkSession, source: AnyPath, container: AnyPath = "newcontainer") -> None:
     """Copy every file of a flat folder, byte for byte, into a container that must not exist yet."""
     source, container = Location(source), Location(container)
-    if not source.exists():
-        raise FileNotFoundError(f"There is no folder {source}.")
+    _require_folder(source)
     if container.exists():
         raise FileExistsError(f"The container {container} exists already.")
     container.make_folder()
@@ -115,4 +106,27 @@ def copy_folder(spark: SparkSession, source: AnyPath, container: AnyPath = "newc
         _copy(source / name, container / name)
         return (name,)
 
-    _run(map_files(_spread(list_files(spark, source)), copy, "name string", source, container))
+    carry_out(map_files(spread_names(list_files(spark, source)), copy, "name string", source, container))
+
+
+def _require_folder(folder: Location) -> None:
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {folder}.")
+
+
+def _move(file: Location, blob: Location) -> str:
+    """Move one file and return its status. Repeating the call gives the same status."""
+    if file.store == blob.store:
+        if blob.exists():
+            return NAME_TAKEN if file.exists() else MOVED
+        file.rename(blob)
+        return MOVED
+    if blob.exists():
+        return COPIED if fingerprint(blob) == fingerprint(file) else NAME_TAKEN
+    _copy(file, blob)
+    return COPIED
+
+
+def _copy(file: Location, blob: Location) -> None:
+    with file.open() as content, blob.drafting() as draft, draft.create() as copy:
+        shutil.copyfileobj(content, copy)

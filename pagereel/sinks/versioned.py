@@ -49,7 +49,7 @@ class VersionedTable:
         reader = self.spark.read.schema(T.StructType.fromJson(commit["schema"]))
         layers = [reader.parquet(self._folder_uri(folder)) for folder in commit["folders"]]
         if only is not None:
-            layers = [layer.join(only, commit["keys"], "left_semi").select(layer.columns) for layer in layers]
+            layers = [layer.join(only, only.columns, "left_semi").select(layer.columns) for layer in layers]
         return _overlay(layers, commit["keys"])
 
     def adopt(self, parquet_path: AnyPath, schema: T.StructType) -> None:
@@ -90,6 +90,17 @@ class VersionedTable:
         else:
             self.replace(_overlay([self.read(version - 1), rows], self.keys), version)
 
+    def obsolete_folders(self, keep_versions: int = 2) -> list[Location]:
+        """The table's own folders that none of its newest versions needs, for a retention job to remove.
+
+        A stream that replays a batch reads the version before it, so keep at least two.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the newest version must be kept.")
+        needs = [set(self._read_commit(version)["folders"]) for version in range(self.version + 1)]
+        obsolete = set().union(*needs) - set().union(*needs[-keep_versions:])
+        return [self.root / folder for folder in sorted(obsolete) if not _is_adopted(folder)]
+
     def _commit_file(self, version: int) -> Location:
         return self._commits / f"{version:012d}.json"
 
@@ -99,7 +110,7 @@ class VersionedTable:
         return json.loads(self._commit_file(version).read_bytes())
 
     def _folder_uri(self, folder: str) -> str:
-        return folder if "://" in folder else str(self.root / folder)
+        return folder if _is_adopted(folder) else str(self.root / folder)
 
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = self.root.new_folder(f"v{version}")
@@ -114,13 +125,19 @@ class VersionedTable:
         self._commit_file(version).write_bytes(json.dumps(commit).encode())
 
 
+def _is_adopted(folder: str) -> bool:
+    """A commit names adopted data by its full address, and the table's own folders by their names."""
+    return "://" in folder
+
+
 def _overlay(layers: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Each key's rows from the last layer that has it. Only the later, small layers are sorted."""
+    """Each key's rows from the last layer that has it. The first layer, by far the largest, is only filtered."""
     base, *later = layers
     if not later:
         return base
     numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later)]
-    changes = reduce(DataFrame.unionByName, numbered)
-    recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
-    newest = changes.withColumn("_layer", recency).where(F.col("_layer") == 1).drop("_layer")
-    return base.join(changes.select(*keys), keys, "left_anti").unionByName(newest).select(base.columns)
+    changes = newest = reduce(DataFrame.unionByName, numbered)
+    if len(later) > 1:
+        recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+        newest = changes.withColumn("_layer", recency).where(F.col("_layer") == 1)
+    return base.join(changes.select(*keys), keys, "left_anti").unionByName(newest.drop("_layer")).select(base.columns)

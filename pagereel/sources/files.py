@@ -34,6 +34,11 @@ def list_files(spark: SparkSession, folder: AnyPath, pattern: str = "*") -> Data
     return spark.range(1, numPartitions=1).mapInArrow(listing, "name string, bytes bigint")
 
 
+def spread_names(files: DataFrame) -> DataFrame:
+    """The files' ``name`` on all cores. A name is a few bytes but stands for the work on a whole file."""
+    return files.select("name").repartition(files.sparkSession.sparkContext.defaultParallelism, "name")
+
+
 def map_files(files: DataFrame, action: Callable[..., tuple], schema: str, *touching: Location) -> DataFrame:
     """Call ``action`` with the columns of each row; it returns one row of ``schema``.
 
@@ -64,6 +69,6 @@ def fingerprint(file: Location) -> tuple[int, str]:
 def describe_folder(spark: SparkSession, folder: AnyPath) -> DataFrame:
     """``name``, ``bytes`` and ``sha256`` of every file directly in a folder."""
     folder = Location(folder)
-    names = list_files(spark, folder).select("name").repartition(spark.sparkContext.defaultParallelism, "name")
+    names = spread_names(list_files(spark, folder))
     schema = "name string, bytes bigint, sha256 string"
     return map_files(names, lambda name: (name, *fingerprint(folder / name)), schema, folder)

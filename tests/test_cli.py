@@ -29,6 +29,10 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("~", str(tmp_path)) for word in line.split()])
 
 
+def saved(spark, folder, *columns):
+    return as_bag(spark.read.parquet(str(folder)).select(*columns))
+
+
 def test_pull_upload_curate_and_export_step_by_step(spark, run, tmp_path):
     name = f"{create_database(spark, Location(tmp_path).new_folder('cli'))}.movies"
     run("pull ~/catalog_movies.parquet ~ --run-time 2024-03-01T06:00 --delay 10")
@@ -73,11 +77,14 @@ def test_queries_are_listed_and_run_by_name(run, capsys):
         run("query no_such_query ~")
 
 
-def saved(spark, folder, *columns):
-    return as_bag(spark.read.parquet(str(folder)).select(*columns))
+def test_a_query_takes_its_parameters_as_text(spark, run, tmp_path):
+    run("query discover_movies ~ --set as_of 2024-02-25 --set delay_days 5 --save ~/found")
+    assert saved(spark, tmp_path / "found", "id") == [(2,)]
+    with pytest.raises(ValueError, match="colour"):
+        run("query discover_movies ~ --set colour red")
 
 
-def test_the_published_table_is_adopted_merged_purged_relabelled_and_shared(spark, run, tmp_path):
+def test_the_published_table_is_adopted_merged_purged_relabelled_and_shared(spark, run, tmp_path, capsys):
     database = create_database(spark, Location(tmp_path).new_folder("cli"))
     run("adopt ~/published_movies.parquet ~/published")
     run("merge ~/movie_listings.parquet ~/published ~/aside --genres ~/genres.parquet")
@@ -93,6 +100,10 @@ def test_the_published_table_is_adopted_merged_purged_relabelled_and_shared(spar
     assert saved(spark, tmp_path / "external", "id") == [(1,), (2,)]
     assert saved(spark, tmp_path / "months", "id", "release_month") == [(1, "2024-03"), (2, "2024-02")]
 
+    capsys.readouterr()
+    run("obsolete ~/published")
+    assert capsys.readouterr().out.split() == [folder.as_uri() for folder in tmp_path.glob("published/v1-*")]
+
 
 def test_landed_files_are_sorted_compacted_unified_and_round_tripped(spark, run, tmp_path, capsys):
     write_folder(tmp_path / "raw/movie", {"20240301_100000_1.json": page_body(movie(1)), "20240301_100000_2.json": ""})

@@ -39,6 +39,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys_also_across_folding(spark, tmp_
     assert all("/v0-" not in file for file in stored.read().inputFiles())
     chosen = spark.createDataFrame([(1,), (9,), (404,)], "key int")
     assert as_bag(stored.read(2, only=chosen)) == [("e", 1), ("f", 1), ("z", 9)]
+    assert [folder.name[:2] for folder in stored.obsolete_folders(keep_versions=3)] == ["v0", "v1", "v2"]
+    assert stored.obsolete_folders(keep_versions=4) == []
 
 
 def test_the_notes_of_a_write_are_no_part_of_the_table(spark, tmp_path):

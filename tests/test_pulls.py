@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -77,7 +77,7 @@ def test_a_restarted_backfill_keeps_finished_days_and_redoes_the_unfinished_one(
 
 
 def test_a_pull_that_stopped_after_its_receipt_lands_the_pages_it_had_written(spark, tmp_path, stop_at):
-    with stop_at(ingest, "move_named_files"):
+    with stop_at(ingest, "hand_over"):
         ingest.pull(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME)
     ingest.pull(spark, catalog_of(spark, [2]), tmp_path, RUN_TIME)
     assert landed_ids(tmp_path / "raw/movie") == {"20240301_234000_1.json": [1]}
@@ -93,12 +93,26 @@ def test_a_daily_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tmp
     assert (len(published), len(container), landing) == (25, 2, {})
     assert exported == published
 
-    for stage in ("move_folder", "triage", "merge_into", "export_csv_file"):
+    for stage in ("hand_over", "triage", "merge_increment", "export_csv_file"):
         with stop_at(daily, stage):
             run(tmp_path / "stopped")
     assert run(tmp_path / "stopped") == unbroken
 
 
+def test_a_daily_run_writes_only_what_changes_and_a_late_one_undoes_nothing(spark, tmp_path):
+    def run(ids, title, minutes):
+        run_time = RUN_TIME + timedelta(minutes=minutes)
+        return daily.daily_run(spark, catalog_of(spark, ids, title=title), tmp_path, run_time)
+
+    run([1, 2, 3], "first", minutes=0)
+    run([3, 4], "newest", minutes=10)
+    published = run([2, 3], "late", minutes=5)
+
+    assert as_bag(published.select("id", "title")) == [(1, "first"), (2, "late"), (3, "newest"), (4, "newest")]
+    (last_write,) = tmp_path.glob("published/movie/v2-*")
+    assert as_bag(spark.read.parquet(str(last_write)).select("id")) == [(2,)]
+
+
 def test_a_local_only_run_stops_after_landing(spark, tmp_path):
     assert daily.daily_run(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME, local_only=True) is None
     assert landed_ids(tmp_path / "raw/movie") == {"20240301_234000_1.json": [1]}

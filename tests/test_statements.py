@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pagereel.registry import all_queries
@@ -7,11 +9,32 @@ from pagereel.statements import has_statement, statement
 from tests.compare import assert_matches_statement, run_sql
 
 QUERIES = all_queries()
+STATED = list(filter(has_statement, QUERIES))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The comparisons of the selected tests, by query and tables.
+
+    Planning a query on small tables occupies a single core, so several run at once, each in its own session.
+    """
+
+    def compare(name, data_dir):
+        assert_matches_statement(QUERIES[name](spark.newSession(), str(data_dir)), name, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, str(data_dir)), name, data_dir)
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_statement(comparisons, tables, name):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(
@@ -28,6 +51,6 @@ def test_sorted_query_keeps_the_order_of_its_statement(spark, odd_dir, name, col
     assert [row[column] for row in QUERIES[name](spark, str(odd_dir)).collect()] == expected
 
 
-@pytest.mark.parametrize("name", list(filter(has_statement, QUERIES)))
+@pytest.mark.parametrize("name", STATED)
 def test_odd_tables_give_every_statement_something_to_find(odd_dir, name):
     assert run_sql(statement(name), odd_dir).fetchall()

@@ -2,7 +2,8 @@
 
 import pytest
 
-from pagereel.sinks.files import copy_folder, move_folder, move_named_files, write_files
+from pagereel.sinks.files import copy_folder, hand_over, move_folder, move_named_files, write_files
+from pagereel.sources.files import list_files
 from pagereel.storage import Location
 from tests.rows import read_folder, write_folder
 
@@ -37,6 +38,13 @@ def test_a_restart_or_a_repeated_task_finishes_a_stopped_move(spark, tmp_path):
     assert (read_folder(source), read_folder(container)) == ({}, FILES)
 
 
+def test_a_hand_over_accepts_a_file_that_a_stopped_rename_left_in_both_places(spark, tmp_path):
+    source = Location(write_folder(tmp_path / "source", FILES))
+    container = Location(write_folder(tmp_path / "data", {"a.json": FILES["a.json"]}))
+    hand_over(list_files(spark, source), source, container)
+    assert read_folder(tmp_path / "data") == FILES
+
+
 def test_upload_to_another_store_copies_and_keeps_the_source(spark, tmp_path, remote_store):
     source = write_folder(tmp_path / "source", FILES)
     write_folder(remote_store / "data", {"a.json": b"other"})
@@ -58,9 +66,10 @@ def test_copy_keeps_the_source_and_refuses_an_existing_container(spark, tmp_path
     assert read_folder(container) == FILES
 
 
-def test_copy_of_an_absent_folder_makes_no_container(spark, tmp_path):
+@pytest.mark.parametrize("transfer", [copy_folder, move_folder])
+def test_an_absent_source_folder_fails_and_makes_no_container(spark, tmp_path, transfer):
     with pytest.raises(FileNotFoundError):
-        copy_folder(spark, tmp_path / "absent", tmp_path / "newcontainer")
+        transfer(spark, tmp_path / "absent", tmp_path / "newcontainer")
     assert not (tmp_path / "newcontainer").exists()
 
 
