@@ -24,7 +24,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "queries":
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query)}")
@@ -34,4 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pagereel").setLevel(logging.INFO)
-    COMMANDS[args.command].run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        COMMANDS[args.command].run(SparkSession.getActiveSession() or build_session(), args)
+    except (FileExistsError, FileNotFoundError) as refusal:
+        parser.exit(1, f"{parser.prog} {args.command}: {refusal}\n")

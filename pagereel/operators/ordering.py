@@ -9,32 +9,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagereel.operators.joins import broadcast_if_small
-from pagereel.session import shuffle_width
 
-_SAMPLES_PER_SLICE = 64
+ROWS_PER_SLICE = 2_000_000
+MAX_SLICES = 16_384
+_SAMPLES_PER_SLICE = 512
+_MAX_SAMPLES = 1_000_000
 
 
 class Slicing:
     """Cut points that divide the ascending order of fixed-width ``keys`` into even slices.
 
-    The points come from a sample, which affects the balance only. They are constants of the plan, so a
-    row's slice stays the same when a lost task is computed again.
+    There is a slice for each core, and more as the rows grow. The points come from a sample of bounded
+    size, which affects the balance only. They are constants of the plan, so a row's slice stays the same
+    when a lost task is computed again.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[Column]):
-        self.count = shuffle_width(rows.sparkSession)
+        all_rows, cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
+        self.count = min(max(all_rows // ROWS_PER_SLICE, cores), MAX_SLICES)
         self._key = F.struct(*[key.alias(f"k{number}") for number, key in enumerate(keys)])
-        points = rows.select(self._key.alias("point"))
-        fraction = min(1.0, self.count * _SAMPLES_PER_SLICE / max(points.count(), 1))
-        sample = points.sample(fraction, seed=1).agg(F.sort_array(F.collect_set("point")).alias("points"))
-        stride = F.ceil(F.size("points") / self.count)
-        cuts = F.filter("points", lambda _, at: (at > 0) & (at % stride == 0))
-        # As text, values of any type make the trip into the plan unchanged.
-        as_text = "array<struct<{}>>".format(", ".join(f"k{number}: string" for number in range(len(keys))))
-        (encoded,) = sample.select(F.to_json(cuts.cast(as_text))).first()
-        self._cuts = F.from_json(F.lit(encoded), as_text).cast(sample.schema["points"].dataType.simpleString())
+        samples = min(self.count * _SAMPLES_PER_SLICE, _MAX_SAMPLES, all_rows)
+        self._cuts = _even_cuts(rows.select(self._key.alias("point")).sample(samples / all_rows, seed=1), self.count)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give each slice of rows that have their ``slice`` a task; windows over a slice then need no shuffle."""
@@ -55,6 +53,18 @@ class Slicing:
         return leading_key.eqNullSafe(before) | leading_key.eqNullSafe(after)
 
 
+def _even_cuts(sample: DataFrame, slices: int) -> Column:
+    """A constant list of those values of the struct ``point`` that divide the sample into even slices."""
+    point = sample.schema["point"].dataType
+    stride = F.ceil(F.size("points") / slices)
+    cuts = F.filter("points", lambda _, at: (at > 0) & (at % stride == 0))
+    # As text, values of any type make the trip into the plan unchanged.
+    as_text = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in point.names]))
+    in_order = sample.agg(F.sort_array(F.collect_set("point")).alias("points"))
+    (encoded,) = in_order.select(F.to_json(cuts.cast(as_text))).first()
+    return F.from_json(F.lit(encoded), as_text).cast(f"array<{point.simpleString()}>")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, from 1 in the ascending and unique ``order``, and ``total``, the number of rows.
 

@@ -7,7 +7,7 @@ from pagereel.operators.genres import GenreLookup
 from pagereel.plans.landing import triage
 from pagereel.schemas import CURATED, PUBLISHED
 from pagereel.sinks.csv import export_csv_file
-from pagereel.sinks.named import save_table
+from pagereel.sinks.named import publish_table, versions_of
 from pagereel.sinks.parquet import store
 from pagereel.sources.csv import read_csv
 from pagereel.sources.genres import standard_genres
@@ -40,9 +40,9 @@ def curate_to_table(
     replace: bool = False,
 ) -> DataFrame:
     """Curate a folder into a named Parquet table and return the table, read by name."""
-    if not replace and spark.catalog.tableExists(table):
-        raise FileExistsError(f"The table {table} exists already; pass replace=True to replace it.")
-    return save_table(curate_landing(spark, folder, image_prefix, genres, intake), table, replace=replace)
+    if not replace and (spark.catalog.tableExists(table) or versions_of(spark, table).exists()):
+        raise FileExistsError(f"The table {table} exists already, and replacing it was not asked for.")
+    return publish_table(curate_landing(spark, folder, image_prefix, genres, intake), table)
 
 
 def curate_to_csv(

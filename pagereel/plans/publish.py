@@ -12,7 +12,7 @@ from pagereel.operators.merge import merge_newer, newer_than_stored
 from pagereel.operators.ranking import drop_copies
 from pagereel.schemas import PUBLISHED
 from pagereel.scratch import materialize
-from pagereel.sinks.named import create_table_from_query, declare_table, fill_table, save_table
+from pagereel.sinks.named import create_table_at, create_table_from_query, declare_table, fill_table
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath
 
@@ -97,5 +97,5 @@ def share_copies(published: DataFrame, database: str, external_folder: AnyPath)
     return {
         "from_query": create_table_from_query(spark, names["from_query"], "SELECT * FROM movies_to_share"),
         "declared": fill_table(published, names["declared"]),
-        "external": save_table(published, names["external"], external_folder),
+        "external": create_table_at(published, names["external"], external_folder),
     }

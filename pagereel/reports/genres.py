@@ -97,7 +97,7 @@ def pair_lift(catalog: DataFrame, lookup: GenreLookup) -> DataFrame:
     )
     # A genre paired with itself has the genre's own count, and none of its other pairs has more.
     own_a, own_b = (F.max("movies").over(Window.partitionBy(side)) for side in ("genre_a", "genre_b"))
-    lifted = pairs.withColumn("lift", F.col("movies") / own_a * all_movies / own_b)
+    lifted = pairs.withColumn("lift", F.col("movies") * float(all_movies) / (own_a.cast("double") * own_b))
     named = lookup.named(lookup.named(lifted, "genre_a", "category_a"), "genre_b", "category_b")
     distinct_pairs = named.where(F.col("genre_a") < F.col("genre_b"))
     return distinct_pairs.select("genre_a", "genre_b", "category_a", "category_b", "movies", "lift")

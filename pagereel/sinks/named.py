@@ -1,7 +1,8 @@
-"""Parquet tables registered by name in the session's catalog. An existing name is refused."""
+"""Parquet tables registered by name in the session's catalog. Only ``publish_table`` takes a name in use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath, Location
 
 
@@ -12,10 +13,30 @@ def create_database(spark: SparkSession, folder: Location) -> str:
     return name
 
 
-def save_table(rows: DataFrame, name: str, folder: AnyPath | None = None, replace: bool = False) -> DataFrame:
-    """Store the rows as a managed table, or as an external one in ``folder``, and read it by name."""
-    options = {} if folder is None else {"path": str(Location(folder))}
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite" if replace else "errorifexists", **options)
+def versions_of(spark: SparkSession, name: str) -> VersionedTable:
+    """All that ``publish_table`` has stored under a name. It lies in the database's folder and needs no metastore."""
+    database, _, table = name.rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return VersionedTable(spark, Location(folder) / f"{table.lower()}.versions")
+
+
+def publish_table(rows: DataFrame, name: str) -> DataFrame:
+    """Make the rows the table of that name, and read it by name.
+
+    They are written to a new folder before the name is pointed at it, so a stopped job leaves an earlier
+    table as it was.
+    """
+    spark = rows.sparkSession
+    versions = versions_of(spark, name)
+    versions.replace(rows)
+    (folder,) = versions.folders()
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    return spark.catalog.createTable(name, folder, "parquet", rows.schema)
+
+
+def create_table_at(rows: DataFrame, name: str, folder: AnyPath) -> DataFrame:
+    """Create an external table with the rows in a new folder, and read it by name."""
+    rows.write.saveAsTable(name, format="parquet", path=str(Location(folder)))
     return rows.sparkSession.table(name)
 
 

@@ -52,6 +52,10 @@ class VersionedTable:
             layers = [layer.join(only, only.columns, "left_semi").select(layer.columns) for layer in layers]
         return _overlay(layers, commit["keys"])
 
+    def folders(self) -> list[str]:
+        """The addresses of the Parquet folders that make up the newest version; one after a ``replace``."""
+        return [self._folder_uri(folder) for folder in self._read_commit(self.version)["folders"]]
+
     def adopt(self, parquet_path: AnyPath, schema: T.StructType) -> None:
         """Start as a copy of existing Parquet data, which is referred to and never changed."""
         self._commit(0, [str(Location(parquet_path))], schema)

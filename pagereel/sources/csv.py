@@ -22,7 +22,7 @@ CSV_DIALECT = {
     "negativeInf": "-Infinity",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-CHUNK_BYTES = 32 * 1024 * 1024
+MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 20, 64 << 20
 _LOOKAHEAD_BYTES = 64 * 1024
 
 
@@ -30,10 +30,16 @@ def csv_header(columns: list[str]) -> bytes:
     return (",".join(columns) + "\n").encode()
 
 
-def read_csv(spark: SparkSession, path: AnyPath, schema: T.StructType, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """A CSV file with a header, or a folder of them. A value that contradicts the schema fails the job."""
+def read_csv(spark: SparkSession, path: AnyPath, schema: T.StructType, chunk_bytes: int | None = None) -> DataFrame:
+    """A CSV file with a header, or a folder of them. A value that contradicts the schema fails the job.
+
+    A single large file is read in chunks of ``chunk_bytes``, by default at least one for each core.
+    """
     export = Location(path)
-    if (size := export.size()) > chunk_bytes:
+    size = export.size()
+    per_core = size // spark.sparkContext.defaultParallelism + 1
+    chunk_bytes = chunk_bytes or min(max(per_core, MIN_CHUNK_BYTES), MAX_CHUNK_BYTES)
+    if size > chunk_bytes:
         return _read_in_chunks(spark, export, schema, size, chunk_bytes)
     reader = spark.read.options(**CSV_DIALECT, lineSep="\n", enforceSchema=False, mode="FAILFAST")
     return reader.csv(str(export), schema, header=True, multiLine=True)

@@ -27,6 +27,7 @@ def spark(tmp_path_factory, shared_folder):
         "spark.driver.memory": "4g",
         # On tables this small, the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a clock change inside the data's period exposes any use of zoned timestamps.

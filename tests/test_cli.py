@@ -139,3 +139,9 @@ def test_an_address_makes_a_pull_ask_the_service(run, tmp_path, monkeypatch):
     run("pull https://catalogue.invalid/list ~ --token-file ~/token --connections 2")
     (service,) = asked
     assert (service.url, service.token, service.connections) == ("https://catalogue.invalid/list", "made-up", 2)
+
+
+def test_a_refusal_ends_the_command_with_one_line(run, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("upload ~/nowhere --container ~/data")
+    assert capsys.readouterr().err.startswith("pagereel upload: There is no folder")

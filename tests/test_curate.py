@@ -7,6 +7,7 @@ import pytest
 from pagereel.plans.curate import curate_landing, curate_to_csv, curate_to_table, import_csv
 from pagereel.reports import views
 from pagereel.sinks.named import create_database
+from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import Location
 from tests.compare import as_bag
 from tests.rows import movie, page_body, table, write_folder
@@ -59,6 +60,24 @@ def test_an_existing_table_is_replaced_only_on_request(spark, landed, genres, tm
     assert curate_to_table(spark, landed, name, genres=genres, replace=True).count() == 5
 
 
+def test_a_stopped_replacement_leaves_the_earlier_table(spark, landed, genres, tmp_path, stop_at):
+    name = f"{create_database(spark, Location(tmp_path / 'with space').new_folder('curated'))}.movies"
+    earlier = as_bag(curate_to_table(spark, landed, name, genres=genres))
+    with stop_at(VersionedTable, "_commit"):
+        curate_to_table(spark, landed, name, "other prefix", genres, replace=True)
+    assert as_bag(spark.table(name)) == earlier != []
+
+
+def test_a_table_is_still_known_after_its_name_ended_with_a_session(spark, landed, genres, tmp_path):
+    name = f"{create_database(spark, Location(tmp_path).new_folder('curated'))}.movies"
+    curate_to_table(spark, landed, name, genres=genres)
+    spark.sql(f"DROP TABLE {name}")
+
+    with pytest.raises(FileExistsError):
+        curate_to_table(spark, landed, name, genres=genres)
+    assert curate_to_table(spark, landed, name, genres=genres, replace=True).count() == 4
+
+
 def test_the_export_is_one_standard_csv_file_that_replaces_the_earlier_one(spark, landed, genres, tmp_path):
     exports = write_folder(tmp_path / "exports", {"movies.csv": "earlier export\n" * 999})
     exported = curate_to_csv(spark, landed, exports / "movies.csv", genres=genres)

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pagereel.operators import ordering
 from pagereel.operators.components import connected_components
 from pagereel.operators.flatten import flatten_pages
 from pagereel.operators.genres import GenreLookup
@@ -49,6 +50,13 @@ def test_slices_stay_even_when_one_key_holds_most_rows(spark):
     assert max(size for _, size in sizes) < 15_000
 
 
+def test_more_rows_get_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 100)
+    rows = spark.range(3700)
+    assert Slicing(rows, [F.col("id")]).with_slice(rows).select("slice").distinct().count() == 37
+    assert number_rows(rows, [-F.col("id")]).where("position = total - id").count() == 3700
+
+
 def test_flattening_undoes_paging(spark):
     catalog = table(spark, "catalog_movies", [movie(number, genre_ids=[number, None]) for number in range(50)])
     records = flatten_pages(paginate(catalog, [-F.col("id")], page_size=7))
