@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagereel.models import genres, ratings, segments, similar
 from pagereel.operators.genres import GenreLookup
-from pagereel.sources.tables import read_table
+from pagereel.sources.tables import read_for_heavy_work, read_table
 
 log = logging.getLogger(__name__)
 
 
+def _catalog_and_lookup(spark: SparkSession, data_dir: str) -> tuple[DataFrame, GenreLookup]:
+    return read_for_heavy_work(spark, data_dir, "catalog_movies"), GenreLookup(read_table(spark, data_dir, "genres"))
+
+
 def _genre_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    lookup = GenreLookup(read_table(spark, data_dir, "genres"))
-    return genres.predict_genres(read_table(spark, data_dir, "catalog_movies"), lookup)
+    return genres.predict_genres(*_catalog_and_lookup(spark, data_dir))
 
 
 def _rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +54,4 @@ def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_movies(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The most similar other movies for every movie."""
-    lookup = GenreLookup(read_table(spark, data_dir, "genres"))
-    return similar.most_similar(read_table(spark, data_dir, "catalog_movies"), lookup, places)
+    return similar.most_similar(*_catalog_and_lookup(spark, data_dir), places)

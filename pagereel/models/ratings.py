@@ -1,6 +1,7 @@
 """Estimating a rating for movies with too few votes, by ridge regression on their other fields."""
 
-from pyspark.ml import PipelineModel
+import json
+
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -52,23 +53,28 @@ def predict_ratings(catalog: DataFrame) -> DataFrame:
     )
     # The catalogue is read once for training; the vocabulary and the fit then see only the train movies.
     train = materialize(movies.where(F.col("role") == TRAIN).select("vote_average", "traits", "log_popularity"))
+    return movies.select("id", "role", "vote_average", _fit(train).alias("predicted"))
+
+
+def _fit(train: DataFrame) -> Column:
+    """The learned rating as a plain expression of ``traits`` and ``log_popularity``; null without train movies."""
     uses = train.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     commonest = dict(uses.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS).collect())
     if not commonest:
-        return movies.select("id", "role", "vote_average", F.lit(None).cast("double").alias("predicted"))
+        return F.lit(None).cast("double")
 
-    features = PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(commonest), "traits", "encoded"),
-            VectorAssembler(inputCols=["encoded", "log_popularity"], outputCol="features"),
-        ]
-    )
+    encoder = CountVectorizerModel.from_vocabulary(list(commonest), "traits", "encoded")
+    assembler = VectorAssembler(inputCols=["encoded", "log_popularity"], outputCol="features")
     regression = LinearRegression(
         labelCol="vote_average", solver="normal", standardization=False, regParam=RIDGE_MOVIES / commonest[_EVERY_MOVIE]
     )
-    scored = regression.fit(features.transform(train)).transform(features.transform(movies))
-    predicted = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0))
-    return scored.select("id", "role", "vote_average", predicted.alias("predicted"))
+    model = regression.fit(assembler.transform(encoder.transform(train)))
+
+    *trait_weights, popularity_weight = model.coefficients.toArray().tolist()
+    weights = F.from_json(F.lit(json.dumps(dict(zip(commonest, trait_weights)))), "map<string, double>")
+    base = model.intercept + popularity_weight * F.col("log_popularity")
+    rating = F.aggregate("traits", base, lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0)))
+    return F.least(F.greatest(rating, F.lit(0.0)), F.lit(10.0))
 
 
 def errors(predictions: DataFrame) -> DataFrame:

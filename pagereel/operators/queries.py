@@ -14,7 +14,7 @@ from pagereel.operators.profile import missing_profile
 from pagereel.operators.search import Search, discover
 from pagereel.schemas import LANDED_RECORD, RECORD
 from pagereel.sources.landing import judge_files, usable_pages
-from pagereel.sources.tables import read_table
+from pagereel.sources.tables import read_for_heavy_work, read_table
 
 AS_OF = date(2024, 3, 1)
 
@@ -35,7 +35,7 @@ def _labelled(listings: DataFrame, lookup: GenreLookup) -> DataFrame:
 
 def parse_landed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all usable landed files, parsed straight from the table that holds their bodies."""
-    pages = usable_pages(judge_files(read_table(spark, data_dir, "landing_files")))
+    pages = usable_pages(judge_files(read_for_heavy_work(spark, data_dir, "landing_files")))
     return flatten_pages(pages).select(LANDED_RECORD.names)
 
 

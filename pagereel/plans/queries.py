@@ -23,14 +23,15 @@ from pagereel.sinks.named import create_database
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.sources.files import describe_folder
 from pagereel.sources.landing import landed_path, read_pages
-from pagereel.sources.tables import read_table, table_path
+from pagereel.sources.tables import read_for_heavy_work, read_table, table_path
 from pagereel.storage import Location
 
 RUN_TIME = datetime(2024, 3, 1, 23, 40)
 
 
 def _landing_area(spark: SparkSession, data_dir: str) -> Location:
-    return landing.restore_landing(read_table(spark, data_dir, "landing_files"), work_folder(spark, "landing"))
+    files = read_for_heavy_work(spark, data_dir, "landing_files")
+    return landing.restore_landing(files, work_folder(spark, "landing"))
 
 
 def _movie_files(spark: SparkSession, data_dir: str) -> Location:

@@ -93,21 +93,25 @@ def field_conflicts(listings: DataFrame) -> DataFrame:
         value = F.col(field.name) + 0.0 if field.dataType == T.DoubleType() else F.col(field.name)
         return value.cast("string")
 
-    cells = listings.where(F.col("id").isNotNull()).select("id", F.posexplode(F.array(*map(as_text, fields))))
-    values = F.col("count")
-    per_field = (
-        cells.distinct()
-        .groupBy("pos", "id")
-        .count()
-        .groupBy("pos")
-        .agg(
+    def summary(field: T.StructField) -> Column:
+        values = F.col(field.name)
+        return F.struct(
+            F.lit(field.name).alias("field"),
             F.count_if(values > 1).alias("conflicting_movies"),
             F.sum(values - 1).alias("discarded_values"),
             F.max(values).alias("most_values"),
         )
+
+    return (
+        listings.where(F.col("id").isNotNull())
+        .select("id", F.posexplode(F.array(*map(as_text, fields))).alias("place", "value"))
+        .distinct()
+        .groupBy("id")
+        .agg(*[F.count_if(F.col("place") == place).alias(field.name) for place, field in enumerate(fields)])
+        .agg(F.array(*map(summary, fields)).alias("fields"))
+        .select(F.inline("fields"))
+        .fillna(0)
     )
-    names = listings.sparkSession.tvf.posexplode(F.lit([field.name for field in fields])).toDF("pos", "field")
-    return names.join(per_field, "pos", "left").drop("pos").fillna(0)
 
 
 def image_manifest(listings: DataFrame, image_prefix: str = IMAGE_PREFIX) -> DataFrame:

@@ -22,7 +22,7 @@ from pagereel.reports import (
 from pagereel.schemas import CURATED, PAGE_SIZE
 from pagereel.scratch import work_folder
 from pagereel.sinks.parquet import store
-from pagereel.sources.tables import read_table, table_path
+from pagereel.sources.tables import read_for_heavy_work, read_table, table_path
 
 FIRST_DAY, LAST_DAY = date(2024, 1, 1), date(2024, 3, 31)
 
@@ -67,7 +67,7 @@ def missing_values_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the landed files really hold."""
-    return drift.schema_drift(read_table(spark, data_dir, "landing_files"))
+    return drift.schema_drift(read_for_heavy_work(spark, data_dir, "landing_files"))
 
 
 def repeated_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

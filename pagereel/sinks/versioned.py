@@ -20,7 +20,11 @@ MAX_LAYERS = 16
 
 
 class VersionedTable:
-    """The table in the folder ``path``. ``keys`` are the never-null columns that an upsert matches on."""
+    """The table in the folder ``path``.
+
+    ``keys`` are the never-null columns that an upsert matches on. A key may have several rows, but only a
+    bounded number, as they are rewritten and merged together.
+    """
 
     def __init__(self, spark: SparkSession, path: AnyPath, keys: Sequence[str] = ()):
         self.spark = spark

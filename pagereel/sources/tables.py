@@ -1,8 +1,10 @@
 """The Parquet tables of a data folder, each stored as ``NAME.parquet`` (one file or a folder)."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from pagereel.schemas import TABLES
+from pagereel.storage import Location
 
 # By default a file stream silently skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -17,6 +19,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_heavy_work(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, for a step that costs far more per row than moving the row does.
+
+    Spark reads each Parquet row group in one task. So a table that is a single file with too few of them
+    to occupy the cores is spread over them first. Any other table is not shuffled.
+    """
+    rows, file = read_table(spark, data_dir, name), Location(table_path(data_dir, name))
+    if not file.size():
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    with file.open() as content:
+        return rows.repartition(cores) if 2 * pq.read_metadata(content).num_row_groups < cores else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """One table as a stream of its files, present and future, by default a gigabyte per core at a time."""
     batch_bytes = max_batch_bytes or spark.sparkContext.defaultParallelism << 30

@@ -8,7 +8,7 @@ from pagereel.functions.text import is_given
 from pagereel.operators.joins import join_groups
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath, Location
-from pagereel.streaming.runner import fold_batch, start_commits
+from pagereel.streaming.runner import fold_batch, start_commits, touched_keys
 
 
 def _hour_after(time: str) -> Column:
@@ -31,7 +31,7 @@ def hourly_quality(listings: DataFrame, output: AnyPath, progress: AnyPath, ever
 
 def pull_progress(pages: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
     """Keep each pull's expected and arrived pages, and when it became complete. A greater total reopens it."""
-    arrivals = VersionedTable(pages.sparkSession, Location(progress) / "arrivals", ["pull_id"])
+    arrivals = VersionedTable(pages.sparkSession, Location(progress) / "arrivals", ["pull_id", "page"])
     table = VersionedTable(pages.sparkSession, output, ["pull_id"])
 
     def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -39,12 +39,17 @@ def pull_progress(pages: DataFrame, output: AnyPath, progress: AnyPath, every: s
         return per_page.agg(F.min("landed_at").alias("landed_at"), F.max("total_pages").alias("total_pages"))
 
     def commit(batch: DataFrame, number: int) -> None:
-        _, touched = fold_batch(arrivals, batch, number, first_arrivals)
-        table.upsert(_pull_status(touched), number)
+        fold_batch(arrivals, batch, number, first_arrivals)
+        table.upsert(_pull_status(_of_touched_pulls(arrivals, batch, number)), number)
 
     return start_commits(pages.select("pull_id", "page", "landed_at", "total_pages"), table, commit, progress, every)
 
 
+def _of_touched_pulls(state: VersionedTable, batch: DataFrame, number: int) -> DataFrame:
+    """The state, after a batch, of the pulls in that batch. The first batch touches all there are."""
+    return state.read(number, only=touched_keys(batch, ["pull_id"]) if number > 0 else None)
+
+
 def _pull_status(arrivals: DataFrame) -> DataFrame:
     pulls = arrivals.groupBy("pull_id").agg(F.max("total_pages").alias("expected_pages"), F.count("*").alias("rows"))
     is_expected = F.col("page").between(1, F.col("expected_pages"))
@@ -74,21 +79,23 @@ def overdue_pulls(
     A stream-stream outer join would have to close each verdict at a watermark. Here both streams become
     one stream of events instead, so a page may come before its pull or lift a verdict weeks later.
     """
-    events = VersionedTable(runs.sparkSession, Location(progress) / "events", ["pull_id"])
+    events = VersionedTable(runs.sparkSession, Location(progress) / "events", ["pull_id", "is_start", "file_id"])
     table = VersionedTable(runs.sparkSession, output, ["pull_id"])
-    starts = runs.where(F.col("container") == container).select("pull_id", F.col("started_at").alias("start"))
-    landings = pages.select("pull_id", "file_id", "landed_at")
+    starts = runs.where(F.col("container") == container).select("pull_id", F.lit(True), F.lit(0), "started_at")
+    landings = pages.select("pull_id", F.lit(False).alias("is_start"), "file_id", F.col("landed_at").alias("time"))
 
     def commit(batch: DataFrame, number: int) -> None:
-        _, touched = fold_batch(events, batch, number, DataFrame.distinct)
-        table.upsert(_verdicts(touched), number)
+        events.upsert(batch.distinct(), number)
+        table.upsert(_verdicts(_of_touched_pulls(events, batch, number)), number)
 
-    return start_commits(starts.unionByName(landings, allowMissingColumns=True), table, commit, progress, every)
+    return start_commits(landings.union(starts), table, commit, progress, every)
 
 
 def _verdicts(events: DataFrame) -> DataFrame:
-    pulls = events.groupBy("pull_id").agg(F.min("start").alias("started_at"), F.count("*").alias("rows")).dropna()
-    timely = F.when(F.col("landed_at").between(F.col("started_at"), _hour_after("started_at")), F.col("landed_at"))
+    is_start, time = F.col("is_start"), F.col("time")
+    started_at = F.min(F.when(is_start, time))
+    pulls = events.groupBy("pull_id").agg(started_at.alias("started_at"), F.count("*").alias("rows")).dropna()
+    timely = F.when(~is_start & time.between(F.col("started_at"), _hour_after("started_at")), time)
     return (
         join_groups(events, pulls, ["pull_id"], "rows", "file_id")
         .groupBy("pull_id", "started_at")

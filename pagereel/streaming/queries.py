@@ -6,7 +6,7 @@ from pagereel.functions.page_files import kind_folder
 from pagereel.plans.landing import restore_landing
 from pagereel.scratch import work_folder
 from pagereel.sinks.versioned import VersionedTable
-from pagereel.sources.tables import read_table
+from pagereel.sources.tables import read_for_heavy_work
 from pagereel.streaming import ingest
 from pagereel.streaming.jobs import start_stream
 
@@ -20,7 +20,7 @@ def _work_off(spark: SparkSession, name: str, data_dir: str) -> str:
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and archive the landed movie files, at most half of them at a time; their flat records."""
-    files = read_table(spark, data_dir, "landing_files")
+    files = read_for_heavy_work(spark, data_dir, "landing_files")
     area = restore_landing(files, work_folder(spark, "landing"))
     files_per_batch = min(ingest.FILES_PER_BATCH, files.count() // 2 + 1)
     folders = area / kind_folder("movie"), area / "output", area / "progress", area / "archive"

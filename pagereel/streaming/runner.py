@@ -53,6 +53,11 @@ def start_commits(
     return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(commit), progress, every)
 
 
+def touched_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys in a batch. Unless they are very many, picking them from stored state does not shuffle it."""
+    return broadcast_if_small(batch.select(keys).distinct())
+
+
 def fold_batch(
     state: VersionedTable, batch: DataFrame, number: int, condense: Callable[[DataFrame], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
@@ -65,8 +70,7 @@ def fold_batch(
     after = materialize(condense(batch))
     before = after.limit(0)
     if number > 0:
-        touched = broadcast_if_small(after.select(state.keys).distinct())
-        before = materialize(state.read(number - 1, only=touched))
+        before = materialize(state.read(number - 1, only=touched_keys(after, state.keys)))
         after = materialize(condense(after.unionByName(before)))
     state.upsert(after, number)
     return before, after

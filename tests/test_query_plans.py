@@ -4,13 +4,15 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 
 from pagereel.operators.joins import broadcast_if_small
 from pagereel.operators.ranking import drop_copies
 from pagereel.registry import all_queries
 from pagereel.session import using_settings
-from pagereel.sources.tables import read_table
+from pagereel.sources.tables import read_for_heavy_work, read_table
+from tests.rows import arrow_table, movie
 
 QUERIES = all_queries()
 
@@ -94,3 +96,11 @@ def test_copies_are_dropped_before_the_shuffle(spark, odd_dir):
 def test_a_side_is_broadcast_only_up_to_its_bound(spark, rows, is_broadcast):
     joined = spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")
     assert ("Broadcast" in explained(joined), joined.count()) == (is_broadcast, rows)
+
+
+@pytest.mark.parametrize("row_groups, is_shuffled", [(1, True), (8, False)])
+def test_only_a_file_that_cannot_be_split_is_spread_for_heavy_work(spark, tmp_path, row_groups, is_shuffled):
+    movies = arrow_table("catalog_movies", [movie(number) for number in range(80)])
+    pq.write_table(movies, tmp_path / "catalog_movies.parquet", row_group_size=80 // row_groups)
+    rows = read_for_heavy_work(spark, str(tmp_path), "catalog_movies")
+    assert ("Exchange" in explained(rows), rows.count()) == (is_shuffled, 80)
