@@ -59,6 +59,10 @@ def _genres(spark: SparkSession, args: Namespace) -> DataFrame:
     return _read(spark, args.genres) if args.genres else standard_genres(spark)
 
 
+def _curation(spark: SparkSession, args: Namespace) -> dict:
+    return {"image_prefix": args.image_prefix, "genres": _genres(spark, args), "intake": args.intake, "kind": args.kind}
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -101,20 +105,17 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
     opt.FOLDER,
     Option("table", "name of the table to create"),
     Option("--replace", "replace the table if it exists", action="store_true"),
-    opt.PREFIX,
-    opt.GENRES,
-    opt.INTAKE,
+    *opt.CURATION,
 )
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Curate landed pages into a named table with one row per movie."""
-    genres = _genres(spark, args)
-    curate.curate_to_table(spark, args.folder, args.table, args.image_prefix, genres, args.intake, args.replace).show()
+    curate.curate_to_table(spark, args.folder, args.table, replace=args.replace, **_curation(spark, args)).show()
 
 
-@command("export", opt.FOLDER, Option("csv_file", "path of the CSV file"), opt.PREFIX, opt.GENRES, opt.INTAKE)
+@command("export", opt.FOLDER, Option("csv_file", "path of the CSV file"), *opt.CURATION)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Curate landed pages into a single CSV file."""
-    curate.curate_to_csv(spark, args.folder, args.csv_file, args.image_prefix, _genres(spark, args), args.intake)
+    curate.curate_to_csv(spark, args.folder, args.csv_file, **_curation(spark, args))
 
 
 @command(
@@ -136,6 +137,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     opt.RUN_TIME,
     opt.DELAY,
     opt.KIND,
+    opt.LANGUAGE,
     opt.CONTAINER,
     opt.GENRES,
     opt.PREFIX,
@@ -149,6 +151,7 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
         run_time=args.run_time or datetime.now(),
         delay_days=args.delay,
         kind=args.kind,
+        language=args.language,
         container=args.container,
         local_only=args.local_only,
         genres=_genres(spark, args),

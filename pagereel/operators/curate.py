@@ -37,15 +37,19 @@ def curate_records(
 
 
 def landed_records(pages: DataFrame) -> DataFrame:
-    """The records of landed pages, with ``kind``, ``fetched_at`` and ``rank``, their order of fetching."""
+    """The records of landed pages, with ``kind``, ``fetched_at`` and ``rank``, their order of fetching.
+
+    Files whose names hold no stamp rank before all others, in the order of their paths.
+    """
     path = F.col("file_path")
     named = pages.select(
         file_kind(path).alias("kind"),
         file_stamp(path).alias("fetched_at"),
+        F.when(file_stamp(path).isNull(), path).alias("unstamped_path"),
         file_page(path).alias("page"),
         "results",
     )
-    return flatten_pages(named).withColumn("rank", F.struct("fetched_at", "page", "slot"))
+    return flatten_pages(named).withColumn("rank", F.struct("fetched_at", "unstamped_path", "page", "slot"))
 
 
 def _with_movie_fields(records: DataFrame, is_show: Column) -> DataFrame:

@@ -40,6 +40,8 @@ class GenreLookup:
 
         Only the distinct lists are exploded and regrouped, so equal rows can never merge.
         """
+        if rows.isStreaming:
+            raise ValueError("A stream can be labelled only from a lookup that is small enough to inline.")
         lists = rows.select(ids.alias("_ids")).distinct()
         elements = lists.select("_ids", F.posexplode("_ids").alias("slot", "genre_id")).join(self.table, "genre_id")
         in_order = F.sort_array(F.collect_list(F.struct("slot", field)))[field]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagereel.functions.text import names_where
 from pagereel.operators.latest import LISTING_ORDER
 from pagereel.operators.ordering import Slicing
 from pagereel.scratch import materialize
@@ -41,6 +42,31 @@ def change_history(listings: DataFrame, fields: Sequence[str] = TRACKED_FIELDS)
     )
 
 
+def reverted_changes(history: DataFrame, fields: Sequence[str] = TRACKED_FIELDS) -> DataFrame:
+    """The versions that only undo the change before them, as a stale answer of the source does.
+
+    ``fields_reverted`` names what went back, and ``is_current`` tells whether the movie still stands so.
+    Versions meet by joins on their numbers, which spread a movie with very many of them over all tasks.
+    """
+
+    def earlier(steps: int, name: str) -> DataFrame:
+        return history.select("id", (F.col("version") + steps).alias("version"), F.struct(*fields).alias(name))
+
+    differs = {name: ~F.col(name).eqNullSafe(F.col("undone")[name]) for name in fields}
+    return (
+        history.join(earlier(2, "restored"), ["id", "version"])
+        .join(earlier(1, "undone"), ["id", "version"])
+        .where(F.struct(*fields) == F.col("restored"))
+        .select(
+            "id",
+            "version",
+            F.col("valid_from").alias("reverted_at"),
+            names_where(differs).alias("fields_reverted"),
+            F.col("valid_to").isNull().alias("is_current"),
+        )
+    )
+
+
 def _runs_within_slices(sightings: DataFrame) -> DataFrame:
     """Each run of a movie in one slice: its number, where it starts and where the next one does."""
     piece = Window.partitionBy("slice", "id").orderBy(*LISTING_ORDER)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagereel.operators.curate import IMAGE_PREFIX, curate_pages, restore_types
 from pagereel.operators.genres import GenreLookup
 from pagereel.plans.landing import triage
-from pagereel.schemas import CURATED, PUBLISHED
+from pagereel.schemas import CURATED, PAGE_OF_KIND, PUBLISHED
 from pagereel.sinks.csv import export_csv_file
 from pagereel.sinks.named import publish_table, versions_of
 from pagereel.sinks.parquet import store
@@ -21,13 +21,15 @@ def curate_landing(
     image_prefix: str = IMAGE_PREFIX,
     genres: DataFrame | None = None,
     intake: AnyPath | None = None,
+    kind: str = "movie",
 ) -> DataFrame:
-    """The curated movies of a flat folder of page files. Unusable files are quarantined in ``intake``.
+    """The curated titles of a flat folder of page files of one kind. Unusable files are quarantined in ``intake``.
 
-    ``genres`` defaults to the standard lookup.
+    ``genres`` defaults to the standard lookup. Shows get the movies' column names.
     """
     lookup = GenreLookup(standard_genres(spark) if genres is None else genres)
-    return curate_pages(usable_pages(triage(spark, [folder], intake)), lookup, image_prefix)
+    pages = usable_pages(triage(spark, [folder], intake, PAGE_OF_KIND[kind]))
+    return curate_pages(pages, lookup, image_prefix, kind=kind)
 
 
 def curate_to_table(
@@ -37,12 +39,13 @@ def curate_to_table(
     image_prefix: str = IMAGE_PREFIX,
     genres: DataFrame | None = None,
     intake: AnyPath | None = None,
+    kind: str = "movie",
     replace: bool = False,
 ) -> DataFrame:
     """Curate a folder into a named Parquet table and return the table, read by name."""
     if not replace and (spark.catalog.tableExists(table) or versions_of(spark, table).exists()):
         raise FileExistsError(f"The table {table} exists already, and replacing it was not asked for.")
-    return publish_table(curate_landing(spark, folder, image_prefix, genres, intake), table)
+    return publish_table(curate_landing(spark, folder, image_prefix, genres, intake, kind), table)
 
 
 def curate_to_csv(
@@ -52,9 +55,10 @@ def curate_to_csv(
     image_prefix: str = IMAGE_PREFIX,
     genres: DataFrame | None = None,
     intake: AnyPath | None = None,
+    kind: str = "movie",
 ) -> DataFrame:
     """Curate a folder into one CSV file, replacing an earlier export, and return the file's rows."""
-    export_csv_file(curate_landing(spark, folder, image_prefix, genres, intake), csv_file)
+    export_csv_file(curate_landing(spark, folder, image_prefix, genres, intake, kind), csv_file)
     return read_csv(spark, csv_file, CURATED)
 
 

@@ -10,7 +10,7 @@ from pagereel.operators.genres import GenreLookup
 from pagereel.plans.ingest import Catalog, pull
 from pagereel.plans.landing import triage
 from pagereel.plans.publish import merge_increment, published_table
-from pagereel.schemas import MOVIE_OR_TV_PAGE, PAGE
+from pagereel.schemas import PAGE_OF_KIND
 from pagereel.sinks.csv import export_csv_file
 from pagereel.sinks.files import hand_over
 from pagereel.sources.files import list_files
@@ -31,6 +31,7 @@ def daily_run(
     run_time: datetime,
     delay_days: int = 1,
     kind: str = "movie",
+    language: str | None = "en",
     container: str = "data",
     local_only: bool = False,
     genres: DataFrame | None = None,
@@ -46,15 +47,14 @@ def daily_run(
     only the rows that it changes to the table.
     """
     home = Location(home)
-    landed = pull(spark, catalog, home, run_time, delay_days, kind)
+    landed = pull(spark, catalog, home, run_time, delay_days, kind, language)
     if local_only:
         return None
 
-    own_pages = f"{stamp_text(run_time)}_{PAGE_FILES}"
+    own_pages = _claim_page_names(home, container, run_time, kind)
     hand_over(list_files(spark, landed, own_pages), landed, home / container)
 
-    schema = MOVIE_OR_TV_PAGE if kind == "tv" else PAGE
-    pages = usable_pages(triage(spark, [home / container], home / "intake", schema, own_pages))
+    pages = usable_pages(triage(spark, [home / container], home / "intake", PAGE_OF_KIND[kind], own_pages))
     lookup = GenreLookup(standard_genres(spark) if genres is None else genres)
     table = published_table(spark, published_folder(home, kind))
     merge_increment(table, curate_pages(pages, lookup, image_prefix, keep=["fetched_at"], kind=kind))
@@ -62,3 +62,17 @@ def daily_run(
     published = table.read()
     export_csv_file(published, home / f"exports/{kind}.csv")
     return published
+
+
+def _claim_page_names(home: Location, container: str, run_time: datetime, kind: str) -> str:
+    """Reserve the names of a run's pages in the container for its kind, and return their pattern.
+
+    A name does not tell its kind, so a movie run and a tv run with one time would read each other's pages.
+    """
+    claim = home / f"_pulls/containers/{container}/{stamp_text(run_time)}"
+    if not claim.exists():
+        claim.parent.make_folder()
+        claim.write_bytes(kind.encode())
+    if claim.read_bytes().decode() != kind:
+        raise FileExistsError(f"{home / container} holds another kind's run of {run_time}; use a container per kind.")
+    return f"{stamp_text(run_time)}_{PAGE_FILES}"

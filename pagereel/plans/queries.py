@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagereel.functions.page_files import file_stamp, kind_folder
 from pagereel.operators.flatten import flatten_pages
+from pagereel.operators.history import reverted_changes
 from pagereel.operators.profile import missing_profile
 from pagereel.plans import curate, daily, ingest, landing, listings, publish, releases
 from pagereel.reports import views
@@ -126,6 +127,12 @@ def curate_landing_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.curate_to_csv(spark, _movie_files(spark, data_dir), csv_file, genres=genres)
 
 
+def curate_landing_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the tv files; one row per show, under the movies' column names."""
+    folder, genres = _landing_area(spark, data_dir) / kind_folder("tv"), read_table(spark, data_dir, "genres")
+    return curate.curate_landing(spark, folder, genres=genres, kind="tv")
+
+
 def curate_landing_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the movie files and count each column's missing values."""
     return missing_profile(_curated_landing(spark, data_dir))
@@ -172,7 +179,7 @@ def refresh_release_window(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 29), last_day: date = date(2024, 3, 1)
 ) -> DataFrame:
     """Store the published movies by month and refresh one window from the catalogue."""
-    table = work_folder(spark, "releases")
+    table = work_folder(spark, "releases") / "by-month"
     releases.store_by_month(read_table(spark, data_dir, "published_movies"), table)
     return releases.refresh_window(read_table(spark, data_dir, "catalog_movies"), table, first_day, last_day)
 
@@ -214,3 +221,8 @@ def movie_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the versions of each movie's title, release date, poster and genres."""
     table = work_folder(spark, "history") / "versions"
     return listings.store_change_history(read_table(spark, data_dir, "movie_listings"), table)
+
+
+def reverted_movie_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the change history; one row per version that only undoes the change before it."""
+    return reverted_changes(movie_change_history(spark, data_dir))

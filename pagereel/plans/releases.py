@@ -9,7 +9,7 @@ from pagereel.functions.dates import dated_between, real_month
 from pagereel.operators.joins import broadcast_if_small
 from pagereel.operators.search import Search
 from pagereel.scratch import materialize
-from pagereel.sinks.parquet import read_stored, replace_partitions
+from pagereel.sinks.parquet import read_stored, replace_partitions, write_partitions
 from pagereel.storage import AnyPath
 
 MONTH = "release_month"
@@ -23,8 +23,8 @@ def _release_rows(movies: DataFrame, origin: str) -> DataFrame:
 
 
 def store_by_month(movies: DataFrame, table: AnyPath) -> None:
-    """Fill the table. Movies without a real release date go to the month ``unknown``."""
-    replace_partitions(_release_rows(movies, "stored"), table, MONTH)
+    """Write the table to a new folder. Movies without a real release date go to the month ``unknown``."""
+    write_partitions(_release_rows(movies, "stored"), table, MONTH)
 
 
 def refresh_window(catalog: DataFrame, table: AnyPath, first_day: date, last_day: date) -> DataFrame:

@@ -166,6 +166,11 @@ def poster_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.poster_arrival_lag(read_table(spark, data_dir, "movie_listings"))
 
 
+def lookback_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of movies that each delay of the pulls would have caught."""
+    return trends.lookback_yield(read_table(spark, data_dir, "movie_listings"))
+
+
 def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the published table and the catalogue disagree."""
     published = read_table(spark, data_dir, "published_movies")

@@ -7,7 +7,7 @@ that is bounded by the calendar.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagereel.functions.dates import seconds_between
+from pagereel.functions.dates import real_date, seconds_between
 from pagereel.functions.numbers import is_finite
 from pagereel.functions.text import is_given
 from pagereel.operators.latest import LISTING_ORDER
@@ -79,3 +79,23 @@ def poster_arrival_lag(listings: DataFrame) -> DataFrame:
     return totals.join(medians, F.col("original_language").eqNullSafe(F.col("language")), "left").select(
         "original_language", "movies", "filled", "median_lag_seconds", "max_lag_seconds"
     )
+
+
+def lookback_yield(listings: DataFrame) -> DataFrame:
+    """How many days after its release a movie is first listed, to choose the pulls' delay.
+
+    Per ``delay_days``: the movies of that age at their first listing, and ``caught_share``, the share that a
+    pull with this delay would have listed on that day. Undated and unreleased movies are left out.
+    """
+    released = real_date(F.min_by("release_date", F.struct(*LISTING_ORDER)))
+    all_delays = Window.partitionBy(F.lit(0))
+    caught = F.sum("movies").over(all_delays.orderBy("delay_days"))
+    return (
+        _by_day(listings)
+        .groupBy("id")
+        .agg(F.datediff(F.min("fetch_day"), released).alias("delay_days"))
+        .where(F.col("delay_days") >= 0)
+        .groupBy("delay_days")
+        .agg(F.count("*").alias("movies"))
+        .withColumn("caught_share", caught / F.sum("movies").over(all_delays))
+    )

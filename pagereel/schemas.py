@@ -43,6 +43,7 @@ PAGE = _page(RECORD)
 TV_FIELD_NAMES = {"title": "name", "original_title": "original_name", "release_date": "first_air_date"}
 MOVIE_OR_TV_RECORD = _struct(**_fields(RECORD), **dict.fromkeys(TV_FIELD_NAMES.values(), _TEXT))
 MOVIE_OR_TV_PAGE = _page(MOVIE_OR_TV_RECORD)
+PAGE_OF_KIND = {"movie": PAGE, "tv": MOVIE_OR_TV_PAGE}
 
 LANDED_RECORD = _struct(
     file_path=_TEXT, slot=T.IntegerType(), page=_LONG, total_pages=_LONG, total_results=_LONG, **_fields(RECORD)

@@ -35,18 +35,25 @@ def read_stored(spark: SparkSession, path: AnyPath, schema: T.StructType | str)
         return spark.read.schema(schema).parquet(str(path))
 
 
-def replace_partitions(rows: DataFrame, path: AnyPath, column: str, values: Iterable = ()) -> None:
-    """Replace the partitions for which there are rows and leave all others untouched.
+def write_partitions(rows: DataFrame, path: AnyPath, column: str, mode: str = "errorifexists") -> None:
+    """Write the rows divided by a column with many values, by default to a folder that must not exist yet.
 
-    The partitions named in ``values`` (dates or plain words) are replaced in any case, so they end empty
-    if they get no rows. Rebalancing gives a quiet partition one file and cuts a crowded one over tasks.
+    Rebalancing gives a quiet partition one file and cuts a crowded one over tasks.
     """
     spark = rows.sparkSession
     writer = rows.hint("rebalance", shuffle_width(spark), column).write.partitionBy(column)
     # Small partitions cost by the file, not by the byte, so they must not be gathered into one task.
     with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(path))
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(str(path))
 
+
+def replace_partitions(rows: DataFrame, path: AnyPath, column: str, values: Iterable = ()) -> None:
+    """Replace the partitions for which there are rows and leave all others untouched.
+
+    The partitions named in ``values`` (dates or plain words) are replaced in any case, so they end empty
+    if they get no rows.
+    """
+    write_partitions(rows, path, column, mode="overwrite")
     if emptied := set(values):
         emptied -= {value for (value,) in rows.where(rows[column].isin(emptied)).select(column).distinct().collect()}
     for value in emptied:

@@ -17,9 +17,6 @@ from pagereel.operators.search import Search
 from pagereel.scratch import materialize
 from pagereel.sources.files import map_files
 
-# The request parameters by which the service limits the dates of movies and of shows.
-_DATE_PARAMETERS = ("primary_release_date", "air_date")
-
 
 @dataclass(frozen=True)
 class CatalogService:
@@ -38,17 +35,20 @@ class CatalogService:
 
     def page_url(self, kind: str, search: Search, day: date, page: int) -> str:
         """The address of one page of the search, as made on ``day``."""
+        # The service's request parameters. It dates movies by their primary release and shows by their airing.
         parameters = {
-            "page": page,
             "language": self.translation,
             "include_adult": str(search.include_adult).lower(),
             "include_video": str(search.include_video).lower(),
+            "page": page,
+            "with_original_language": search.language,
+            "primary_release_date.gte": search.window_start(day),
+            "primary_release_date.lte": day,
+            "air_date.gte": search.window_start(day),
+            "air_date.lte": day,
         }
-        if search.language is not None:
-            parameters["with_original_language"] = search.language
-        for name in _DATE_PARAMETERS:
-            parameters |= {f"{name}.gte": search.window_start(day), f"{name}.lte": day}
-        return f"{self.url.rstrip('/')}/{kind}?{urlencode(parameters)}"
+        given = {name: value for name, value in parameters.items() if value is not None}
+        return f"{self.url.rstrip('/')}/{kind}?{urlencode(given)}"
 
     def get(self, url: str) -> bytes:
         """The answer to a request. Throttling, server faults and broken connections are waited out."""

@@ -49,6 +49,16 @@ def test_the_standard_genres_apply_without_a_lookup(spark, tmp_path):
     assert curate_landing(spark, folder).first().genre == "Drama, Science Fiction, Romance"
 
 
+def test_files_without_a_stamp_yield_to_stamped_ones_and_then_to_later_names(spark, tmp_path):
+    files = {
+        "a.json": page_body(movie(1, title="a"), movie(2, title="a")),
+        "b.json": page_body(movie(2, title="b"), movie(1, title="b")),
+        "20000101_000000_1.json": page_body(movie(1, title="stamped")),
+    }
+    curated = curate_landing(spark, write_folder(tmp_path, files))
+    assert as_bag(curated.select("id", "title")) == [(1, "stamped"), (2, "b")]
+
+
 def test_an_existing_table_is_replaced_only_on_request(spark, landed, genres, tmp_path):
     name = f"{create_database(spark, Location(tmp_path).new_folder('curated'))}.movies"
     curate_to_table(spark, landed, name, genres=genres)

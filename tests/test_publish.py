@@ -113,15 +113,16 @@ def test_shared_copies_lie_where_they_should_and_refuse_taken_names(spark, publi
 def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     dates = {1: "2023-05-05", 2: "2024-01-10", 3: "2024-02-29", 4: "2024-03-20", 5: None}
     stored = published_rows(spark, *[movie(key, release_date=day) for key, day in dates.items()])
-    releases.store_by_month(stored, tmp_path)
+    by_month = tmp_path / "by-month"
+    releases.store_by_month(stored, by_month)
     catalog = table(spark, "catalog_movies", [movie(2), movie(6, original_language="pt"), movie(7, adult=True)])
 
     def untouched_files():
-        return sorted(file for month in ("2023-05", "unknown") for file in tmp_path.glob(f"*={month}/*"))
+        return sorted(file for month in ("2023-05", "unknown") for file in by_month.glob(f"*={month}/*"))
 
     before = untouched_files()
     for _ in range(2):
-        refreshed = releases.refresh_window(catalog, tmp_path, date(2024, 2, 29), date(2024, 3, 1))
+        refreshed = releases.refresh_window(catalog, by_month, date(2024, 2, 29), date(2024, 3, 1))
         assert as_bag(refreshed.select("id", "release_month", "origin")) == [
             (1, "2023-05", "stored"),
             (2, "2024-03", "fresh"),

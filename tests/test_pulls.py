@@ -131,3 +131,9 @@ def test_a_daily_run_refuses_to_curate_a_foreign_file_of_its_name(spark, tmp_pat
     write_folder(tmp_path / "data", {"20240301_234000_1.json": "{}"})
     with pytest.raises(FileExistsError, match="20240301_234000_1.json"):
         daily.daily_run(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME)
+
+
+def test_a_tv_run_never_takes_the_pages_of_a_movie_run_for_its_own(spark, tmp_path):
+    daily.daily_run(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME)
+    with pytest.raises(FileExistsError, match="container per kind"):
+        daily.daily_run(spark, shows_of(spark, []), tmp_path, RUN_TIME, kind="tv")
