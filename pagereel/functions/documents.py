@@ -1,4 +1,7 @@
-"""Strict parsing of texts that should each be exactly one JSON object."""
+"""JSON: strict parsing of texts that should each be exactly one object, and constants of a plan."""
+
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +39,8 @@ def parse_document(text: Column, schema: T.StructType) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether the text is one complete JSON object, whatever its fields."""
     return parse_document(text, T.StructType()).isNotNull()
+
+
+def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """A map literal of any length, built in one call. A lookup tries its keys in the given order."""
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")

@@ -1,13 +1,12 @@
 """Estimating a rating for movies with too few votes, by ridge regression on their other fields."""
 
-import json
-
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagereel.functions.dates import real_date
+from pagereel.functions.documents import constant_map
 from pagereel.functions.numbers import is_popularity, is_rating
 from pagereel.functions.text import is_given, names_where
 from pagereel.models.holdout import TEST, TRAIN, role
@@ -71,7 +70,7 @@ def _fit(train: DataFrame) -> Column:
     model = regression.fit(assembler.transform(encoder.transform(train)))
 
     *trait_weights, popularity_weight = model.coefficients.toArray().tolist()
-    weights = F.from_json(F.lit(json.dumps(dict(zip(commonest, trait_weights)))), "map<string, double>")
+    weights = constant_map(dict(zip(commonest, trait_weights)), "double")
     base = model.intercept + popularity_weight * F.col("log_popularity")
     rating = F.aggregate("traits", base, lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0)))
     return F.least(F.greatest(rating, F.lit(0.0)), F.lit(10.0))

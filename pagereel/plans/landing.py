@@ -64,7 +64,7 @@ def compact_pages(
         .withColumn("fetched_at", file_stamp(F.col("file_path")))
         .withColumn("fetch_day", F.to_date("fetched_at"))
     )
-    replace_partitions(pages, table, "fetch_day", [] if day is None else [day])
+    replace_partitions(pages, table, "fetch_day", spread_by="file_path", values=[] if day is None else [day])
     return read_stored(spark, table, pages.schema)
 
 

@@ -24,7 +24,7 @@ def _release_rows(movies: DataFrame, origin: str) -> DataFrame:
 
 def store_by_month(movies: DataFrame, table: AnyPath) -> None:
     """Write the table to a new folder. Movies without a real release date go to the month ``unknown``."""
-    write_partitions(_release_rows(movies, "stored"), table, MONTH)
+    write_partitions(_release_rows(movies, "stored"), table, MONTH, spread_by="id")
 
 
 def refresh_window(catalog: DataFrame, table: AnyPath, first_day: date, last_day: date) -> DataFrame:
@@ -43,5 +43,5 @@ def refresh_window(catalog: DataFrame, table: AnyPath, first_day: date, last_day
     months = [month for (month,) in touched.collect()]
     remaining = stored.where(F.col(MONTH).isin(months) & ~outdated).drop("refreshed")
     # The new rows are computed in full before the files that they come from are replaced.
-    replace_partitions(materialize(remaining.unionByName(fresh)), table, MONTH, months)
+    replace_partitions(materialize(remaining.unionByName(fresh)), table, MONTH, spread_by="id", values=months)
     return read_stored(spark, table, fresh.schema).select(fresh.columns)

@@ -1,15 +1,19 @@
 """Plain and partitioned Parquet folders."""
 
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagereel.functions.documents import constant_map
 from pagereel.session import many_small_files, shuffle_width, using_settings
 from pagereel.storage import AnyPath, Location
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
+# Salts fall on tasks by chance, so a crowded partition gets several for each task that it should fill.
+_SALTS_PER_SHARE = 4
 
 
 def store(rows: DataFrame, path: AnyPath, *partition_by: str) -> DataFrame:
@@ -35,26 +39,30 @@ def read_stored(spark: SparkSession, path: AnyPath, schema: T.StructType | str)
         return spark.read.schema(schema).parquet(str(path))
 
 
-def write_partitions(rows: DataFrame, path: AnyPath, column: str, mode: str = "errorifexists") -> None:
-    """Write the rows divided by a column with many values, by default to a folder that must not exist yet.
+def write_partitions(
+    rows: DataFrame, path: AnyPath, column: str, spread_by: str, mode: str = "errorifexists"
+) -> set[str]:
+    """Write the rows divided by a column of days or months, by default to a folder that must not exist yet.
 
-    Rebalancing gives a quiet partition one file and cuts a crowded one over tasks.
+    A quiet partition gets one file. One with more than a task's share of the rows is salted by the column
+    ``spread_by`` and cut over several tasks. Returns the values that were written, as text.
     """
-    spark = rows.sparkSession
-    writer = rows.hint("rebalance", shuffle_width(spark), column).write.partitionBy(column)
-    # Small partitions cost by the file, not by the byte, so they must not be gathered into one task.
-    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(str(path))
+    value, width = F.coalesce(F.col(column).cast("string"), F.lit("")), shuffle_width(rows.sparkSession)
+    sizes = Counter(dict(rows.groupBy(value).count().collect()))
+    share = sizes.total() / width
+    crowded = {text: round(_SALTS_PER_SHARE * size / share) for text, size in sizes.most_common() if size > share}
+    salts = F.coalesce(constant_map(crowded, "int")[value], F.lit(1))
+    writer = rows.repartition(width, value, F.pmod(F.xxhash64(spread_by), salts)).write.partitionBy(column)
+    writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(str(path))
+    return set(sizes)
 
 
-def replace_partitions(rows: DataFrame, path: AnyPath, column: str, values: Iterable = ()) -> None:
+def replace_partitions(rows: DataFrame, path: AnyPath, column: str, spread_by: str, values: Iterable = ()) -> None:
     """Replace the partitions for which there are rows and leave all others untouched.
 
     The partitions named in ``values`` (dates or plain words) are replaced in any case, so they end empty
     if they get no rows.
     """
-    write_partitions(rows, path, column, mode="overwrite")
-    if emptied := set(values):
-        emptied -= {value for (value,) in rows.where(rows[column].isin(emptied)).select(column).distinct().collect()}
-    for value in emptied:
+    written = write_partitions(rows, path, column, spread_by, mode="overwrite")
+    for value in set(map(str, values)) - written:
         rows.drop(column).limit(0).write.mode("overwrite").parquet(str(Location(path) / f"{column}={value}"))

@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from pagereel.plans import publish, releases
 from pagereel.plans.listings import split_by_validity
 from pagereel.sinks import versioned
 from pagereel.sinks.named import create_database
+from pagereel.sinks.parquet import write_partitions
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import Location
 from tests.compare import as_bag
@@ -133,6 +135,15 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     assert untouched_files() == before != []
 
 
+def test_a_crowded_partition_is_cut_over_tasks_and_a_quiet_one_is_one_file(spark, tmp_path):
+    rows = spark.range(9000).selectExpr("id", "if(id < 8000, 'crowded', concat('quiet', id % 10)) AS month")
+    assert len(write_partitions(rows, tmp_path / "table", "month", spread_by="id")) == 11
+
+    crowded = [pq.read_metadata(file).num_rows for file in tmp_path.glob("table/month=crowded/part-*")]
+    assert sum(crowded) == 8000 and max(crowded) < 2500
+    assert len(list(tmp_path.glob("table/month=quiet*/part-*"))) == 10
+
+
 def test_each_listing_ends_whole_in_exactly_one_output(spark, genres, tmp_path):
     sound, faulty = listing(1, 1, genre_ids=None), listing(2, None, genre_ids=[1, None], vote_count=-1)
     listings = table(spark, "movie_listings", [sound, faulty, sound, faulty])
