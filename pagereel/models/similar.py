@@ -19,7 +19,8 @@ shortcuts follow when k suggestions are wanted:
 * A profile that more than k movies have fills the list of each alone. So a movie never asks for the
   leaders of a profile that is lighter than such a one.
 
-A movie's *context* is its set of genres together with its language.
+A movie's *context* is its set of genres together with its language. Traits, contexts and profiles are told
+apart by 64-bit hashes.
 """
 
 from pyspark.sql import Column, DataFrame, Window

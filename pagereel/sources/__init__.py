@@ -1 +1 @@
-"""Readers for input tables, folders of files, landed pages and the genre lookup."""
+"""Readers for the catalogue's service, input tables, folders of files, landed pages, CSV and the genre lookup."""

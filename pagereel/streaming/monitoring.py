@@ -81,14 +81,16 @@ def overdue_pulls(
     """
     events = VersionedTable(runs.sparkSession, Location(progress) / "events", ["pull_id", "is_start", "file_id"])
     table = VersionedTable(runs.sparkSession, output, ["pull_id"])
-    starts = runs.where(F.col("container") == container).select("pull_id", F.lit(True), F.lit(0), "started_at")
+    starts = runs.where(F.col("container") == container).select(
+        "pull_id", F.lit(True).alias("is_start"), F.lit(0).alias("file_id"), F.col("started_at").alias("time")
+    )
     landings = pages.select("pull_id", F.lit(False).alias("is_start"), "file_id", F.col("landed_at").alias("time"))
 
     def commit(batch: DataFrame, number: int) -> None:
         events.upsert(batch.distinct(), number)
         table.upsert(_verdicts(_of_touched_pulls(events, batch, number)), number)
 
-    return start_commits(landings.union(starts), table, commit, progress, every)
+    return start_commits(landings.unionByName(starts), table, commit, progress, every)
 
 
 def _verdicts(events: DataFrame) -> DataFrame:
