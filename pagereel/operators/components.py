@@ -1,38 +1,30 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagereel.scratch import materialize
 
-MAX_EDGES_PER_TASK = 500_000
-
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of the edges (``a``, ``b``), which join distinct bigints.
 
     A component is named after one of its nodes. Each step merges every node into the neighbour with
-    the least hash, which removes a fixed share of the nodes however long the chains are. Once the edges
-    that remain are known to fit one task, that task finishes them.
+    the least hash, which removes a fixed share of the nodes however long the chains are. The steps go on
+    until no edge is left and are then followed back to the original nodes.
     """
     edges = materialize(edges.select("a", "b"))
     steps = []
-    while edges.count() > max_edges_per_task:
+    while not edges.isEmpty():
         merged_into = materialize(_choose_neighbours(edges, seed=len(steps)))
         steps.append(merged_into)
         edges = materialize(_contract(edges, merged_into))
 
-    components = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
+    components = (steps.pop() if steps else edges).toDF("node", "component")
     for merged_into in reversed(steps):
-        further = components.toDF("into", "component")
-        components = materialize(
-            merged_into.join(further, "into", "left").select("node", F.coalesce("component", "into").alias("component"))
-        )
-    return components
+        further = merged_into.join(components.toDF("into", "component"), "into", "left")
+        components = further.select("node", F.coalesce("component", "into").alias("component"))
+    return materialize(components)
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -47,18 +39,3 @@ def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
     moved = edges.join(merged_into.toDF("a", "new_a"), "a").join(merged_into.toDF("b", "new_b"), "b")
     between = moved.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph: hook each root under the least root next to it, and flatten the trees."""
-    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})

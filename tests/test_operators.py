@@ -100,15 +100,14 @@ def test_a_crowded_group_is_joined_whole_and_spread_over_tasks(spark):
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 2500
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 40, 10**6])
-def test_components_follow_long_chains_hubs_and_cycles(spark, max_edges_per_task):
+def test_components_follow_long_chains_hubs_and_cycles(spark):
     nodes = random.Random(1).sample(range(-(10**12), 10**12), 200)
     chain, star, ring, pair = nodes[:100], nodes[100:190], nodes[190:198], nodes[198:]
     edges = [*zip(chain, chain[1:]), *product(star[:1], star[1:]), *zip(ring, ring[1:] + ring[:1]), pair, pair[::-1]]
 
     members = defaultdict(list)
     frame = spark.createDataFrame(edges, "a bigint, b bigint")
-    for node, component in connected_components(frame, max_edges_per_task).collect():
+    for node, component in connected_components(frame).collect():
         members[component].append(node)
 
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, ring, pair]))
