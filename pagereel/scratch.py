@@ -3,21 +3,30 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagereel.session import using_settings
 from pagereel.storage import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a table is written nothing depends on the shuffles behind it, so their files can go at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_root(spark: SparkSession) -> Location:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder of its own.
+    Only a session that runs in a single process may leave it unset; it then gets a temporary folder of its own.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         own_folder = tempfile.mkdtemp(prefix="pagereel-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -36,3 +45,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, for reuse or to cut a growing lineage."""
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a function that writes rows as Parquet under the scratch root and reads them back.
+
+    Such tables are far smaller than checkpoints and can be read by column. They are removed when the block
+    ends, so whatever leaves the block must be materialized first.
+    """
+    numbers = count()
+    with scratch_root(spark).temporary_folder(label) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = str(folder / f"table-{next(numbers)}")
+            with using_settings(spark, _FREE_SHUFFLES):
+                rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
