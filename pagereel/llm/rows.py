@@ -39,5 +39,5 @@ def row_without_text() -> Column:
 def unfold(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns inside ``row`` and the ``results``, each of which replaces a column of its name."""
     holder = f"results_{uuid.uuid4().hex}"
-    held = rows.select("row.*", F.struct(*[value.alias(name) for name, value in results.items()]).alias(holder))
-    return held.withColumns({name: F.col(holder)[name] for name in results}).drop(holder)
+    held = rows.select("row", F.struct(*[value.alias(name) for name, value in results.items()]).alias(holder))
+    return held.select("row.*", holder).withColumns({name: F.col(holder)[name] for name in results}).drop(holder)
