@@ -4,25 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pagereel.functions.numbers import ceil_div
 from pagereel.scratch import materialize
 from pagereel.session import shuffle_width
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 MAX_SALTED_KEYS = 10_000
 ROWS_PER_SALT = 1_000
 # With several salts for each task, chance gives none of them much more than its share.
 _SALTS_PER_TASK = 16
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows, computed once and marked for broadcast only if there are at most ``max_rows``.
+def broadcast_if_small(
+    rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows, computed once and marked for broadcast only if they keep both bounds.
 
-    More rows are joined by a shuffle of their own, in which adaptive execution splits a crowded key.
+    ``max_bytes`` applies to texts, lists and structs, measured as text. Larger tables are joined by a shuffle
+    of their own, in which adaptive execution splits a crowded key.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, T.NumericType)]
+    as_text = F.concat_ws("", *[F.col(name).cast("string") for name in varying])
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(as_text))).first()
+    return F.broadcast(rows) if count <= max_rows and (size or 0) <= max_bytes else rows
 
 
 def join_groups(
