@@ -1,79 +1,72 @@
-"""Suggesting a genre from a movie's titles and overview, with naive Bayes over hashed words.
+"""Suggesting a genre from a movie's titles and overview, with naive Bayes over its words.
 
-Training is one aggregation, and scoring one pass without a shuffle. Each word's counts are smoothed toward
-the genres' overall shares, so a rare word, such as most words of a title, says nothing instead of favouring
-the largest or smallest genre.
+The model is a table with a row for each word of the train movies, so it grows with them and never leaves the
+cluster. Each word's counts are smoothed toward the genres' overall shares, so a rare word, such as most words of
+a title, says nothing instead of favouring the largest or smallest genre.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagereel.functions.text import words
 from pagereel.models.holdout import TEST, TRAIN, role
 from pagereel.operators.genres import GenreLookup
+from pagereel.operators.joins import broadcast_if_small, join_groups
+from pagereel.scratch import materialize
 
-# The size of the model, whatever that of the catalogue: words share as many buckets as leave each genre a weight.
-MAX_WEIGHTS = 5_000_000
 # A word counts as if it had also been seen this often in movies of average genres.
 SMOOTHING = 30
 MIN_TEST_OVERVIEW = 50
-# A bucket that every movie has: its counts are the genres' own frequencies.
-_EVERY_MOVIE = 0
+# A word that every movie has: its counts are the genres' own frequencies.
+_EVERY_MOVIE = ""
+# Weights are whole millionths, so that their sums do not depend on the order of the rows.
+_WEIGHT_SCALE = 1_000_000
 
 
 def predict_genres(catalog: DataFrame, lookup: GenreLookup) -> DataFrame:
     """Each movie's ``role`` and predicted ``genre_id``, beside its true ``genres`` and ``overview_length``."""
-    buckets = MAX_WEIGHTS // max(len(lookup), 1)
-    movies = lookup.with_genres(catalog).select(
-        "id",
-        role(F.size("genres") > 0, "unlabelled").alias("role"),
-        "genres",
-        F.length("overview").alias("overview_length"),
-        _word_buckets(buckets).alias("buckets"),
+    own_words = F.array_distinct(words(F.concat_ws(" ", "overview", "original_title", "title")))
+    movies = materialize(
+        lookup.with_genres(catalog).select(
+            "id",
+            role(F.size("genres") > 0, "unlabelled").alias("role"),
+            "genres",
+            F.length("overview").alias("overview_length"),
+            F.array_append(own_words, _EVERY_MOVIE).alias("words"),
+        )
     )
-    counts = (
-        movies.where(F.col("role") == TRAIN)
-        # The list is never empty. The outer form only keeps Spark from building it twice to check that.
-        .select("genres", F.explode_outer("buckets").alias("bucket"))
-        .select("bucket", F.explode("genres").alias("genre_id"))
-        .groupBy("bucket", "genre_id")
-        .count()
-        .toArrow()
+    taught = F.when(F.col("role") == TRAIN, F.col("genres")).alias("taught")
+    uses = movies.select("id", taught, F.explode("words").alias("word"))
+    best = (
+        join_groups(uses.select("id", "word"), _word_weights(uses), ["word"], "movies", "id")
+        .repartition("id")
+        .select("id", F.inline("weights"))
+        .groupBy("id", "genre_id")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("id")
+        .agg(F.min_by("genre_id", F.struct(-F.col("score"), "genre_id")).alias("genre_id"))
     )
-    if counts.num_rows == 0:
-        return movies.drop("buckets").withColumn("genre_id", F.lit(None).cast("bigint"))
-    return movies.withColumn("genre_id", _best_genre(catalog.sparkSession, *_fit(counts, buckets))).drop("buckets")
+    return movies.drop("words").join(best, "id", "left")
 
 
-def _word_buckets(buckets: int) -> Column:
-    text = F.concat_ws(" ", "overview", "original_title", "title")
-    own = F.transform(words(text), lambda word: F.pmod(F.hash(word), buckets - 1) + 1)
-    return F.array_append(F.array_distinct(own), _EVERY_MOVIE)
+def _word_weights(uses: DataFrame) -> DataFrame:
+    """Each ``word`` of a train movie, about how many ``movies`` have it, and its ``weights``.
 
-
-def _fit(counts: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The genres of the train movies, and for each the log-likelihood of every bucket, up to a common constant."""
-    genre_ids, places = np.unique(counts["genre_id"], return_inverse=True)
-    seen = np.zeros((len(genre_ids), buckets))
-    seen[places, counts["bucket"].to_numpy()] = counts["count"].to_numpy()
-    weights = np.log1p(seen / (SMOOTHING * seen.sum(axis=1, keepdims=True) / seen.sum()))
-    weights[:, _EVERY_MOVIE] = np.log(seen[:, _EVERY_MOVIE])
-    return genre_ids, weights.astype(np.float32)
-
-
-def _best_genre(spark: SparkSession, genre_ids: np.ndarray, weights: np.ndarray) -> Column:
-    """The genre with the greatest sum of weights over the movie's ``buckets``, of which it has at least one."""
-    shared_weights = spark.sparkContext.broadcast(weights)
-
-    @F.arrow_udf("bigint")
-    def best_genre(lists: pa.Array) -> pa.Array:
-        buckets, starts = lists.flatten().to_numpy(), lists.offsets.to_numpy()[:-1]
-        scores = [np.add.reduceat(genre[buckets], starts - starts[0]) for genre in shared_weights.value]
-        return pa.array(genre_ids[np.argmax(scores, axis=0)])
-
-    return best_genre("buckets")
+    These are its log-likelihoods under the genres that it was seen with, above those under all other genres.
+    """
+    by_genre = uses.select("word", F.explode_outer("taught").alias("genre_id"))
+    counts = materialize(by_genre.groupBy("word", "genre_id").count())
+    share = F.sum("count") / F.sum(F.sum("count")).over(Window.partitionBy(F.lit(0)))
+    shares = counts.dropna().groupBy("genre_id").agg(share.alias("share"))
+    evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("share")))
+    weight = (F.when(F.col("word") == _EVERY_MOVIE, F.log("count")).otherwise(evidence) * _WEIGHT_SCALE).cast("bigint")
+    weighted = F.when(F.isnotnull("genre_id"), F.struct("genre_id", weight.alias("weight")))
+    return (
+        counts.join(broadcast_if_small(shares), "genre_id", "left")
+        .groupBy("word")
+        .agg(F.sum("count").alias("movies"), F.collect_list(weighted).alias("weights"))
+        .where(F.size("weights") > 0)
+    )
 
 
 def hit_rates(predictions: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Each model, learned from and applied to the catalogue of a data folder."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagereel.models import genres, ratings, segments, similar
 from pagereel.operators.genres import GenreLookup
+from pagereel.scratch import materialize
 from pagereel.sources.tables import read_for_heavy_work, read_table
 
 log = logging.getLogger(__name__)
@@ -23,23 +25,27 @@ def _rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.predict_ratings(read_table(spark, data_dir, "catalog_movies"))
 
 
+def _reported(predictions: DataFrame, quality: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The predictions, after logging their quality if anyone listens. They are computed once either way."""
+    if log.isEnabledFor(logging.INFO):
+        predictions = materialize(predictions)
+        log.info("On the test movies: %s", quality(predictions).first().asDict())
+    return predictions
+
+
 def predict_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested genre for every movie. Logs the test hit rate beside the baseline."""
-    predictions = _genre_predictions(spark, data_dir)
-    log.info("Genre suggestions: %s", genres.hit_rates(predictions).first().asDict())
-    return predictions.select("id", "role", "genre_id")
+    return _reported(_genre_predictions(spark, data_dir), genres.hit_rates).select("id", "role", "genre_id")
 
 
 def genre_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hit rate of the genre suggestions on the test movies, beside that of the commonest genre."""
-    return genres.hit_rates(_genre_predictions(spark, data_dir))
+    return genres.hit_rates(materialize(_genre_predictions(spark, data_dir)))
 
 
 def predict_vote_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated rating for every movie. Logs the test error beside the baseline."""
-    predictions = _rating_predictions(spark, data_dir)
-    log.info("Rating estimates: %s", ratings.errors(predictions).first().asDict())
-    return predictions.select("id", "role", "predicted")
+    return _reported(_rating_predictions(spark, data_dir), ratings.errors).select("id", "role", "predicted")
 
 
 def rating_prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,20 @@
 """Estimating a rating for movies with too few votes, by ridge regression on their other fields."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagereel.functions.dates import real_date
-from pagereel.functions.documents import constant_map
 from pagereel.functions.numbers import is_popularity, is_rating
 from pagereel.functions.text import is_given, names_where
 from pagereel.models.holdout import TEST, TRAIN, role
 from pagereel.scratch import materialize
 
 MIN_VOTES = 5
-# With few enough inputs the regression is solved exactly, from sums gathered in one pass.
-MAX_TRAITS = 512
 # Each weight is pulled toward zero as by this many movies of average rating.
 RIDGE_MOVIES = 3.0
-_EVERY_MOVIE = "movie"
 
 
 def _trait(name: str, value: Column) -> Column:
@@ -27,7 +24,6 @@ def _trait(name: str, value: Column) -> Column:
 def _traits() -> Column:
     """The movie's genres, language, decade and flags, each as one word."""
     flags = {
-        _EVERY_MOVIE: F.lit(True),
         "adult": F.col("adult"),
         "video": F.col("video"),
         "translated": F.col("title") != F.col("original_title"),
@@ -52,28 +48,21 @@ def predict_ratings(catalog: DataFrame) -> DataFrame:
     )
     # The catalogue is read once for training; the vocabulary and the fit then see only the train movies.
     train = materialize(movies.where(F.col("role") == TRAIN).select("vote_average", "traits", "log_popularity"))
-    return movies.select("id", "role", "vote_average", _fit(train).alias("predicted"))
+    if train.isEmpty():
+        return movies.select("id", "role", "vote_average", F.lit(None).cast("double").alias("predicted"))
+    on_scale = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(10.0))
+    return _fit(train).transform(movies).select("id", "role", "vote_average", on_scale.alias("predicted"))
 
 
-def _fit(train: DataFrame) -> Column:
-    """The learned rating as a plain expression of ``traits`` and ``log_popularity``; null without train movies."""
-    uses = train.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = dict(uses.orderBy(F.desc("count"), "trait").limit(MAX_TRAITS).collect())
-    if not commonest:
-        return F.lit(None).cast("double")
-
-    encoder = CountVectorizerModel.from_vocabulary(list(commonest), "traits", "encoded")
+def _fit(train: DataFrame) -> PipelineModel:
+    """A weight for every trait of any train movie, however many there are, and one for ``log_popularity``."""
+    traits = sorted(trait for (trait,) in train.select(F.explode("traits")).distinct().collect())
+    encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "encoded")
     assembler = VectorAssembler(inputCols=["encoded", "log_popularity"], outputCol="features")
     regression = LinearRegression(
-        labelCol="vote_average", solver="normal", standardization=False, regParam=RIDGE_MOVIES / commonest[_EVERY_MOVIE]
+        labelCol="vote_average", solver="l-bfgs", standardization=False, regParam=RIDGE_MOVIES / train.count()
     )
-    model = regression.fit(assembler.transform(encoder.transform(train)))
-
-    *trait_weights, popularity_weight = model.coefficients.toArray().tolist()
-    weights = constant_map(dict(zip(commonest, trait_weights)), "double")
-    base = model.intercept + popularity_weight * F.col("log_popularity")
-    rating = F.aggregate("traits", base, lambda total, trait: total + F.coalesce(weights[trait], F.lit(0.0)))
-    return F.least(F.greatest(rating, F.lit(0.0)), F.lit(10.0))
+    return Pipeline(stages=[encoder, assembler, regression]).fit(train)
 
 
 def errors(predictions: DataFrame) -> DataFrame:

@@ -2,24 +2,18 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagereel.functions.numbers import is_popularity, is_rating
 from pagereel.scratch import materialize
 
-# Cells per standard deviation on each axis. Segments lie about one deviation apart.
-GRID_STEPS = 32
-# Fewer cells than this mean that outliers have squeezed the other movies together.
-MIN_CELLS = 100
-
 
 def segment_movies(catalog: DataFrame, segments: int = 5) -> DataFrame:
     """``id`` and ``segment`` of each movie whose three measures are valid.
 
     Popularity and votes are taken as logarithms, and all three are scaled to variance 1. The iterations
-    run over the cells of a fine grid, each weighted by its movies, so their cost does not grow with the
-    catalogue. Every movie then joins the centre nearest to its own exact point.
+    run over the distinct points, each weighted by its movies. Every movie then joins the nearest centre.
     """
     valid = is_popularity(F.col("popularity")) & (F.col("vote_count") >= 0) & is_rating(F.col("vote_average"))
     movies = catalog.where(valid)
@@ -29,19 +23,13 @@ def segment_movies(catalog: DataFrame, segments: int = 5) -> DataFrame:
     if not axes:
         return movies.select("id", F.lit(0).alias("segment"))
 
-    points = _weighted_means(movies, axes, [F.floor(axis * GRID_STEPS) for axis in axes])
-    if points.count() < MIN_CELLS:
-        points = _weighted_means(movies, axes, axes)
+    distinct = movies.groupBy(F.array(*axes).alias("point")).agg(F.count("*").alias("movies"))
+    # K-means draws its first centres partition by partition, so a fixed order makes reruns agree.
+    in_order = distinct.sortWithinPartitions("point")
+    points = materialize(in_order.select(array_to_vector("point").alias("features"), "movies"))
     model = KMeans(k=segments, weightCol="movies", maxIter=100, tol=0.005, seed=1).fit(points)
 
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
     distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres])
     nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
     return movies.withColumn("distances", distances).select("id", nearest.alias("segment"))
-
-
-def _weighted_means(movies: DataFrame, axes: list[Column], cell: list[Column]) -> DataFrame:
-    """Per cell: the mean point of its movies as ``features``, and their number as ``movies``."""
-    mean = array_to_vector(F.array(*map(F.avg, axes)))
-    cells = movies.groupBy(*cell).agg(mean.alias("features"), F.count("*").alias("movies"))
-    return materialize(cells.select("features", "movies"))

@@ -45,6 +45,18 @@ def test_genre_suggestions_beat_the_baseline_without_seeing_the_test_genres(cata
     assert dict(spoiled.select("id", "genre_id").collect()) == {row.id: row.genre_id for row in rows}
 
 
+def test_unused_genres_change_no_suggestion(spark, catalog, sample_dir, sample_lookup):
+    unused = spark.range(-200_000, -100).selectExpr("id AS id_cat", "'Unused' AS category")
+    large_lookup = GenreLookup(read_table(spark, str(sample_dir), "genres").union(unused))
+    assert as_bag(predict_genres(catalog, large_lookup)) == as_bag(predict_genres(catalog, sample_lookup))
+
+
+def test_the_quality_is_logged_from_the_same_predictions(spark, odd_dir, caplog):
+    with caplog.at_level("INFO", "pagereel"):
+        predictions = queries.predict_vote_average(spark, str(odd_dir))
+    assert "baseline_rmse" in caplog.text and predictions.inputFiles() == []
+
+
 def test_every_odd_movie_gets_a_role_and_a_known_genre(spark, odd_dir):
     roles = """
         SELECT id, CASE WHEN NOT coalesce(list_has_any(genre_ids, (SELECT list(id_cat) FROM genres)), false)
@@ -69,6 +81,12 @@ def test_rating_estimates_beat_the_baseline_without_seeing_the_test_ratings(cata
     assert dict(spoiled.select("id", "predicted").collect()) == pytest.approx({row.id: row.predicted for row in rows})
 
 
+def test_each_of_a_thousand_traits_is_learned(spark):
+    movies = [movie(number, genre_ids=[number % 1001], vote_average=number % 1001 % 11) for number in range(40_000)]
+    quality = ratings.errors(ratings.predict_ratings(table(spark, "catalog_movies", movies))).first()
+    assert quality.rmse < 0.3 and quality.baseline_rmse > 3
+
+
 def test_every_odd_movie_gets_a_role_and_a_rating_on_the_scale(spark, odd_dir):
     roles = """
         SELECT id, CASE WHEN NOT coalesce(vote_count >= 5 AND vote_average BETWEEN 0 AND 10, false)

@@ -44,7 +44,7 @@ def plan(spark, odd_dir):
         ("label_listing_genres", 0),
         ("curate_listings", 0),
         ("title_lookup", 0),
-        ("predict_missing_genres", 0),
+        ("predict_vote_average", 0),
         ("movie_segments", 0),
         ("curate_delivered_pages", 1),
         ("listing_missing_profile", 1),
@@ -98,6 +98,13 @@ def test_a_side_is_broadcast_only_up_to_its_bound(spark, rows, is_broadcast):
     assert ("Broadcast" in explained(joined), joined.count()) == (is_broadcast, rows)
 
 
+@pytest.mark.parametrize("length, is_broadcast", [(10, True), (1000, False)])
+def test_few_rows_are_not_broadcast_if_they_are_large(spark, length, is_broadcast):
+    lists = spark.range(3).selectExpr("id", f"sequence(1, {length}) AS items")
+    joined = spark.range(100).join(broadcast_if_small(lists, max_bytes=1000), "id")
+    assert ("Broadcast" in explained(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize("row_groups, is_shuffled", [(1, True), (8, False)])
 def test_only_a_file_that_cannot_be_split_is_spread_for_heavy_work(spark, tmp_path, row_groups, is_shuffled):
     movies = arrow_table("catalog_movies", [movie(number) for number in range(80)])
