@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pagereel.functions.text import is_given, names_where, words
 from pagereel.operators.genres import GenreLookup
-from pagereel.operators.joins import broadcast_if_small, join_groups
+from pagereel.operators.joins import ROWS_PER_SALT, broadcast_if_small, join_groups
 from pagereel.operators.ranking import top_per_group
 from pagereel.operators.search import popularity_order
 from pagereel.scratch import materialize
@@ -56,19 +56,27 @@ def most_similar(catalog: DataFrame, lookup: GenreLookup, places: int = 5) -> Da
 
     A movie has fewer than ``places`` rows only if fewer others share any trait with it.
     """
-    movies = (
-        lookup.with_genres(catalog)
-        .withColumns({"unpopularity": popularity_order()[0], "language": F.lower(F.trim("original_language"))})
-        .withColumn("context", F.xxhash64("genres", F.size("genres"), "language"))
+    language = F.lower(F.trim("original_language"))
+    movies = materialize(
+        lookup.with_genres(catalog).select(
+            "id",
+            "genres",
+            popularity_order()[0].alias("unpopularity"),
+            language.alias("language"),
+            F.xxhash64("genres", F.size("genres"), language).alias("context"),
+            F.transform(F.array_compact(F.array("original_title", "title")), words).alias("titles"),
+            F.transform(F.split("overview", "[.!?。]"), words).alias("sentences"),
+        )
     )
-    all_movies = catalog.count()
+    all_movies = movies.count()
     texts = materialize(_text_traits(movies, all_movies, places))
     choices = broadcast_if_small(_context_choices(movies, all_movies))
 
     questions = _profiles(texts, choices).where(F.col("similarity") >= F.col("sufficient"))
-    questions = questions.select("id", "profile", "similarity", "kinds")
-    answers = _leaders(texts, choices, places).join(questions.groupBy("profile").count(), "profile")
-    return _best_offers(join_groups(questions, answers, ["profile"], "count", "id"), places)
+    salt = F.pmod(F.xxhash64("id"), "salts").alias("salt")
+    questions = questions.select("id", "profile", salt, "similarity", "kinds")
+    answers = _leaders(texts, choices, places).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return _best_offers(questions.join(answers, ["profile", "salt"]), places)
 
 
 def _with_traits(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
@@ -94,7 +102,7 @@ def _weight(all_movies: int) -> Column:
 
 
 def _text_traits(movies: DataFrame, all_movies: int, places: int) -> DataFrame:
-    """Each movie's text traits that another movie has too, with their ``weight``.
+    """Each movie's text traits that another movie has too, with their ``holders`` and ``weight``.
 
     ``sufficient`` is the weight of the movie's heaviest trait that fills its list alone.
     """
@@ -102,19 +110,13 @@ def _text_traits(movies: DataFrame, all_movies: int, places: int) -> DataFrame:
     def phrases(word_lists: str) -> Column:
         return F.transform(word_lists, lambda phrase: F.array_join(phrase, " "))
 
-    worded = movies.withColumns(
-        {
-            "titles": F.transform(F.array_compact(F.array("original_title", "title")), words),
-            "sentences": F.transform(F.split("overview", "[.!?。]"), words),
-        }
-    )
     values = {
         "title": phrases("titles"),
         "overview sentence": phrases("sentences"),
         "title word": F.flatten("titles"),
         "overview word": F.flatten("sentences"),
     }
-    held = materialize(_with_traits(worded, values).select(*_POPULARITY_ORDER, "context", "trait", "kinds", "boost"))
+    held = _with_traits(movies, values).select(*_POPULARITY_ORDER, "context", "trait", "kinds", "boost")
     shared = (
         held.groupBy("trait", "kinds", "boost")
         .agg(F.count("*").alias("holders"))
@@ -126,7 +128,6 @@ def _text_traits(movies: DataFrame, all_movies: int, places: int) -> DataFrame:
         # Each row becomes several profiles, so these partitions must not be merged for being small.
         .repartition(shuffle_width(movies.sparkSession), "id")
         .withColumn("sufficient", _heaviest("weight", among=F.col("holders") > places))
-        .drop("holders")
     )
 
 
@@ -142,7 +143,8 @@ def _context_choices(movies: DataFrame, all_movies: int) -> DataFrame:
     def facet(name: str, values: dict[str, Column]) -> DataFrame:
         held = _with_traits(contexts, values)
         counted = held.join(held.groupBy("trait").agg(F.sum("count").alias("holders")), "trait")
-        return counted.select("context", F.struct("trait", "kinds", _weight(all_movies).alias("weight")).alias(name))
+        measures = _weight(all_movies).alias("weight"), (F.col("holders") / all_movies).alias("share")
+        return counted.select("context", F.struct("trait", "kinds", *measures).alias(name))
 
     genres = F.col("genres").cast("array<string>")
     by_genre = facet("genre", {"all genres": F.array(F.array_join(genres, " ")), "genre": genres})
@@ -150,8 +152,14 @@ def _context_choices(movies: DataFrame, all_movies: int) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, choices: DataFrame) -> DataFrame:
-    """Each text trait with each choice from its movie's context, as ``profile``, ``similarity`` and ``kinds``."""
+    """Each text trait with each choice from its movie's context, as ``profile``, ``similarity`` and ``kinds``.
+
+    A common profile is asked for under several ``salts``: as many as its movies would need if its traits were
+    independent. That takes no count of the profiles and affects only the balance.
+    """
+    expected_movies = F.col("holders") * F.col("genre.share") * F.col("language.share")
     combined = {
+        "salts": F.floor(expected_movies / ROWS_PER_SALT) + 1,
         "profile": F.xxhash64("trait", "genre.trait", "language.trait"),
         "similarity": F.col("weight") + F.col("genre.weight") + F.col("language.weight"),
         "kinds": F.col("kinds") + F.col("genre.kinds") + F.col("language.kinds"),
@@ -168,7 +176,7 @@ def _leaders(texts: DataFrame, choices: DataFrame, places: int) -> DataFrame:
     contenders = top_per_group(texts, ["trait", "context"], _POPULARITY_ORDER, places + 1)
     return (
         top_per_group(_profiles(contenders, choices), ["profile"], _POPULARITY_ORDER, places + 1)
-        .groupBy("profile")
+        .groupBy("profile", "salts")
         .agg(F.collect_list(F.struct(*_POPULARITY_ORDER)).alias("leaders"))
         .where(F.size("leaders") > 1)
     )
