@@ -1,5 +1,10 @@
 """All pairs of texts that are one edit apart, without comparing all pairs."""
 
+from collections.abc import Iterator
+from os.path import commonprefix
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +13,8 @@ from pagereel.session import shuffle_width
 
 # The position of a variant from which nothing is deleted.
 _WHOLE = 0
+# Texts are hashed as polynomials in this odd number, modulo 2 ** 64.
+_BASE = 0x9E3779B97F4A7C15
 
 
 def one_edit_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
@@ -28,27 +35,57 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFra
     inserted = shortened.join(whole.withColumnRenamed("one", "other"), "hash")
     pairs = replaced.select("one", "other").union(inserted.select("one", "other")).distinct()
 
+    one_edit_apart = F.arrow_udf(_one_edit_apart, "boolean")
     rows = texts.select(key, F.struct(text, *[name for name in texts.columns if name != text]))
     return (
         pairs.join(rows.toDF("one", "x"), "one")
         .join(rows.toDF("other", "y"), "other")
-        .where((F.col("x")[group] == F.col("y")[group]) & (F.levenshtein(F.col("x")[text], F.col("y")[text], 1) == 1))
+        .where((F.col("x")[group] == F.col("y")[group]) & one_edit_apart(F.col("x")[text], F.col("y")[text]))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )
 
 
+def _one_edit_apart(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """Linear in the length, which Spark's ``levenshtein`` is not, even with a threshold."""
+
+    def compare(one: str, other: str) -> bool:
+        same = len(commonprefix([one, other]))
+        return one[same + 1 :] in (other[same + 1 :], other[same:]) or one[same:] == other[same + 1 :]
+
+    return pa.array(map(compare, texts.to_pylist(), others.to_pylist()), pa.bool_())
+
+
 def _shared_variants(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
     """The ``hash`` of each text ``one`` without its position ``at``, where some other variant has it too.
 
     Nearly all variants are unique and end here. How many texts share one is bounded by the alphabet.
     """
-    variant = F.when(F.col("at") == _WHOLE, F.col(text)).otherwise(F.overlay(text, F.lit(""), "at", 1))
     return (
         # Each text becomes a row per letter, so the texts are spread over all tasks however few their bytes.
-        texts.repartition(shuffle_width(texts.sparkSession), key)
-        .withColumn("at", F.explode(F.sequence(F.lit(_WHOLE), F.length(text))))
-        .select(F.xxhash64(group, variant).alias("hash"), "at", F.col(key).alias("one"))
+        texts.select(F.xxhash64(group).alias("group"), F.col(text).alias("text"), F.col(key).alias("one"))
+        .repartition(shuffle_width(texts.sparkSession), "one")
+        .mapInArrow(_hash_variants, "hash bigint, at bigint, one bigint")
         .withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
         .where(F.col("holders") > 1)
         .drop("holders")
     )
+
+
+def _hash_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash all variants in linear time: the terms before a deleted letter stay, and those after it lose a power."""
+    for batch in batches:
+        # A leading zero, which adds nothing to a hash, gives the whole text a row at position 0.
+        texts = [f"\0{text}" for text in batch["text"].to_pylist()]
+        lengths = np.array([len(text) for text in texts])
+        owner = np.repeat(np.arange(len(texts)), lengths)
+        stop = np.cumsum(lengths)[owner]
+        start = stop - lengths[owner]
+        at = np.arange(len(owner)) - start
+
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4") + (at != _WHOLE)
+        terms = letters * np.cumprod(np.full(lengths.max(), _BASE, np.uint64))[at]
+        sums = np.cumsum(terms)
+        before, after = sums - terms - sums[start], sums[stop - 1] - sums
+        after[at != _WHOLE] *= np.uint64(pow(_BASE, -1, 2**64))
+        hashes = (before + after).view(np.int64) ^ batch["group"].to_numpy()[owner]
+        yield pa.record_batch({"hash": hashes, "at": at, "one": batch["one"].take(owner)})
