@@ -15,8 +15,6 @@ from pagereel.operators.search import is_listed
 from pagereel.schemas import PAGE_SIZE
 from pagereel.scratch import materialize
 
-# Up to this many genres on one movie, listing all their subsets is cheaper than mining for them.
-MAX_ENUMERATED_GENRES = 12
 _WEEK_DAYS = 7
 
 
@@ -75,20 +73,19 @@ def release_calendar(catalog: DataFrame, lookup: GenreLookup, first_day: date, l
     )
 
 
-def _combinations(catalog: DataFrame, lookup: GenreLookup) -> tuple[DataFrame, int, int]:
-    """The distinct genre sets with their ``movies``; the movies in all of them; the size of the largest.
+def _combinations(catalog: DataFrame, lookup: GenreLookup) -> tuple[DataFrame, int]:
+    """The distinct genre sets with their ``movies``, and the movies in all of them.
 
     This is the only pass over the catalogue. The number of sets is bounded by the lookup, not by the data.
     """
     with_genres = lookup.with_genres(catalog).groupBy("genres").agg(F.count("*").alias("movies"))
     sets = materialize(with_genres).where(F.size("genres") > 0)
-    movies, largest = sets.agg(F.sum("movies"), F.max(F.size("genres"))).first()
-    return sets, movies or 0, largest or 0
+    return sets, sets.agg(F.sum("movies")).first()[0] or 0
 
 
 def pair_lift(catalog: DataFrame, lookup: GenreLookup) -> DataFrame:
     """Per pair of genres that share a movie: how many times more often than chance they come together."""
-    sets, all_movies, _ = _combinations(catalog, lookup)
+    sets, all_movies = _combinations(catalog, lookup)
     pairs = (
         sets.withColumn("genre_a", F.explode("genres"))
         .withColumn("genre_b", F.explode(F.filter("genres", lambda genre: genre >= F.col("genre_a"))))
@@ -105,18 +102,12 @@ def pair_lift(catalog: DataFrame, lookup: GenreLookup) -> DataFrame:
 
 def frequent_sets(catalog: DataFrame, lookup: GenreLookup, one_in: int = 1000) -> DataFrame:
     """All sets of genres, of any size, that at least one in ``one_in`` of the movies with genres contains."""
-    sets, all_movies, largest = _combinations(catalog, lookup)
-    least = -(-all_movies // one_in)
-    if largest <= MAX_ENUMERATED_GENRES:
-        choices = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size("genres")) - 1)
-        chosen = F.filter("genres", lambda _, place: F.bit_get("choice", place) == 1)
-        subsets = sets.withColumn("choice", F.explode(choices)).select(chosen.alias("items"), "movies")
-        counted = subsets.groupBy("items").agg(F.sum("movies").alias("movies"))
-    else:
-        baskets = lookup.with_genres(catalog).select("genres").where(F.size("genres") > 0)
-        miner = FPGrowth(itemsCol="genres", minSupport=(least - 0.5) / all_movies)
-        counted = miner.fit(baskets).freqItemsets.withColumnRenamed("freq", "movies")
-    return counted.where(F.col("movies") >= least).select(
+    baskets = materialize(lookup.with_genres(catalog).select("genres").where(F.size("genres") > 0))
+    all_movies = baskets.count()
+    least = max(-(-all_movies // one_in), 1)
+    miner = FPGrowth(itemsCol="genres", minSupport=(least - 0.5) / max(all_movies, 1))
+    counted = miner.fit(baskets).freqItemsets.withColumnRenamed("freq", "movies")
+    return counted.select(
         list_text(F.sort_array("items")).alias("genre_ids"),
         F.size("items").alias("size"),
         "movies",
