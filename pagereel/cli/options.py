@@ -42,7 +42,7 @@ LANGUAGE = Option("--language", "original language", default="en")
 # How to curate
 GENRES = Option("--genres", "lookup table with id_cat and category; by default the standard genres")
 PREFIX = Option("--image-prefix", "what turns an image path into a link", default=IMAGE_PREFIX)
-INTAKE = Option("--intake", "folder for accepted pages and quarantined files; by default the checkpoint folder")
+INTAKE = Option("--intake", "folder for accepted pages and quarantined files; by default beside the output")
 CURATION = (PREFIX, GENRES, INTAKE, KIND)
 
 # Where to write

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagereel.operators.curate import IMAGE_PREFIX, curate_pages, restore_types
 from pagereel.operators.genres import GenreLookup
-from pagereel.plans.landing import triage
+from pagereel.plans.landing import intake_beside, triage
 from pagereel.schemas import CURATED, PAGE_OF_KIND, PUBLISHED
 from pagereel.sinks.csv import export_csv_file
 from pagereel.sinks.named import publish_table, versions_of
@@ -25,10 +25,11 @@ def curate_landing(
 ) -> DataFrame:
     """The curated titles of a flat folder of page files of one kind. Unusable files are quarantined in ``intake``.
 
-    ``genres`` defaults to the standard lookup. Shows get the movies' column names.
+    That defaults to a folder beside the given one, and ``genres`` to the standard lookup. Shows get the movies'
+    column names.
     """
     lookup = GenreLookup(standard_genres(spark) if genres is None else genres)
-    pages = usable_pages(triage(spark, [folder], intake, PAGE_OF_KIND[kind]))
+    pages = usable_pages(triage(spark, [folder], intake or intake_beside(folder), PAGE_OF_KIND[kind]))
     return curate_pages(pages, lookup, image_prefix, kind=kind)
 
 
@@ -42,9 +43,13 @@ def curate_to_table(
     kind: str = "movie",
     replace: bool = False,
 ) -> DataFrame:
-    """Curate a folder into a named Parquet table and return the table, read by name."""
-    if not replace and (spark.catalog.tableExists(table) or versions_of(spark, table).exists()):
+    """Curate a folder into a named Parquet table and return the table, read by name.
+
+    By default the quarantine lies beside the table's data, in its database's folder.
+    """
+    if not replace and spark.catalog.tableExists(table):
         raise FileExistsError(f"The table {table} exists already, and replacing it was not asked for.")
+    intake = intake or intake_beside(versions_of(spark, table).root)
     return publish_table(curate_landing(spark, folder, image_prefix, genres, intake, kind), table)
 
 
@@ -57,7 +62,11 @@ def curate_to_csv(
     intake: AnyPath | None = None,
     kind: str = "movie",
 ) -> DataFrame:
-    """Curate a folder into one CSV file, replacing an earlier export, and return the file's rows."""
+    """Curate a folder into one CSV file, replacing an earlier export, and return the file's rows.
+
+    By default the quarantine lies beside the file.
+    """
+    intake = intake or intake_beside(csv_file)
     export_csv_file(curate_landing(spark, folder, image_prefix, genres, intake, kind), csv_file)
     return read_csv(spark, csv_file, CURATED)
 

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from pagereel.functions.page_files import file_stamp, kind_folder
 from pagereel.operators.curate import unify_titles
 from pagereel.schemas import KINDS, MOVIE_OR_TV_PAGE, PAGE
-from pagereel.scratch import scratch_root
 from pagereel.session import many_small_files
 from pagereel.sinks.files import write_files
 from pagereel.sinks.parquet import read_stored, replace_partitions, store, store_with_quarantine
@@ -31,23 +30,33 @@ def restore_landing(files: DataFrame, landing: AnyPath) -> Location:
     return landing
 
 
+def intake_beside(path: AnyPath) -> Location:
+    """Where a job keeps its accepted pages and its quarantine unless told otherwise: ``{path}.intake``."""
+    return Location(f"{Location(path)}.intake")
+
+
 def triage(
     spark: SparkSession,
     folders: Sequence[AnyPath],
-    intake: AnyPath | None = None,
+    intake: AnyPath,
     schema: T.StructType = PAGE,
     pattern: str = PAGE_FILES,
 ) -> DataFrame:
+    """List each folder once and pass its page files to ``triage_files``."""
+    files = reduce(DataFrame.unionByName, [read_page_files(spark, folder, pattern) for folder in folders])
+    return triage_files(files, intake, schema)
+
+
+def triage_files(files: DataFrame, intake: AnyPath, schema: T.StructType = PAGE) -> DataFrame:
     """Judge every page file once, store the verdicts and return them as ``judge_files`` describes.
 
-    Each run gets a new folder in ``intake`` (by default the scratch root), where one write puts the typed
-    pages under ``outcome=accepted`` and all other files under ``outcome=quarantined``. Later steps read
-    that Parquet, so the many small files are opened only once, whichever executor is lost.
+    Each run gets a new folder in ``intake``, where one write puts the typed pages under ``outcome=accepted``
+    and all other files under ``outcome=quarantined``. Later steps read that Parquet, so the many small files
+    are opened only once, whichever executor is lost.
     """
-    files = reduce(DataFrame.unionByName, [read_page_files(spark, folder, pattern) for folder in folders])
-    verdicts = (scratch_root(spark) if intake is None else Location(intake)).new_folder("triage") / "files"
+    verdicts = Location(intake).new_folder("triage") / "files"
     log.info("Accepted pages and quarantined files go to %s", verdicts)
-    with many_small_files(spark):
+    with many_small_files(files.sparkSession):
         return store_with_quarantine(judge_files(files, schema), verdicts, F.col("status") == USABLE).drop("outcome")
 
 
@@ -60,7 +69,7 @@ def compact_pages(
     """
     pattern = PAGE_FILES if day is None else f"{day:%Y%m%d}_{PAGE_FILES}"
     pages = (
-        usable_pages(triage(spark, [folder], intake, pattern=pattern))
+        usable_pages(triage(spark, [folder], intake or intake_beside(table), pattern=pattern))
         .withColumn("fetched_at", file_stamp(F.col("file_path")))
         .withColumn("fetch_day", F.to_date("fetched_at"))
     )
@@ -71,5 +80,6 @@ def compact_pages(
 def load_titles(spark: SparkSession, landing: AnyPath, table: AnyPath, intake: AnyPath | None = None) -> DataFrame:
     """Load the movie and tv pages of a landing area into one new table of titles, and return it."""
     folders = [Location(landing) / kind_folder(kind) for kind in KINDS]
-    judged = triage(spark, [folder for folder in folders if folder.exists()] or folders, intake, MOVIE_OR_TV_PAGE)
+    present = [folder for folder in folders if folder.exists()] or folders
+    judged = triage(spark, present, intake or intake_beside(table), MOVIE_OR_TV_PAGE)
     return store(unify_titles(usable_pages(judged)), table)

@@ -123,8 +123,8 @@ def curate_landing_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_landing_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the movie files into a single CSV file."""
     csv_file = work_folder(spark, "export") / "curated-movies.csv"
-    genres = read_table(spark, data_dir, "genres")
-    return curate.curate_to_csv(spark, _movie_files(spark, data_dir), csv_file, genres=genres)
+    folder, genres = _movie_files(spark, data_dir), read_table(spark, data_dir, "genres")
+    return curate.curate_to_csv(spark, folder, csv_file, genres=genres, intake=landing.intake_beside(folder))
 
 
 def curate_landing_shows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,20 @@ def versions_of(spark: SparkSession, name: str) -> VersionedTable:
 def publish_table(rows: DataFrame, name: str) -> DataFrame:
     """Make the rows the table of that name, and read it by name.
 
-    They are written to a new folder before the name is pointed at it, so a stopped job leaves an earlier
-    table as it was.
+    They are written to a new folder, and one change to the catalog then points the name at it. So wherever a
+    job stops, the name stands for the earlier rows or the new ones. An earlier table must have the same columns.
     """
     spark = rows.sparkSession
+    is_known = spark.catalog.tableExists(name)
+    if is_known and spark.table(name).dtypes != rows.dtypes:
+        raise FileExistsError(f"The table {name} exists with other columns.")
     versions = versions_of(spark, name)
     versions.replace(rows)
     (folder,) = versions.folders()
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    return spark.catalog.createTable(name, folder, "parquet", rows.schema)
+    if not is_known:
+        return spark.catalog.createTable(name, folder, "parquet", rows.schema)
+    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
+    return spark.table(name)
 
 
 def create_table_at(rows: DataFrame, name: str, folder: AnyPath) -> DataFrame:

@@ -78,19 +78,33 @@ def test_a_stopped_replacement_leaves_the_earlier_table(spark, landed, genres, t
     assert as_bag(spark.table(name)) == earlier != []
 
 
-def test_a_table_is_still_known_after_its_name_ended_with_a_session(spark, landed, genres, tmp_path):
+def test_a_replacement_never_drops_the_name(spark, landed, genres, tmp_path, monkeypatch):
+    name = f"{create_database(spark, Location(tmp_path / 'with space').new_folder('curated'))}.movies"
+    curate_to_table(spark, landed, name, "old", genres).collect()
+    monkeypatch.delattr(type(spark.catalog), "createTable")
+    replaced = curate_to_table(spark, landed, name, "new", genres, replace=True)
+    assert replaced.where("id = 1").first().poster_path == "new"
+
+
+def test_the_catalog_decides_whether_a_table_exists(spark, landed, genres, tmp_path):
     name = f"{create_database(spark, Location(tmp_path).new_folder('curated'))}.movies"
     curate_to_table(spark, landed, name, genres=genres)
     spark.sql(f"DROP TABLE {name}")
+    assert curate_to_table(spark, landed, name, genres=genres).count() == 4
 
-    with pytest.raises(FileExistsError):
-        curate_to_table(spark, landed, name, genres=genres)
-    assert curate_to_table(spark, landed, name, genres=genres, replace=True).count() == 4
+
+def test_the_quarantine_lies_beside_the_output_by_default(spark, landed, genres, tmp_path):
+    curate_to_csv(spark, landed, tmp_path / "movies.csv", genres=genres)
+    database = create_database(spark, Location(tmp_path).new_folder("db"))
+    curate_to_table(spark, landed, f"{database}.movies", genres=genres)
+    for intake in ("movies.csv.intake", "db-*/movies.versions.intake"):
+        (quarantine,) = tmp_path.glob(f"{intake}/*/files/outcome=quarantined")
+        assert spark.read.parquet(str(quarantine)).first().file_path == "raw/movie/20240301_120000_1.json"
 
 
 def test_the_export_is_one_standard_csv_file_that_replaces_the_earlier_one(spark, landed, genres, tmp_path):
     exports = write_folder(tmp_path / "exports", {"movies.csv": "earlier export\n" * 999})
-    exported = curate_to_csv(spark, landed, exports / "movies.csv", genres=genres)
+    exported = curate_to_csv(spark, landed, exports / "movies.csv", genres=genres, intake=tmp_path / "intake")
 
     assert [file.name for file in exports.iterdir()] == ["movies.csv"]
     with open(exports / "movies.csv", newline="", encoding="utf-8") as lines:
