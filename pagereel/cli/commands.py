@@ -132,7 +132,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 @command(
     "daily",
     *opt.SOURCE,
-    Option("home", "folder of the landing area, container, published table and export"),
+    Option("home", "folder of the landing area, the published table, its exports and any plainly named container"),
     Option("--local-only", "stop after landing the pages", action="store_true"),
     opt.RUN_TIME,
     opt.DELAY,

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagereel.functions.numbers import ceil_div, finite_or_null
-from pagereel.operators.ordering import number_rows
+from pagereel.operators.ordering import number_as_found, number_rows
 from pagereel.schemas import PAGE, PAGE_SIZE
 
 
 def paginate(
-    records: DataFrame, order: Sequence[Column], groups: Sequence[str] = (), page_size: int = PAGE_SIZE
+    records: DataFrame, order: Sequence[Column] = (), groups: Sequence[str] = (), page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Cut records, in the ascending and unique ``order``, into pages; each group gets pages of its own.
 
+    Without an order the records are taken as they come, which needs only one pass over them.
+
     Returns the group columns, ``page``, ``results``, ``total_pages`` and ``total_results``. A record has
     its fields in alphabetical order, with null for NaN and infinities, which JSON cannot express.
     """
@@ -25,9 +27,10 @@ def paginate(
         if field.name not in groups
     ]
     entry = F.struct("position", F.struct(*fields).alias("record"))
+    numbered = number_rows(records, order, groups) if order else number_as_found(records, groups)
+    page = ceil_div(F.col("position"), page_size).alias("page")
     return (
-        number_rows(records, order, groups)
-        .groupBy(*groups, ceil_div(F.col("position"), page_size).alias("page"), F.col("total").alias("total_results"))
+        numbered.groupBy(*groups, page, F.col("total").alias("total_results"))
         .agg(F.sort_array(F.collect_list(entry))["record"].alias("results"))
         .withColumn("total_pages", ceil_div(F.col("total_results"), page_size))
         .select(*groups, *PAGE.names)

@@ -1,29 +1,38 @@
 """The scheduled run from source to published table: pull, land, upload, curate, merge and export."""
 
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagereel.functions.page_files import stamp_text
 from pagereel.operators.curate import IMAGE_PREFIX, curate_pages
 from pagereel.operators.genres import GenreLookup
-from pagereel.plans.ingest import Catalog, pull
-from pagereel.plans.landing import triage
+from pagereel.plans.ingest import Catalog, pull, pulled_names
+from pagereel.plans.landing import triage_files
 from pagereel.plans.publish import merge_increment, published_table
 from pagereel.schemas import PAGE_OF_KIND
-from pagereel.sinks.csv import export_csv_file
+from pagereel.sinks.csv import export_csv_folder
 from pagereel.sinks.files import hand_over
-from pagereel.sources.files import list_files
+from pagereel.sources.files import read_named_files
 from pagereel.sources.genres import standard_genres
-from pagereel.sources.landing import PAGE_FILES, usable_pages
+from pagereel.sources.landing import page_files, usable_pages
 from pagereel.storage import AnyPath, Location
 
+_LATEST = "LATEST"
+
 
 def published_folder(home: AnyPath, kind: str = "movie") -> Location:
     """Where daily runs keep their table. Shows have one of their own, as their ids overlap the movies'."""
     return Location(home) / f"published/{kind}"
 
 
+def latest_export(home: AnyPath, kind: str = "movie") -> Location:
+    """The folder of CSV files that the last finished run exported."""
+    exports = Location(home) / f"exports/{kind}"
+    return exports / (exports / _LATEST).read_bytes().decode()
+
+
 def daily_run(
     spark: SparkSession,
     catalog: Catalog,
@@ -32,47 +41,52 @@ def daily_run(
     delay_days: int = 1,
     kind: str = "movie",
     language: str | None = "en",
-    container: str = "data",
+    container: AnyPath = "data",
     local_only: bool = False,
     genres: DataFrame | None = None,
     image_prefix: str = IMAGE_PREFIX,
 ) -> DataFrame | None:
     """Carry out one run below the folder ``home`` and return the published table.
 
-    Pages land in ``raw/{kind}`` and move to ``{container}``; the table is ``published/{kind}`` and its
-    export ``exports/{kind}.csv``. With ``local_only`` the run stops after landing and returns None.
+    Pages land in ``raw/{kind}`` and move to the ``container``, which is a plain name below ``home`` or any path
+    or URI. The table is ``published/{kind}``. Each run exports it to a new folder of CSV files in
+    ``exports/{kind}``, and then names that folder in the file ``LATEST`` there. With ``local_only`` the run
+    stops after landing and returns None.
 
     Every stage is safe to repeat, so a stopped or local-only run is finished by starting it again with
-    the same run time. A run reads only its own pages, however many the container has gathered, and adds
-    only the rows that it changes to the table.
+    the same run time. A run scans the catalogue once, opens only its own pages, however many the container
+    has gathered, and rewrites only the parts of the table that it changes.
     """
     home = Location(home)
     landed = pull(spark, catalog, home, run_time, delay_days, kind, language)
     if local_only:
         return None
 
-    own_pages = _claim_page_names(home, container, run_time, kind)
-    hand_over(list_files(spark, landed, own_pages), landed, home / container)
+    container = Location(container) if "/" in str(container) else home / str(container)
+    _claim_page_names(home, container, run_time, kind)
+    own_names = pulled_names(spark, home, run_time, kind)
+    hand_over(own_names, landed, container)
 
-    pages = usable_pages(triage(spark, [home / container], home / "intake", PAGE_OF_KIND[kind], own_pages))
+    files = page_files(read_named_files(own_names, container), container)
+    pages = usable_pages(triage_files(files, home / "intake", PAGE_OF_KIND[kind]))
     lookup = GenreLookup(standard_genres(spark) if genres is None else genres)
     table = published_table(spark, published_folder(home, kind))
     merge_increment(table, curate_pages(pages, lookup, image_prefix, keep=["fetched_at"], kind=kind))
 
-    published = table.read()
-    export_csv_file(published, home / f"exports/{kind}.csv")
+    published, export = table.read(), home / f"exports/{kind}/v{table.version}"
+    export_csv_folder(published, export)
+    (export.parent / _LATEST).write_bytes(export.name.encode())
     return published
 
 
-def _claim_page_names(home: Location, container: str, run_time: datetime, kind: str) -> str:
-    """Reserve the names of a run's pages in the container for its kind, and return their pattern.
+def _claim_page_names(home: Location, container: Location, run_time: datetime, kind: str) -> None:
+    """Reserve the names of a run's pages in the container for its kind.
 
-    A name does not tell its kind, so a movie run and a tv run with one time would read each other's pages.
+    A name does not tell its kind, so a movie run and a tv run with one time would claim each other's pages.
     """
-    claim = home / f"_pulls/containers/{container}/{stamp_text(run_time)}"
+    claim = home / f"_pulls/containers/{quote(str(container), safe='')}/{stamp_text(run_time)}"
     if not claim.exists():
         claim.parent.make_folder()
         claim.write_bytes(kind.encode())
     if claim.read_bytes().decode() != kind:
-        raise FileExistsError(f"{home / container} holds another kind's run of {run_time}; use a container per kind.")
-    return f"{stamp_text(run_time)}_{PAGE_FILES}"
+        raise FileExistsError(f"{container} holds another kind's run of {run_time}; use a container per kind.")

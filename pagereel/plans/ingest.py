@@ -5,7 +5,7 @@ The catalogue is either a table of titles or the web service that offers them.
 A pull is known by its kind and run time. It writes its pages to a staging folder, then a receipt, and
 only then moves the pages into ``raw/{kind}``. A pull without a receipt has shown nothing and is redone;
 one with a receipt only finishes its move. So pages of two attempts never mix, even if the catalogue
-changed in between.
+changed in between. The staging folder keeps the names of its pages, so no folder is ever listed.
 """
 
 from collections import defaultdict
@@ -20,14 +20,15 @@ from pagereel.functions.page_files import kind_folder, page_file_name, stamp_tex
 from pagereel.operators.paging import page_document, paginate
 from pagereel.operators.search import Search, popularity_order
 from pagereel.schemas import TV_FIELD_NAMES
-from pagereel.sinks.files import hand_over, write_files
-from pagereel.sources.files import list_files
+from pagereel.sinks.files import hand_over, writing_files
+from pagereel.sinks.parquet import read_stored
 from pagereel.sources.service import CatalogService, fetch_pages
 from pagereel.storage import AnyPath, Location
 
 Catalog = DataFrame | CatalogService
 
 DAILY_RUN_TIME = time(23, 40)
+_PAGE_NAMES = "page-names"
 
 
 def pull(
@@ -85,7 +86,7 @@ def _land(
     spark: SparkSession, catalog: Catalog, landing: Location, run_times: Sequence[datetime], kind: str, search: Search
 ) -> Location:
     """Carry out pulls that fall on different days."""
-    target, receipts = landing / kind_folder(kind), landing / f"_pulls/{kind}"
+    target, receipts = landing / kind_folder(kind), _receipts(landing, kind)
 
     if unfinished := [run_time for run_time in run_times if not (receipts / stamp_text(run_time)).exists()]:
         if isinstance(catalog, CatalogService):
@@ -93,18 +94,33 @@ def _land(
         else:
             pages = _table_pages(catalog, unfinished, search)
         staging = receipts.new_folder("staging")
-        write_files(pages.withColumn("file_path", page_file_name(F.col("stamp"), F.col("page"))), staging)
+        named = pages.withColumn("file_path", page_file_name(F.col("stamp"), F.col("page")))
+        writing_files(named, staging).toDF("name").write.parquet(str(staging / _PAGE_NAMES))
         _write_receipts(staging, unfinished)
 
     stamps_by_staging = defaultdict(list)
     for stamp in map(stamp_text, run_times):
         stamps_by_staging[(receipts / stamp).read_bytes().decode()].append(stamp)
     for name, stamps in stamps_by_staging.items():
-        covered = list_files(spark, receipts / name).where(F.substring_index("name", "_", 2).isin(stamps))
-        hand_over(covered, receipts / name, target)
+        hand_over(_staged_names(spark, receipts / name, stamps), receipts / name, target)
     return target
 
 
+def pulled_names(spark: SparkSession, landing: Location, run_time: datetime, kind: str) -> DataFrame:
+    """The ``name`` of each page of a finished pull, wherever the pages have gone since."""
+    receipts, stamp = _receipts(landing, kind), stamp_text(run_time)
+    return _staged_names(spark, receipts / (receipts / stamp).read_bytes().decode(), [stamp])
+
+
+def _receipts(landing: Location, kind: str) -> Location:
+    return landing / f"_pulls/{kind}"
+
+
+def _staged_names(spark: SparkSession, staging: Location, stamps: list[str]) -> DataFrame:
+    names = read_stored(spark, staging / _PAGE_NAMES, "name string")
+    return names.where(F.substring_index("name", "_", 2).isin(stamps))
+
+
 def _write_receipts(staging: Location, run_times: Sequence[datetime]) -> None:
     """Record, beside the staging folder, that it holds all pages of these pulls."""
     for run_time in run_times:
@@ -112,12 +128,12 @@ def _write_receipts(staging: Location, run_times: Sequence[datetime]) -> None:
 
 
 def _table_pages(catalog: DataFrame, run_times: Sequence[datetime], search: Search) -> DataFrame:
-    """``stamp``, ``page`` and ``body`` of every page of the pulls. Overlapping windows each list a title."""
+    """``stamp``, ``page`` and ``body`` of the pulls' pages, from one scan. Overlapping windows each list a title."""
     runs = F.array(*[F.struct(F.lit(at.date()).alias("day"), F.lit(stamp_text(at)).alias("stamp")) for at in run_times])
     dated = F.col(search.date_column).try_cast("date")
     listing_runs = F.filter(runs, lambda run: F.datediff(run["day"], dated).between(0, search.delay_days))
     titles = search.matches(catalog, min(run_times).date(), max(run_times).date())
-    pages = paginate(titles.withColumn("stamp", F.explode(listing_runs["stamp"])), [F.col("id")], ["stamp"])
+    pages = paginate(titles.withColumn("stamp", F.explode(listing_runs["stamp"])), groups=["stamp"])
     return pages.select("stamp", "page", page_document().alias("body"))
 
 

@@ -1,14 +1,12 @@
 """CSV exports in UTF-8 that keep quotes, commas, backslashes, line breaks and outer spaces."""
 
-import os
 import shutil
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pagereel.scratch import scratch_root
 from pagereel.sinks.files import carry_out
-from pagereel.sources.csv import CSV_DIALECT, csv_header
+from pagereel.sources.csv import CSV_DIALECT
 from pagereel.sources.files import map_files
 from pagereel.storage import AnyPath, Location
 
@@ -25,42 +23,23 @@ def export_csv_folder(rows: DataFrame, folder: AnyPath) -> None:
 def export_csv_file(rows: DataFrame, path: AnyPath) -> None:
     """Write one CSV file with one header line. It replaces an earlier export only once it is complete.
 
-    All tasks format their rows in parallel; the finished parts are then joined as bytes.
+    All tasks format their rows in parallel; one then streams the finished parts into the file, as
+    a file can have only one writer. For a large table use ``export_csv_folder``.
     """
     spark, target = rows.sparkSession, Location(path)
     target.parent.make_folder()
-    with scratch_root(spark).temporary_folder("csv-parts") as staging, target.drafting() as draft:
+    with scratch_root(spark).temporary_folder("csv-parts") as staging:
         _writer(rows).csv(str(staging), mode="append")
-        parts = [(staging / name, size) for name, size in sorted(staging.files()) if name.startswith("part-")]
-        join = _join_in_place if draft.is_mounted else _join_in_sequence
-        join(spark, csv_header(rows.columns), parts, draft)
+        parts = [staging / name for name in staging.names() if name.startswith("part-")]
+        _join_parts(spark, f"{','.join(rows.columns)}\n".encode(), parts, target)
 
 
-def _join_in_place(spark: SparkSession, header: bytes, parts: list[tuple[Location, int]], file: Location) -> None:
-    """Each task copies one part to its own range of the file, which is safe to repeat."""
-    offsets = list(accumulate((size for _, size in parts), initial=len(header)))
-    with open(file.path, "wb") as whole:
-        whole.write(header)
-        whole.truncate(offsets[-1])
-
-    def place(number: int) -> tuple[int]:
-        with parts[number][0].open() as part, open(file.path, "r+b") as whole:
-            whole.seek(offsets[number])
-            shutil.copyfileobj(part, whole)
-            whole.flush()
-            os.fsync(whole)
-        return (number,)
-
-    carry_out(map_files(spark.range(len(parts), numPartitions=max(len(parts), 1)), place, "part bigint"))
-
-
-def _join_in_sequence(spark: SparkSession, header: bytes, parts: list[tuple[Location, int]], file: Location) -> None:
-    """For stores that allow one writer per file: a task streams the parts through a small buffer."""
-
+def _join_parts(spark: SparkSession, header: bytes, parts: list[Location], file: Location) -> None:
     def join(_: int) -> tuple[int]:
-        with file.create() as whole:
+        # Each attempt fills a draft of its own, so even a repeated task never shares a file with another.
+        with file.drafting() as draft, draft.create() as whole:
             whole.write(header)
-            for location, _size in parts:
+            for location in parts:
                 with location.open() as part:
                     shutil.copyfileobj(part, whole)
         return (len(parts),)

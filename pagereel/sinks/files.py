@@ -1,11 +1,13 @@
 """Writing, moving and copying individually named files, in parallel tasks."""
 
 import shutil
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagereel.scratch import materialize
+from pagereel.sinks.parquet import read_stored
 from pagereel.sources.files import fingerprint, list_files, map_files, spread_names
 from pagereel.storage import AnyPath, Location
 
@@ -17,8 +19,11 @@ def carry_out(effects: DataFrame) -> None:
     effects.write.format("noop").mode("append").save()
 
 
-def write_files(files: DataFrame, root: AnyPath) -> None:
-    """Write each row's ``body`` in UTF-8 at its ``file_path`` below ``root``. Each file appears whole."""
+def writing_files(files: DataFrame, root: AnyPath) -> DataFrame:
+    """The ``file_path`` of each row. Computing it writes the row's ``body`` there, below ``root``, in UTF-8.
+
+    Each file appears whole.
+    """
     root = Location(root)
     made_folders = set()
 
@@ -30,7 +35,12 @@ def write_files(files: DataFrame, root: AnyPath) -> None:
         target.write_bytes(body)
         return (path,)
 
-    carry_out(map_files(files.select("file_path", files["body"].cast("binary")), write, "file_path string", root))
+    return map_files(files.select("file_path", files["body"].cast("binary")), write, "file_path string", root)
+
+
+def write_files(files: DataFrame, root: AnyPath) -> None:
+    """Write all rows now; see ``writing_files``."""
+    carry_out(writing_files(files, root))
 
 
 def move_named_files(names: DataFrame, source: AnyPath, container: AnyPath) -> DataFrame:
@@ -43,9 +53,12 @@ def move_named_files(names: DataFrame, source: AnyPath, container: AnyPath) -> D
     * ``name_taken``: the container has a file of that name, and this one stays where it is;
     * ``copied``: the container is in another store, where a rename cannot reach. It now holds the
       file, and the source keeps its own, because this library never deletes a caller's files.
+      Copies are noted below ``_uploads`` in the source folder and not read again unless they change.
     """
     source, container = Location(source), Location(container)
     container.make_folder()
+    if source.store != container.store:
+        return _upload(names, source, container)
 
     def move(name: str) -> tuple[str, str]:
         return name, _move(source / name, container / name)
@@ -55,6 +68,24 @@ def move_named_files(names: DataFrame, source: AnyPath, container: AnyPath) -> D
     return materialize(map_files(work, move, "name string, status string", source, container))
 
 
+def _upload(names: DataFrame, source: Location, container: Location) -> DataFrame:
+    ledger = source / f"_uploads/{quote(str(container), safe='')}"
+    ledger.make_folder()
+
+    def upload(name: str, copied_revisions: list[str] | None) -> tuple[str, str, str | None]:
+        revision = (source / name).revision()
+        if revision in (copied_revisions or ()):
+            return name, COPIED, None
+        status = _move(source / name, container / name)
+        return name, status, revision if status == COPIED else None
+
+    copied = read_stored(names.sparkSession, ledger, "name string, revision string")
+    work = spread_names(names).join(copied.groupBy("name").agg(F.collect_set("revision")), "name", "left")
+    outcomes = materialize(map_files(work, upload, "name string, status string, revision string", source, container))
+    outcomes.select("name", "revision").dropna().write.mode("append").parquet(str(ledger))
+    return outcomes.drop("revision")
+
+
 def move_folder(spark: SparkSession, source: AnyPath, container: AnyPath = "data") -> DataFrame:
     """Move the files of a flat folder into a container; see ``move_named_files``."""
     _require_folder(Location(source))
@@ -65,12 +96,13 @@ def hand_over(names: DataFrame, source: Location, container: Location) -> None:
     """Move files that must all arrive, and fail if the container holds different content under such a name.
 
     Equal content counts as arrived: an object store renames by copying, and a stop can leave both files.
+    So does a file that has left the source, so a hand-over can be repeated with the same names.
     """
     container.make_folder()
 
     def move(name: str) -> tuple[str | None]:
         file, blob = source / name, container / name
-        is_refused = _move(file, blob) == NAME_TAKEN and fingerprint(blob) != fingerprint(file)
+        is_refused = file.exists() and _move(file, blob) == NAME_TAKEN and fingerprint(blob) != fingerprint(file)
         return (name if is_refused else None,)
 
     outcomes = map_files(spread_names(names), move, "refused string", source, container)

@@ -1,16 +1,9 @@
 """Reading CSV exports with a declared schema. An empty field, quoted or not, reads as null."""
 
-from collections.abc import Iterator
-from itertools import accumulate
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagereel.sources.files import map_files
-from pagereel.storage import AnyPath, Location
+from pagereel.storage import AnyPath
 
 # RFC 4180 with doubled quotes. Spark's own defaults would trim spaces and take backslash and NUL for escapes.
 CSV_DIALECT = {
@@ -22,74 +15,12 @@ CSV_DIALECT = {
     "negativeInf": "-Infinity",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-MIN_CHUNK_BYTES, MAX_CHUNK_BYTES = 4 << 20, 64 << 20
-_LOOKAHEAD_BYTES = 64 * 1024
-
 
-def csv_header(columns: list[str]) -> bytes:
-    return (",".join(columns) + "\n").encode()
 
+def read_csv(spark: SparkSession, path: AnyPath, schema: T.StructType) -> DataFrame:
+    """A CSV file with a header, or a folder of them. A header or value that contradicts the schema fails the job.
 
-def read_csv(spark: SparkSession, path: AnyPath, schema: T.StructType, chunk_bytes: int | None = None) -> DataFrame:
-    """A CSV file with a header, or a folder of them. A value that contradicts the schema fails the job.
-
-    A single large file is read in chunks of ``chunk_bytes``, by default at least one for each core.
+    Values may hold line breaks, so Spark gives each file to one task. Large exports should be folders.
     """
-    export = Location(path)
-    size = export.size()
-    per_core = size // spark.sparkContext.defaultParallelism + 1
-    chunk_bytes = chunk_bytes or min(max(per_core, MIN_CHUNK_BYTES), MAX_CHUNK_BYTES)
-    if size > chunk_bytes:
-        return _read_in_chunks(spark, export, schema, size, chunk_bytes)
     reader = spark.read.options(**CSV_DIALECT, lineSep="\n", enforceSchema=False, mode="FAILFAST")
-    return reader.csv(str(export), schema, header=True, multiLine=True)
-
-
-def _read_in_chunks(
-    spark: SparkSession, file: Location, schema: T.StructType, size: int, chunk_bytes: int
-) -> DataFrame:
-    """One large file, read by a task per chunk.
-
-    Spark gives a file with line breaks inside values to a single task. But a line break ends a record
-    exactly when an even number of quotes precede it, so counting the quotes of each chunk first lets
-    every task find the records of its own chunk.
-    """
-    header = csv_header(schema.names)
-    with file.open() as content:
-        if content.read(len(header)) != header:
-            raise ValueError(f"The header of {file} is not {header!r}.")
-
-    def count_quotes(start: int) -> tuple[int]:
-        with file.open() as content:
-            return (content.read_at(chunk_bytes, start).count(b'"'),)
-
-    chunks = spark.range(0, size, chunk_bytes, numPartitions=-(-size // chunk_bytes))
-    counts = map_files(chunks, count_quotes, "quotes bigint", file).collect()
-    starts_quoted = bytes(total % 2 for total in accumulate((row.quotes for row in counts), initial=0))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in batch["id"].to_pylist():
-                records = _records_after(file, start, chunk_bytes, bool(starts_quoted[start // chunk_bytes]))
-                yield pa.record_batch({"record": pa.array(records, pa.string())})
-
-    # An empty first field keeps the parser from taking a value's leading U+FEFF for a byte order mark.
-    padded = F.concat(F.lit(","), "record")
-    fields = F.from_csv(padded, f"_pad string, {schema.toDDL()}", {**CSV_DIALECT, "mode": "FAILFAST"})
-    return chunks.mapInArrow(split, "record string").select(F.inline(F.array(fields))).drop("_pad")
-
-
-def _records_after(file: Location, start: int, length: int, starts_quoted: bool) -> list[bytes]:
-    """The record after each record end that lies in the chunk. The header follows none and is left out."""
-    lookahead = _LOOKAHEAD_BYTES
-    with file.open() as content:
-        while True:
-            text = content.read_at(length + lookahead, start)
-            codes = np.frombuffer(text, np.uint8)
-            quoted = np.logical_xor.accumulate(codes == ord('"')) ^ starts_quoted
-            ends = np.flatnonzero((codes == ord("\n")) & ~quoted).tolist()
-            if len(text) < length + lookahead or (ends and ends[-1] >= length):
-                break
-            lookahead *= 4
-    spans = zip(ends, [*ends[1:], len(text)])
-    return [text[before + 1 : end] for before, end in spans if before < length and before + 1 < end]
+    return reader.csv(str(path), schema, header=True, multiLine=True)

@@ -3,35 +3,59 @@
 import hashlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from fnmatch import fnmatchcase
-from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagereel.storage import AnyPath, Location
 
-_NAMES_PER_BATCH = 10_000
+# Spark's text and JSON sources copy the Hadoop configuration for each file, which costs more than reading a page.
+WHOLE_FILES = "binaryFile"
 # Remote stores answer each request slowly but serve many at once.
 _REMOTE_REQUESTS_PER_TASK = 16
 
 
-def list_files(spark: SparkSession, folder: AnyPath, pattern: str = "*") -> DataFrame:
-    """``name`` and ``bytes`` of the files directly in a folder, zero-byte files included.
+def base_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1)
 
-    A store lists a folder in sequence, so one task streams the names. It reads no content.
+
+class Listing:
+    """The files directly in a folder, as Spark lists them once, with the session's own storage settings.
+
+    As for all of Spark's readers, names that start with a dot or an underscore are hidden.
     """
-    folder = Location(folder)
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (entry for entry in folder.files() if fnmatchcase(entry[0], pattern))
-        while entries := list(islice(found, _NAMES_PER_BATCH)):
-            names, sizes = zip(*entries)
-            yield pa.record_batch({"name": names, "bytes": sizes})
+    def __init__(self, spark: SparkSession, folder: AnyPath, pattern: str = "*"):
+        self._scan = spark.read.load(str(Location(folder)), WHOLE_FILES, pathGlobFilter=pattern)
+
+    def names(self) -> DataFrame:
+        """The ``name`` of every file, zero-byte ones included."""
+        spark = self._scan.sparkSession
+        # The public ``inputFiles`` would fetch the addresses from the JVM one call at a time.
+        addresses = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", self._scan._jdf.inputFiles())
+        names = [unquote(address.rpartition("/")[2]) for address in addresses.split("\n") if address]
+        return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+
+    def scanned(self) -> DataFrame:
+        """``name`` and ``content`` of the files that have any bytes."""
+        return self._scan.select(base_name("path").alias("name"), "content")
 
-    return spark.range(1, numPartitions=1).mapInArrow(listing, "name string, bytes bigint")
+    def zero_byte_names(self) -> DataFrame:
+        """The ``name`` of each file that Spark lists but never scans. Finding them opens no file."""
+        return self.names().join(self.scanned(), "name", "left_anti")
+
+    def contents(self) -> DataFrame:
+        """``name`` and ``content`` of every file."""
+        return self.scanned().unionByName(self.zero_byte_names().withColumn("content", F.lit(b"")))
+
+
+def list_files(spark: SparkSession, folder: AnyPath) -> DataFrame:
+    """The ``name`` of each file in a folder's ``Listing``."""
+    return Listing(spark, folder).names()
 
 
 def spread_names(files: DataFrame) -> DataFrame:
@@ -60,6 +84,12 @@ def map_files(files: DataFrame, action: Callable[..., tuple], schema: str, *touc
     return files.mapInArrow(run, result)
 
 
+def read_named_files(names: DataFrame, folder: Location) -> DataFrame:
+    """``name`` and ``content`` of the files with these names. The folder, however full, is not listed."""
+    schema = "name string, content binary"
+    return map_files(spread_names(names), lambda name: (name, (folder / name).read_bytes()), schema, folder)
+
+
 def fingerprint(file: Location) -> tuple[int, str]:
     """The size of a file and the SHA-256 of its content, in lower-case hex."""
     with file.open() as content:

@@ -8,15 +8,13 @@ from pyspark.sql import types as T
 
 from pagereel.functions.documents import is_blank, is_json_object, parse_document
 from pagereel.schemas import PAGE
-from pagereel.sources.files import list_files
+from pagereel.sources.files import WHOLE_FILES, Listing, base_name
 from pagereel.sources.tables import ANY_FILE_AGE
 from pagereel.storage import AnyPath, Location
 
 PAGE_FILES = "*.json"
 USABLE = "ok"
 
-# Spark's text and JSON sources copy the Hadoop configuration for each file, which costs more than reading a page.
-_WHOLE_FILES = "binaryFile"
 _WHOLE_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -25,32 +23,22 @@ def landed_path(folder: Location, name: Column) -> Column:
     return F.concat(F.lit(re.search(r"(?<=/)(raw/)?[^/]+$", str(folder))[0] + "/"), name)
 
 
-def zero_byte_files(spark: SparkSession, folder: Location, pattern: str = PAGE_FILES) -> DataFrame:
-    """``file_path`` and ``body`` of the files that Spark's scans pass over for having no bytes."""
-    visible = ~F.col("name").rlike(r"\A[._]")
-    files = list_files(spark, folder, pattern).where((F.col("bytes") == 0) & visible)
-    return files.select(landed_path(folder, F.col("name")).alias("file_path"), F.lit("").alias("body"))
-
-
-def _bodies(scan: DataFrame, folder: Location) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    return scan.select(landed_path(folder, name).alias("file_path"), F.col("content").cast("string").alias("body"))
-
-
-def _scan(spark: SparkSession, folder: Location, pattern: str) -> DataFrame:
-    return _bodies(spark.read.load(str(folder), _WHOLE_FILES, pathGlobFilter=pattern), folder)
+def page_files(contents: DataFrame, folder: Location) -> DataFrame:
+    """``file_path`` and ``body`` of the files of a folder, given their ``name`` and ``content``."""
+    file_path, body = landed_path(folder, F.col("name")), F.col("content").cast("string")
+    return contents.select(file_path.alias("file_path"), body.alias("body"))
 
 
 def read_page_files(spark: SparkSession, folder: AnyPath, pattern: str = PAGE_FILES) -> DataFrame:
     """``file_path`` and whole ``body`` of each page file in a flat folder, one-line or indented."""
-    folder = Location(folder)
-    return _scan(spark, folder, pattern).unionByName(zero_byte_files(spark, folder, pattern))
+    return page_files(Listing(spark, folder, pattern).contents(), Location(folder))
 
 
 def stream_page_files(spark: SparkSession, folder: Location, files_per_batch: int) -> DataFrame:
     """``file_path`` and whole ``body`` of the page files as they arrive, however old, except zero-byte ones."""
     reader = spark.readStream.options(pathGlobFilter=PAGE_FILES, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    return _bodies(reader.load(str(folder), _WHOLE_FILES, _WHOLE_FILE_COLUMNS), folder)
+    files = reader.load(str(folder), WHOLE_FILES, _WHOLE_FILE_COLUMNS)
+    return page_files(files.withColumn("name", base_name("path")), folder)
 
 
 def judge_files(files: DataFrame, schema: T.StructType = PAGE) -> DataFrame:
@@ -96,4 +84,4 @@ def unusable_files(judged: DataFrame) -> DataFrame:
 
 def read_pages(spark: SparkSession, folder: AnyPath, schema: T.StructType = PAGE) -> DataFrame:
     """The usable pages of a folder, for a look at it. Jobs use ``triage``, which also keeps the rest."""
-    return usable_pages(judge_files(_scan(spark, Location(folder), PAGE_FILES), schema))
+    return usable_pages(judge_files(page_files(Listing(spark, folder, PAGE_FILES).scanned(), Location(folder)), schema))

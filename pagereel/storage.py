@@ -1,11 +1,13 @@
 """Single files on shared storage, for what Spark's readers and writers cannot do.
 
-Spark cannot give an output file a chosen name, move a file or see a zero-byte one. ``Location`` does
-those through Arrow's file systems (mounted folders, HDFS, S3, GCS, Azure) and works inside tasks.
+Spark cannot give an output file a chosen name or move a file. ``Location`` does those through Arrow's file
+systems (mounted folders, HDFS, S3, GCS, Azure) and works inside tasks. It reaches Azure and S3 with the keys
+and endpoints in the session's Hadoop configuration, and otherwise with those of the environment.
 """
 
 from __future__ import annotations
 
+import copy
 import os
 import re
 import uuid
@@ -17,21 +19,60 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-zA-Z][\w+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
-# Hadoop's schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "wasb": "abfs", "wasbs": "abfss"}
+_AZURE, _S3 = ("abfs", "abfss", "wasb", "wasbs"), ("s3", "s3a")
+# Arrow's options for S3, and the Hadoop settings below ``fs.s3a`` that give them.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "region": "endpoint.region",
+    "endpoint_override": "endpoint",
+}
 _PARTIAL_SUFFIX = ".partial"
 
-_connections: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
+_connections: dict[tuple, tuple[fs.FileSystem, str]] = {}
 
 
-def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+def _connect(scheme: str, authority: str, options: dict[str, str]) -> tuple[fs.FileSystem, str]:
     """The file system of a store and the path of the store's root within it."""
     if scheme == "file":
         return fs.LocalFileSystem(), ""
-    if (scheme, authority) not in _connections:
-        system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
-        _connections[scheme, authority] = system, root.rstrip("/")
-    return _connections[scheme, authority]
+    key = scheme, authority, *options.items()
+    if key not in _connections:
+        if scheme in _AZURE:
+            system, root = fs.AzureFileSystem(**options), authority.partition("@")[0]
+        elif options:
+            system, root = fs.S3FileSystem(**options), authority
+        else:
+            system, root = fs.FileSystem.from_uri(f"{'s3' if scheme in _S3 else scheme}://{authority}/")
+        _connections[key] = system, root.rstrip("/")
+    return _connections[key]
+
+
+def _hadoop_configuration():
+    """Hadoop's settings as the session's own readers see them, with those made through ``spark.conf.set``."""
+    return SparkSession.active()._jsparkSession.sessionState().newHadoopConf()
+
+
+def _store_options(scheme: str, authority: str) -> dict[str, str]:
+    """What the session's settings say about reaching a store, in Arrow's terms."""
+    if scheme not in _AZURE + _S3:
+        return {}
+    setting = _hadoop_configuration().get
+    if scheme in _AZURE:
+        container, _, host = authority.partition("@")
+        options = {
+            "account_name": host.partition(".")[0],
+            "account_key": (key := setting(f"fs.azure.account.key.{host}") or setting("fs.azure.account.key")),
+            "sas_token": not key
+            and (setting(f"fs.azure.sas.{container}.{host}") or setting(f"fs.azure.sas.fixed.token.{host}")),
+        }
+    else:
+        options = {
+            option: setting(f"fs.s3a.bucket.{authority}.{name}") or setting(f"fs.s3a.{name}")
+            for option, name in _S3_SETTINGS.items()
+        }
+    return {option: value for option, value in options.items() if value}
 
 
 def _qualified(path: str) -> str:
@@ -48,6 +89,7 @@ class Location:
         parts = _URI.fullmatch(str(path)) or _URI.fullmatch(_qualified(str(path)))
         self.store = parts["scheme"], parts["authority"] or ""
         self.path = (parts["path"] or "").rstrip("/")
+        self._options = path._options if isinstance(path, Location) else _store_options(*self.store)
 
     def __str__(self) -> str:
         return "{}://{}{}".format(*self.store, self.path)
@@ -58,7 +100,12 @@ class Location:
     def __truediv__(self, relative: str) -> Location:
         if {"", ".", ".."} & set(relative.split("/")):
             raise ValueError(f"{relative!r} does not name something inside {self}")
-        return Location(f"{self}/{relative}")
+        return self._in_same_store(f"{self.path}/{relative}")
+
+    def _in_same_store(self, path: str) -> Location:
+        other = copy.copy(self)
+        other.path = path
+        return other
 
     @property
     def name(self) -> str:
@@ -66,7 +113,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(str(self).rpartition("/")[0])
+        return self._in_same_store(self.path.rpartition("/")[0])
 
     @property
     def is_mounted(self) -> bool:
@@ -74,7 +121,7 @@ class Location:
         return self.store[0] == "file"
 
     def _resolve(self) -> tuple[fs.FileSystem, str]:
-        system, root = _connect(*self.store)
+        system, root = _connect(*self.store, self._options)
         return system, root + self.path
 
     def _info(self) -> fs.FileInfo:
@@ -88,23 +135,20 @@ class Location:
         """The bytes of a file; 0 for anything else."""
         return self._info().size or 0
 
+    def revision(self) -> str:
+        """A file's size and time of change, which tell without reading it whether it is still the same."""
+        info = self._info()
+        return f"{info.size} {info.mtime_ns}"
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.create_dir(path, recursive=True)
 
-    def files(self) -> Iterator[tuple[str, int]]:
-        """Name and size of each finished file directly in this folder; nothing if the folder is absent."""
-        if not self.exists():
-            return
+    def names(self) -> list[str]:
+        """The sorted names in a small folder, drafts aside; none if it is absent. Spark lists the large ones."""
         system, path = self._resolve()
-        if self.is_mounted:
-            found = ((entry.name, entry.stat().st_size) for entry in os.scandir(path) if entry.is_file())
-        else:
-            listing = system.get_file_info(fs.FileSelector(path))
-            found = ((info.base_name, info.size) for info in listing if info.is_file)
-        for name, size in found:
-            if not (name.startswith(".") and name.endswith(_PARTIAL_SUFFIX)):
-                yield name, size
+        found = (info.base_name for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)))
+        return sorted(name for name in found if not name.endswith(_PARTIAL_SUFFIX))
 
     def open(self) -> pa.NativeFile:
         system, path = self._resolve()

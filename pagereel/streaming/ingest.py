@@ -10,15 +10,15 @@ from pagereel.scratch import materialize
 from pagereel.session import many_small_files
 from pagereel.sinks.files import move_named_files
 from pagereel.sinks.parquet import read_stored
-from pagereel.sources.files import list_files
+from pagereel.sources.files import Listing
 from pagereel.sources.landing import (
     PAGE_FILES,
     judge_files,
     landed_path,
+    page_files,
     stream_page_files,
     unusable_files,
     usable_pages,
-    zero_byte_files,
 )
 from pagereel.storage import AnyPath, Location
 from pagereel.streaming.runner import has_progress, start
@@ -74,12 +74,13 @@ def ingest_landing(
     with many_small_files(spark):
         files = stream_page_files(spark, landing, files_per_batch)
         start(spark, files.writeStream.foreachBatch(write), progress, every=None).awaitTermination()
-    _quarantine_zero_byte_files(spark, landing, output)
+        waiting = Listing(spark, landing, PAGE_FILES)
+        _quarantine_zero_byte_files(waiting.zero_byte_names(), landing, output)
 
     # The mark spares later runs the batches whose files have all been archived.
     mark = progress / "last-archived-batch"
     last_archived = int(mark.read_bytes()) if mark.exists() else -1
-    move_named_files(_ingested_files(spark, landing, output, last_archived), landing, archive)
+    move_named_files(_ingested_files(waiting.names(), landing, output, last_archived), landing, archive)
     if written:
         mark.write_bytes(str(max(written)).encode())
     return read_records(spark, output)
@@ -89,21 +90,23 @@ def _read_batches(spark: SparkSession, output: Location, table: str) -> DataFram
     return read_stored(spark, output / table, T.StructType([*_TABLES[table], T.StructField("batch", T.LongType())]))
 
 
-def _quarantine_zero_byte_files(spark: SparkSession, landing: Location, output: Location) -> None:
-    known = _read_batches(spark, output, "quarantine").where(F.col("batch") == _ZERO_BYTE_BATCH)
-    unseen = materialize(zero_byte_files(spark, landing).join(known, "file_path", "left_anti"))
+def _quarantine_zero_byte_files(names: DataFrame, landing: Location, output: Location) -> None:
+    known = _read_batches(names.sparkSession, output, "quarantine").where(F.col("batch") == _ZERO_BYTE_BATCH)
+    files = page_files(names.withColumn("content", F.lit(b"")), landing)
+    unseen = materialize(files.join(known, "file_path", "left_anti"))
     if not unseen.isEmpty():
         partition = output / f"quarantine/batch={_ZERO_BYTE_BATCH}"
         unusable_files(judge_files(unseen)).write.parquet(str(partition), mode="append")
 
 
-def _ingested_files(spark: SparkSession, landing: Location, output: Location, after_batch: int) -> DataFrame:
-    """The ``name`` of each file still in the landing folder that a batch after the given one has ingested."""
+def _ingested_files(names: DataFrame, landing: Location, output: Location, after_batch: int) -> DataFrame:
+    """Those names of files in the landing folder that a batch after the given one has ingested."""
+    spark = names.sparkSession
     first_records = _read_batches(spark, output, "records").where(F.col("slot").isNull() | (F.col("slot") == 1))
     ingested = (
         first_records.select("file_path", "batch")
         .union(_read_batches(spark, output, "quarantine").select("file_path", "batch"))
         .where((F.col("batch") > after_batch) | (F.col("batch") == _ZERO_BYTE_BATCH))
     )
-    waiting = list_files(spark, landing, PAGE_FILES).withColumn("file_path", landed_path(landing, F.col("name")))
+    waiting = names.withColumn("file_path", landed_path(landing, F.col("name")))
     return waiting.join(ingested, "file_path", "left_semi")

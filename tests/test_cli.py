@@ -60,7 +60,8 @@ def test_a_local_only_daily_run_is_finished_by_running_it_again(run, tmp_path):
     assert not (tmp_path / "exports").exists()
     run("daily ~/catalog_movies.parquet ~ --run-time 2024-03-01T06:00 --container box")
     assert list(read_folder(tmp_path / "box")) == ["20240301_060000_1.json"]
-    assert (tmp_path / "exports/movie.csv").read_text().count("\n") == 2
+    assert (tmp_path / "exports/movie/LATEST").read_text() == "v0"
+    assert [part.read_text().count("\n") for part in tmp_path.glob("exports/movie/v0/*.csv")] == [2]
 
 
 def test_discover_saves_its_result(spark, run, tmp_path):
@@ -102,7 +103,7 @@ def test_the_published_table_is_adopted_merged_purged_relabelled_and_shared(spar
 
     capsys.readouterr()
     run("obsolete ~/published")
-    assert capsys.readouterr().out.split() == [folder.as_uri() for folder in tmp_path.glob("published/v1-*")]
+    assert capsys.readouterr().out.split() == [folder.as_uri() for folder in sorted(tmp_path.glob("published/v[01]-*"))]
 
 
 def test_landed_files_are_sorted_compacted_unified_and_round_tripped(spark, run, tmp_path, capsys):

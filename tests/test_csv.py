@@ -1,4 +1,4 @@
-"""CSV exports survive the round trip, whether read by one task or in chunks."""
+"""CSV exports survive the round trip, as one file and as a folder."""
 
 import csv
 import math
@@ -8,8 +8,10 @@ from itertools import product
 import pytest
 from pyspark.sql import types as T
 
+from pagereel.sinks import csv as csv_sink
 from pagereel.sinks.csv import export_csv_file, export_csv_folder
 from pagereel.sources.csv import read_csv
+from pagereel.sources.files import map_files
 from tests.compare import as_bag
 
 SCHEMA = "first string, id bigint, score double, seen timestamp_ntz, last string"
@@ -35,9 +37,19 @@ def exported(rows, tmp_path_factory):
     return file
 
 
-@pytest.mark.parametrize("chunk_bytes", [10**9, 50_021, 9_973])
-def test_a_single_file_reads_back_whole_wherever_its_chunks_are_cut(spark, rows, exported, chunk_bytes):
-    assert as_bag(read_csv(spark, exported, rows.schema, chunk_bytes)) == READ_BACK
+def test_a_single_file_reads_back_whole(spark, rows, exported):
+    assert as_bag(read_csv(spark, exported, rows.schema)) == READ_BACK
+
+
+def test_a_single_file_is_opened_for_writing_once(rows, tmp_path, monkeypatch):
+    writers = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(files, action, schema):
+        return map_files(files, lambda *row: writers.add(1) or action(*row), schema)
+
+    monkeypatch.setattr(csv_sink, "map_files", counting)
+    export_csv_file(rows, tmp_path / "all.csv")
+    assert writers.value == 1
 
 
 def test_other_programs_read_the_same_text(exported):
@@ -51,21 +63,22 @@ def test_a_folder_of_files_reads_back_whole(spark, rows, tmp_path):
     assert as_bag(read_csv(spark, tmp_path / "export", rows.schema)) == READ_BACK
 
 
-def test_a_store_without_positioned_writes_gets_the_same_file(rows, exported, remote_store):
+def test_another_store_gets_the_same_file(rows, exported, remote_store):
     export_csv_file(rows, "remote://store/all.csv")
     assert (remote_store / "all.csv").read_bytes() == exported.read_bytes()
 
 
-@pytest.mark.parametrize("chunk_bytes", [1, 3, 100])
-def test_every_record_is_read_once_also_without_a_final_line_break(spark, tmp_path, chunk_bytes):
-    (tmp_path / "small.csv").write_text('a,b\n1,"\n"\n2,""""\n3,x')
-    schema = T.StructType.fromDDL("a int, b string")
-    assert as_bag(read_csv(spark, tmp_path / "small.csv", schema, chunk_bytes)) == [(1, "\n"), (2, '"'), (3, "x")]
+@pytest.mark.parametrize("repeats", [1, 5_000])
+def test_a_foreign_file_reads_alike_at_any_size(spark, tmp_path, repeats):
+    records = f'1,"\n"\n2,""""\n3,12" single\n4,{"x" * 1000}\n' * repeats
+    (tmp_path / "foreign.csv").write_text(f'\ufeff"a","b"\n{records}5,no final break', encoding="utf-8")
+    found = read_csv(spark, tmp_path / "foreign.csv", T.StructType.fromDDL("a int, b string")).groupBy("a", "b").count()
+    repeated = [(number, text, repeats) for number, text in enumerate(["\n", '"', '12" single', "x" * 1000], 1)]
+    assert as_bag(found) == [*repeated, (5, "no final break", 1)]
 
 
-@pytest.mark.parametrize("chunk_bytes", [4, 100])
 @pytest.mark.parametrize("text", ["b,a\n1,2\n", "a,b\n1,x\n"])
-def test_a_file_that_contradicts_the_schema_fails_the_job(spark, tmp_path, text, chunk_bytes):
+def test_a_file_that_contradicts_the_schema_fails_the_job(spark, tmp_path, text):
     (tmp_path / "wrong.csv").write_text(text)
     with pytest.raises(Exception, match="header|MALFORMED"):
-        read_csv(spark, tmp_path / "wrong.csv", T.StructType.fromDDL("a int, b int"), chunk_bytes).collect()
+        read_csv(spark, tmp_path / "wrong.csv", T.StructType.fromDDL("a int, b int")).collect()

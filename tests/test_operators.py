@@ -17,7 +17,7 @@ from pagereel.operators.genres import GenreLookup
 from pagereel.operators.history import change_history
 from pagereel.operators.joins import join_groups
 from pagereel.operators.median import lower_median
-from pagereel.operators.ordering import Slicing, number_rows
+from pagereel.operators.ordering import Slicing, number_as_found, number_rows
 from pagereel.operators.paging import paginate
 from pagereel.operators.typos import one_edit_pairs
 from pagereel.operators.validate import with_faults
@@ -25,7 +25,7 @@ from pagereel.reports import genres as genre_reports
 from pagereel.reports.pulls import missing_page_ranges
 from pagereel.session import using_settings
 from pagereel.sources.tables import read_table
-from tests.compare import as_bag, assert_matches_statement
+from tests.compare import as_bag
 from tests.rows import at, listing, movie, page, table
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -43,6 +43,13 @@ def test_rows_are_numbered_in_order_within_their_groups(spark):
     assert as_bag(number_rows(frame, [F.col("score"), F.col("id")], ["group"])) == as_bag(expected)
 
 
+def test_rows_numbered_as_found_fill_each_group_s_positions(spark):
+    rows = spark.range(1000, numPartitions=7).withColumn("group", (F.col("id") % 10 == 0).cast("int"))
+    numbered = number_as_found(rows, ["group"])
+    expected = [(group, position, total) for group, total in [(0, 900), (1, 100)] for position in range(1, total + 1)]
+    assert (as_bag(numbered.drop("id")), as_bag(numbered.select("id", "group"))) == (as_bag(expected), as_bag(rows))
+
+
 def test_slices_stay_even_when_one_key_holds_most_rows(spark):
     rows = spark.range(80_000).withColumn("key", F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")))
     sizes = Slicing(rows, [F.col("key"), F.col("id")]).with_slice(rows).groupBy("slice").count().collect()
@@ -117,7 +124,7 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
 def test_all_texts_one_edit_apart_are_paired_once(spark):
     alphabet = "aé😀"
     texts = ["".join(letters) for size in range(6) for letters in product(alphabet, repeat=size)]
-    long_text = "ab" * 3000
+    long_text = "ab" * 50_000
     texts += [long_text, long_text + "a", "a" + long_text]
     texts += [long_text[:-1] + "é", long_text[:3000] + "😀" + long_text[3001:]]
 
@@ -161,7 +168,8 @@ def test_an_empty_lookup_labels_nothing(spark, genres):
     assert labelled.select("genre", "genres").collect() == [("empty", [])]
 
 
-def test_mining_finds_the_same_genre_sets_as_listing_them(spark, odd_dir, lookup, monkeypatch):
-    monkeypatch.setattr(genre_reports, "MAX_ENUMERATED_GENRES", 1)
-    mined = genre_reports.frequent_sets(read_table(spark, str(odd_dir), "catalog_movies"), lookup)
-    assert_matches_statement(mined, "frequent_genre_sets", odd_dir)
+def test_one_movie_with_very_many_genres_does_not_slow_the_search_for_frequent_sets(spark):
+    lookup = GenreLookup(table(spark, "genres", [{"id_cat": number, "category": "any"} for number in range(60)]))
+    movies = [movie(1, genre_ids=list(range(60))), movie(2, genre_ids=[2, 1]), movie(3)]
+    found = genre_reports.frequent_sets(table(spark, "catalog_movies", movies), lookup, one_in=2)
+    assert as_bag(found.select("genre_ids", "movies")) == as_bag([("1", 3), ("2", 2), ("1, 2", 2)])

@@ -9,7 +9,10 @@ import pytest
 from pagereel.operators.search import Search, discover
 from pagereel.plans import daily, ingest
 from pagereel.schemas import PUBLISHED, RECORD, TV_FIELD_NAMES
+from pagereel.sinks import versioned
 from pagereel.sources.csv import read_csv
+from pagereel.sources.files import Listing
+from pagereel.storage import Location
 from tests.compare import as_bag
 from tests.rows import movie, read_folder, table, write_folder
 
@@ -86,20 +89,46 @@ def test_a_pull_that_stopped_after_its_receipt_lands_the_pages_it_had_written(sp
 def test_a_daily_run_stopped_at_every_stage_ends_like_an_unbroken_one(spark, tmp_path, genres, stop_at):
     def run(home):
         published = daily.daily_run(spark, catalog_of(spark, range(25)), home, RUN_TIME, genres=genres)
-        exported = read_csv(spark, home / "exports/movie.csv", PUBLISHED)
+        exported = read_csv(spark, daily.latest_export(home), PUBLISHED)
         return as_bag(published), as_bag(exported), read_folder(home / "data"), read_folder(home / "raw/movie")
 
     published, exported, container, landing = unbroken = run(tmp_path / "unbroken")
     assert (len(published), len(container), landing) == (25, 2, {})
     assert exported == published
 
-    for stage in ("hand_over", "triage", "merge_increment", "export_csv_file"):
+    for stage in ("hand_over", "triage_files", "merge_increment", "export_csv_folder"):
         with stop_at(daily, stage):
             run(tmp_path / "stopped")
     assert run(tmp_path / "stopped") == unbroken
 
 
-def test_a_daily_run_writes_only_what_changes_and_a_late_one_undoes_nothing(spark, tmp_path):
+def test_a_daily_run_scans_the_catalogue_once_and_lists_no_folder_of_pages(spark, tmp_path, monkeypatch):
+    scanned, listed, names = spark.sparkContext.accumulator(0), [], Location.names
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    catalog = catalog_of(spark, range(45))
+    monkeypatch.delattr(Listing, "__init__")
+    monkeypatch.setattr(Location, "names", lambda folder: listed.append(folder.path) or names(folder))
+    published = daily.daily_run(spark, catalog.mapInArrow(counting, catalog.schema), tmp_path, RUN_TIME)
+
+    assert published.count() == scanned.value == 45
+    assert all("/published/" in folder for folder in listed)
+
+
+def test_a_daily_run_reaches_a_container_in_another_store(spark, tmp_path, remote_store):
+    for _ in range(2):
+        published = daily.daily_run(spark, catalog_of(spark, [1]), tmp_path, RUN_TIME, container="remote://store/box")
+        assert as_bag(published.select("id")) == [(1,)]
+    assert landed_ids(remote_store / "box") == {"20240301_234000_1.json": [1]}
+
+
+def test_a_daily_run_writes_only_what_changes_and_a_late_one_undoes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEYS_PER_RANGE", 1)
+
     def run(ids, title, minutes):
         run_time = RUN_TIME + timedelta(minutes=minutes)
         return daily.daily_run(spark, catalog_of(spark, ids, title=title), tmp_path, run_time)

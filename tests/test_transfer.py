@@ -1,7 +1,11 @@
 """Moving and copying files between folders."""
 
 import pytest
+from pyarrow import fs
 
+from pagereel import storage
+from pagereel.session import using_settings
+from pagereel.sinks import files as file_sinks
 from pagereel.sinks.files import copy_folder, hand_over, move_folder, move_named_files, write_files
 from pagereel.sources.files import list_files
 from pagereel.storage import Location
@@ -56,6 +60,47 @@ def test_upload_to_another_store_copies_and_keeps_the_source(spark, tmp_path, re
     assert (read_folder(source), read_folder(remote_store / "data")) == (FILES, FILES | {"a.json": b"other"})
 
 
+def test_a_second_upload_to_another_store_reads_only_new_and_changed_files(spark, tmp_path, remote_store, monkeypatch):
+    source = write_folder(tmp_path / "source", FILES)
+    move_folder(spark, source, "remote://store/data")
+    write_folder(source, {"new.json": b"{}", "twin.json": b"changed"})
+
+    monkeypatch.setattr(file_sinks, "_move", lambda *_: "read")
+    statuses = dict(move_folder(spark, source, "remote://store/data").collect())
+
+    assert statuses == dict.fromkeys(FILES, "copied") | {"new.json": "read", "twin.json": "read"}
+
+
+# The accounts and keys are made up for the test, and no request leaves the process.
+@pytest.mark.parametrize(
+    "uri, settings, client, options",
+    [
+        (
+            "wasbs://box@films.blob.example/page.json",
+            {"fs.azure.account.key.films.blob.example": "made-up"},
+            "AzureFileSystem",
+            {"account_name": "films", "account_key": "made-up"},
+        ),
+        (
+            "s3a://box/page.json",
+            {"fs.s3a.access.key": "any", "fs.s3a.bucket.box.access.key": "own", "fs.s3a.secret.key": "made-up"},
+            "S3FileSystem",
+            {"access_key": "own", "secret_key": "made-up"},
+        ),
+    ],
+)
+def test_a_store_is_reached_with_the_session_s_settings(spark, tmp_path, monkeypatch, uri, settings, client, options):
+    given, stand_in = {}, fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(fs, client, lambda **passed: given.update(passed) or stand_in, raising=False)
+    monkeypatch.setattr(storage, "_connections", {})
+    write_folder(tmp_path / "box", {"page.json": b"{}"})
+    with using_settings(spark, settings):
+        container = Location(uri).parent
+
+    assert ((container / "page.json").read_bytes(), given) == (b"{}", options)
+    assert "made-up" not in repr(container)
+
+
 def test_copy_keeps_the_source_and_refuses_an_existing_container(spark, tmp_path):
     source, container = write_folder(tmp_path / "source", FILES), tmp_path / "newcontainer"
     copy_folder(spark, source, container)
@@ -85,7 +130,7 @@ def test_a_failed_write_leaves_the_earlier_file_and_no_draft(spark, tmp_path):
     with pytest.raises(RuntimeError), file.drafting() as draft:
         with draft.create() as content:
             content.write(b"half")
-        assert [name for name, _ in file.parent.files()] == ["page.json"]
+        assert file.parent.names() == ["page.json"]
         raise RuntimeError("stopped")
     assert read_folder(tmp_path) == {"page.json": b"earlier"}
 
