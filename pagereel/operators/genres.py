@@ -16,7 +16,7 @@ class GenreLookup:
     """The genre lookup, applied in the cheapest way that its size allows.
 
     A lookup of at most ``max_inline`` rows becomes a constant of the plan: labelling is then a plain
-    projection, with no shuffle, that also works on streams. A larger one is joined.
+    projection, with no shuffle. A larger one is joined, with the same result.
     """
 
     def __init__(self, genres: DataFrame, max_inline: int = MAX_INLINE_GENRES):
@@ -24,9 +24,6 @@ class GenreLookup:
         head = self.table.limit(max_inline + 1).collect()
         self.inline: dict[int, str] | None = dict(sorted(head)) if len(head) <= max_inline else None
 
-    def __len__(self) -> int:
-        return self.table.count() if self.inline is None else len(self.inline)
-
     def _map(self) -> Column:
         return F.create_map(*map(F.lit, chain(*self.inline.items()))).cast("map<bigint, string>")
 
@@ -40,8 +37,6 @@ class GenreLookup:
 
         Only the distinct lists are exploded and regrouped, so equal rows can never merge.
         """
-        if rows.isStreaming:
-            raise ValueError("A stream can be labelled only from a lookup that is small enough to inline.")
         lists = rows.select(ids.alias("_ids")).distinct()
         elements = lists.select("_ids", F.posexplode("_ids").alias("slot", "genre_id")).join(self.table, "genre_id")
         in_order = F.sort_array(F.collect_list(F.struct("slot", field)))[field]

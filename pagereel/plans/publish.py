@@ -25,12 +25,12 @@ def published_table(spark: SparkSession, folder: AnyPath) -> VersionedTable:
 def merge_increment(table: VersionedTable, curated: DataFrame) -> None:
     """Merge curated rows with their ``fetched_at``, one per id, that are few beside the table.
 
-    Of the table only ids and times are read, and only the rows that change are written.
+    Only the parts of the table that hold their ids are read, and only those that change are written.
     """
     incoming = curated.where(F.col("id").isNotNull()).select(PUBLISHED.names)
     if table.exists():
         incoming = materialize(incoming)
-        incoming = newer_than_stored(table.read(only=broadcast_if_small(incoming.select("id"))), incoming)
+        incoming = newer_than_stored(table.read(near=incoming), incoming)
     table.upsert(incoming)
 
 

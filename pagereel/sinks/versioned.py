@@ -7,23 +7,26 @@ A stopped write leaves the earlier version as it was. One job writes to a table
 
 import json
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagereel.scratch import materialize
+from pagereel.session import many_small_files
 from pagereel.storage import AnyPath, Location
 
-# An upsert folds the table into one folder again once readers would have to merge more than this many.
-MAX_LAYERS = 16
+# Upserts divide a table into parts by ranges of its first key; a time counts in minutes.
+KEYS_PER_RANGE = 1 << 17
+PARTS = 4_096
+_PART = "key_range"
 
 
 class VersionedTable:
     """The table in the folder ``path``.
 
-    ``keys`` are the never-null columns that an upsert matches on. A key may have several rows, but only a
-    bounded number, as they are rewritten and merged together.
+    ``keys`` are the never-null columns that an upsert matches on; the first is an integer or a time. Every write
+    makes the next version. Naming a ``version`` that is committed already does nothing.
     """
 
     def __init__(self, spark: SparkSession, path: AnyPath, keys: Sequence[str] = ()):
@@ -35,7 +38,7 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The newest committed version, counted from 0; -1 before the first."""
-        names = (name.removesuffix(".json") for name, _ in self._commits.files())
+        names = (name.removesuffix(".json") for name in self._commits.names())
         return max((int(name) for name in names if name.isdigit()), default=-1)
 
     def exists(self) -> bool:
@@ -44,32 +47,27 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return self._commit_file(version).exists()
 
-    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The rows of one version, by default the newest. Later writes do not affect the result.
 
-        ``only`` holds the keys to read. It narrows each folder before the folders are merged.
+        With ``near``, only the parts that may hold a key of those rows are read.
         """
         commit = self._read_commit(self.version if version is None else version)
-        reader = self.spark.read.schema(T.StructType.fromJson(commit["schema"]))
-        layers = [reader.parquet(self._folder_uri(folder)) for folder in commit["folders"]]
-        if only is not None:
-            layers = [layer.join(only, only.columns, "left_semi").select(layer.columns) for layer in layers]
-        return _overlay(layers, commit["keys"])
+        folders = commit["folders"] if near is None else self._folders_near(commit["folders"], near)
+        return self._read_folders(folders, T.StructType.fromJson(commit["schema"]))
 
     def folders(self) -> list[str]:
         """The addresses of the Parquet folders that make up the newest version; one after a ``replace``."""
-        return [self._folder_uri(folder) for folder in self._read_commit(self.version)["folders"]]
+        return [str(self.root / folder) for folder in self._read_commit(self.version)["folders"]]
 
     def adopt(self, parquet_path: AnyPath, schema: T.StructType) -> None:
-        """Start as a copy of existing Parquet data, which is referred to and never changed."""
-        self._commit(0, [str(Location(parquet_path))], schema)
+        """Start as a copy of existing Parquet data, which may change or vanish afterwards."""
+        if self.exists():
+            raise FileExistsError(f"There is a table at {self.root} already.")
+        self.replace(self.spark.read.schema(schema).parquet(str(parquet_path)))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit the rows as the whole table.
-
-        ``version`` defaults to the next one. Naming a committed version does nothing, which makes the
-        replay of a streaming batch harmless.
-        """
+        """Commit the rows as the whole table."""
         version = self.version + 1 if version is None else version
         if not self.has_version(version):
             self._commit(version, [self._write(rows, version)], rows.schema)
@@ -83,31 +81,58 @@ class VersionedTable:
         version = self.version + 1
         folder = self._write(rows, version)
         self._commit(version, [folder], rows.drop(*notes).schema)
-        return self.spark.read.schema(rows.schema).parquet(self._folder_uri(folder))
+        return self._read_folders([folder], rows.schema)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Commit the rows in addition to all stored ones."""
+        version = self.version + 1 if version is None else version
+        if not self.has_version(version):
+            self._commit(version, [*self._folders_before(version), self._write(rows, version)], rows.schema)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Commit the rows in place of all stored rows with their keys, writing only the given rows."""
+        """Commit the rows in place of all stored rows with their keys.
+
+        Only the parts that these keys fall in are read and written again, along with any rows not yet divided.
+        """
         if not self.keys:
             raise ValueError("An upsert needs the table's keys.")
         version = self.version + 1 if version is None else version
         if self.has_version(version):
             return
-        folders = self._read_commit(version - 1)["folders"] if version else []
-        if len(folders) < MAX_LAYERS:
-            self._commit(version, [*folders, self._write(rows, version)], rows.schema)
-        else:
-            self.replace(_overlay([self.read(version - 1), rows], self.keys), version)
+        untouched = set(self._folders_before(version))
+        if untouched:
+            rows = materialize(rows)
+            touched = self._folders_near(sorted(untouched), rows)
+            untouched -= set(touched)
+            rows = rows.unionByName(self._read_folders(touched, rows.schema).join(rows, self.keys, "left_anti"))
+        folder = self._write(rows.withColumn(_PART, self._part(rows)).hint("rebalance", _PART), version, _PART)
+        parts = [f"{folder}/{name}" for name in (self.root / folder).names() if name.startswith(_PART)]
+        self._commit(version, [*sorted(untouched), *parts], rows.schema)
 
     def obsolete_folders(self, keep_versions: int = 2) -> list[Location]:
-        """The table's own folders that none of its newest versions needs, for a retention job to remove.
-
-        A stream that replays a batch reads the version before it, so keep at least two.
-        """
+        """The folders that none of the newest versions needs, for a retention job to remove."""
         if keep_versions < 1:
             raise ValueError("At least the newest version must be kept.")
         needs = [set(self._read_commit(version)["folders"]) for version in range(self.version + 1)]
-        obsolete = set().union(*needs) - set().union(*needs[-keep_versions:])
-        return [self.root / folder for folder in sorted(obsolete) if not _is_adopted(folder)]
+        return [self.root / folder for folder in sorted(set().union(*needs) - set().union(*needs[-keep_versions:]))]
+
+    def _part(self, rows: DataFrame) -> Column:
+        key = F.col(self.keys[0])
+        if rows.schema[self.keys[0]].dataType == T.TimestampNTZType():
+            key = F.unix_date(key.cast("date")).cast("bigint") * 24 * 60
+        return F.pmod(F.floor(key / KEYS_PER_RANGE), F.lit(PARTS))
+
+    def _folders_near(self, folders: list[str], rows: DataFrame) -> list[str]:
+        """The folders that are undivided or are the part of one of the rows."""
+        wanted = {"", *(f"{_PART}={part}" for (part,) in rows.select(self._part(rows)).distinct().collect())}
+        return [folder for folder in folders if folder.partition("/")[2] in wanted]
+
+    def _folders_before(self, version: int) -> list[str]:
+        return self._read_commit(version - 1)["folders"] if version else []
+
+    def _read_folders(self, folders: list[str], schema: T.StructType) -> DataFrame:
+        with many_small_files(self.spark):
+            return self.spark.read.schema(schema).parquet(*(str(self.root / folder) for folder in folders))
 
     def _commit_file(self, version: int) -> Location:
         return self._commits / f"{version:012d}.json"
@@ -117,35 +142,13 @@ class VersionedTable:
             raise FileNotFoundError(f"The table at {self.root} has no such version, or none at all.")
         return json.loads(self._commit_file(version).read_bytes())
 
-    def _folder_uri(self, folder: str) -> str:
-        return folder if _is_adopted(folder) else str(self.root / folder)
-
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def _write(self, rows: DataFrame, version: int, *partition_by: str) -> str:
         folder = self.root.new_folder(f"v{version}")
-        rows.write.mode("append").parquet(str(folder))
+        rows.write.mode("append").partitionBy(*partition_by).parquet(str(folder))
         return folder.name
 
     def _commit(self, version: int, folders: list[str], schema: T.StructType) -> None:
         if self.has_version(version):
             raise FileExistsError(f"Version {version} of {self.root} has been committed by another job.")
         self._commits.make_folder()
-        commit = {"folders": folders, "keys": self.keys, "schema": schema.jsonValue()}
-        self._commit_file(version).write_bytes(json.dumps(commit).encode())
-
-
-def _is_adopted(folder: str) -> bool:
-    """A commit names adopted data by its full address, and the table's own folders by their names."""
-    return "://" in folder
-
-
-def _overlay(layers: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Each key's rows from the last layer that has it. The first layer, by far the largest, is only filtered."""
-    base, *later = layers
-    if not later:
-        return base
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(later)]
-    changes = newest = reduce(DataFrame.unionByName, numbered)
-    if len(later) > 1:
-        recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
-        newest = changes.withColumn("_layer", recency).where(F.col("_layer") == 1)
-    return base.join(changes.select(*keys), keys, "left_anti").unionByName(newest.drop("_layer")).select(base.columns)
+        self._commit_file(version).write_bytes(json.dumps({"folders": folders, "schema": schema.jsonValue()}).encode())

@@ -1,6 +1,6 @@
-"""Streams that pass each key on once, into an append-only Parquet table."""
+"""Streams that pass each key on once, into an append-only table."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,28 +11,32 @@ from pyspark.sql.streaming import StreamingQuery
 from pagereel.operators.curate import CURATED_FIELDS, IMAGE_PREFIX, curate_records
 from pagereel.operators.flatten import flatten_pages
 from pagereel.operators.genres import GenreLookup
+from pagereel.scratch import materialize
+from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath
-from pagereel.streaming.runner import start
+from pagereel.streaming.runner import start, start_commits
 
 
-def first_per_key(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """One whole row per key, however far apart its rows arrive. The state holds only the keys.
+def thin_repeats(stream: DataFrame, keys: list[str], latest_by: Sequence[str] = ()) -> DataFrame:
+    """One row per key within each Arrow batch: the last in the order ``latest_by``, or else the first met.
 
-    A streaming ``dropDuplicates`` sends every row of a key to the same task. Repeats within each Arrow
-    batch are therefore dropped before the shuffle, which thins a stuck movie several thousandfold.
+    Spark sends every row of a key to the task that holds its state, unless the step is an aggregation. Doing
+    this before the shuffle thins a stuck movie several thousandfold.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by([(name, "descending") for name in latest_by]) if latest_by else batch
             numbered = pa.table({**{key: batch[key] for key in keys}, "_row": np.arange(batch.num_rows)})
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema)
 
 
-def _append(rows: DataFrame, output: AnyPath, progress: AnyPath, every: str | None) -> StreamingQuery:
-    return start(rows.sparkSession, rows.writeStream.format("parquet").option("path", str(output)), progress, every)
+def first_per_key(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """One whole row per key, however far apart its rows arrive. The state holds only the keys."""
+    return thin_repeats(stream, keys).dropDuplicates(keys)
 
 
 def curate_movies(
@@ -43,13 +47,19 @@ def curate_movies(
     every: str | None = None,
     image_prefix: str = IMAGE_PREFIX,
 ) -> StreamingQuery:
-    """Append each movie, curated, when a page first brings it."""
-    records = first_per_key(flatten_pages(pages).select(CURATED_FIELDS), ["id"])
-    return _append(curate_records(records, GenreLookup(genres), image_prefix), output, progress, every)
+    """Append each movie, curated, to a versioned table when a page first brings it."""
+    table, lookup = VersionedTable(pages.sparkSession, output), GenreLookup(genres)
+
+    def commit(records: DataFrame, number: int) -> None:
+        table.append(curate_records(materialize(records), lookup, image_prefix), number)
+
+    new_movies = first_per_key(flatten_pages(pages).select(CURATED_FIELDS), ["id"])
+    return start_commits(new_movies, table, commit, progress, every)
 
 
 def drop_repeats(listings: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
-    """Append each movie once per pull, dropping page drift, refetched pages and double deliveries."""
+    """Append each movie once per pull to a Parquet table, dropping page drift, refetches and double deliveries."""
     known = listings.where(F.col("id").isNotNull())
     sightings = known.select("pull_id", "id", "listing_id", "fetched_at", "page", "popularity")
-    return _append(first_per_key(sightings, ["pull_id", "id"]), output, progress, every)
+    writer = first_per_key(sightings, ["pull_id", "id"]).writeStream.format("parquet").option("path", str(output))
+    return start(listings.sparkSession, writer, progress, every)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagereel.functions.text import is_given
-from pagereel.operators.joins import join_groups
 from pagereel.sinks.versioned import VersionedTable
-from pagereel.storage import AnyPath, Location
-from pagereel.streaming.runner import fold_batch, start_commits, touched_keys
+from pagereel.storage import AnyPath
+from pagereel.streaming.runner import start_commits
 
 
 def _hour_after(time: str) -> Column:
@@ -30,40 +29,30 @@ def hourly_quality(listings: DataFrame, output: AnyPath, progress: AnyPath, ever
 
 
 def pull_progress(pages: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
-    """Keep each pull's expected and arrived pages, and when it became complete. A greater total reopens it."""
-    arrivals = VersionedTable(pages.sparkSession, Location(progress) / "arrivals", ["pull_id", "page"])
-    table = VersionedTable(pages.sparkSession, output, ["pull_id"])
-
-    def first_arrivals(rows: DataFrame) -> DataFrame:
-        per_page = rows.groupBy("pull_id", "page")
-        return per_page.agg(F.min("landed_at").alias("landed_at"), F.max("total_pages").alias("total_pages"))
-
-    def commit(batch: DataFrame, number: int) -> None:
-        fold_batch(arrivals, batch, number, first_arrivals)
-        table.upsert(_pull_status(_of_touched_pulls(arrivals, batch, number)), number)
-
-    return start_commits(pages.select("pull_id", "page", "landed_at", "total_pages"), table, commit, progress, every)
+    """Keep each pull's expected and arrived pages, and when it became complete. A greater total reopens it.
 
+    A pull's state is the set of its pages' arrivals, from which repeats are dropped before the shuffle.
+    """
+    pulls = pages.groupBy("pull_id").agg(
+        F.max("total_pages").alias("expected_pages"),
+        F.sort_array(F.collect_set(F.struct("page", "landed_at"))).alias("arrivals"),
+    )
 
-def _of_touched_pulls(state: VersionedTable, batch: DataFrame, number: int) -> DataFrame:
-    """The state, after a batch, of the pulls in that batch. The first batch touches all there are."""
-    return state.read(number, only=touched_keys(batch, ["pull_id"]) if number > 0 else None)
-
+    def is_first_of_expected_page(arrival: Column, place: Column) -> Column:
+        is_first = ~F.get("arrivals", place - 1)["page"].eqNullSafe(arrival["page"])
+        return is_first & arrival["page"].between(1, F.col("expected_pages"))
 
-def _pull_status(arrivals: DataFrame) -> DataFrame:
-    pulls = arrivals.groupBy("pull_id").agg(F.max("total_pages").alias("expected_pages"), F.count("*").alias("rows"))
-    is_expected = F.col("page").between(1, F.col("expected_pages"))
-    arrived = F.count_if(is_expected)
+    arrived = F.size("firsts").cast("bigint")
     complete = (arrived > 0) & (arrived == F.col("expected_pages"))
-    return (
-        join_groups(arrivals, pulls, ["pull_id"], "rows", "page")
-        .groupBy("pull_id", "expected_pages")
-        .agg(
-            arrived.alias("arrived_pages"),
-            complete.alias("complete"),
-            F.when(complete, F.max(F.when(is_expected, F.col("landed_at")))).alias("completed_at"),
-        )
+    status = pulls.withColumn("firsts", F.filter("arrivals", is_first_of_expected_page)).select(
+        "pull_id",
+        "expected_pages",
+        arrived.alias("arrived_pages"),
+        complete.alias("complete"),
+        F.when(complete, F.array_max("firsts.landed_at")).alias("completed_at"),
     )
+    table = VersionedTable(pages.sparkSession, output, ["pull_id"])
+    return start_commits(status, table, table.upsert, progress, every)
 
 
 def overdue_pulls(
@@ -79,28 +68,20 @@ def overdue_pulls(
     A stream-stream outer join would have to close each verdict at a watermark. Here both streams become
     one stream of events instead, so a page may come before its pull or lift a verdict weeks later.
     """
-    events = VersionedTable(runs.sparkSession, Location(progress) / "events", ["pull_id", "is_start", "file_id"])
-    table = VersionedTable(runs.sparkSession, output, ["pull_id"])
-    starts = runs.where(F.col("container") == container).select(
-        "pull_id", F.lit(True).alias("is_start"), F.lit(0).alias("file_id"), F.col("started_at").alias("time")
+    starts = runs.where(F.col("container") == container).select("pull_id", "started_at")
+    landings = pages.select("pull_id", F.struct("file_id", "landed_at").alias("file"))
+    pulls = (
+        landings.unionByName(starts, allowMissingColumns=True)
+        .groupBy("pull_id")
+        .agg(F.min("started_at").alias("started_at"), F.collect_set("file").alias("files"))
     )
-    landings = pages.select("pull_id", F.lit(False).alias("is_start"), "file_id", F.col("landed_at").alias("time"))
-
-    def commit(batch: DataFrame, number: int) -> None:
-        events.upsert(batch.distinct(), number)
-        table.upsert(_verdicts(_of_touched_pulls(events, batch, number)), number)
-
-    return start_commits(landings.unionByName(starts), table, commit, progress, every)
-
-
-def _verdicts(events: DataFrame) -> DataFrame:
-    is_start, time = F.col("is_start"), F.col("time")
-    started_at = F.min(F.when(is_start, time))
-    pulls = events.groupBy("pull_id").agg(started_at.alias("started_at"), F.count("*").alias("rows")).dropna()
-    timely = F.when(~is_start & time.between(F.col("started_at"), _hour_after("started_at")), time)
-    return (
-        join_groups(events, pulls, ["pull_id"], "rows", "file_id")
-        .groupBy("pull_id", "started_at")
-        .agg(F.count(timely).alias("timely_files"), F.min(timely).alias("first_landed_at"))
-        .withColumn("overdue", F.col("timely_files") == 0)
+    timely = F.filter("files.landed_at", lambda time: time.between(F.col("started_at"), _hour_after("started_at")))
+    verdicts = pulls.where(F.isnotnull("started_at")).withColumn("timely", timely).select(
+        "pull_id",
+        "started_at",
+        F.size("timely").cast("bigint").alias("timely_files"),
+        F.array_min("timely").alias("first_landed_at"),
+        (F.size("timely") == 0).alias("overdue"),
     )
+    table = VersionedTable(runs.sparkSession, output, ["pull_id"])
+    return start_commits(verdicts, table, table.upsert, progress, every)

@@ -1,20 +1,30 @@
 """Streams that keep a versioned table of what is known per movie, whatever the order of arrival."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pagereel.operators.flatten import flatten_pages
 from pagereel.operators.genres import GenreLookup
 from pagereel.operators.latest import LISTING_ORDER, keep_latest
 from pagereel.schemas import RECORD
+from pagereel.scratch import materialize
+from pagereel.session import using_settings
 from pagereel.sinks.versioned import VersionedTable
-from pagereel.storage import AnyPath, Location
-from pagereel.streaming.runner import fold_batch, start_commits
+from pagereel.storage import AnyPath
+from pagereel.streaming.first_seen import thin_repeats
+from pagereel.streaming.runner import start_commits
 
 SPELL_PAUSE = timedelta(hours=48)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+# Spark fears that a second stateful step may drop the first one's rows as late, which needs a watermark.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def upsert_latest(pages: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
@@ -25,68 +35,96 @@ def upsert_latest(pages: DataFrame, output: AnyPath, progress: AnyPath, every: s
     return start_commits(newest.drop("slot"), table, table.upsert, progress, every)
 
 
+def _timed_listings(listings: DataFrame) -> DataFrame:
+    """The listings that name a movie, with ``fetched_at`` in microseconds, which no time zone can shift."""
+    microseconds = ((F.col("fetched_at") - F.expr(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+    return listings.where(F.col("id").isNotNull()).withColumn("fetched_at", microseconds)
+
+
+def _time(microseconds: str) -> Column:
+    return F.expr(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.col(microseconds)
+
+
 def genre_counts(
     listings: DataFrame, genres: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None
 ) -> StreamingQuery:
     """Keep the number of ``movies`` per current ``genre`` label, with a null label for the total.
 
-    Movies are never recounted: those that a batch touches are taken off their old label and added to
-    their new one. Like the batch rollup, the table leaves out counts of 1.
+    Movies are never recounted: one whose genres change is taken off its old list of ids and added to its new
+    one, and only the lists' counts are labelled. Like the batch rollup, the table leaves out counts of 1.
     """
     spark, lookup = listings.sparkSession, GenreLookup(genres)
-    labels = VersionedTable(spark, Location(progress) / "labels", ["id"])
-    counts = VersionedTable(spark, Location(progress) / "counts")
-    rollup = VersionedTable(spark, output)
+    table = VersionedTable(spark, output)
+
+    def commit(counts: DataFrame, number: int) -> None:
+        labelled = lookup.with_label(materialize(counts), F.from_json("ids", "array<bigint>"))
+        table.replace(labelled.rollup("genre").agg(F.sum("movies").alias("movies")).where("movies > 1"), number)
+
+    ids = F.coalesce(F.to_json("genre_ids"), F.lit("[]")).alias("ids")
+    newest = thin_repeats(_timed_listings(listings).select("id", *LISTING_ORDER, ids), ["id"], LISTING_ORDER)
+    moves = newest.groupBy("id").applyInPandasWithState(
+        _move_movie,
+        outputStructType="ids string, movies bigint",
+        stateStructType="fetched_at bigint, listing_id bigint, ids string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    with using_settings(spark, _CHAINED_STATE):
+        counts = moves.groupBy("ids").agg(F.sum("movies").alias("movies"))
+        return start_commits(counts, table, commit, progress, every, mode="complete")
 
-    def commit(batch: DataFrame, number: int) -> None:
-        labelled = lookup.with_label(batch).drop("genre_ids")
-        before, after = fold_batch(labels, labelled, number, lambda rows: keep_latest(rows, ["id"], LISTING_ORDER))
-        moves = after.withColumn("movies", F.lit(1)).unionByName(before.withColumn("movies", F.lit(-1)))
-        changes = moves.rollup("genre").agg(F.sum("movies").alias("movies"))
-        if number > 0:
-            changes = changes.unionByName(counts.read(number - 1)).groupBy("genre").agg(F.sum("movies").alias("movies"))
-        counts.replace(changes.where(F.col("movies") > 0), number)
-        rollup.replace(counts.read(number).where(F.col("movies") > 1), number)
 
-    known = listings.where(F.col("id").isNotNull()).select("id", *LISTING_ORDER, "genre_ids")
-    return start_commits(known, rollup, commit, progress, every)
+def _move_movie(_: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Remember a movie's newest listing, and report it leaving one list of genre ids for another."""
+    known = [state.get] if state.exists else []
+    offered = [row for rows in deliveries for row in zip(rows["fetched_at"], rows["listing_id"], rows["ids"])]
+    newest = max(known + offered)
+    state.update(newest)
+    if not known or known[0][-1] != newest[-1]:
+        yield pd.DataFrame([(newest[-1], 1), *((ids, -1) for *_, ids in known)], columns=["ids", "movies"])
 
 
-def merge_spells(spells: DataFrame, pause: timedelta = SPELL_PAUSE) -> DataFrame:
-    """Join each movie's spells that overlap or lie at most ``pause`` apart.
+def listing_spells(listings: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
+    """Keep the spells during which each movie kept being listed. A late listing can join two of them.
 
-    Spells that start within the same stretch of that length must join. An aggregation joins those first,
-    so the window sees one row per stretch however often the movie was listed.
+    Listings within one stretch of ``SPELL_PAUSE`` belong to one spell. They are joined before the shuffle,
+    so a movie sends a row per stretch however often it was listed.
     """
-    summary = (
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("deliveries").alias("deliveries"),
-    )
-    movie = Window.partitionBy("id").orderBy("first_seen")
-    reach = F.max("last_seen").over(movie.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(pause)
-    return (
-        spells.groupBy("id", F.window("first_seen", f"{pause.total_seconds()} seconds"))
-        .agg(*summary)
-        .withColumn("opens", F.col("first_seen") > reach)
-        .withColumn("spell", F.count_if("opens").over(movie))
-        .groupBy("id", "spell")
-        .agg(*summary)
-        .drop("spell")
-    )
-
-
-def listing_spells(listings: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
-    """Keep the spells during which each movie kept being listed. A late listing can join two of them."""
+    pause = SPELL_PAUSE // timedelta(microseconds=1)
+    spell = "id bigint, first_seen bigint, last_seen bigint, deliveries bigint"
+    columns = ["id", "first_seen", "last_seen", "deliveries"]
+
+    def join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stretches = pa.table(batch).group_by(["id", "stretch"], use_threads=False)
+            spells = stretches.aggregate([("fetched_at", summary) for summary in ("min", "max", "count")])
+            yield from spells.drop_columns("stretch").rename_columns(columns).to_batches()
+
+    def extend_spells(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = state.get[0] if state.exists else []
+        spells = _merge_spells(known + [row[1:] for rows in deliveries for row in rows.to_numpy().tolist()], pause)
+        state.update((spells,))
+        yield pd.DataFrame([(*key, *own) for own in spells], columns=columns)
+
+    stretch = F.floor(F.col("fetched_at") / pause).alias("stretch")
+    stretches = _timed_listings(listings).select("id", "fetched_at", stretch).mapInArrow(join_stretches, spell)
+    spells = stretches.groupBy("id").applyInPandasWithState(
+        extend_spells,
+        outputStructType=spell,
+        stateStructType="spells array<array<bigint>>",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    ).withColumns({name: _time(name) for name in ("first_seen", "last_seen")})
     table = VersionedTable(listings.sparkSession, output, ["id"])
-    sightings = listings.where(F.col("id").isNotNull()).select(
-        "id",
-        F.col("fetched_at").alias("first_seen"),
-        F.col("fetched_at").alias("last_seen"),
-        F.lit(1).alias("deliveries"),
-    )
-
-    def commit(batch: DataFrame, number: int) -> None:
-        fold_batch(table, batch, number, merge_spells)
-
-    return start_commits(sightings, table, commit, progress, every)
+    return start_commits(spells, table, table.upsert, progress, every)
+
+
+def _merge_spells(spells: list[list[int]], pause: int) -> list[list[int]]:
+    """Join the spells (first seen, last seen, deliveries) that overlap or lie at most ``pause`` apart."""
+    merged = []
+    for first_seen, last_seen, deliveries in sorted(spells):
+        if merged and first_seen <= merged[-1][1] + pause:
+            first_seen, earlier_end, earlier_deliveries = merged.pop()
+            last_seen, deliveries = max(last_seen, earlier_end), deliveries + earlier_deliveries
+        merged.append([first_seen, last_seen, deliveries])
+    return merged

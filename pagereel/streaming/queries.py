@@ -29,7 +29,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_curate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie, curated when the stream of pages first brings it."""
-    return spark.read.parquet(_work_off(spark, "curate_movies", data_dir))
+    return VersionedTable(spark, _work_off(spark, "curate_movies", data_dir)).read()
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""What all streaming jobs share: starting a query, and folding batches into a stored table.
+"""What all streaming jobs share: starting a query, and committing each batch to a stored table exactly once.
 
 Pages may land weeks late and must still count, so no job uses a watermark. State therefore grows with
-the number of keys and is kept off the heap, in RocksDB or in a versioned table.
+the number of keys and is kept off the heap, in Spark's RocksDB state store.
 
 Every job takes an ``output`` folder, a ``progress`` folder to resume from, and ``every``: a trigger interval
 such as ``"5 minutes"``, or None to work off what has arrived and stop. It returns the running query.
@@ -12,9 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pagereel.operators.joins import broadcast_if_small
-from pagereel.scratch import materialize
 from pagereel.session import using_settings
+from pagereel.sinks.files import carry_out
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath, Location
 
@@ -48,31 +47,17 @@ def start_commits(
     commit: Callable[[DataFrame, int], None],
     progress: AnyPath,
     every: str | None,
+    mode: str = "update",
 ) -> StreamingQuery:
-    """Start a query whose ``commit`` turns batch N of changed rows into version N of the table."""
+    """Start a query whose ``commit`` turns batch N, by default of changed rows, into version N of the table."""
     if table.exists() and not has_progress(progress):
         raise FileExistsError(f"{table.root} was not written by the stream that {progress} tracks.")
-    return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(commit), progress, every)
 
+    def commit_once(batch: DataFrame, number: int) -> None:
+        if table.has_version(number):
+            # The stream stopped between the table's commit and its own. Its state still needs the batch.
+            carry_out(batch)
+        else:
+            commit(batch, number)
 
-def touched_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys in a batch. Unless they are very many, picking them from stored state does not shuffle it."""
-    return broadcast_if_small(batch.select(keys).distinct())
-
-
-def fold_batch(
-    state: VersionedTable, batch: DataFrame, number: int, condense: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch into the state, and return the state of the keys it touched, before and after.
-
-    ``condense`` reduces rows to a summary of the same columns, and must give the same summary however
-    its input is split. A batch builds on the version before its own, so a replay sees what the first
-    attempt saw. Only the touched keys are shuffled and written.
-    """
-    after = materialize(condense(batch))
-    before = after.limit(0)
-    if number > 0:
-        before = materialize(state.read(number - 1, only=touched_keys(after, state.keys)))
-        after = materialize(condense(after.unionByName(before)))
-    state.upsert(after, number)
-    return before, after
+    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(commit_once), progress, every)

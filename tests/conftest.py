@@ -44,6 +44,8 @@ def spark(tmp_path_factory, shared_folder):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -92,14 +94,16 @@ class Stopped(Exception):
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """``with stop_at(owner, "step"):`` expects the block to die at the ``call``-th use of that step."""
+    """``with stop_at(owner, "step"):`` expects the block to die at, or ``after``, the step's ``call``-th use."""
 
     @contextmanager
-    def stopping(owner, step: str, call: int = 1):
+    def stopping(owner, step: str, call: int = 1, after: bool = False):
         original, calls = getattr(owner, step), count(1)
 
         def stop_or_run(*args, **kwargs):
             if next(calls) == call:
+                if after:
+                    original(*args, **kwargs)
                 raise Stopped("stopped on purpose")
             return original(*args, **kwargs)
 

@@ -1,5 +1,6 @@
 """The versioned table, and the jobs that keep the published movies up to date."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -28,8 +29,8 @@ def published(spark, tmp_path):
     return stored
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_also_across_folding(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_LAYERS", 3)
+def test_an_upsert_replaces_all_rows_of_its_keys_and_rewrites_only_their_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "KEYS_PER_RANGE", 3)
     stored, expected, history = VersionedTable(spark, tmp_path, ["key"]), {}, []
     for change in [{1: "ab", 2: "c", 9: "z"}, {1: "d"}, {1: "ef", 3: "g"}, {2: "hi"}, {}, {3: "j"}]:
         rows = [(value, key) for key, values in change.items() for value in values]
@@ -38,11 +39,23 @@ def test_an_upsert_replaces_all_rows_of_its_keys_also_across_folding(spark, tmp_
         history.append(as_bag([(value, key) for key, values in expected.items() for value in values]))
 
     assert [as_bag(stored.read(version)) for version in range(stored.version + 1)] == history
-    assert all("/v0-" not in file for file in stored.read().inputFiles())
-    chosen = spark.createDataFrame([(1,), (9,), (404,)], "key int")
-    assert as_bag(stored.read(2, only=chosen)) == [("e", 1), ("f", 1), ("z", 9)]
-    assert [folder.name[:2] for folder in stored.obsolete_folders(keep_versions=3)] == ["v0", "v1", "v2"]
-    assert stored.obsolete_folders(keep_versions=4) == []
+    assert [re.sub(r".*/(v\d)-.*=", r"\1:", folder) for folder in stored.folders()] == ["v0:3", "v3:0", "v5:1"]
+    chosen = spark.createDataFrame([(3,), (9,), (404,)], "key int")
+    assert as_bag(stored.read(2, near=chosen)) == [("g", 3), ("z", 9)]
+    assert [folder.parent.name[:2] for folder in stored.obsolete_folders(keep_versions=3)] == ["v0", "v1", "v2"]
+    assert stored.obsolete_folders(keep_versions=6) == []
+
+
+def test_an_adopted_table_is_a_copy_that_the_first_upsert_divides(spark, tmp_path):
+    source, stored = str(tmp_path / "source"), VersionedTable(spark, tmp_path / "table", ["id"])
+    spark.range(10).write.parquet(source)
+    stored.adopt(source, spark.range(0).schema)
+    spark.range(3).write.mode("append").parquet(source)
+    stored.upsert(spark.range(9, 12))
+
+    assert (stored.read(0).count(), as_bag(stored.read())) == (10, as_bag(spark.range(12)))
+    with pytest.raises(FileExistsError):
+        stored.adopt(source, spark.range(0).schema)
 
 
 def test_the_notes_of_a_write_are_no_part_of_the_table(spark, tmp_path):

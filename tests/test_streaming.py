@@ -1,13 +1,17 @@
 """Streams give the same result whatever the batch cuts, the order of arrival and the restarts."""
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from pagereel.operators.curate import curate_records
 from pagereel.operators.flatten import flatten_pages
-from pagereel.sinks.versioned import VersionedTable
+from pagereel.sinks.versioned import KEYS_PER_RANGE, VersionedTable
 from pagereel.sources.tables import read_table
+from pagereel.storage import Location
 from pagereel.streaming import ingest, queries
 from pagereel.streaming.jobs import STREAMS, start_stream
 from tests.compare import as_bag, assert_matches_statement
@@ -48,19 +52,80 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", UPDATING_JOBS)
-def test_shuffled_deliveries_and_a_stop_within_a_batch_give_the_batch_result(spark, tmp_path, stop_at, name):
+def test_shuffled_deliveries_and_stops_around_a_commit_give_the_batch_result(spark, tmp_path, stop_at, name):
     feed = Feed(spark, tmp_path, name)
     first, second, third = feed.thirds()
     feed.run(**first)
-    tables_per_batch = len(list(tmp_path.glob("**/_commits")))
-    with stop_at(VersionedTable, "_commit", call=tables_per_batch):
+    with stop_at(VersionedTable, "_commit"):
         feed.run(**second)
+    with stop_at(VersionedTable, "_commit", after=True):
+        feed.run()
+    assert VersionedTable(spark, feed.output).version == 1
     feed.run(**third)
 
     assert VersionedTable(spark, feed.output).version == 2
     assert_matches_statement(feed.table(), f"stream_{name}", tmp_path)
 
 
+@pytest.mark.parametrize("name", ["genre_counts", "listing_spells", "pull_progress", "overdue_pulls"])
+def test_the_rows_that_a_batch_reads_do_not_grow_with_the_state(spark, tmp_path, monkeypatch, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    feed, stored_rows_read, read_parquet = Feed(session, tmp_path, name), [], DataFrameReader.parquet
+
+    def counting(reader, *folders):
+        files = [file for folder in folders for file in Path(Location(folder).path).glob("*.parquet")]
+        stored_rows_read[-1] += sum(pq.read_metadata(file).num_rows for file in files)
+        return read_parquet(reader, *folders)
+
+    def equal_batch(number):
+        """Five new movies or pulls, and those of the batch before once more."""
+        ids = [age * KEYS_PER_RANGE + offset for age in (number, number + 1) for offset in range(5)]
+        keys = list(enumerate(ids, start=10 * number))
+        return {
+            "movie_listings": [listing(row, key, at(hours=number)) for row, key in keys],
+            "pull_runs": [{"pull_id": key, "started_at": at(), "container": "bronze"} for _, key in keys[5:]],
+            "movie_pages": [page(row, None, pull_id=key) for row, key in keys],
+        }
+
+    feed.deliver(**equal_batch(0))
+    query = feed.start(every="10 milliseconds")
+    try:
+        query.processAllAvailable()
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", counting)
+            for number in range(1, 21):
+                stored_rows_read.append(0)
+                for table in set(feed.inputs) - {"genres"}:
+                    feed.deliver(**{table: equal_batch(number)[table]})
+                    query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert max(stored_rows_read) <= 15
+    assert max(state.numRowsUpdated for batch in query.recentProgress for state in batch.stateOperators) == 10
+    assert_matches_statement(feed.table(), f"stream_{name}", tmp_path)
+
+
+def test_a_movie_whose_genres_change_moves_to_its_new_label(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "genre_counts")
+    feed.run(movie_listings=[listing(1, 1), listing(2, 2, genre_ids=[1, 99]), listing(3, 3, genre_ids=None)])
+    assert as_bag(feed.table()) == [("Farce", 2), (None, 3)]
+    feed.run(movie_listings=[listing(4, 1, at(days=1), genre_ids=[]), listing(5, 3, at(days=-1))])
+    assert as_bag(feed.table()) == [("empty", 2), (None, 3)]
+
+
+@pytest.mark.parametrize("name", ["curate_movies", "genre_counts"])
+def test_a_stream_is_labelled_from_a_lookup_of_any_size(spark, tmp_path, name):
+    feed, movies = Feed(spark, tmp_path, name), [movie(number, genre_ids=[399, 1]) for number in (1, 2)]
+    feed.run(
+        genres=[{"id_cat": number, "category": f"Genre {number}"} for number in range(100, 400)],
+        movie_pages=[page(1, movies)],
+        movie_listings=[listing(record["id"], None, **record) for record in movies],
+    )
+    assert as_bag(feed.table().select("genre").dropna().distinct()) == [("Genre 399, Farce",)]
+
+
 def test_a_late_listing_joins_two_spells(spark, tmp_path):
     feed = Feed(spark, tmp_path, "listing_spells")
     feed.run(movie_listings=[listing(1, 1, at(hours=0)), listing(2, 1, at(hours=96))])
@@ -109,8 +174,7 @@ def test_each_movie_is_published_once_across_restarts(spark, tmp_path, lookup):
     feed = Feed(spark, tmp_path, "curate_movies")
     for third in feed.thirds():
         feed.run(**third)
-    published = spark.read.parquet(str(feed.output))
-    assert_one_whole_row_per_key(published, curated_candidates(spark, tmp_path, lookup), ["id"])
+    assert_one_whole_row_per_key(feed.table(), curated_candidates(spark, tmp_path, lookup), ["id"])
 
 
 def test_each_movie_passes_once_per_pull_across_restarts(spark, tmp_path):
