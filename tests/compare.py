@@ -6,18 +6,17 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from pagereel.schemas import TABLES
 from pagereel.statements import statement
 
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def run_sql(sql: str, data_dir: Path) -> duckdb.DuckDBPyRelation:
-    """Run SQL over the tables that the folder holds, each a file or a folder of files."""
+    """Run SQL over those tables of the folder that it names, each a file or a folder of files."""
     database = duckdb.connect()
-    for name in TABLES:
-        if (path := data_dir / f"{name}.parquet").exists():
-            database.sql(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in data_dir.glob("*.parquet"):
+        if path.stem in sql:
+            database.sql(f"CREATE TABLE {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database.sql(sql)
 
 
