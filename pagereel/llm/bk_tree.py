@@ -40,7 +40,7 @@ def build_forest(keys: np.ndarray, values: np.ndarray) -> Forest:
     return Forest(*map(np.concatenate, zip(*levels)))
 
 
-def search(forest: Forest, keys: np.ndarray, values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def search(forest: Forest, keys: np.ndarray, values: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Numbers of queries and of nodes that share a key and lie within ``radius``, in portions of bounded size.
 
     By the triangle inequality, only edges within the radius of a query's distance to the node need following.

@@ -1,4 +1,4 @@
-"""Cutting texts into pieces that a byte-level tokenizer encodes independently, so that equal pieces are encoded once."""
+"""Cutting texts into pieces that a byte-level tokenizer encodes independently, so that each is encoded once."""
 
 import os
 import string

@@ -1,4 +1,4 @@
-"""Reading a corpus, telling its documents apart, and carrying a caller's columns through joins without a clash of names."""
+"""Reading a corpus, telling its documents apart, and carrying a caller's columns past an operator's own."""
 
 import uuid
 

@@ -110,7 +110,9 @@ def likeliest_partners(sets: DataFrame, jaccard: Jaccard, sets_per_cell: int = S
     return proposals.groupBy("id").agg(F.min_by("partner", "distance").alias("partner"))
 
 
-def all_candidates(probes: DataFrame, sets: DataFrame, jaccard: Jaccard, sets_per_cell: int = SETS_PER_CELL) -> DataFrame:
+def all_candidates(
+    probes: DataFrame, sets: DataFrame, jaccard: Jaccard, sets_per_cell: int = SETS_PER_CELL
+) -> DataFrame:
     """Each pair of a probe's ``id`` and an earlier ``partner`` among ``sets`` that passes all filters, once.
 
     A crowded token's probes and sets are both salted, and each salt of one side meets each of the other.

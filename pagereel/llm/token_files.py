@@ -68,9 +68,14 @@ def write_token_files(
         for number, first in zip(count(), encoded):
             file = folder / f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.zst"
             documents = _write_file(file, _until_full(chain([first], encoded), file_tokens), frame_bytes)
-            first_doc, last_doc = pc.min_max(documents["doc_id"]).values()
-            entry = [file.name, id_type.itemsize, first_doc, last_doc, pc.sum(documents["n_tokens"])]
-            yield pa.record_batch([[value] for value in entry], ["file", "id_bytes", "first_doc", "last_doc", "n_tokens"])
+            entry = {
+                "file": file.name,
+                "id_bytes": id_type.itemsize,
+                "first_doc": pc.min(documents["doc_id"]),
+                "last_doc": pc.max(documents["doc_id"]),
+                "n_tokens": pc.sum(documents["n_tokens"]),
+            }
+            yield pa.record_batch({name: [value] for name, value in entry.items()})
 
     folder.make_folder()
     keyed = docs.select(*document_key(), F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
@@ -111,10 +116,12 @@ def read_token_files(spark: SparkSession, folder: AnyPath, doc_ids: Collection[i
     folder = Location(folder)
     wanted = None if doc_ids is None else np.unique(np.array(list(doc_ids), np.int64))
 
+    def may_hold_wanted(first: int | None, last: int | None) -> bool:
+        return wanted is None or (first is not None and wanted.searchsorted(first) < wanted.searchsorted(last, "right"))
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            first, last = entry["first_doc"], entry["last_doc"]
-            if wanted is None or (first is not None and wanted.searchsorted(first) < wanted.searchsorted(last, "right")):
+            if may_hold_wanted(entry["first_doc"], entry["last_doc"]):
                 yield from _read_file(folder / entry["file"], entry["id_bytes"], entry["start"], wanted)
 
     manifest = spark.read.schema(f"{_MANIFEST}, start bigint").parquet(str(folder / "manifest"))
