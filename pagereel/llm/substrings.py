@@ -8,7 +8,6 @@
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagereel.llm.rows import KEY, KEY_SCHEMA, document_key, unfold, whole_row
 from pagereel.llm.suffix_tree import Anchors, find_anchors, maximal_repeats
-from pagereel.llm.words import Words, batch_portions, text_portions
+from pagereel.llm.words import Words, batch_portions, text_portions, words_of
 from pagereel.operators.joins import broadcast_if_small
 from pagereel.scratch import materialize, scratch_tables
 
@@ -64,10 +63,14 @@ def _repeated_spans(texts: DataFrame, min_words: int, suffixes_per_group: int) -
         suffixes = store(_deep_suffixes(texts, min_words, seed_words))
         groups = max(suffixes.count() // suffixes_per_group + 1, spark.sparkContext.defaultParallelism)
 
-        # A longer prefix than the seed would reach beyond some of an anchor's windows. So where a whole seed
-        # is crowded, each of its windows becomes a suffix of its own, whose prefix may grow to the window.
+        # A longer prefix than the seed would reach beyond some of an anchor's windows. So where a whole seed is
+        # crowded, equal suffixes are settled at once, and each window of the distinct ones becomes a suffix of
+        # its own, whose prefix may grow to the window's length.
         sparse = _with_prefixes(suffixes, _doubling(1, seed_words), suffixes_per_prefix)
-        windows = store(_each_window(sparse.where("crowded"), min_words))
+        crowded = store(sparse.where("crowded"))
+        first = F.min(F.struct(*KEY, "position")).alias("first")
+        distinct = store(crowded.groupBy("before", "suffix").agg(first, F.count("*").alias("copies")))
+        windows = store(_each_window(distinct.select("first.*", "before", "suffix"), min_words))
         groups += windows.count() // suffixes_per_group
         dense = _with_prefixes(windows, _doubling(seed_words, min_words), suffixes_per_prefix)
 
@@ -77,7 +80,10 @@ def _repeated_spans(texts: DataFrame, min_words: int, suffixes_per_group: int) -
             lambda group: _read_repeats(group, min_words), f"{KEY_SCHEMA}, start bigint, stop bigint"
         )
         # A prefix that is still crowded at a window's length is itself a deep internal node.
-        known = dense.where("crowded").select(*KEY, "position", F.col("position") + min_words)
+        copied = broadcast_if_small(distinct.where(F.col("copies") > 1).select("before", "suffix"))
+        known = crowded.join(copied, ["before", "suffix"], "left_semi").unionByName(dense.where("crowded"))
+        before, after = (F.size(words_of(F.col(side))) for side in ("before", "suffix"))
+        known = known.select(*KEY, F.col("position") - before, F.col("position") + after)
         in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
         return materialize(spans.union(known).groupBy(*KEY).agg(in_order.alias("spans")))
 
@@ -151,8 +157,8 @@ def _with_prefixes(suffixes: DataFrame, lengths: Sequence[int], limit: int) -> D
 
 def _each_window(suffixes: DataFrame, min_words: int) -> DataFrame:
     """A suffix with nothing ``before`` it for each window that the given suffixes stand for."""
-    before = F.array_remove(F.split("before", " "), "")
-    start, words = F.col("position") - F.size(before), F.concat(before, F.split("suffix", " "))
+    before = words_of(F.col("before"))
+    start, words = F.col("position") - F.size(before), F.concat(before, words_of(F.col("suffix")))
     contexts = suffixes.select(*KEY, start.alias("start"), words.alias("words"))
     shifted = contexts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - min_words)))
     return shifted.select(
