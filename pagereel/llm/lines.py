@@ -12,6 +12,7 @@ from pagereel.llm.rows import KEY, KEY_SCHEMA, document_key, unfold, whole_row
 from pagereel.llm.set_join import SET_SCHEMA, SETS_PER_CELL, Jaccard, all_candidates, describe_sets, likeliest_partners
 from pagereel.llm.words import WORD, Words, batch_portions
 from pagereel.scratch import materialize, scratch_tables
+from pagereel.session import shuffle_width
 
 COUNTER_BITS = 22
 _SET = ["size", "prefix", "bits_low", "bits_high"]
@@ -70,20 +71,22 @@ def _rarity(texts: DataFrame, counter_bits: int) -> np.ndarray:
     The table's size is fixed, whatever the vocabulary. Any order of tokens that all tasks share gives the same
     matches, so words that share a counter only make the filters a little weaker.
     """
-    counters = 1 << counter_bits
+    counters, stripes = 1 << counter_bits, shuffle_width(texts.sparkSession)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.int64)
         for batch in batch_portions(batches):
             np.add.at(counts, _counter(Words(batch["text"]).hashes(), counters), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"counter": used.astype(np.int32), "n": counts[used]})
-
-    level = F.least(F.floor(5 * F.log2(F.sum("n"))), F.lit(255)).cast("smallint").alias("level")
-    levels = texts.select("text").mapInArrow(count_words, "counter int, n bigint").groupBy("counter").agg(level)
-    levels, table = levels.toArrow(), np.zeros(counters, np.uint8)
-    table[levels["counter"].to_numpy()] = levels["level"].to_numpy()
-    return table
+        for number, stripe in enumerate(np.array_split(counts, stripes)):
+            yield pa.record_batch({"stripe": [number], "counts": [stripe.tobytes()]})
+
+    def grade_stripe(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum(np.frombuffer(counts.as_buffer(), np.int64) for batch in batches for counts in batch["counts"])
+        yield pa.record_batch({"stripe": key, "levels": [(5 * np.log1p(totals)).astype(np.uint8).tobytes()]})
+
+    counted = texts.select("text").mapInArrow(count_words, "stripe bigint, counts binary")
+    graded = counted.groupBy("stripe").applyInArrow(grade_stripe, "stripe bigint, levels binary")
+    return np.frombuffer(b"".join(levels for _, levels in sorted(graded.collect())), np.uint8)
 
 
 def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
