@@ -19,7 +19,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def expand(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expand(starts: np.ndarray | int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every member of the ranges ``[start, start + size)``, the number of its range and the member."""
     owners = np.repeat(np.arange(len(sizes)), sizes)
     return owners, np.arange(len(owners)) + (starts - offsets_of(sizes)[:-1])[owners]
@@ -35,11 +35,22 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binary(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of the values between each pair of neighbouring offsets."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """One list for each pair of neighbouring offsets, holding the values of all lists between them."""
     return as_lists(lists.offsets.to_numpy()[offsets], lists.values)
 
 
+def to_list(texts: pa.Array | pa.ChunkedArray) -> list:
+    """Strings or bytes as Python objects, several times faster than by ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread each bit of unsigned 64-bit integers over all bits, one to one (the finaliser of SplitMix64)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

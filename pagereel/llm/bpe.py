@@ -9,12 +9,13 @@ positions never travel, so the commonest word costs the shuffle no more than the
 import base64
 import heapq
 import pickle
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -22,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pagereel.llm.arrays import run_starts, to_list
 from pagereel.llm.pieces import SPLIT_PATTERN, Layout, cut_pieces, id_lists, pack_ids
-from pagereel.llm.rows import row_without_text, unfold, whole_row
+from pagereel.llm.rows import row_without_text, unfold
 from pagereel.llm.words import raw_bytes
 from pagereel.session import shuffle_width
 
@@ -67,9 +69,10 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
 def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace each row's whole ``text`` by ``token_ids``: the ids of the matches of ``pattern``, one after another.
 
-    There are no special tokens. A null or empty text gives an empty list, and repeated rows each get a result.
-    ``doc_id`` only helps to spread copies over the blocks and may be null or shared. A column named
-    ``token_ids`` is replaced, and all others are kept. ``block_bytes`` bounds a task's memory.
+    There are no special tokens. ``packed_ids`` holds the same ids as little-endian unsigned 32-bit integers, the
+    form that trainers read. A null or empty text gives no ids, and repeated rows each get a result. ``doc_id``
+    only helps to spread copies over the blocks and may be null or shared. Columns that have the two names are
+    replaced, and all others are kept. ``block_bytes`` bounds a task's memory.
     """
     _check_vocabulary(ranks)
     spark = docs.sparkSession
@@ -78,10 +81,11 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     blocks = max((text_bytes or 0) // block_bytes + 1, spark.sparkContext.defaultParallelism)
 
     def ask(block: pa.Table) -> pa.Table:
-        by_owner = defaultdict(list)
-        for word in _explode(block, pattern)[1].distinct.sort().to_pylist():
-            by_owner[xxhash.xxh3_64_intdigest(word) % owners].append(word)
-        return _messages(list(by_owner), [block["block"][0].as_py()] * len(by_owner), by_owner.values())
+        words = _explode(block, pattern)[1].distinct
+        order, owner = _by_owner(words, owners)
+        words, firsts = to_list(words.take(order)), np.flatnonzero(run_starts(owner))
+        questions = (words[start:stop] for start, stop in pairwise([*firsts, len(words)]))
+        return _messages(owner[firsts], [block["block"][0].as_py()] * len(firsts), questions)
 
     def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, by_rank = {}, vocabulary.value
@@ -92,15 +96,18 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
             return known[word]
 
         for batch in questions:
-            asked = map(_unpack, batch["content"].to_pylist())
-            answers = ((words, list(map(ids_of, words))) for words in asked)
+            answers = (list(map(ids_of, _unpack(content))) for content in to_list(batch["content"]))
             yield from _messages(batch["owner"], batch["block"], answers).to_batches()
 
     def reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids_of = {word: ids for content in answers["content"].to_pylist() for word, ids in zip(*_unpack(content))}
         pieces, words = _explode(block, pattern)
-        word_ids = id_lists([ids_of[word] for word in words.distinct.to_pylist()])
-        return pa.table({"row": block["row"], "token_ids": pieces.assemble(words.assemble(word_ids))})
+        # The answers come in the order of the questions, which joins them to the words without naming these again.
+        contents = to_list(answers.sort_by("owner")["content"])
+        answered = id_lists([ids for content in contents for ids in _unpack(content)])
+        if len(answered) != len(words.distinct):
+            raise RuntimeError("The documents changed while they were encoded; store or checkpoint them first.")
+        token_ids = pieces.assemble(words.assemble(answered.take(np.argsort(_by_owner(words.distinct, owners)[0]))))
+        return pa.table({"row": block["row"], "token_ids": token_ids, "packed_ids": _packed(token_ids)})
 
     blocked = docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
@@ -109,9 +116,9 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     )
     message = "owner bigint, block bigint, content binary"
     answers = blocked.groupBy("block").applyInArrow(ask, message).groupBy("owner").applyInArrow(answer, message)
-    schema = T.StructType([blocked.schema["row"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
+    schema = T.StructType([blocked.schema["row"], *T.StructType.fromDDL("token_ids array<int>, packed_ids binary")])
     encoded = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reassemble, schema)
-    return unfold(encoded, token_ids=F.col("token_ids")).drop("text")
+    return unfold(encoded, token_ids=F.col("token_ids"), packed_ids=F.col("packed_ids")).drop("text")
 
 
 def _check_vocabulary(ranks: Ranks) -> None:
@@ -137,13 +144,27 @@ def _explode(block: pa.Table, pattern: str) -> tuple[Layout, Layout]:
 
     Only the usual pattern is known to allow cuts; under any other, a piece is a whole text.
     """
-    decompressor = zstandard.ZstdDecompressor()
-    texts = pa.array(map(decompressor.decompress, block["text"].to_pylist()), pa.large_binary()).view(pa.large_string())
+    contents = map(zstandard.ZstdDecompressor().decompress, to_list(block["text"]))
+    texts, splitter = pa.array(contents, pa.large_binary()).view(pa.large_string()), regex.compile(pattern)
     pieces = cut_pieces(texts) if pattern == SPLIT_PATTERN else Layout.of(texts, np.arange(len(texts) + 1))
-    words = pa.array(map(regex.compile(pattern).findall, pieces.distinct.to_pylist()), pa.list_(pa.string()))
+    split = (lambda text: [match[0] for match in splitter.finditer(text)]) if splitter.groups else splitter.findall
+    words = pa.array(map(split, to_list(pieces.distinct)), pa.list_(pa.string()))
     return pieces, Layout.of(words.flatten().cast(pa.binary()), words.offsets.to_numpy())
 
 
+def _by_owner(words: pa.Array, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of distinct words by owner and spelling, and their owners in that order."""
+    by_spelling = pc.sort_indices(words).to_numpy()
+    owner = np.fromiter(map(xxhash.xxh32_intdigest, to_list(words)), np.int64, len(words)) % owners
+    order = by_spelling[np.argsort(owner[by_spelling], kind="stable")]
+    return order, owner[order]
+
+
+def _packed(ids: pa.ListArray) -> pa.Array:
+    offsets, values = 4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _messages(owners: Sequence[int], blocks: Sequence[int], contents: Iterable[object]) -> pa.Table:
     """One compressed row for all that passes between an owner and a block."""
     compressor = zstandard.ZstdCompressor()
@@ -156,19 +177,20 @@ def _unpack(content: bytes) -> object:
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add ``decoded``, the bytes that each row's ``token_ids`` stand for, by a join with the table of tokens.
+    """Replace each row's ``token_ids`` by ``decoded``, the bytes that they stand for, by a join with the tokens.
 
     A null or empty list gives no bytes, and neither does a null or unknown id. A column named ``decoded`` is
-    replaced, and all others are kept. The table is broadcast, so a row's tokens stay together and in order, and
-    are put together again without a shuffle.
+    replaced, and all others are kept. The table of tokens is broadcast, so a row's tokens stay together and in
+    order, and are put together again without a shuffle.
     """
     _check_vocabulary(ranks)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
-    tokens = encoded.select(whole_row()).select("row", F.posexplode_outer("row.token_ids").alias("position", "id"))
+    rows = encoded.select(F.struct("*").withField("token_ids", F.lit(0)).alias("row"), "token_ids")
+    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "id"))
     # The first token of each row carries the row.
     tokens = tokens.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "id")
     spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").select("row", "bytes")
-    return unfold(spelled.mapInArrow(_join_bytes, spelled.schema), decoded=F.col("bytes"))
+    return unfold(spelled.mapInArrow(_join_bytes, spelled.schema), decoded=F.col("bytes")).drop("token_ids")
 
 
 def _join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,7 @@
 Where an operator's output is as large as the corpus, its query reports counts and digests of it.
 """
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagereel.llm import bpe, language, lines, mixing, neighbours, simhash, substrings, token_files, top_k, urls
@@ -84,22 +81,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     decoded = bpe.decode(bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), ranks), ranks)
     return decoded.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _ids_sha256(F.col("token_ids")).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def _ids_sha256(token_ids: Column) -> Column:
-    """The SHA-256 of a list of ids, written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists], pa.string())
-
-    return digest(token_ids)
-
-
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the held-out quarter of them."""
     docs = _read(spark, data_dir, "documents")
