@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagereel.operators.joins import broadcast_if_small
-from pagereel.scratch import materialize
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 16_384
@@ -73,24 +72,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column], groups: Sequence[str]
     """
     slicing = Slicing(rows, [*map(F.col, groups), *order])
     sliced = slicing.with_slice(rows)
-    placed = slicing.distribute(_with_offsets(sliced, groups))
+    group = Window.partitionBy(*groups or [F.lit(0)])
+    offsets = (
+        sliced.groupBy(*groups, "slice")
+        .count()
+        .select(
+            *groups,
+            "slice",
+            (F.sum("count").over(group.orderBy("slice")) - F.col("count")).alias("_before"),
+            F.sum("count").over(group).alias("total"),
+        )
+    )
+    placed = slicing.distribute(sliced.join(broadcast_if_small(offsets), [*groups, "slice"], "left"))
     within = F.row_number().over(Window.partitionBy("slice", *groups).orderBy(*order))
     return placed.select(*rows.columns, (F.col("_before") + within).alias("position"), "total")
-
-
-def number_as_found(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Like ``number_rows``, in whatever order the rows come. They are computed once and not shuffled."""
-    grouped = rows.sortWithinPartitions(*groups) if groups else rows
-    sliced = materialize(grouped.withColumns({"slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    placed = _with_offsets(sliced, groups, F.min("_id").alias("_first"))
-    position = F.col("_before") + F.col("_id") - F.col("_first") + 1
-    return placed.select(*rows.columns, position.alias("position"), "total")
-
-
-def _with_offsets(sliced: DataFrame, groups: Sequence[str], *summaries: Column) -> DataFrame:
-    """Add how many rows the group has ``_before`` this slice and in ``total``, and any summaries of the slice."""
-    group = Window.partitionBy(*groups or [F.lit(0)])
-    sizes = sliced.groupBy(*groups, "slice").agg(F.count("*").alias("_rows"), *summaries)
-    before, total = F.sum("_rows").over(group.orderBy("slice")) - F.col("_rows"), F.sum("_rows").over(group)
-    offsets = broadcast_if_small(sizes.withColumns({"_before": before, "total": total}))
-    return sliced.join(offsets, [*groups, "slice"], "left")

@@ -20,6 +20,7 @@ from pagereel.functions.page_files import kind_folder, page_file_name, stamp_tex
 from pagereel.operators.paging import page_document, paginate
 from pagereel.operators.search import Search, popularity_order
 from pagereel.schemas import TV_FIELD_NAMES
+from pagereel.scratch import materialize
 from pagereel.sinks.files import hand_over, writing_files
 from pagereel.sinks.parquet import read_stored
 from pagereel.sources.service import CatalogService, fetch_pages
@@ -132,8 +133,8 @@ def _table_pages(catalog: DataFrame, run_times: Sequence[datetime], search: Sear
     runs = F.array(*[F.struct(F.lit(at.date()).alias("day"), F.lit(stamp_text(at)).alias("stamp")) for at in run_times])
     dated = F.col(search.date_column).try_cast("date")
     listing_runs = F.filter(runs, lambda run: F.datediff(run["day"], dated).between(0, search.delay_days))
-    titles = search.matches(catalog, min(run_times).date(), max(run_times).date())
-    pages = paginate(titles.withColumn("stamp", F.explode(listing_runs["stamp"])), groups=["stamp"])
+    titles = materialize(search.matches(catalog, min(run_times).date(), max(run_times).date()))
+    pages = paginate(titles.withColumn("stamp", F.explode(listing_runs["stamp"])), [F.col("id")], ["stamp"])
     return pages.select("stamp", "page", page_document().alias("body"))
 
 
