@@ -8,9 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from pagereel.llm.arrays import to_list
 from pagereel.llm.pieces import cut_pieces, id_lists, pack_ids
 
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 256 << 20
 _BYTES_PER_ENTRY = 150
 _TEXTS_PER_CALL = 4_096
 
@@ -48,7 +49,7 @@ class BatchTokenizer:
         if not self._by_pieces:
             return id_lists(self._ask_library(texts.to_pylist()))
         pieces = cut_pieces(texts)
-        ids = pieces.assemble(id_lists(self._recall(pieces.distinct.to_pylist())))
+        ids = pieces.assemble(id_lists(self._recall(to_list(pieces.distinct))))
         if not self._added_tokens:
             return ids
         any_added = "|".join(rf"\Q{token}\E" for token in self._added_tokens)
@@ -62,12 +63,12 @@ class BatchTokenizer:
     def _recall(self, pieces: list[str]) -> list[bytes]:
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [piece for piece in pieces if piece not in known]
-        ids = self._ask_library(new)
-        known.update(zip(new, ids))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, ids))
-        return [known[piece] for piece in pieces]
+        ids = list(map(self._known.get, pieces))
+        new = [place for place, known in enumerate(ids) if known is None]
+        for place, encoded in zip(new, self._ask_library([pieces[place] for place in new])):
+            ids[place] = self._known[pieces[place]] = encoded
+            self._known_bytes += _BYTES_PER_ENTRY + len(pieces[place]) + len(encoded)
+        return ids
 
     def _ask_library(self, texts: list[str]) -> list[bytes]:
         # A task has one core, but the library would start a thread for each core of the machine.
