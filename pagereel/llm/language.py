@@ -38,8 +38,8 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, ngrams: HashedNgrams = NGRAMS, smoothing: float = 0.1) -> LanguageModel:
     """Count the n-grams of every whole ``text`` by ``lang``. Rows with a null in either teach nothing.
 
-    Repeated rows count each time. Only languages x features sums reach the driver; if these would exceed
-    ``MAX_MODEL_BYTES``, the model is refused before any text is read.
+    Repeated rows count each time. Only a sum per language and feature is collected; if these would exceed
+    ``MAX_MODEL_BYTES``, the model is refused before any n-gram is counted.
     """
     examples = labelled.select("lang", F.make_valid_utf8("text").alias("text")).dropna()
     most_languages = MAX_MODEL_BYTES // (8 * ngrams.width)

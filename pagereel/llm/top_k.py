@@ -1,7 +1,7 @@
 """Exact top-k search on integer vectors by distributed histogram selection.
 
-Every round scores all pairs anew and keeps only counts: for each query, a histogram of the range that holds
-its kth score. The bin with that score is the next round's range, until the bins are single values. A last
+Every pass scores all pairs anew and keeps only counts: for each query, a histogram of the range that holds
+its kth score. The bin with that score is the next pass's range, until the bins are single values. A last
 pass returns the scores from that value up. No score matrix is ever sorted, stored or shuffled.
 """
 
