@@ -60,13 +60,13 @@ def _with_copies(docs: DataFrame, weights: Weights, share: float, max_repeats: f
     cells = cells.select(*_CELL, _docs_before(["origin", "size"], "salt").alias("equal"))
 
     in_cell = F.row_number().over(Window.partitionBy(*_CELL).orderBy("draw", *KEY))
-    placed = sized.join(cells.join(strata, ["origin", "size"]), _CELL, "left")
-    placed = placed.withColumn("position", F.col("smaller") + F.col("equal") + in_cell)
+    placed = sized.join(cells.join(strata, ["origin", "size"]), _CELL, "left").withColumn("in_cell", in_cell)
+    position = F.col("smaller") + F.col("equal") + F.col("in_cell")
 
     # Decimals keep the sums exact, so that a whole number of expected copies is never rounded up.
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast("decimal(17, 12)")
     offset = _uniform(seed, "origin").cast("decimal(13, 12)")
-    after, before = (F.floor((F.col("position") - back) * expected + offset) for back in (0, 1))
+    after, before = (F.floor((position - back) * expected + offset) for back in (0, 1))
     return placed.withColumn("copies", (after - before).cast("int"))
 
 
