@@ -59,7 +59,8 @@ def grid(shards: Packs, queries: Packs) -> DataFrame:
     number, width = F.col("number"), F.lit(queries.count)
 
     def in_cells(packs: Packs, cells: Column, name: str) -> DataFrame:
-        return packs.rows.select(F.explode(cells).alias("cell"), F.col("pack").alias(name)).repartition(tasks, "cell")
+        copies = packs.rows.select(F.explode(cells.cast("array<int>")).alias("cell"), F.col("pack").alias(name))
+        return copies.repartitionById(tasks, "cell")
 
     rows = in_cells(shards, F.sequence(number * width, (number + 1) * width - 1), "shard")
     columns = in_cells(queries, F.sequence(number, F.lit(shards.count * queries.count - 1), width), "queries")
