@@ -22,8 +22,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from pagereel.llm.arrays import run_starts, to_list
+from pagereel.llm.arrays import as_binary, offsets_of, portions, run_starts, to_list
 from pagereel.llm.pieces import SPLIT_PATTERN, Layout, cut_pieces, id_lists, pack_ids
 from pagereel.llm.rows import row_without_text, unfold
 from pagereel.llm.words import raw_bytes
@@ -33,6 +34,7 @@ Ranks = Mapping[bytes, int]
 
 BLOCK_BYTES = 8 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
+_IDS_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -69,16 +71,22 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
 def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Replace each row's whole ``text`` by ``token_ids``: the ids of the matches of ``pattern``, one after another.
 
-    There are no special tokens. ``packed_ids`` holds the same ids as little-endian unsigned 32-bit integers, the
-    form that trainers read. A null or empty text gives no ids, and repeated rows each get a result. ``doc_id``
-    only helps to spread copies over the blocks and may be null or shared. Columns that have the two names are
-    replaced, and all others are kept. ``block_bytes`` bounds a task's memory.
+    There are no special tokens. A null or empty text gives an empty list, and repeated rows each get a result.
+    ``doc_id`` only helps to spread copies over the blocks and may be null or shared. A column named
+    ``token_ids`` is replaced, and all others are kept. ``block_bytes`` bounds a task's memory, except that rows
+    which agree in both id and text stay in one block.
     """
     _check_vocabulary(ranks)
     spark = docs.sparkSession
     vocabulary, owners = spark.sparkContext.broadcast(dict(ranks)), shuffle_width(spark)
     (text_bytes,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
     blocks = max((text_bytes or 0) // block_bytes + 1, spark.sparkContext.defaultParallelism)
+    blocked = docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
+        row_without_text(),
+        _compressed(F.make_valid_utf8("text")).alias("text"),
+    )
+    schema = T.StructType([blocked.schema["row"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
 
     def ask(block: pa.Table) -> pa.Table:
         words = _explode(block, pattern)[1].distinct
@@ -107,18 +115,12 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
         if len(answered) != len(words.distinct):
             raise RuntimeError("The documents changed while they were encoded; store or checkpoint them first.")
         token_ids = pieces.assemble(words.assemble(answered.take(np.argsort(_by_owner(words.distinct, owners)[0]))))
-        return pa.table({"row": block["row"], "token_ids": token_ids, "packed_ids": _packed(token_ids)})
+        return pa.table({"row": block["row"], "token_ids": token_ids}).cast(to_arrow_schema(schema))
 
-    blocked = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-        row_without_text(),
-        _compressed(F.make_valid_utf8("text")).alias("text"),
-    )
     message = "owner bigint, block bigint, content binary"
     answers = blocked.groupBy("block").applyInArrow(ask, message).groupBy("owner").applyInArrow(answer, message)
-    schema = T.StructType([blocked.schema["row"], *T.StructType.fromDDL("token_ids array<int>, packed_ids binary")])
     encoded = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reassemble, schema)
-    return unfold(encoded, token_ids=F.col("token_ids"), packed_ids=F.col("packed_ids")).drop("text")
+    return unfold(encoded, token_ids=F.col("token_ids")).drop("text")
 
 
 def _check_vocabulary(ranks: Ranks) -> None:
@@ -160,11 +162,6 @@ def _by_owner(words: pa.Array, owners: int) -> tuple[np.ndarray, np.ndarray]:
     return order, owner[order]
 
 
-def _packed(ids: pa.ListArray) -> pa.Array:
-    offsets, values = 4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
-    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def _messages(owners: Sequence[int], blocks: Sequence[int], contents: Iterable[object]) -> pa.Table:
     """One compressed row for all that passes between an owner and a block."""
     compressor = zstandard.ZstdCompressor()
@@ -177,34 +174,23 @@ def _unpack(content: bytes) -> object:
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
-    """Replace each row's ``token_ids`` by ``decoded``, the bytes that they stand for, by a join with the tokens.
+    """Add ``decoded``, the bytes that each row's ``token_ids`` stand for, by a join with the token-byte table.
 
-    A null or empty list gives no bytes, and neither does a null or unknown id. A column named ``decoded`` is
-    replaced, and all others are kept. The table of tokens is broadcast, so a row's tokens stay together and in
-    order, and are put together again without a shuffle.
+    The table is broadcast and hash-joined to the ids of a whole Arrow batch, which keeps a row's tokens together
+    and in order and so needs no shuffle. A null or empty list gives no bytes, and neither does a null or unknown
+    id. A column named ``decoded`` is replaced, and all others are kept.
     """
     _check_vocabulary(ranks)
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
-    rows = encoded.select(F.struct("*").withField("token_ids", F.lit(0)).alias("row"), "token_ids")
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "id"))
-    # The first token of each row carries the row.
-    tokens = tokens.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "id")
-    spelled = tokens.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").select("row", "bytes")
-    return unfold(spelled.mapInArrow(_join_bytes, spelled.schema), decoded=F.col("bytes")).drop("token_ids")
-
-
-def _join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``row`` with the ``bytes`` of all tokens up to the next row, which may come in a later batch."""
-    open_row, open_bytes = [], bytearray()
-    for batch in batches:
-        data, offsets = raw_bytes(batch["bytes"])
-        firsts = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        head, *parts = (part.tobytes() for part in np.split(data, offsets[firsts]))
-        open_bytes += head
-        if parts:
-            rows = pa.concat_arrays([*open_row, batch["row"].take(firsts)])
-            contents = [bytes(open_bytes)] * len(open_row) + parts
-            yield pa.record_batch({"row": rows[:-1], "bytes": pa.array(contents[:-1], pa.binary())})
-            open_row, open_bytes = [rows[-1:]], bytearray(contents[-1])
-    if open_row:
-        yield pa.record_batch({"row": open_row[0], "bytes": pa.array([bytes(open_bytes)], pa.binary())})
+    tokens = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks), pa.binary())})
+    table = encoded.sparkSession.sparkContext.broadcast(tokens)
+
+    @F.arrow_udf("binary")
+    def join_tokens(lists: pa.Array) -> pa.Array:
+        sizes, decoded = lists.value_lengths().fill_null(0).to_numpy(), []
+        for part in portions(sizes, _IDS_AT_ONCE):
+            matches = pc.index_in(lists[part].flatten(), table.value["id"])
+            data, token_offsets = raw_bytes(table.value["bytes"].take(matches))
+            decoded.append(as_binary(token_offsets[offsets_of(sizes[part])], data))
+        return pa.concat_arrays(decoded)
+
+    return encoded.withColumn("decoded", join_tokens("token_ids"))
