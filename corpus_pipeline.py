@@ -1,9 +1,14 @@
 """From raw documents to the token ids of a deduplicated, weighted training mix.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names. A stage reads whole texts, takes nulls in
+any column, breaks ties by ``doc_id`` and gives no rows for no documents. To run them all:
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,32 +21,44 @@ from pagereel.llm.queries import RANKS, SOURCE_WEIGHTS
 from pagereel.llm.rows import read_spread, row_without_text, unfold
 from pagereel.llm.simhash import drop_near_duplicates
 from pagereel.scratch import work_folder
+from pagereel.session import build_session
 from pagereel.sources.tables import table_path
+from pagereel.storage import AnyPath, Location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own ``lang``, and keep those that are clearly in one of them.
 
-    Texts that are null or have no letter go. A document without a label is judged like any other, but if none
-    has a label, no language is known and none stays.
+    Texts that are null or have no letter go, and repeated rows are each judged. So is a document without a label,
+    but if none has one, there is nothing to judge by and all stay.
     """
-    return keep_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that nearly repeat an earlier one, update ``n_chars``, and drop documents that lose every line."""
+    """Cut lines that nearly repeat an earlier one, update ``n_chars``, and drop documents that lose every line.
+
+    Null and blank texts have no line to lose and stay. Rows that agree in ``doc_id`` and ``text`` fare alike.
+    """
     cut = remove_similar_lines(docs.select(row_without_text(), "doc_id", "text"))
     left = cut.where((F.col("n_removed") < F.col("n_lines")) | (F.col("n_lines") == 0))
     return unfold(left, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHash near-duplicates; of repeated rows, one."""
+    """Keep the first document of each group of SimHash near-duplicates; of repeated rows, one.
+
+    Null and blank texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document zero to three times, so that the sources, a null one included, meet their weights."""
+    """Repeat each document zero to three times, so that the sources, a null one included, meet their weights.
+
+    Repeated rows are drawn one by one. Null and blank texts add no words but are drawn like any other.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, share=1.0, max_repeats=3)
 
 
@@ -70,10 +87,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each written as Parquet under the scratch root and read back."""
-    folder, path = work_folder(spark, "corpus"), table_path(sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: AnyPath | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the last one's result.
+
+    Each result is written as Parquet to a new folder in ``output``, which by default lies under the scratch
+    root, and read back. The file ``{stage}.done`` then names that folder, so a stopped run can be started again
+    with the same ``output`` and goes on after its last finished stage.
+    """
+    home, path = Location(output) if output else work_folder(spark, "corpus"), table_path(sf_dir, "documents")
     for name, stage in STAGES:
-        docs, path = read_spread(spark, path), str(folder / name)
-        stage(spark, docs, sf_dir).write.parquet(path)
+        receipt = home / f"{name}.done"
+        if not receipt.exists():
+            attempt = home.new_folder(name)
+            stage(spark, read_spread(spark, path), sf_dir).write.mode("append").parquet(str(attempt))
+            receipt.write_bytes(attempt.name.encode())
+        path = str(home / receipt.read_bytes().decode())
     return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir, args.output)
