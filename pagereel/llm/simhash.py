@@ -88,8 +88,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, nodes_
         links = link_fingerprints(distinct.select("fingerprint"), max_distance, store, nodes_per_forest)
         components = connected_components(links).toDF("fingerprint", "component")
 
-    leaders = components.join(distinct, "fingerprint").groupBy("component").agg(F.min("first").alias("leader"))
-    linked = components.join(materialize(leaders), "component")
+    by_component = components.join(distinct, "fingerprint").groupBy("component")
+    leaders = by_component.agg(F.min("first").alias("leader"), F.count("*").alias("members"))
+    linked = join_groups(components, leaders, ["component"], size="members", spread_by="fingerprint")
     groups = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", "copies", F.coalesce("leader", "first").alias("leader")
     )
