@@ -8,28 +8,39 @@ none of which loses a match:
 - length: their sizes are close enough.
 - position: enough tokens follow a shared one in both.
 - bitmap: few enough bits differ, where each token flips one bit (Sandes, Teodoro and Melo, 2020).
+
+A set is *posted* to a *cell* for each of its prefix tokens, and meets the other sets there. Postings far outnumber
+sets, so those that go to the same task cross the shuffle packed into one row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagereel.llm.arrays import as_lists, expand, offsets_of, portions, run_starts
-from pagereel.operators.joins import broadcast_if_small
+from pagereel.llm.arrays import as_binary, as_lists, expand, offsets_of, portions, run_starts, scramble
+from pagereel.llm.words import raw_bytes
 
 SET_SCHEMA = "size bigint, prefix array<bigint>, bits_low bigint, bits_high bigint"
 SETS_PER_CELL = 1_024
+POSTINGS_PER_TASK = 400_000
+MAX_SALTED_TOKENS = 1_000_000
 _SAMPLES_PER_CELL = 32
 _OVERLAP_PER_EXTRA_TOKEN = 48
 _PAIRS_AT_ONCE = 1 << 18
 # Unrelated bitmaps differ in about 64 bits, so a distance near that says nothing about which match is likely.
 _TELLING_DISTANCE = 40
 
+_POSTING = np.dtype(
+    [(name, "<i8") for name in ("cell", "id", "bits_low", "bits_high")]
+    + [("size", "<i4"), ("position", "<i4"), ("salted", "?"), ("probe", "?")]
+)
 _Postings = dict[str, np.ndarray]
 
 
@@ -85,28 +96,59 @@ def describe_sets(tokens: np.ndarray, offsets: np.ndarray, jaccard: Jaccard) ->
     }
 
 
+class _Crowding:
+    """The number of ``postings`` of some sets, and how many salts each of their tokens needs.
+
+    The salts are estimated from a sample and kept for the most crowded tokens only. They affect just the balance.
+    """
+
+    def __init__(self, sets: DataFrame, sets_per_cell: int):
+        stride = max(sets_per_cell // _SAMPLES_PER_CELL, 1)
+        sample = sets.where(F.xxhash64("id") % stride == 0).select(F.explode("prefix").alias("token"))
+        salts = sample.groupBy("token").agg(F.ceil(F.count("*") * stride / sets_per_cell).alias("salts"))
+        crowded = salts.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(MAX_SALTED_TOKENS).toArrow()
+        self._table = sets.sparkSession.sparkContext.broadcast(crowded)
+        self.postings = sets.agg(F.sum(F.size("prefix"))).first()[0] or 0
+
+    @property
+    def tokens(self) -> np.ndarray:
+        return self._table.value["token"].to_numpy()
+
+    def salts(self, tokens: np.ndarray) -> np.ndarray:
+        table = self._table.value
+        return table["salts"].take(pc.index_in(tokens, table["token"])).fill_null(1).to_numpy()
+
+    def own_salts(self, postings: np.ndarray) -> np.ndarray:
+        """For postings whose cell is still their token."""
+        return scramble(postings["id"].view(np.uint64)).view(np.int64) % self.salts(postings["cell"])
+
+
 def likeliest_partners(sets: DataFrame, jaccard: Jaccard, sets_per_cell: int = SETS_PER_CELL) -> DataFrame:
     """The ``id`` of every set that may be part of a match, with the earlier ``partner`` to try first, or null.
 
-    A crowded token's sets are dealt into cells and meet only within these. That settles a large group of
+    A crowded token's sets are dealt into several cells and meet only within these. That settles a large group of
     near copies at a cost in proportion to its size; ``all_candidates`` then covers what is left.
     """
+    crowding = _Crowding(sets, sets_per_cell)
+
+    def place(postings: np.ndarray) -> Iterator[np.ndarray]:
+        postings["salted"] = crowding.salts(postings["cell"]) > 1
+        yield _salted(postings, crowding.own_salts(postings))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in _whole_cells(batches):
-            involved = postings["salted"].copy()
-            partner, distance = np.zeros_like(postings["id"]), np.full_like(postings["id"], _TELLING_DISTANCE)
-            for later, earlier, differing in _filter_pairs(postings, postings, jaccard):
-                involved[later] = involved[earlier] = True
-                np.minimum.at(distance, later, differing)
-                nearest = differing == distance[later]
-                partner[later[nearest]] = postings["id"][earlier[nearest]]
-            partner = pa.array(partner, mask=distance == _TELLING_DISTANCE)
-            yield pa.record_batch({"id": postings["id"], "partner": partner, "distance": distance}).filter(involved)
-
-    postings = _postings(sets).join(_salts(sets, sets_per_cell), "token", "left")
-    cells = _into_cells(postings, F.xxhash64("token", _own_salt("salts")), F.isnotnull("salts").alias("salted"))
-    proposals = cells.mapInArrow(propose, "id bigint, partner bigint, distance bigint")
+        postings = _unpack(batches)
+        involved = postings["salted"] > 0
+        partner, distance = np.zeros_like(postings["id"]), np.full_like(postings["id"], _TELLING_DISTANCE)
+        for later, earlier, differing in _filter_pairs(postings, postings, jaccard):
+            involved[later] = involved[earlier] = True
+            np.minimum.at(distance, later, differing)
+            nearest = differing == distance[later]
+            partner[later[nearest]] = postings["id"][earlier[nearest]]
+        partner = pa.array(partner, mask=distance == _TELLING_DISTANCE)
+        yield pa.record_batch({"id": postings["id"], "partner": partner, "distance": distance}).filter(involved)
+
+    posted = _post(sets, place, crowding.postings)
+    proposals = posted.groupBy("task").applyInArrow(propose, "id bigint, partner bigint, distance bigint")
     return proposals.groupBy("id").agg(F.min_by("partner", "distance").alias("partner"))
 
 
@@ -117,72 +159,64 @@ def all_candidates(
 
     A crowded token's probes and sets are both salted, and each salt of one side meets each of the other.
     """
+    of_probes, of_sets = _Crowding(probes, sets_per_cell), _Crowding(sets, sets_per_cell)
+
+    def place(postings: np.ndarray, is_probe: bool) -> Iterator[np.ndarray]:
+        postings["probe"] = is_probe
+        this_side, other_side = (of_probes, of_sets) if is_probe else (of_sets, of_probes)
+        own, copies = this_side.own_salts(postings), other_side.salts(postings["cell"])
+        for part in portions(copies, POSTINGS_PER_TASK):
+            rows, other = expand(0, copies[part])
+            probe_salt, set_salt = (own[part][rows], other) if is_probe else (other, own[part][rows])
+            yield _salted(postings[part][rows], probe_salt << 32 | set_salt)
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in _whole_cells(batches):
-            asking, listed = (_select(postings, postings["probe"] == side) for side in (True, False))
-            for later, earlier, _ in _filter_pairs(asking, listed, jaccard):
-                extra = jaccard.extra_tokens(np.minimum(asking["size"][later], listed["size"][earlier]))
-                yield pa.record_batch({"id": asking["id"][later], "partner": listed["id"][earlier], "extra": extra})
-
-    def salt_range(salts: str, is_own_side: Column) -> Column:
-        every_salt = F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1)
-        return F.explode(F.when(is_own_side, F.array(_own_salt(salts))).otherwise(every_salt))
-
-    postings = (
-        _postings(probes)
-        .withColumn("probe", F.lit(True))
-        .union(_postings(sets).withColumn("probe", F.lit(False)))
-        .join(_salts(probes, sets_per_cell).toDF("token", "probe_salts"), "token", "left")
-        .join(_salts(sets, sets_per_cell).toDF("token", "set_salts"), "token", "left")
-        .withColumn("probe_salt", salt_range("probe_salts", F.col("probe")))
-        .withColumn("set_salt", salt_range("set_salts", ~F.col("probe")))
-    )
-    cells = _into_cells(postings, F.xxhash64("token", "probe_salt", "set_salt"), F.col("probe"))
-    shared_tokens = cells.mapInArrow(pair_up, "id bigint, partner bigint, extra bigint")
+        postings = _unpack(batches)
+        asking, listed = (_select(postings, postings["probe"] == side) for side in (True, False))
+        for later, earlier, _ in _filter_pairs(asking, listed, jaccard):
+            extra = jaccard.extra_tokens(np.minimum(asking["size"][later], listed["size"][earlier]))
+            yield pa.record_batch({"id": asking["id"][later], "partner": listed["id"][earlier], "extra": extra})
+
+    crowded_cells = int(of_probes.salts(of_sets.tokens) @ of_sets.salts(of_sets.tokens))
+    total = of_probes.postings + of_sets.postings + 2 * sets_per_cell * crowded_cells
+    posted = _post(probes, partial(place, is_probe=True), total)
+    posted = posted.union(_post(sets, partial(place, is_probe=False), total))
+    shared_tokens = posted.groupBy("task").applyInArrow(pair_up, "id bigint, partner bigint, extra bigint")
     pairs = shared_tokens.groupBy("id", "partner", "extra").count()
     return pairs.where(F.col("count") > F.col("extra")).select("id", "partner")
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    return sets.select("id", "size", "bits_low", "bits_high", F.posexplode("prefix").alias("position", "token"))
-
-
-def _salts(sets: DataFrame, sets_per_cell: int) -> DataFrame:
-    """The number of ``salts`` for each ``token`` in too many prefixes. It is an estimate and affects balance only."""
-    stride = max(sets_per_cell // _SAMPLES_PER_CELL, 1)
-    tokens = sets.where(F.xxhash64("id", F.lit("sample")) % stride == 0).select(F.explode("prefix").alias("token"))
-    salts = tokens.groupBy("token").agg(F.ceil(F.count("*") * stride / sets_per_cell).alias("salts"))
-    return broadcast_if_small(salts.where(F.col("salts") > 1))
-
-
-def _own_salt(salts: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.coalesce(salts, F.lit(1)))
+def _salted(postings: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    postings["cell"] = scramble(postings["cell"].view(np.uint64) + scramble(salts.view(np.uint64))).view(np.int64)
+    return postings
 
 
-def _into_cells(postings: DataFrame, cell: Column, flag: Column) -> DataFrame:
-    narrow = postings.select(cell.alias("cell"), "id", "size", "position", "bits_low", "bits_high", flag)
-    return narrow.repartition("cell").sortWithinPartitions("cell")
+def _post(sets: DataFrame, place: Callable[[np.ndarray], Iterator[np.ndarray]], total: int) -> DataFrame:
+    """Rows of a ``task`` and packed ``postings``. ``place`` turns tokens into cells, for ``total`` in all."""
+    tasks = max(total // POSTINGS_PER_TASK + 1, sets.sparkSession.sparkContext.defaultParallelism)
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, positions = expand(0, batch["prefix"].value_lengths().to_numpy())
+            postings = np.zeros(len(owners), _POSTING)
+            postings["cell"], postings["position"] = batch["prefix"].flatten().to_numpy(), positions
+            for name in ("id", "size", "bits_low", "bits_high"):
+                postings[name] = batch[name].to_numpy()[owners]
+            for placed in place(postings):
+                order = np.argsort(task := placed["cell"] % tasks)
+                firsts = np.flatnonzero(run_starts(task[order]))
+                packed = as_binary(np.append(firsts, len(order)), placed.take(order))
+                yield pa.record_batch({"task": task[order[firsts]], "postings": packed})
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[_Postings]:
-    """Postings that arrive sorted by cell, in portions that split no cell and are sorted by cell and size."""
+    return sets.select("id", "size", "prefix", "bits_low", "bits_high").mapInArrow(pack, "task bigint, postings binary")
 
-    def by_size(parts: list[pa.RecordBatch]) -> _Postings:
-        table = pa.Table.from_batches(parts)
-        postings = {name: table[name].to_numpy() for name in table.column_names}
-        postings["cell"] = np.cumsum(run_starts(postings["cell"])) << 32
-        return _select(postings, np.argsort(postings["cell"] + postings["size"], kind="stable"))
 
-    unfinished = []
-    for batch in batches:
-        cells = batch["cell"].to_numpy()
-        if last_cell_start := int(np.searchsorted(cells, cells[-1])):
-            yield by_size([*unfinished, batch[:last_cell_start]])
-            unfinished = []
-        unfinished.append(batch[last_cell_start:])
-    if unfinished:
-        yield by_size(unfinished)
+def _unpack(batches: Iterator[pa.RecordBatch]) -> _Postings:
+    """A task's postings, sorted by cell and size. The cells are renumbered so that their sum with the size ascends."""
+    packed = np.concatenate([raw_bytes(batch["postings"])[0] for batch in batches]).view(_POSTING)
+    packed["cell"] = pa.array(packed["cell"]).dictionary_encode().indices.to_numpy().astype(np.int64) << 32
+    packed = packed.take(np.argsort(packed["cell"] + packed["size"]))
+    return {name: packed[name].astype(np.int64) for name in _POSTING.names}
 
 
 def _select(postings: _Postings, rows: np.ndarray) -> _Postings:
