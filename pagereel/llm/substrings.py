@@ -7,7 +7,7 @@
 4. Each task builds its subtrees on the words themselves and reads the repeats off the deep internal nodes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagereel.llm.arrays import run_starts
 from pagereel.llm.rows import KEY, KEY_SCHEMA, document_key, unfold, whole_row
 from pagereel.llm.suffix_tree import Anchors, find_anchors, maximal_repeats
 from pagereel.llm.words import Words, batch_portions, text_portions, words_of
@@ -66,7 +67,7 @@ def _repeated_spans(texts: DataFrame, min_words: int, suffixes_per_group: int) -
         # A longer prefix than the seed would reach beyond some of an anchor's windows. So where a whole seed is
         # crowded, equal suffixes are settled at once, and each window of the distinct ones becomes a suffix of
         # its own, whose prefix may grow to the window's length.
-        sparse = _with_prefixes(suffixes, _doubling(1, seed_words), suffixes_per_prefix)
+        sparse = _with_prefixes(suffixes.drop("run"), _doubling(1, seed_words), suffixes_per_prefix)
         crowded = store(sparse.where("crowded"))
         first = F.min(F.struct(*KEY, "position")).alias("first")
         distinct = store(crowded.groupBy("before", "suffix").agg(first, F.count("*").alias("copies")))
@@ -75,50 +76,72 @@ def _repeated_spans(texts: DataFrame, min_words: int, suffixes_per_group: int) -
         dense = _with_prefixes(windows, _doubling(seed_words, min_words), suffixes_per_prefix)
 
         leaves = sparse.unionByName(dense).where(~F.col("crowded"))
-        leaves = leaves.select(F.pmod("prefix", F.lit(groups)).alias("group"), *suffixes.columns)
+        leaves = leaves.select(F.pmod("prefix", F.lit(groups)).alias("group"), *windows.columns)
         spans = leaves.groupBy("group").applyInArrow(
             lambda group: _read_repeats(group, min_words), f"{KEY_SCHEMA}, start bigint, stop bigint"
         )
-        # A prefix that is still crowded at a window's length is itself a deep internal node.
         copied = broadcast_if_small(distinct.where(F.col("copies") > 1).select("before", "suffix"))
-        known = crowded.join(copied, ["before", "suffix"], "left_semi").unionByName(dense.where("crowded"))
-        before, after = (F.size(words_of(F.col(side))) for side in ("before", "suffix"))
-        known = known.select(*KEY, F.col("position") - before, F.col("position") + after)
+        spans = (
+            spans.union(_whole_spans(suffixes.where(F.col("run") > 0), F.col("run")))
+            .union(_whole_spans(crowded.join(copied, ["before", "suffix"], "left_semi")))
+            # A prefix that is still crowded at a window's length is itself a deep internal node.
+            .union(_whole_spans(dense.where("crowded")))
+        )
         in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        return materialize(spans.union(known).groupBy(*KEY).agg(in_order.alias("spans")))
+        return materialize(spans.groupBy(*KEY).agg(in_order.alias("spans")))
+
+
+def _whole_spans(suffixes: DataFrame, further: Column | int = 0) -> DataFrame:
+    """Key, start and stop for suffixes all of whose windows are known to be repeated."""
+    before, after = (F.size(words_of(F.col(side))) for side in ("before", "suffix"))
+    return suffixes.select(*KEY, F.col("position") - before, F.col("position") + after + further)
 
 
 def _deep_suffixes(texts: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     """The suffixes at anchors whose seed is not unique.
 
     Each has its document's key, its ``position`` there, and the words of its windows joined by spaces:
-    ``before`` the anchor, and from it on as ``suffix``.
+    ``before`` the anchor, and from it on as ``suffix``. A periodic text has an equal suffix in every period.
+    Only the first of such a run is returned, and ``run`` tells how many words further on the last one lies.
     """
 
-    def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_portions(batches):
-            words = Words(batch["text"])
-            anchors = find_anchors(words, min_words, seed_words)
-            yield _located(batch, words, anchors).append_column("seed", pa.array(anchors.seed))
-
-    def spell_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_portions(batches):
-            words = Words(batch["text"])
-            anchors = find_anchors(words, min_words, seed_words)
-            text_starts = np.repeat(words.offsets[:-1], batch["unique"].value_lengths().fill_null(0).to_numpy())
-            shared = ~np.isin(anchors.word, text_starts + batch["unique"].flatten().to_numpy())
-            anchors = Anchors(*(column[shared] for column in anchors))
-            before = _spell(words, anchors.first_window, anchors.word)
-            suffix = _spell(words, anchors.word, anchors.last_window + min_words)
-            yield _located(batch, words, anchors).append_column("before", before).append_column("suffix", suffix)
+    def per_portion(step: Callable[[pa.RecordBatch, Words, Anchors], pa.RecordBatch]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batch_portions(batches):
+                words = Words(batch["text"])
+                yield step(batch, words, find_anchors(words, min_words, seed_words))
+
+        return run
 
     # Finding the unique seeds, rather than the shared ones, needs no join on a seed that may be everywhere.
-    seeds = texts.mapInArrow(list_seeds, f"{KEY_SCHEMA}, position bigint, seed bigint")
+    seeds = texts.mapInArrow(per_portion(_list_seeds), f"{KEY_SCHEMA}, position bigint, seed bigint")
     places = [F.min(name).alias(name) for name in (*KEY, "position")]
     unique = seeds.groupBy("seed").agg(F.count("*").alias("anchors"), *places).where(F.col("anchors") == 1)
     by_document = unique.repartition(*KEY).groupBy(*KEY).agg(F.collect_list("position").alias("unique"))
-    schema = f"{KEY_SCHEMA}, position bigint, before string, suffix string"
-    return texts.join(by_document, KEY, "left").mapInArrow(spell_others, schema)
+    schema = f"{KEY_SCHEMA}, position bigint, before string, suffix string, run bigint"
+    return texts.join(by_document, KEY, "left").mapInArrow(per_portion(_spell_shared), schema)
+
+
+def _list_seeds(batch: pa.RecordBatch, words: Words, anchors: Anchors) -> pa.RecordBatch:
+    return _located(batch, words, anchors).append_column("seed", pa.array(anchors.seed))
+
+
+def _spell_shared(batch: pa.RecordBatch, words: Words, anchors: Anchors) -> pa.RecordBatch:
+    """The suffixes at those anchors whose position is not listed as ``unique``, with each run cut to its first."""
+    text_starts = np.repeat(words.offsets[:-1], batch["unique"].value_lengths().fill_null(0).to_numpy())
+    shared = ~np.isin(anchors.word, text_starts + batch["unique"].flatten().to_numpy())
+    anchors = Anchors(*(column[shared] for column in anchors))
+    before = _spell(words, anchors.first_window, anchors.word)
+    suffix = _spell(words, anchors.word, anchors.stop)
+
+    adjoins = anchors.first_window[1:] == anchors.last_window[:-1] + 1
+    equal = pc.and_(pc.equal(before[1:], before[:-1]), pc.equal(suffix[1:], suffix[:-1]))
+    is_first = run_starts(anchors.text)
+    is_first[1:] |= ~(adjoins & equal.to_numpy(zero_copy_only=False))
+    run = anchors.word[np.roll(is_first, -1)] - anchors.word[is_first]
+
+    spelled = _located(batch, words, anchors).append_column("before", before).append_column("suffix", suffix)
+    return spelled.filter(is_first).append_column("run", pa.array(run))
 
 
 def _located(batch: pa.RecordBatch, words: Words, anchors: Anchors) -> pa.RecordBatch:

@@ -13,14 +13,15 @@ _BEYOND_END = -1
 class Anchors(NamedTuple):
     """Words at which a suffix is taken. All numbers but ``seed`` count within the batch.
 
-    The windows that start at ``first_window`` to ``last_window`` chose this ``word`` of this ``text``, and
-    ``seed`` is the hash of the suffix's first words.
+    The windows that start at ``first_window`` to ``last_window`` chose this ``word`` of this ``text``. The last
+    of them ends before ``stop``, and ``seed`` is the hash of the suffix's first words.
     """
 
     text: np.ndarray
     word: np.ndarray
     first_window: np.ndarray
     last_window: np.ndarray
+    stop: np.ndarray
     seed: np.ndarray
 
 
@@ -32,7 +33,7 @@ def find_anchors(words: Words, window_words: int, seed_words: int) -> Anchors:
     """
     text, window = expand(words.offsets[:-1], (np.diff(words.offsets) - window_words + 1).clip(min=0))
     if not len(window):
-        return Anchors(*np.empty((5, 0), np.int64))
+        return Anchors(*np.empty((len(Anchors._fields), 0), np.int64))
     hashes = words.hashes()
     seeds = np.zeros(len(hashes) - seed_words + 1, np.uint64)
     for shift in range(seed_words):
@@ -47,8 +48,8 @@ def find_anchors(words: Words, window_words: int, seed_words: int) -> Anchors:
     chosen = (least[window] & 0xFFFFFFFF).view(np.int64)
 
     first = np.flatnonzero(run_starts(chosen))
-    last = np.append(first[1:], len(chosen)) - 1
-    return Anchors(text[first], chosen[first], window[first], window[last], seeds[chosen[first]].view(np.int64))
+    word, last = chosen[first], window[np.append(first[1:], len(chosen)) - 1]
+    return Anchors(text[first], word, window[first], last, last + window_words, seeds[word].view(np.int64))
 
 
 class SuffixTree:

@@ -2,11 +2,16 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagereel.llm import queries, substrings
 from pagereel.llm.substrings import remove_repeated_passages
+from pagereel.llm.suffix_tree import find_anchors
+from pagereel.llm.words import Words
 from tests.compare import as_bag, assert_matches_statement
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_kept, prose, table, with_clashing_columns
@@ -58,6 +63,28 @@ def test_crowded_prefixes_over_a_tiny_vocabulary_lose_no_repeat(spark, min_words
     assert_matches_brute_force(found, docs, min_words)
 
 
+PERIODIC_TEXTS = st.lists(st.builds(lambda unit, times: unit * times, st.text("abc", max_size=5), st.integers(1, 9)))
+
+
+@settings(max_examples=300)
+@given(st.lists(PERIODIC_TEXTS.map("".join).map(" ".join), min_size=1), st.integers(1, 3), st.integers(0, 9))
+def test_anchors_and_their_tree_witness_every_repeated_window(texts, seed_words, more_words):
+    size, numbers = seed_words + more_words, range(len(texts))
+    none_unique = pa.nulls(len(texts), pa.list_(pa.int64()))
+    batch = pa.record_batch({"doc": numbers, "variant": numbers, "text": texts, "unique": none_unique})
+    words = Words(batch["text"])
+    suffixes = substrings._spell_shared(batch, words, find_anchors(words, size, seed_words))
+
+    spans = substrings._read_repeats(pa.table(suffixes), size).to_pylist() if len(suffixes) else []
+    covered = {(span["doc"], at) for span in spans for at in range(span["start"], span["stop"])}
+    for run in suffixes.filter(suffixes["run"].to_numpy() > 0).to_pylist():
+        reach = range(-len(run["before"].split()), len(run["suffix"].split()) + run["run"])
+        covered |= {(run["doc"], run["position"] + shift) for shift in reach}
+
+    kept = [[word for at, word in enumerate(texts[doc].split()) if (doc, at) not in covered] for doc in numbers]
+    assert kept == brute_force.words_outside_repeats(texts, size)
+
+
 def test_what_stays_keeps_its_layout_and_the_cuts_are_listed(spark):
     docs = table(spark, [(1, "x y z\tfirst  line\nx y z w\nlast\n"), (2, "y z w"), (3, None)])
     assert sorted(remove_repeated_passages(docs, min_words=3).collect()) == [
