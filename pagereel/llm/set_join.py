@@ -119,8 +119,9 @@ class _Crowding:
         return table["salts"].take(pc.index_in(tokens, table["token"])).fill_null(1).to_numpy()
 
     def own_salts(self, postings: np.ndarray) -> np.ndarray:
-        """For postings whose cell is still their token."""
-        return scramble(postings["id"].view(np.uint64)).view(np.int64) % self.salts(postings["cell"])
+        """For postings whose cell is still their token. Under each of its tokens, a set meets other sets."""
+        draws = scramble((postings["id"] ^ postings["cell"]).view(np.uint64))
+        return draws.view(np.int64) % self.salts(postings["cell"])
 
 
 def likeliest_partners(sets: DataFrame, jaccard: Jaccard, sets_per_cell: int = SETS_PER_CELL) -> DataFrame:
@@ -157,9 +158,13 @@ def all_candidates(
 ) -> DataFrame:
     """Each pair of a probe's ``id`` and an earlier ``partner`` among ``sets`` that passes all filters, once.
 
-    A crowded token's probes and sets are both salted, and each salt of one side meets each of the other.
+    A crowded token's probes and sets are both salted, and each salt of one side meets each of the other. A pair
+    is found once per shared token, so a probe's partners are gathered in lists and counted there. The lists are
+    divided into as many shares as the most crowded token has salts.
     """
     of_probes, of_sets = _Crowding(probes, sets_per_cell), _Crowding(sets, sets_per_cell)
+    set_salts = of_sets.salts(of_sets.tokens)
+    shares = int(set_salts.max(initial=1))
 
     def place(postings: np.ndarray, is_probe: bool) -> Iterator[np.ndarray]:
         postings["probe"] = is_probe
@@ -174,16 +179,24 @@ def all_candidates(
         postings = _unpack(batches)
         asking, listed = (_select(postings, postings["probe"] == side) for side in (True, False))
         for later, earlier, _ in _filter_pairs(asking, listed, jaccard):
-            extra = jaccard.extra_tokens(np.minimum(asking["size"][later], listed["size"][earlier]))
-            yield pa.record_batch({"id": asking["id"][later], "partner": listed["id"][earlier], "extra": extra})
-
-    crowded_cells = int(of_probes.salts(of_sets.tokens) @ of_sets.salts(of_sets.tokens))
+            partners = listed["id"][earlier]
+            found = {
+                "id": asking["id"][later],
+                "extra": jaccard.extra_tokens(jaccard.least_overlap(asking["size"][later])),
+                "share": scramble(partners.view(np.uint64)).view(np.int64) % shares,
+            }
+            lists = pa.table({**found, "partner": partners}).group_by(list(found), use_threads=False)
+            yield from lists.aggregate([("partner", "list")]).to_batches()
+
+    crowded_cells = int(of_probes.salts(of_sets.tokens) @ set_salts)
     total = of_probes.postings + of_sets.postings + 2 * sets_per_cell * crowded_cells
     posted = _post(probes, partial(place, is_probe=True), total)
     posted = posted.union(_post(sets, partial(place, is_probe=False), total))
-    shared_tokens = posted.groupBy("task").applyInArrow(pair_up, "id bigint, partner bigint, extra bigint")
-    pairs = shared_tokens.groupBy("id", "partner", "extra").count()
-    return pairs.where(F.col("count") > F.col("extra")).select("id", "partner")
+    schema = "id bigint, extra bigint, share bigint, partner_list array<bigint>"
+    in_order = F.sort_array(F.flatten(F.collect_list("partner_list"))).alias("partners")
+    lists = posted.groupBy("task").applyInArrow(pair_up, schema).groupBy("id", "extra", "share").agg(in_order)
+    often = F.filter("partners", lambda partner, at: partner == F.get("partners", at + F.col("extra").cast("int")))
+    return lists.select("id", F.explode(F.array_distinct(often)).alias("partner"))
 
 
 def _salted(postings: np.ndarray, salts: np.ndarray) -> np.ndarray:
