@@ -10,6 +10,7 @@ import base64
 import heapq
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -35,6 +36,7 @@ Ranks = Mapping[bytes, int]
 BLOCK_BYTES = 8 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
 _IDS_AT_ONCE = 1 << 18
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,32 +91,13 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     schema = T.StructType([blocked.schema["row"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
 
     def ask(block: pa.Table) -> pa.Table:
-        words = _explode(block, pattern)[1].distinct
-        order, owner = _by_owner(words, owners)
-        words, firsts = to_list(words.take(order)), np.flatnonzero(run_starts(owner))
-        questions = (words[start:stop] for start, stop in pairwise([*firsts, len(words)]))
-        return _messages(owner[firsts], [block["block"][0].as_py()] * len(firsts), questions)
+        return _released(_questions(block, pattern, owners))
 
     def answer(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, by_rank = {}, vocabulary.value
-
-        def ids_of(word: bytes) -> bytes:
-            if word not in known:
-                known[word] = pack_ids(merge_bytes(word, by_rank))
-            return known[word]
-
-        for batch in questions:
-            answers = (list(map(ids_of, _unpack(content))) for content in to_list(batch["content"]))
-            yield from _messages(batch["owner"], batch["block"], answers).to_batches()
+        return _answers(questions, vocabulary.value)
 
     def reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        pieces, words = _explode(block, pattern)
-        # The answers come in the order of the questions, which joins them to the words without naming these again.
-        contents = to_list(answers.sort_by("owner")["content"])
-        answered = id_lists([ids for content in contents for ids in _unpack(content)])
-        if len(answered) != len(words.distinct):
-            raise RuntimeError("The documents changed while they were encoded; store or checkpoint them first.")
-        token_ids = pieces.assemble(words.assemble(answered.take(np.argsort(_by_owner(words.distinct, owners)[0]))))
+        token_ids = _released(_token_ids(block, answers, pattern, owners))
         return pa.table({"row": block["row"], "token_ids": token_ids}).cast(to_arrow_schema(schema))
 
     message = "owner bigint, block bigint, content binary"
@@ -123,6 +106,39 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
     return unfold(encoded, token_ids=F.col("token_ids")).drop("text")
 
 
+def _questions(block: pa.Table, pattern: str, owners: int) -> pa.Table:
+    """A block's distinct words, in one message for each owner."""
+    words = _explode(block, pattern)[1].distinct
+    order, owner = _by_owner(words, owners)
+    words, firsts = to_list(words.take(order)), np.flatnonzero(run_starts(owner))
+    asked = (words[start:stop] for start, stop in pairwise([*firsts, len(words)]))
+    return _messages(owner[firsts], [block["block"][0].as_py()] * len(firsts), asked)
+
+
+def _answers(questions: Iterator[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+    """The ids of the words in each message to one owner. A word is merged when it is first asked for."""
+    ids_of = cache(lambda word: pack_ids(merge_bytes(word, ranks)))
+    for batch in questions:
+        answers = (list(map(ids_of, _unpack(content))) for content in to_list(batch["content"]))
+        yield from _messages(batch["owner"], batch["block"], answers).to_batches()
+
+
+def _token_ids(block: pa.Table, answers: pa.Table, pattern: str, owners: int) -> pa.ListArray:
+    """The ids of each text. Answers keep the order of the questions, which joins them to the block's words."""
+    pieces, words = _explode(block, pattern)
+    answered = id_lists([ids for content in to_list(answers.sort_by("owner")["content"]) for ids in _unpack(content)])
+    if len(answered) != len(words.distinct):
+        raise RuntimeError("The documents changed while they were encoded; store or checkpoint them first.")
+    order, _ = _by_owner(words.distinct, owners)
+    return pieces.assemble(words.assemble(answered.take(np.argsort(order))))
+
+
+def _released(result: pa.Table | pa.Array) -> pa.Table | pa.Array:
+    """The result of a block, after giving back the memory that Arrow would keep even in an idle worker."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def _check_vocabulary(ranks: Ranks) -> None:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every single byte.")
@@ -179,10 +195,15 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     The table is broadcast and hash-joined to the ids of a whole Arrow batch, which keeps a row's tokens together
     and in order and so needs no shuffle. A null or empty list gives no bytes, and neither does a null or unknown
     id. A column named ``decoded`` is replaced, and all others are kept.
+
+    A batch of ids is held several times over, so this limits the session's Arrow batches to 8 MB if it has set
+    no limit of its own.
     """
     _check_vocabulary(ranks)
+    spark = encoded.sparkSession
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, "8m"))
     tokens = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks), pa.binary())})
-    table = encoded.sparkSession.sparkContext.broadcast(tokens)
+    table = spark.sparkContext.broadcast(tokens)
 
     @F.arrow_udf("binary")
     def join_tokens(lists: pa.Array) -> pa.Array:
