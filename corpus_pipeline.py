@@ -25,6 +25,9 @@ from pagereel.session import build_session
 from pagereel.sources.tables import table_path
 from pagereel.storage import AnyPath, Location
 
+# By the last stage the executors' heaps have grown to their limit, which leaves their Python workers less room.
+_BPE_BLOCK_BYTES = 2 << 20
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own ``lang``, and keep those that are clearly in one of them.
@@ -71,7 +74,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
     signed = docs.select(row_without_text(), "doc_id", "text", digest)
     return unfold(
-        bpe.decode(bpe.encode(signed, ranks), ranks),
+        bpe.decode(bpe.encode(signed, ranks, block_bytes=_BPE_BLOCK_BYTES), ranks),
         token_ids=F.col("token_ids"),
         n_tokens=F.size("token_ids").cast("bigint"),
         lossless=F.sha2("decoded", 256) == F.col("digest"),
