@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,14 +28,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pagereel.llm.arrays import as_binary, offsets_of, portions, run_starts, to_list
 from pagereel.llm.pieces import SPLIT_PATTERN, Layout, cut_pieces, id_lists, pack_ids
-from pagereel.llm.rows import row_without_text, unfold
+from pagereel.llm.rows import document_key, row_without_text, unfold
 from pagereel.llm.words import raw_bytes
+from pagereel.operators.joins import broadcast_if_small
+from pagereel.scratch import materialize
 from pagereel.session import shuffle_width
 
 Ranks = Mapping[bytes, int]
 
 BLOCK_BYTES = 8 << 20
 MAX_VOCABULARY_BYTES = 64 << 20
+_BYTES_PER_ROW = 64
 _IDS_AT_ONCE = 1 << 18
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -75,17 +79,44 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
 
     There are no special tokens. A null or empty text gives an empty list, and repeated rows each get a result.
     ``doc_id`` only helps to spread copies over the blocks and may be null or shared. A column named
-    ``token_ids`` is replaced, and all others are kept. ``block_bytes`` bounds a task's memory, except that rows
-    which agree in both id and text stay in one block.
+    ``token_ids`` is replaced, and all others are kept. ``block_bytes`` bounds a task's memory and changes no
+    result: a *crowd* of rows that agree in both id and text, and would overfill their block, is encoded once.
     """
     _check_vocabulary(ranks)
-    spark = docs.sparkSession
-    vocabulary, owners = spark.sparkContext.broadcast(dict(ranks)), shuffle_width(spark)
-    (text_bytes,) = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
-    blocks = max((text_bytes or 0) // block_bytes + 1, spark.sparkContext.defaultParallelism)
-    blocked = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-        row_without_text(),
+    vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    keyed = docs.select(F.struct(*document_key()).alias("key"), row_without_text(), "text")
+    sizes = _crowd_sizes(keyed, block_bytes)
+    text_bytes, crowds = sizes.agg(F.sum("bytes"), F.count("key")).first()
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return _encode_in_blocks(rows, (text_bytes or 0) // block_bytes + 1, vocabulary, pattern)
+
+    if crowds:
+        crowded = broadcast_if_small(sizes.select("key").dropna())
+        repeats, others = (keyed.join(crowded, "key", how) for how in ("left_semi", "left_anti"))
+        once = repeats.select("key", F.col("key").alias("row"), "text").distinct()
+        ids = broadcast_if_small(in_blocks(once).withColumnRenamed("row", "key"), max_bytes=block_bytes)
+        encoded = in_blocks(others).union(repeats.join(ids, "key").select("row", "token_ids"))
+    else:
+        encoded = in_blocks(keyed)
+    return unfold(encoded, token_ids=F.col("token_ids")).drop("text")
+
+
+def _crowd_sizes(keyed: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``bytes`` to encode: those of one row for the ``key`` of each crowd, and of all others for a null key."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW
+    sizes = keyed.groupBy("key").agg(F.max(size).alias("one"), F.sum(size).alias("all"))
+    is_crowd = F.col("all") - F.col("one") > block_bytes
+    to_encode = F.sum(F.when(is_crowd, F.col("one")).otherwise(F.col("all")))
+    return materialize(sizes.groupBy(F.when(is_crowd, F.col("key")).alias("key")).agg(to_encode.alias("bytes")))
+
+
+def _encode_in_blocks(keyed: DataFrame, blocks: int, vocabulary: Broadcast, pattern: str) -> DataFrame:
+    """Each ``row`` with the ``token_ids`` of its ``text``, in so many blocks or else one for each core."""
+    owners, cores = shuffle_width(keyed.sparkSession), keyed.sparkSession.sparkContext.defaultParallelism
+    blocked = keyed.select(
+        F.pmod(F.xxhash64("key"), F.lit(max(blocks, cores))).alias("block"),
+        "row",
         _compressed(F.make_valid_utf8("text")).alias("text"),
     )
     schema = T.StructType([blocked.schema["row"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
@@ -102,8 +133,7 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_by
 
     message = "owner bigint, block bigint, content binary"
     answers = blocked.groupBy("block").applyInArrow(ask, message).groupBy("owner").applyInArrow(answer, message)
-    encoded = blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reassemble, schema)
-    return unfold(encoded, token_ids=F.col("token_ids")).drop("text")
+    return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reassemble, schema)
 
 
 def _questions(block: pa.Table, pattern: str, owners: int) -> pa.Table:
