@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, from one vantage-point tree per shard."""
+"""Approximate nearest neighbours by inner product, from one vantage-point tree per shard and band of norms."""
 
 from collections.abc import Iterator
 
@@ -6,32 +6,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from pagereel.llm import vectors as blocks
 from pagereel.llm.vectors import Packs
-from pagereel.llm.vp_tree import Search, VantageTree, build_tree, into_unit_ball
+from pagereel.llm.vp_tree import Search, VantageTree, build_tree, into_unit_ball, norm_bands
 from pagereel.scratch import materialize
 
 _TREE = "vantages array<bigint>, radii array<double>, order array<bigint>, bounds array<bigint>"
+_BANDS = f"array<struct<places array<bigint>, {_TREE}>>"
 
 
 def build_index(vectors: DataFrame, leaf_size: int = 128, values_per_shard: int = blocks.VALUES_PER_SHARD) -> Packs:
-    """Deal all usable vectors into shards and grow a tree on each. The index is checkpointed, to be searched often.
+    """Deal all usable vectors into shards and grow a tree on each band of similar norms in a shard.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
-    component. Rows that agree in id and vector count once.
+    component. Rows that agree in id and vector count once. The index is checkpointed, to be searched often.
     """
 
-    @F.arrow_udf(_TREE)
+    def grow_band(matrix: np.ndarray, places: np.ndarray) -> dict[str, np.ndarray]:
+        return {"places": places, **build_tree(into_unit_ball(matrix[places]), leaf_size)._asdict()}
+
+    bands_type = T.DataType.fromDDL(_BANDS)
+
+    @F.arrow_udf(bands_type)
     def grow(packs: pa.Array) -> pa.Array:
         matrices = (blocks.unpack(members)[1].astype(np.float64) for members in packs)
-        trees = [build_tree(into_unit_ball(matrix), leaf_size) for matrix in matrices]
-        columns = [pa.array(column, pa.list_(pa.from_numpy_dtype(column[0].dtype))) for column in zip(*trees)]
-        return pa.StructArray.from_arrays(columns, VantageTree._fields)
+        bands = [[grow_band(matrix, places) for places in norm_bands(matrix)] for matrix in matrices]
+        return pa.array(bands, to_arrow_type(bands_type))
 
     usable = _usable(vectors)
     count = max(blocks.packs_needed(usable, values_per_shard), vectors.sparkSession.sparkContext.defaultParallelism)
-    indexed = F.struct(F.col("pack").alias("members"), grow("pack").alias("tree"))
+    indexed = F.struct(F.col("pack").alias("members"), grow("pack").alias("bands"))
     return Packs(materialize(blocks.pack(usable, count).rows.withColumn("pack", indexed)), count)
 
 
@@ -61,10 +68,9 @@ def nearest_neighbours(
             if points.shape[1] != asked.shape[1]:
                 continue
             points, asked = points.astype(np.float64), asked.astype(np.float64)
-            tree = VantageTree(*(shard["tree"][name].values.to_numpy() for name in VantageTree._fields))
-            search = Search(tree, ids, into_unit_ball(points), k, pruning_factor)
+            searches = [_band_search(band, ids, points, k, pruning_factor) for band in shard["bands"]]
             for part in blocks.query_portions(len(asked), len(points)):
-                asking, found = search.run(query_ids[part], asked[part])
+                asking, found = _run_all(searches, query_ids[part], asked[part])
                 scores = sum(left[asking] * right[found] for left, right in zip(asked[part].T, points.T))
                 best = _best_per_query(asking, scores, ids[found], k)
                 columns = [query_ids[part][asking[best]], ids[found[best]], scores[best]]
@@ -86,6 +92,25 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return blocks.finite_vectors(vectors).where(F.exists("embedding", lambda value: value != 0))
 
 
+def _band_search(
+    band: pa.StructScalar, ids: np.ndarray, points: np.ndarray, k: int, pruning_factor: float
+) -> tuple[np.ndarray, Search]:
+    """The places of a band's points in their shard, and the search of its tree."""
+    places, *tree = (band[name].values.to_numpy() for name in ("places", *VantageTree._fields))
+    return places, Search(VantageTree(*tree), ids[places], into_unit_ball(points[places]), k, pruning_factor)
+
+
+def _run_all(
+    searches: list[tuple[np.ndarray, Search]], query_ids: np.ndarray, queries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of queries and of a shard's points: what the search of each band finds."""
+    pairs = []
+    for places, search in searches:
+        asking, found = search.run(query_ids, queries)
+        pairs.append((asking, places[found]))
+    return tuple(map(np.concatenate, zip(*pairs)))
+
+
 def _best_per_query(queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     order = np.lexsort((ids, -scores, queries))
     return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]

@@ -11,6 +11,8 @@ import numpy as np
 # Bounds on the rounding error of a cosine and of the distance derived from it.
 _COSINE_ERROR = 1e-12
 _DISTANCE_ERROR = 1e-5
+# The most by which the norms in one tree may differ.
+_NORM_RATIO = 1.25
 
 
 class VantageTree(NamedTuple):
@@ -26,8 +28,29 @@ class VantageTree(NamedTuple):
     bounds: np.ndarray
 
 
+def norm_bands(vectors: np.ndarray) -> list[np.ndarray]:
+    """The numbers of all vectors, in groups of similar norm that each need a tree of their own.
+
+    Beside a much longer vector, the others would bunch at the pole of the sphere, all about equally far from
+    every query. A relaxed search would then skip the best of them as readily as the worst.
+    """
+    norms = _norms(vectors)
+    order = np.argsort(norms, kind="stable")
+    norms, end, bands = norms[order], len(order), []
+    while end:
+        start = np.searchsorted(norms, norms[end - 1] / _NORM_RATIO)
+        bands.append(np.sort(order[start:end]))
+        end = start
+    return bands
+
+
 def into_unit_ball(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1).max()
+    return vectors / _norms(vectors).max()
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    # The squares of a tiny vector's components would add up to zero.
+    return np.hypot.reduce(vectors, axis=1, initial=0)
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

@@ -44,6 +44,27 @@ def test_the_approximate_query_reaches_its_recall_with_exact_scores(spark, data_
     assert len(hits) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("shortest, longest", [(3, 3), (3, 10)])
+def test_a_few_long_vectors_do_not_hide_the_neighbours_among_the_others(spark, shortest, longest):
+    random = np.random.default_rng(3)
+    values = random.normal(size=(4_000, 64))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    values[1::100] *= random.uniform(shortest, longest, size=(40, 1))
+    rows = list(enumerate(values.tolist()))
+    vectors = table(spark, rows, REAL)
+
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id % 200 = 0"))
+
+    assert recall(found, spark.createDataFrame(brute_force.nearest(rows, rows[::200], 20), found.schema)) >= 0.9
+
+
+def test_vectors_of_extreme_lengths_are_all_found(spark):
+    rows = [(1, [1.0, 2.0]), (2, [3e-200, -1e-200]), (3, [-2e200, 3e200]), (4, [-1.0, 0.25])]
+    vectors = table(spark, rows, REAL)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 1"))
+    assert sorted(found.collect()) == brute_force.nearest(rows, rows[:1], 20)
+
+
 def test_a_larger_factor_scores_fewer_points():
     points = np.random.default_rng(2).normal(size=(8_000, 6))
     points = into_unit_ball(points / np.linalg.norm(points, axis=1, keepdims=True))
