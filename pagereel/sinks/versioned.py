@@ -29,10 +29,11 @@ class VersionedTable:
     makes the next version. Naming a ``version`` that is committed already does nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: AnyPath, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: AnyPath, keys: Sequence[str] = (), keys_per_range: int | None = None):
         self.spark = spark
         self.root = Location(path)
         self.keys = list(keys)
+        self.keys_per_range = keys_per_range
         self._commits = self.root / "_commits"
 
     @property
@@ -105,9 +106,16 @@ class VersionedTable:
             touched = self._folders_near(sorted(untouched), rows)
             untouched -= set(touched)
             rows = rows.unionByName(self._read_folders(touched, rows.schema).join(rows, self.keys, "left_anti"))
-        folder = self._write(rows.withColumn(_PART, self._part(rows)).hint("rebalance", _PART), version, _PART)
-        parts = [f"{folder}/{name}" for name in (self.root / folder).names() if name.startswith(_PART)]
-        self._commit(version, [*sorted(untouched), *parts], rows.schema)
+        self._commit_parts(version, untouched, rows)
+
+    def replace_parts(self, rows: DataFrame, version: int) -> None:
+        """Commit the rows in place of all that ``read(near=rows)`` would return, without reading it."""
+        if self.has_version(version):
+            return
+        untouched = set(self._folders_before(version))
+        if untouched:
+            untouched -= set(self._folders_near(sorted(untouched), rows))
+        self._commit_parts(version, untouched, rows)
 
     def obsolete_folders(self, keep_versions: int = 2) -> list[Location]:
         """The folders that none of the newest versions needs, for a retention job to remove."""
@@ -120,7 +128,7 @@ class VersionedTable:
         key = F.col(self.keys[0])
         if rows.schema[self.keys[0]].dataType == T.TimestampNTZType():
             key = F.unix_date(key.cast("date")).cast("bigint") * 24 * 60
-        return F.pmod(F.floor(key / KEYS_PER_RANGE), F.lit(PARTS))
+        return F.pmod(F.floor(key / (self.keys_per_range or KEYS_PER_RANGE)), F.lit(PARTS))
 
     def _folders_near(self, folders: list[str], rows: DataFrame) -> list[str]:
         """The folders that are undivided or are the part of one of the rows."""
@@ -147,6 +155,11 @@ class VersionedTable:
         rows.write.mode("append").partitionBy(*partition_by).parquet(str(folder))
         return folder.name
 
+    def _commit_parts(self, version: int, untouched: set[str], rows: DataFrame) -> None:
+        folder = self._write(rows.withColumn(_PART, self._part(rows)).hint("rebalance", _PART), version, _PART)
+        parts = [f"{folder}/{name}" for name in (self.root / folder).names() if name.startswith(_PART)]
+        self._commit(version, [*sorted(untouched), *parts], rows.schema)
+
     def _commit(self, version: int, folders: list[str], schema: T.StructType) -> None:
         if self.has_version(version):
             raise FileExistsError(f"Version {version} of {self.root} has been committed by another job.")

@@ -1,13 +1,21 @@
 """Streams that watch the ingest itself: hourly quality, the progress of pulls and overdue pulls."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagereel.functions.text import is_given
+from pagereel.session import shuffle_width
 from pagereel.sinks.versioned import VersionedTable
-from pagereel.storage import AnyPath
-from pagereel.streaming.runner import start_commits
+from pagereel.storage import AnyPath, Location
+from pagereel.streaming.first_seen import thin_repeats
+from pagereel.streaming.runner import start_commits, start_totals
+
+# Ranges of pages are dealt to buckets in turn, so that even an absurd total has only so many buckets to reach.
+_PAGES_PER_RANGE = 32
+_PAGE_BUCKETS = 4_096
+# A batch rewrites the subtotals of a whole part, and each pull has many of them.
+_PULLS_PER_PART = 1_024
 
 
 def _hour_after(time: str) -> Column:
@@ -28,31 +36,50 @@ def hourly_quality(listings: DataFrame, output: AnyPath, progress: AnyPath, ever
     return start_commits(counts, table, table.upsert, progress, every)
 
 
+def _page_range(page: str) -> Column:
+    return F.expr(f"(greatest({page}, 1) - 1) div {_PAGES_PER_RANGE}")
+
+
 def pull_progress(pages: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
     """Keep each pull's expected and arrived pages, and when it became complete. A greater total reopens it.
 
-    A pull's state is the set of its pages' arrivals, from which repeats are dropped before the shuffle.
+    A pull's arrivals are kept in buckets by range of pages. A total goes to every bucket that it covers, so each
+    bucket counts its own expected pages, and only the counts meet.
     """
-    pulls = pages.groupBy("pull_id").agg(
+    own_bucket = (_page_range("page") % _PAGE_BUCKETS).alias("bucket")
+    arrivals = pages.select("pull_id", own_bucket, "total_pages", F.struct("page", "landed_at").alias("arrival"))
+    totals = thin_repeats(pages.select("pull_id", "total_pages").where("total_pages > 0"), ["pull_id"], ["total_pages"])
+    covered = F.explode(F.sequence(F.lit(0), F.least(_page_range("total_pages"), F.lit(_PAGE_BUCKETS - 1))))
+    events = arrivals.unionByName(totals.withColumn("bucket", covered), allowMissingColumns=True)
+    buckets = events.groupBy("pull_id", "bucket").agg(
         F.max("total_pages").alias("expected_pages"),
-        F.sort_array(F.collect_set(F.struct("page", "landed_at"))).alias("arrivals"),
+        F.sort_array(F.collect_set("arrival")).alias("arrivals"),
     )
 
     def is_first_of_expected_page(arrival: Column, place: Column) -> Column:
         is_first = ~F.get("arrivals", place - 1)["page"].eqNullSafe(arrival["page"])
         return is_first & arrival["page"].between(1, F.col("expected_pages"))
 
-    arrived = F.size("firsts").cast("bigint")
-    complete = (arrived > 0) & (arrived == F.col("expected_pages"))
-    status = pulls.withColumn("firsts", F.filter("arrivals", is_first_of_expected_page)).select(
+    subtotals = buckets.withColumn("firsts", F.filter("arrivals", is_first_of_expected_page)).select(
         "pull_id",
+        "bucket",
         "expected_pages",
+        F.size("firsts").alias("arrived_pages"),
+        F.array_max("firsts.landed_at").alias("last_landed_at"),
+    )
+    table = VersionedTable(pages.sparkSession, output, ["pull_id"], _PULLS_PER_PART)
+    return start_totals(subtotals, table, _progress_per_pull, progress, every)
+
+
+def _progress_per_pull(subtotals: DataFrame) -> DataFrame:
+    expected, arrived = F.max("expected_pages"), F.sum("arrived_pages")
+    complete = (arrived > 0) & (arrived == expected)
+    return subtotals.groupBy("pull_id").agg(
+        expected.alias("expected_pages"),
         arrived.alias("arrived_pages"),
         complete.alias("complete"),
-        F.when(complete, F.array_max("firsts.landed_at")).alias("completed_at"),
+        F.when(complete, F.max("last_landed_at")).alias("completed_at"),
     )
-    table = VersionedTable(pages.sparkSession, output, ["pull_id"])
-    return start_commits(status, table, table.upsert, progress, every)
 
 
 def overdue_pulls(
@@ -67,21 +94,46 @@ def overdue_pulls(
 
     A stream-stream outer join would have to close each verdict at a watermark. Here both streams become
     one stream of events instead, so a page may come before its pull or lift a verdict weeks later.
+    A pull's files are spread over buckets, each of which learns the start and counts its own timely files.
     """
-    starts = runs.where(F.col("container") == container).select("pull_id", "started_at")
-    landings = pages.select("pull_id", F.struct("file_id", "landed_at").alias("file"))
-    pulls = (
+    count = _file_buckets(runs.sparkSession, Location(progress))
+    every_bucket = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("bucket")
+    starts = runs.where(F.col("container") == container).select("pull_id", every_bucket, "started_at")
+    own_bucket = F.pmod(F.xxhash64("file_id", "landed_at"), F.lit(count)).alias("bucket")
+    landings = pages.select("pull_id", own_bucket, F.struct("file_id", "landed_at").alias("file"))
+    buckets = (
         landings.unionByName(starts, allowMissingColumns=True)
-        .groupBy("pull_id")
+        .groupBy("pull_id", "bucket")
         .agg(F.min("started_at").alias("started_at"), F.collect_set("file").alias("files"))
     )
+    # The first bucket reports even when empty, so that a pull without any file gets its verdict.
+    reporting = buckets.where(F.isnotnull("started_at") & ((F.size("files") > 0) | (F.col("bucket") == 0)))
     timely = F.filter("files.landed_at", lambda time: time.between(F.col("started_at"), _hour_after("started_at")))
-    verdicts = pulls.where(F.isnotnull("started_at")).withColumn("timely", timely).select(
+    subtotals = reporting.withColumn("timely", timely).select(
         "pull_id",
+        "bucket",
         "started_at",
-        F.size("timely").cast("bigint").alias("timely_files"),
+        F.size("timely").alias("timely_files"),
         F.array_min("timely").alias("first_landed_at"),
-        (F.size("timely") == 0).alias("overdue"),
     )
-    table = VersionedTable(runs.sparkSession, output, ["pull_id"])
-    return start_commits(verdicts, table, table.upsert, progress, every)
+    table = VersionedTable(runs.sparkSession, output, ["pull_id"], _PULLS_PER_PART)
+    return start_totals(subtotals, table, _verdict_per_pull, progress, every)
+
+
+def _file_buckets(spark: SparkSession, progress: Location) -> int:
+    """As many buckets as the state has partitions. Like those, they are fixed when the stream first starts."""
+    note = progress / "file-buckets"
+    if not note.exists():
+        progress.make_folder()
+        note.write_bytes(str(shuffle_width(spark)).encode())
+    return int(note.read_bytes())
+
+
+def _verdict_per_pull(subtotals: DataFrame) -> DataFrame:
+    timely = F.sum("timely_files")
+    return subtotals.groupBy("pull_id").agg(
+        F.min("started_at").alias("started_at"),
+        timely.alias("timely_files"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        (timely == 0).alias("overdue"),
+    )

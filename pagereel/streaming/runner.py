@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pagereel.scratch import materialize
 from pagereel.session import using_settings
 from pagereel.sinks.files import carry_out
 from pagereel.sinks.versioned import VersionedTable
@@ -50,8 +51,7 @@ def start_commits(
     mode: str = "update",
 ) -> StreamingQuery:
     """Start a query whose ``commit`` turns batch N, by default of changed rows, into version N of the table."""
-    if table.exists() and not has_progress(progress):
-        raise FileExistsError(f"{table.root} was not written by the stream that {progress} tracks.")
+    _require_own_table(table, progress)
 
     def commit_once(batch: DataFrame, number: int) -> None:
         if table.has_version(number):
@@ -61,3 +61,35 @@ def start_commits(
             commit(batch, number)
 
     return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(commit_once), progress, every)
+
+
+def start_totals(
+    subtotals: DataFrame,
+    table: VersionedTable,
+    add_up: Callable[[DataFrame], DataFrame],
+    progress: AnyPath,
+    every: str | None,
+) -> StreamingQuery:
+    """Start a query that aggregates by the table's keys and a ``bucket``; ``add_up`` makes one row of a key's buckets.
+
+    A batch brings only the buckets that it changed, so all subtotals are kept in a table in ``progress``.
+    """
+    _require_own_table(table, progress)
+    keys = [*table.keys, "bucket"]
+    stored = VersionedTable(table.spark, Location(progress) / "subtotals", keys, table.keys_per_range)
+
+    def commit(changed: DataFrame, number: int) -> None:
+        rows = materialize(changed)
+        if number:
+            unchanged = stored.read(number - 1, near=rows).join(rows, keys, "left_anti")
+            rows = materialize(rows.unionByName(unchanged))
+        # Both tables are divided alike. The subtotals come last, as their version marks the batch as done.
+        table.replace_parts(add_up(rows), number)
+        stored.replace_parts(rows, number)
+
+    return start_commits(subtotals, stored, commit, progress, every)
+
+
+def _require_own_table(table: VersionedTable, progress: AnyPath) -> None:
+    if table.exists() and not has_progress(progress):
+        raise FileExistsError(f"{table.root} was not written by the stream that {progress} tracks.")

@@ -148,6 +148,28 @@ def test_a_running_stream_reopens_a_pull_whose_total_grows(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("name", ["pull_progress", "overdue_pulls"])
+def test_a_large_pull_is_spread_over_the_state_and_still_adds_up(spark, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    feed = Feed(session, tmp_path, name)
+    pages = [page(number, None, at(minutes=number), page=number, total_pages=100) for number in range(1, 401)]
+    feed.run(movie_pages=pages, pull_runs=[{"pull_id": 2, "started_at": at(), "container": "bronze"}])
+
+    # One row raises the total of all buckets, the start comes after the files, and the session has been resized.
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    endless = page(402, None, pull_id=3, page=2**40, total_pages=2**62)
+    feed.run(
+        movie_pages=[*pages[:9], page(401, None, page=400, total_pages=400), endless],
+        pull_runs=[{"pull_id": 1, "started_at": at(), "container": "bronze"}],
+    )
+
+    assert_matches_statement(feed.table(), f"stream_{name}", tmp_path)
+    state = session.read.load(str(feed.progress / "stream"), "statestore").where("key.pull_id = 1")
+    assert state.count() >= 4
+    assert state.select("partition_id").distinct().count() > 1
+
+
 def test_a_stream_refuses_a_table_that_its_progress_does_not_know(spark, tmp_path):
     feed = Feed(spark, tmp_path, "upsert_latest")
     VersionedTable(spark, feed.output).replace(spark.range(1))
