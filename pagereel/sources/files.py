@@ -3,7 +3,6 @@
 import hashlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pagereel.storage import AnyPath, Location
 WHOLE_FILES = "binaryFile"
 # Remote stores answer each request slowly but serve many at once.
 _REMOTE_REQUESTS_PER_TASK = 16
+_ADDRESSES_PER_TASK = 5_000
 
 
 def base_name(path: str) -> Column:
@@ -33,12 +33,18 @@ class Listing:
         self._scan = spark.read.load(str(Location(folder)), WHOLE_FILES, pathGlobFilter=pattern)
 
     def names(self) -> DataFrame:
-        """The ``name`` of every file, zero-byte ones included."""
+        """The ``name`` of every file, zero-byte ones included.
+
+        A scan leaves those out, so the addresses go from Spark's file index to the tasks, without leaving the JVM.
+        """
         spark = self._scan.sparkSession
-        # The public ``inputFiles`` would fetch the addresses from the JVM one call at a time.
-        addresses = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", self._scan._jdf.inputFiles())
-        names = [unquote(address.rpartition("/")[2]) for address in addresses.split("\n") if address]
-        return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+        jvm, addresses = spark._jvm, self._scan._jdf.inputFiles()
+        sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(addresses)
+        text, tasks = jvm.org.apache.spark.sql.Encoders.STRING(), len(addresses) // _ADDRESSES_PER_TASK + 1
+        rows = spark._jsparkSession.createDataset(spark._jsc.sc().parallelize(sequence, tasks, text.clsTag()), text)
+        # In an address, unlike in a form, a plus sign stands for itself.
+        name = F.url_decode(F.replace(base_name("value"), F.lit("+"), F.lit("%2B")))
+        return DataFrame(rows.toDF(), spark).select(name.alias("name"))
 
     def scanned(self) -> DataFrame:
         """``name`` and ``content`` of the files that have any bytes."""

@@ -14,6 +14,24 @@ from tests.rows import read_folder, write_folder
 FILES = {"a.json": b'{"page": 1}', "zero.json": b"", "twin.json": b'{"page": 1}', "raw.gz": b"\x00\xff\r\n"}
 
 
+def test_listed_names_reach_the_tasks_without_passing_through_python(spark, tmp_path, monkeypatch):
+    names = [f"listed-{odd}.json" for odd in ("a b", "a+b", "100%", "%2B", "%41", "#?&=", "[1]", "two\nlines")]
+    folder = write_folder(tmp_path / "source", {name: b"x" * (place % 2) for place, name in enumerate(names)})
+    client, answers = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def recording(*args, **kwargs):
+        answers.append(answer := send(*args, **kwargs))
+        return answer
+
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", recording)
+        listed = list_files(spark, folder)
+
+    assert answers and not any("listed-" in answer for answer in answers)
+    assert sorted(row.name for row in listed.collect()) == sorted(names)
+
+
 def test_move_empties_the_source_into_a_new_container(spark, tmp_path):
     source = write_folder(tmp_path / "source", FILES)
     assert dict(move_folder(spark, source, tmp_path / "data").collect()) == dict.fromkeys(FILES, "moved")
