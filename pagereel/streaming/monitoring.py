@@ -1,6 +1,6 @@
 """Streams that watch the ingest itself: hourly quality, the progress of pulls and overdue pulls."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,11 +94,11 @@ def overdue_pulls(
 
     A stream-stream outer join would have to close each verdict at a watermark. Here both streams become
     one stream of events instead, so a page may come before its pull or lift a verdict weeks later.
-    A pull's files are spread over buckets, each of which learns the start and counts its own timely files.
+    A pull's files are spread over buckets. Its start is kept once, in the first, and is joined to the others when
+    the verdict is made, so the state never has more rows than the input.
     """
     count = _file_buckets(runs.sparkSession, Location(progress))
-    every_bucket = F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("bucket")
-    starts = runs.where(F.col("container") == container).select("pull_id", every_bucket, "started_at")
+    starts = runs.where(F.col("container") == container).select("pull_id", F.lit(0).alias("bucket"), "started_at")
     own_bucket = F.pmod(F.xxhash64("file_id", "landed_at"), F.lit(count)).alias("bucket")
     landings = pages.select("pull_id", own_bucket, F.struct("file_id", "landed_at").alias("file"))
     buckets = (
@@ -106,16 +106,7 @@ def overdue_pulls(
         .groupBy("pull_id", "bucket")
         .agg(F.min("started_at").alias("started_at"), F.collect_set("file").alias("files"))
     )
-    # The first bucket reports even when empty, so that a pull without any file gets its verdict.
-    reporting = buckets.where(F.isnotnull("started_at") & ((F.size("files") > 0) | (F.col("bucket") == 0)))
-    timely = F.filter("files.landed_at", lambda time: time.between(F.col("started_at"), _hour_after("started_at")))
-    subtotals = reporting.withColumn("timely", timely).select(
-        "pull_id",
-        "bucket",
-        "started_at",
-        F.size("timely").alias("timely_files"),
-        F.array_min("timely").alias("first_landed_at"),
-    )
+    subtotals = buckets.select("pull_id", "bucket", "started_at", F.col("files.landed_at").alias("landings"))
     table = VersionedTable(runs.sparkSession, output, ["pull_id"], _PULLS_PER_PART)
     return start_totals(subtotals, table, _verdict_per_pull, progress, every)
 
@@ -130,10 +121,16 @@ def _file_buckets(spark: SparkSession, progress: Location) -> int:
 
 
 def _verdict_per_pull(subtotals: DataFrame) -> DataFrame:
-    timely = F.sum("timely_files")
-    return subtotals.groupBy("pull_id").agg(
+    """Each bucket counts its own timely files, so only a pull's start and counts meet in one task."""
+    keys = ["pull_id", "bucket"]
+    start = F.min("started_at").over(Window.partitionBy("pull_id")).alias("started_at")
+    started = subtotals.select(*keys, start).where(F.isnotnull("started_at"))
+    in_time = F.filter("landings", lambda time: time.between(F.col("started_at"), _hour_after("started_at")))
+    buckets = subtotals.drop("started_at").join(started, keys).withColumn("timely", in_time)
+    timely = F.sum(F.size("timely"))
+    return buckets.groupBy("pull_id").agg(
         F.min("started_at").alias("started_at"),
         timely.alias("timely_files"),
-        F.min("first_landed_at").alias("first_landed_at"),
+        F.min(F.array_min("timely")).alias("first_landed_at"),
         (timely == 0).alias("overdue"),
     )

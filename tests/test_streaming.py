@@ -50,6 +50,10 @@ class Feed:
     def table(self):
         return VersionedTable(self.spark, self.output).read()
 
+    def files_per_part(self):
+        """The numbers of files that the parts of the job's tables have."""
+        return {len(list(part.glob("*.parquet"))) for part in self.folder.rglob("key_range=*")}
+
 
 @pytest.mark.parametrize("name", UPDATING_JOBS)
 def test_shuffled_deliveries_and_stops_around_a_commit_give_the_batch_result(spark, tmp_path, stop_at, name):
@@ -170,6 +174,18 @@ def test_a_large_pull_is_spread_over_the_state_and_still_adds_up(spark, tmp_path
     assert state.select("partition_id").distinct().count() > 1
 
 
+def test_a_start_is_kept_once_and_the_verdicts_of_a_part_share_a_file(spark, tmp_path):
+    feed, pulls = Feed(spark, tmp_path, "overdue_pulls"), range(0, 3000, 50)
+    runs = [{"pull_id": pull, "started_at": at(), "container": "bronze"} for pull in pulls]
+    pages = [page(pull, None, at(minutes=pull / 10), pull_id=pull) for pull in pulls[::2]]
+    feed.run(pull_runs=runs[::3], movie_pages=pages[::2])
+    feed.run(pull_runs=runs[1::3] + runs[2::3], movie_pages=pages)
+
+    assert_matches_statement(feed.table(), "stream_overdue_pulls", tmp_path)
+    assert spark.read.load(str(feed.progress / "stream"), "statestore").count() <= len(runs) + len(pages)
+    assert feed.files_per_part() == {1}
+
+
 def test_a_stream_refuses_a_table_that_its_progress_does_not_know(spark, tmp_path):
     feed = Feed(spark, tmp_path, "upsert_latest")
     VersionedTable(spark, feed.output).replace(spark.range(1))
