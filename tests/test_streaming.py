@@ -186,6 +186,16 @@ def test_a_start_is_kept_once_and_the_verdicts_of_a_part_share_a_file(spark, tmp
     assert feed.files_per_part() == {1}
 
 
+def test_the_parts_of_the_pulls_progress_are_one_file_each_and_written_side_by_side(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "pull_progress")
+    feed.run(movie_pages=[page(pull, None, pull_id=pull) for pull in range(0, 16_000, 100)])
+
+    assert_matches_statement(feed.table(), "stream_pull_progress", tmp_path)
+    assert feed.files_per_part() == {1}
+    writing_tasks = {file.name.split("-")[1] for file in feed.output.rglob("*.parquet")}
+    assert len(writing_tasks) > 1
+
+
 def test_a_stream_refuses_a_table_that_its_progress_does_not_know(spark, tmp_path):
     feed = Feed(spark, tmp_path, "upsert_latest")
     VersionedTable(spark, feed.output).replace(spark.range(1))
