@@ -15,16 +15,12 @@ from pagereel.operators.genres import GenreLookup
 from pagereel.operators.latest import LISTING_ORDER, keep_latest
 from pagereel.schemas import RECORD
 from pagereel.scratch import materialize
-from pagereel.session import using_settings
 from pagereel.sinks.versioned import VersionedTable
-from pagereel.storage import AnyPath
-from pagereel.streaming.first_seen import thin_repeats
-from pagereel.streaming.runner import start_commits
+from pagereel.storage import AnyPath, Location
+from pagereel.streaming.runner import require_own_table, start_commits
 
 SPELL_PAUSE = timedelta(hours=48)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Spark fears that a second stateful step may drop the first one's rows as late, which needs a watermark.
-_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def upsert_latest(pages: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
@@ -52,36 +48,31 @@ def genre_counts(
 
     Movies are never recounted: one whose genres change is taken off its old list of ids and added to its new
     one, and only the lists' counts are labelled. Like the batch rollup, the table leaves out counts of 1.
+    A batch brings only each movie's new list, so the old ones and their counts are kept in tables in ``progress``.
     """
     spark, lookup = listings.sparkSession, GenreLookup(genres)
     table = VersionedTable(spark, output)
-
-    def commit(counts: DataFrame, number: int) -> None:
-        labelled = lookup.with_label(materialize(counts), F.from_json("ids", "array<bigint>"))
-        table.replace(labelled.rollup("genre").agg(F.sum("movies").alias("movies")).where("movies > 1"), number)
-
-    ids = F.coalesce(F.to_json("genre_ids"), F.lit("[]")).alias("ids")
-    newest = thin_repeats(_timed_listings(listings).select("id", *LISTING_ORDER, ids), ["id"], LISTING_ORDER)
-    moves = newest.groupBy("id").applyInPandasWithState(
-        _move_movie,
-        outputStructType="ids string, movies bigint",
-        stateStructType="fetched_at bigint, listing_id bigint, ids string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    with using_settings(spark, _CHAINED_STATE):
-        counts = moves.groupBy("ids").agg(F.sum("movies").alias("movies"))
-        return start_commits(counts, table, commit, progress, every, mode="complete")
-
-
-def _move_movie(_: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember a movie's newest listing, and report it leaving one list of genre ids for another."""
-    known = [state.get] if state.exists else []
-    offered = [row for rows in deliveries for row in zip(rows["fetched_at"], rows["listing_id"], rows["ids"])]
-    newest = max(known + offered)
-    state.update(newest)
-    if not known or known[0][-1] != newest[-1]:
-        yield pd.DataFrame([(newest[-1], 1), *((ids, -1) for *_, ids in known)], columns=["ids", "movies"])
+    require_own_table(table, progress)
+    counted_movies = VersionedTable(spark, Location(progress) / "movies", ["id"])
+    list_counts = VersionedTable(spark, Location(progress) / "subtotals")
+
+    def commit(changed: DataFrame, number: int) -> None:
+        changed = materialize(changed)
+        moves = changed.select("genre_ids", F.lit(1).alias("movies"))
+        if number:
+            earlier = counted_movies.read(number - 1, near=changed).join(changed, "id", "left_semi")
+            departures = earlier.select("genre_ids", F.lit(-1).alias("movies"))
+            moves = moves.unionByName(departures).unionByName(list_counts.read(number - 1))
+        counts = materialize(moves.groupBy("genre_ids").agg(F.sum("movies").alias("movies")).where("movies > 0"))
+        labels = lookup.with_label(counts).rollup("genre").agg(F.sum("movies").alias("movies"))
+        table.replace(labels.where("movies > 1"), number)
+        list_counts.replace(counts, number)
+        # The movies come last, as their version marks the batch as done.
+        counted_movies.upsert(changed, number)
+
+    newest_list = F.max_by("genre_ids", F.struct(*LISTING_ORDER)).alias("genre_ids")
+    newest = listings.where(F.col("id").isNotNull()).groupBy("id").agg(newest_list)
+    return start_commits(newest, counted_movies, commit, progress, every)
 
 
 def listing_spells(listings: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:

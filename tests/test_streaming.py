@@ -119,6 +119,23 @@ def test_a_movie_whose_genres_change_moves_to_its_new_label(spark, tmp_path):
     assert as_bag(feed.table()) == [("empty", 2), (None, 3)]
 
 
+def state_operators(feed, **rows):
+    """Work off the rows, and name the operators that kept state. An aggregation's is ``stateStoreSave``."""
+    feed.deliver(**rows)
+    query = feed.start()
+    query.awaitTermination()
+    return {state.operatorName for batch in query.recentProgress for state in batch.stateOperators}
+
+
+def test_genres_are_counted_by_aggregation_and_a_half_committed_move_is_made_once(spark, tmp_path, stop_at):
+    feed = Feed(spark, tmp_path, "genre_counts")
+    assert state_operators(feed, movie_listings=[listing(number, number) for number in range(6)]) == {"stateStoreSave"}
+    with stop_at(VersionedTable, "upsert"):
+        feed.run(movie_listings=[listing(10, 0, genre_ids=None), listing(11, 1, genre_ids=[None, 2])])
+    feed.run(movie_listings=[listing(12, 0, genre_ids=[2])])
+    assert as_bag(feed.table()) == [("Farce", 4), ("Heist", 2), (None, 6)]
+
+
 @pytest.mark.parametrize("name", ["curate_movies", "genre_counts"])
 def test_a_stream_is_labelled_from_a_lookup_of_any_size(spark, tmp_path, name):
     feed, movies = Feed(spark, tmp_path, name), [movie(number, genre_ids=[399, 1]) for number in (1, 2)]
