@@ -1,14 +1,10 @@
 """Streams that keep a versioned table of what is known per movie, whatever the order of arrival."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pagereel.operators.flatten import flatten_pages
 from pagereel.operators.genres import GenreLookup
@@ -17,10 +13,9 @@ from pagereel.schemas import RECORD
 from pagereel.scratch import materialize
 from pagereel.sinks.versioned import VersionedTable
 from pagereel.storage import AnyPath, Location
-from pagereel.streaming.runner import require_own_table, start_commits
+from pagereel.streaming.runner import require_own_table, start_commits, start_totals
 
 SPELL_PAUSE = timedelta(hours=48)
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def upsert_latest(pages: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
@@ -31,16 +26,6 @@ def upsert_latest(pages: DataFrame, output: AnyPath, progress: AnyPath, every: s
     return start_commits(newest.drop("slot"), table, table.upsert, progress, every)
 
 
-def _timed_listings(listings: DataFrame) -> DataFrame:
-    """The listings that name a movie, with ``fetched_at`` in microseconds, which no time zone can shift."""
-    microseconds = ((F.col("fetched_at") - F.expr(_EPOCH)).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
-    return listings.where(F.col("id").isNotNull()).withColumn("fetched_at", microseconds)
-
-
-def _time(microseconds: str) -> Column:
-    return F.expr(_EPOCH) + F.lit(timedelta(microseconds=1)) * F.col(microseconds)
-
-
 def genre_counts(
     listings: DataFrame, genres: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None
 ) -> StreamingQuery:
@@ -78,44 +63,35 @@ def genre_counts(
 def listing_spells(listings: DataFrame, output: AnyPath, progress: AnyPath, every: str | None = None) -> StreamingQuery:
     """Keep the spells during which each movie kept being listed. A late listing can join two of them.
 
-    Listings within one stretch of ``SPELL_PAUSE`` belong to one spell. They are joined before the shuffle,
-    so a movie sends a row per stretch however often it was listed.
+    Listings within one stretch of ``SPELL_PAUSE`` belong to one spell, so the state has a row per movie and
+    stretch however often the movie was listed. Neighbouring stretches are joined when a batch is committed.
     """
-    pause = SPELL_PAUSE // timedelta(microseconds=1)
-    spell = "id bigint, first_seen bigint, last_seen bigint, deliveries bigint"
-    columns = ["id", "first_seen", "last_seen", "deliveries"]
-
-    def join_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            stretches = pa.table(batch).group_by(["id", "stretch"], use_threads=False)
-            spells = stretches.aggregate([("fetched_at", summary) for summary in ("min", "max", "count")])
-            yield from spells.drop_columns("stretch").rename_columns(columns).to_batches()
-
-    def extend_spells(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = state.get[0] if state.exists else []
-        spells = _merge_spells(known + [row[1:] for rows in deliveries for row in rows.to_numpy().tolist()], pause)
-        state.update((spells,))
-        yield pd.DataFrame([(*key, *own) for own in spells], columns=columns)
-
-    stretch = F.floor(F.col("fetched_at") / pause).alias("stretch")
-    stretches = _timed_listings(listings).select("id", "fetched_at", stretch).mapInArrow(join_stretches, spell)
-    spells = stretches.groupBy("id").applyInPandasWithState(
-        extend_spells,
-        outputStructType=spell,
-        stateStructType="spells array<array<bigint>>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    ).withColumns({name: _time(name) for name in ("first_seen", "last_seen")})
+    stretch = F.window("fetched_at", f"{SPELL_PAUSE // timedelta(seconds=1)} seconds")["start"].alias("bucket")
+    stretches = (
+        listings.where(F.col("id").isNotNull())
+        .groupBy("id", stretch)
+        .agg(
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.count("*").alias("deliveries"),
+        )
+    )
     table = VersionedTable(listings.sparkSession, output, ["id"])
-    return start_commits(spells, table, table.upsert, progress, every)
-
-
-def _merge_spells(spells: list[list[int]], pause: int) -> list[list[int]]:
-    """Join the spells (first seen, last seen, deliveries) that overlap or lie at most ``pause`` apart."""
-    merged = []
-    for first_seen, last_seen, deliveries in sorted(spells):
-        if merged and first_seen <= merged[-1][1] + pause:
-            first_seen, earlier_end, earlier_deliveries = merged.pop()
-            last_seen, deliveries = max(last_seen, earlier_end), deliveries + earlier_deliveries
-        merged.append([first_seen, last_seen, deliveries])
-    return merged
+    return start_totals(stretches, table, _join_stretches, progress, every)
+
+
+def _join_stretches(stretches: DataFrame) -> DataFrame:
+    """One row for each run of a movie's stretches whose listings lie at most ``SPELL_PAUSE`` apart."""
+    in_order = Window.partitionBy("id").orderBy("first_seen")
+    opens = F.col("first_seen") > F.lag("last_seen").over(in_order) + F.lit(SPELL_PAUSE)
+    return (
+        stretches.withColumn("opens", opens)
+        .withColumn("spell", F.count_if("opens").over(in_order))
+        .groupBy("id", "spell")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("deliveries").alias("deliveries"),
+        )
+        .drop("spell")
+    )

@@ -155,6 +155,15 @@ def test_a_late_listing_joins_two_spells(spark, tmp_path):
     assert feed.table().collect() == [(1, at(hours=0), at(hours=96), 3)]
 
 
+def test_spells_are_kept_by_aggregation_and_part_only_beyond_the_pause(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "listing_spells")
+    # The session's clocks change between the first two times.
+    times = [at(days=8), at(days=10), at(days=10), at(days=12, microseconds=1)]
+    listings = [listing(number, 1, time) for number, time in enumerate(times)]
+    assert state_operators(feed, movie_listings=[*listings, listing(9, None)]) == {"stateStoreSave"}
+    assert sorted(feed.table().collect()) == [(1, times[0], times[2], 3), (1, times[3], times[3], 1)]
+
+
 def test_a_running_stream_reopens_a_pull_whose_total_grows(spark, tmp_path):
     feed = Feed(spark, tmp_path, "pull_progress")
     feed.deliver(movie_pages=[page(1, None)])
