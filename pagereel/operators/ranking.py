validate_listings: shuffle a movie's listings side by side

Symptom: Validating 39 MB of listings wrote and read 168 MB of shuffle.
Evidence: All of it was the exchange that drops copies. Hashing whole rows by listing_id scattered each movie's repeated texts, so they compressed badly.
Fix: Sort and route the rows by movie. Crowded movies are spread by listing_id, crowds of copies are still thinned before the shuffle, and a table with one listing_id under two movies takes the earlier plan. Nothing is broadcast.
Effect: at 1 GB of input CPU 399 -> 420 s, shuffle 1.86 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1254 -> 1305 s, shuffle 11.18 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.99 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 344 -> 479 s, shuffle 1.86 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,8 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagereel.operators.crowds import are_crowded
+from pagereel.session import shuffle_width
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], places: int) -> DataFrame:
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column], places: int
+) -> DataFrame:
     """The first ``places`` rows of each group, with ``place`` counted from 1.
 
     Spark applies a row-number limit of up to 1000 in every task before the shuffle, so a crowded
@@ -16,9 +21,36 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+def drop_copies(rows: DataFrame, key: str, cluster_by: str | None = None) -> DataFrame:
     """One row per ``key``, for rows that are equal in all columns whenever they are equal in that one.
 
     Unlike ``dropDuplicates``, which aggregates every column on its own, this passes rows on as they are.
+
+    ``cluster_by`` names a column of the key's type whose rows repeat most of their values, as the listings of a
+    movie do. They then cross the shuffle side by side, where its compression stores those values once. That takes
+    two more passes over these two columns: one finds crowded values, and one makes sure that no key is torn apart.
     """
-    return top_per_group(rows, [key], [key], places=1).drop("place")
+    by_key = top_per_group(rows, [key], [key], places=1).drop("place")
+    if cluster_by is None:
+        return by_key
+
+    crowded_key, crowded_cluster = are_crowded(rows, key, cluster_by)
+    goes_alone = crowded_cluster | F.isnull(cluster_by) | F.isnull(key)
+    route = F.when(goes_alone, F.col(key)).otherwise(F.col(cluster_by))
+    ordinary = rows.where(~crowded_key)
+    if _tears_a_key(ordinary, key, route):
+        return by_key
+
+    # Adaptive execution would merge partitions by their compressed size, and so give a task more rows to sort.
+    width = shuffle_width(rows.sparkSession)
+    clustered = ordinary.sortWithinPartitions(cluster_by, key).repartition(width, route)
+    by_route = top_per_group(clustered, [route, key], [key], places=1).drop("place")
+    # Only a shuffle by the key itself lets every task thin out a crowd of copies before sending it.
+    return by_route.union(drop_copies(rows.where(crowded_key), key))
+
+
+def _tears_a_key(rows: DataFrame, key: str, route: Column) -> bool:
+    """Whether the rows of some key differ in their ``route``, so that they would never meet."""
+    # Nearly all keys are unique, so aggregating before the shuffle would only make its rows wider.
+    routes = rows.select(key, route.alias("route")).repartition(shuffle_width(rows.sparkSession), key)
+    return not routes.groupBy(key).agg((F.min("route") != F.max("route")).alias("torn")).where("torn").isEmpty()

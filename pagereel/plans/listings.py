@@ -16,7 +16,7 @@ def split_by_validity(listings: DataFrame, genres: DataFrame, folder: AnyPath) -
 
     The latter are whole and carry their ``faults``.
     """
-    checked = with_faults(drop_copies(listings, "listing_id"), GenreLookup(genres))
+    checked = with_faults(drop_copies(listings, "listing_id", cluster_by="id"), GenreLookup(genres))
     stored = store_with_quarantine(checked, folder, is_sound=F.size("faults") == 0)
     is_clean = F.col("outcome") == ACCEPTED
     return stored.where(is_clean).drop("outcome", "faults"), stored.where(~is_clean).drop("outcome")

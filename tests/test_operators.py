@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagereel.operators import ordering
 from pagereel.operators.components import connected_components
+from pagereel.operators.crowds import are_crowded
 from pagereel.operators.flatten import flatten_pages
 from pagereel.operators.genres import GenreLookup
 from pagereel.operators.history import change_history
@@ -19,6 +20,7 @@ from pagereel.operators.joins import join_groups
 from pagereel.operators.median import lower_median
 from pagereel.operators.ordering import Slicing, number_rows
 from pagereel.operators.paging import paginate
+from pagereel.operators.ranking import drop_copies
 from pagereel.operators.typos import one_edit_pairs
 from pagereel.operators.validate import with_faults
 from pagereel.reports import genres as genre_reports
@@ -57,6 +59,36 @@ def test_more_rows_get_more_slices(spark, monkeypatch):
     assert number_rows(rows, [-F.col("id")]).where("position = total - id").count() == 3700
 
 
+def test_crowded_values_are_told_from_rare_ones_in_each_column(spark):
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN -id END AS movie")
+    crowded_id, crowded_movie = are_crowded(rows, "id", "movie")
+    assert rows.where(~crowded_id).count() == 30_000
+    assert dict(rows.where(crowded_movie).groupBy("movie").count().collect()) == {7: 10_000, None: 10_000}
+    assert rows.where(~crowded_movie).count() == 10_000
+
+
+@pytest.mark.parametrize("copies", [0, 2, 3000])
+def test_clustering_drops_the_same_copies(spark, copies):
+    rows = [(1, 7), (2, 7), (3, None), (None, 7)] * copies + [(4, None), (7, 1)] * min(copies, 2)
+    frame = spark.createDataFrame(rows, "key bigint, movie bigint")
+    once = drop_copies(frame, "key", cluster_by="movie")
+    assert (once.dtypes, as_bag(once)) == (frame.dtypes, as_bag(set(rows)))
+
+
+@pytest.mark.parametrize("key, other_movie", list(product([1, None], [8, None])))
+def test_a_key_that_lies_in_two_clusters_is_still_kept_once(spark, key, other_movie):
+    frame = spark.createDataFrame([(key, 7), (key, other_movie), (2, 7)], "key bigint, movie bigint")
+    assert as_bag(drop_copies(frame, "key", cluster_by="movie").select("key")) == as_bag([(key,), (2,)])
+
+
+@pytest.mark.parametrize("crowded", ["7", "NULL"])
+def test_a_crowded_cluster_is_spread_over_tasks(spark, crowded):
+    rows = spark.range(24_000).selectExpr("id", f"if(id % 3 = 0, {crowded}, id div 10) AS movie")
+    once = drop_copies(rows.union(rows), "id", cluster_by="movie")
+    sizes = [size for _, size in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 24_000 and max(sizes) < 4000
+
+
 def test_flattening_undoes_paging(spark):
     catalog = table(spark, "catalog_movies", [movie(number, genre_ids=[number, None]) for number in range(50)])
     records = flatten_pages(paginate(catalog, [-F.col("id")], page_size=7))

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -167,3 +168,13 @@ def test_each_listing_ends_whole_in_exactly_one_output(spark, genres, tmp_path):
     assert [row.asDict() for row in quarantined.drop("total_pages", "total_results").collect()] == [
         faulty | {"faults": ["no_id", "bad_vote_count", "bad_genre"]}
     ]
+
+
+def test_the_checked_listings_of_a_movie_stay_side_by_side(spark, genres, tmp_path):
+    listings = table(spark, "movie_listings", [listing(number, number % 30) for number in range(300)] * 2)
+
+    clean, _ = split_by_validity(listings, genres, tmp_path / "validated")
+
+    files = [pq.read_table(file)["id"].to_pylist() for file in tmp_path.glob("validated/outcome=accepted/part-*")]
+    assert sorted(movie_id for ids in files for movie_id, _ in groupby(ids)) == list(range(30))
+    assert sorted(row.listing_id for row in clean.collect()) == list(range(300))

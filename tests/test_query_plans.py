@@ -92,6 +92,20 @@ def test_copies_are_dropped_before_the_shuffle(spark, odd_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", explained(drop_copies(listings, "listing_id")))
 
 
+def test_clustered_rows_are_sorted_for_their_only_shuffle(spark, odd_dir):
+    listings = read_table(spark, str(odd_dir), "movie_listings")
+    steps = explained(drop_copies(listings, "listing_id", cluster_by="id"))
+    assert re.search(r"Exchange .*\n.*Sort \[id#", steps)
+    assert (steps.count("Exchange "), steps.count("FileScan ")) == (1, 1)
+
+
+def test_a_crowd_of_copies_is_thinned_before_the_shuffle_of_clustered_rows(spark):
+    rows = spark.range(9000).selectExpr("greatest(id, 3000) AS key").selectExpr("key", "key div 5 AS movie")
+    once = drop_copies(rows, "key", cluster_by="movie")
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", explained(once))
+    assert once.count() == 6000
+
+
 @pytest.mark.parametrize("rows, is_broadcast", [(10, True), (11, False)])
 def test_a_side_is_broadcast_only_up_to_its_bound(spark, rows, is_broadcast):
     joined = spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id")
