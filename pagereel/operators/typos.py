near_duplicate_titles: expand only titles that can have a partner

Symptom: Finding typos in a 23 MB catalogue wrote and read 101 MB of shuffle.
Evidence: Every title became a row per letter, 4.04 million rows and 64 MB, and all titles were shuffled twice more to name 1,925 pairs.
Fix: One edit leaves two thirds of a title as they are, so first keep the titles that share two thirds with another of their date. Only those get variants and enter the final joins. Crowded thirds pass without being counted in one task, and no pair is lost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 374 -> 288 s, shuffle 1.05 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 268 -> 69 MB; at 6 GB of input CPU 936 -> 581 s, shuffle 6.40 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 412 -> 310 s, shuffle 1.04 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 69 MB.

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagereel.operators.crowds import are_crowded
 from pagereel.scratch import materialize
 from pagereel.session import shuffle_width
 
@@ -26,9 +27,11 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFra
     Two texts differ by a replacement exactly if deleting the same position from both makes them equal,
     and by an insertion exactly if deleting a position from one gives the other. Equality joins on the
     hashes of those variants therefore meet only true pairs, however crowded the group is. The final
-    distance check guards against hash collisions.
+    distance check guards against hash collisions. Variants cost a row per letter, so they are made only for
+    the texts that may have a partner.
     """
-    variants = materialize(_shared_variants(texts, group, text, key))
+    candidates = materialize(texts.join(_possibly_paired(texts, group, text, key), key, "left_semi"))
+    variants = materialize(_shared_variants(candidates, group, text, key))
     shortened, whole = variants.where(F.col("at") != _WHOLE), variants.where(F.col("at") == _WHOLE).drop("at")
     twins = shortened.withColumnRenamed("one", "other")
     replaced = shortened.join(twins, ["hash", "at"]).where(F.col("one") < F.col("other"))
@@ -36,7 +39,7 @@ def one_edit_pairs(texts: DataFrame, group: str, text: str, key: str) -> DataFra
     pairs = replaced.select("one", "other").union(inserted.select("one", "other")).distinct()
 
     one_edit_apart = F.arrow_udf(_one_edit_apart, "boolean")
-    rows = texts.select(key, F.struct(text, *[name for name in texts.columns if name != text]))
+    rows = candidates.select(key, F.struct(text, *[name for name in texts.columns if name != text]))
     return (
         pairs.join(rows.toDF("one", "x"), "one")
         .join(rows.toDF("other", "y"), "other")
@@ -55,19 +58,41 @@ def _one_edit_apart(texts: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(map(compare, texts.to_pylist(), others.to_pylist()), pa.bool_())
 
 
+def _possibly_paired(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
+    """The ``key``, at least once, of each text that shares two of its thirds with another text of its group.
+
+    One edit leaves two thirds of the longer text as they are: the first two, the last two or the outer ones. A
+    text may be the longer or the shorter of its pair, so it is cut for its own length and for one more.
+    """
+    length, third, leading = F.length(text), F.col("third"), F.col("leading")
+    sizes = F.array_distinct(F.array(F.floor(length / 3), F.floor((length + 1) / 3)))
+    start, end = F.left("text", leading * third), F.right("text", (2 - leading) * third)
+    parts = (
+        texts.select(group, text, key, F.explode(sizes))
+        .toDF("group", "text", "one", "third")
+        .withColumn("leading", F.explode(F.lit([0, 1, 2])))
+        .select(F.xxhash64("group", third, leading, start, end).alias("hash"), "one")
+    )
+    # Any number of texts can share two thirds. A crowded part is surely shared, so no task has to count it.
+    (crowded,) = are_crowded(parts, "hash")
+    return _with_shared_hash(parts.where(~crowded)).union(parts.where(crowded)).select(F.col("one").alias(key))
+
+
+def _with_shared_hash(rows: DataFrame) -> DataFrame:
+    holders = F.count("*").over(Window.partitionBy("hash"))
+    return rows.withColumn("holders", holders).where(F.col("holders") > 1).drop("holders")
+
+
 def _shared_variants(texts: DataFrame, group: str, text: str, key: str) -> DataFrame:
     """The ``hash`` of each text ``one`` without its position ``at``, where some other variant has it too.
 
     Nearly all variants are unique and end here. How many texts share one is bounded by the alphabet.
     """
-    return (
+    return _with_shared_hash(
         # Each text becomes a row per letter, so the texts are spread over all tasks however few their bytes.
         texts.select(F.xxhash64(group).alias("group"), F.col(text).alias("text"), F.col(key).alias("one"))
         .repartition(shuffle_width(texts.sparkSession), "one")
         .mapInArrow(_hash_variants, "hash bigint, at bigint, one bigint")
-        .withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
-        .where(F.col("holders") > 1)
-        .drop("holders")
     )
 
 
