movie_change_history: shuffle the listings once, in movie order

Symptom: Building the history from 39 MB of listings wrote and read 147 MB of shuffle.
Evidence: A distinct moved 75 MB to drop the 1.5% of rows that are copies; the rest then moved again, 72 MB, to their slices.
Fix: Replace the distinct by a local sort, so a movie's repeated values compress, and count copies once by their rank in the existing window. Slices are halved to make room for the copies, and crowds of copies are still thinned first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 316 -> 317 s, shuffle 1.57 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.38 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 958 -> 728 s, shuffle 9.41 -> 1.75 GB, spill 0.01 -> 0.00 GB, read 1.91 -> 2.24 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 371 -> 331 s, shuffle 1.57 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagereel.functions.text import names_where
+from pagereel.operators.crowds import are_crowded
 from pagereel.operators.latest import LISTING_ORDER
 from pagereel.operators.ordering import Slicing
 from pagereel.scratch import materialize
@@ -21,9 +22,12 @@ def change_history(listings: DataFrame, fields: Sequence[str] = TRACKED_FIELDS)
     order (id, time) and then mended where a movie crosses from one slice into the next.
     """
     known = listings.where(F.col("id").isNotNull())
-    slicing = Slicing(known, [F.col(name) for name in ("id", *LISTING_ORDER)])
-    sightings = known.select("id", *LISTING_ORDER, F.struct(*fields).alias("state")).distinct()
-    runs = materialize(_runs_within_slices(slicing.distribute(slicing.with_slice(sightings))))
+    # A task sorts its slice with the copies still in it. Half-size slices leave room for every row to come twice.
+    slicing = Slicing(known, [F.col(name) for name in ("id", *LISTING_ORDER)], fineness=2)
+    sightings = _without_crowds_of_copies(known.select("id", *LISTING_ORDER, *fields))
+    # With a movie's sightings side by side, the shuffle's compression stores their repeated values once.
+    in_order = slicing.with_slice(sightings.sortWithinPartitions("id", *LISTING_ORDER))
+    runs = materialize(_runs_within_slices(slicing.distribute(in_order), fields))
     # Only the first and the last movie of a slice can touch a cut: two rows per slice at most.
     seams = F.broadcast(_seams(runs.where(slicing.touches_cut(F.col("id")))))
     end = F.coalesce("next_start", "end_after_slice")
@@ -67,27 +71,37 @@ def reverted_changes(history: DataFrame, fields: Sequence[str] = TRACKED_FIELDS)
     )
 
 
-def _runs_within_slices(sightings: DataFrame) -> DataFrame:
-    """Each run of a movie in one slice: its number, where it starts and where the next one does."""
-    piece = Window.partitionBy("slice", "id").orderBy(*LISTING_ORDER)
+def _without_crowds_of_copies(sightings: DataFrame) -> DataFrame:
+    """Drop the copies of listings that come often enough to overfill a slice. Others are not worth a shuffle."""
+    (crowded,) = are_crowded(sightings, "listing_id")
+    return sightings.where(~crowded).union(sightings.where(crowded).distinct())
+
+
+def _runs_within_slices(sightings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each run of a movie in one slice: its number, where it starts and where the next one does.
+
+    The copies of a sighting share its rank and change nothing, so they count as one row.
+    """
+    piece = Window.partitionBy("slice", "id").orderBy(*LISTING_ORDER, *fields)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows_before = (F.row_number().over(piece) - 1).cast("bigint")
+    rows_before = (F.dense_rank().over(piece) - 1).cast("bigint")
+    state, state_before = F.struct(*fields), F.struct(*[F.lag(name).over(piece).alias(name) for name in fields])
     marked = sightings.withColumns(
         {
-            "changed": ~F.col("state").eqNullSafe(F.lag("state").over(piece)),
+            "changed": F.lag("id").over(piece).isNull() | ~state.eqNullSafe(state_before),
             "start": F.struct(rows_before.alias("row"), F.col("fetched_at").alias("time")),
-            "rows": F.count("*").over(whole_piece),
+            "is_last": F.lead("id").over(piece).isNull(),
         }
     )
-    return marked.where("changed").select(
-        "slice",
-        "id",
-        "state",
-        "rows",
-        "start",
-        F.lead("start").over(piece).alias("next_start"),
-        F.row_number().over(piece).alias("run"),
+    # The last row stays for one more step, because its rank is the number of rows in the piece.
+    bounds = marked.where(F.col("changed") | F.col("is_last")).withColumns(
+        {
+            "rows": F.max(F.col("start.row") + 1).over(whole_piece),
+            "next_start": F.lead(F.when(F.col("changed"), F.col("start"))).over(piece),
+            "run": F.row_number().over(piece),
+        }
     )
+    return bounds.where("changed").select("slice", "id", state.alias("state"), "rows", "start", "next_start", "run")
 
 
 def _seams(runs: DataFrame) -> DataFrame:

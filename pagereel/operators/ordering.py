@@ -24,12 +24,12 @@ class Slicing:
 
     There is a slice for each core, and more as the rows grow. The points come from a sample of bounded
     size, which affects the balance only. They are constants of the plan, so a row's slice stays the same
-    when a lost task is computed again.
+    when a lost task is computed again. ``fineness`` multiplies the number of slices.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[Column]):
+    def __init__(self, rows: DataFrame, keys: Sequence[Column], fineness: int = 1):
         all_rows, cores = max(rows.count(), 1), rows.sparkSession.sparkContext.defaultParallelism
-        self.count = min(max(all_rows // ROWS_PER_SLICE, cores), MAX_SLICES)
+        self.count = min(fineness * max(all_rows // ROWS_PER_SLICE, cores), MAX_SLICES)
         self._key = F.struct(*[key.alias(f"k{number}") for number, key in enumerate(keys)])
         samples = min(self.count * _SAMPLES_PER_SLICE, _MAX_SAMPLES, all_rows)
         self._cuts = _even_cuts(rows.select(self._key.alias("point")).sample(samples / all_rows, seed=1), self.count)
